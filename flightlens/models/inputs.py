@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -85,12 +84,10 @@ class ModelMetadata:
     def numeric_inputs(self) -> tuple[str, ...]:
         return tuple(name for name in self.inputs if name not in self.text_inputs)
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
     @classmethod
-    def from_json(cls, document: str) -> ModelMetadata:
-        loaded = cls(**json.loads(document))
+    def from_dict(cls, document: dict) -> ModelMetadata:
+        """From a parsed JSON document with the fields of this class."""
+        loaded = cls(**document)
         return replace(loaded, inputs=tuple(loaded.inputs), text_inputs=tuple(loaded.text_inputs))
 
 
@@ -111,16 +108,20 @@ DEPLOYED = ModelMetadata(
 TRAINABLE = replace(DEPLOYED, inputs=tuple(n for n in DEPLOYED.inputs if n not in LEAKING))
 
 
-def input_values(features: DataFrame, metadata: ModelMetadata) -> dict[str, str]:
+def input_values(
+    features: DataFrame, metadata: ModelMetadata, computed: dict[str, str] | None = None
+) -> dict[str, str]:
     """An expression per model input that is never null, NaN or infinite.
 
     Missing text becomes a category of its own and a missing number 0, also when the whole column
-    is absent. A time counts nanoseconds since 1970.
+    is absent. A time counts nanoseconds since 1970. ``computed`` gives numeric inputs as
+    expressions, in place of the like-named columns.
     """
-    types = dict(features.dtypes)
+    computed = computed or {}
+    types = dict(features.dtypes) | dict.fromkeys(computed, "double")
 
     def value(name: str) -> str:
-        column = name if name in types else "NULL"
+        column = computed.get(name, name) if name in types else "NULL"
         if name in metadata.text_inputs:
             return f"coalesce(string({column}), {quoted(MISSING_TEXT)})"
         if types.get(name) == "timestamp":

@@ -10,8 +10,10 @@ from flightlens.models.inputs import ModelMetadata
 from flightlens.operators.causes import with_cause
 from flightlens.operators.columns import derive
 
-# The three models of a set, and the column that each fills.
-MODEL_OUTPUTS = {"bin15": "p_delay_15", "bin30": "p_delay_30", "reg2_delay_ge5": "minutes_pred"}
+# The three models of a set: the label of each classifier, and the column that each model fills.
+CLASSIFIER_LABELS = {"bin15": "y_bin15", "bin30": "y_bin30"}
+REGRESSOR = "reg2_delay_ge5"
+MODEL_OUTPUTS = {"bin15": "p_delay_15", "bin30": "p_delay_30", REGRESSOR: "minutes_pred"}
 SCORES = ("p_delay_15", "p_delay_30", "pred_delay_15", "pred_delay_30", "minutes_pred", "minutes_ui")
 # Decimals with which scores are published.
 DECIMALS = {"p_delay_15": 4, "p_delay_30": 4, "minutes_pred": 2, "minutes_ui": 1}
@@ -30,6 +32,14 @@ class DelayModels(Protocol):
         """Add or replace ``p_delay_15``, ``p_delay_30`` and ``minutes_pred``."""
 
 
+def delay_flags(metadata: ModelMetadata) -> dict[str, str]:
+    """The two flags, each raised when its own probability reaches its threshold."""
+    return {
+        "pred_delay_15": flag(f"p_delay_15 >= {double(metadata.threshold_15)}"),
+        "pred_delay_30": flag(f"p_delay_30 >= {double(metadata.threshold_30)}"),
+    }
+
+
 def score_flights(features: DataFrame, models: DelayModels) -> DataFrame:
     """Add the models' outputs, the two delay flags and ``minutes_ui``, all unrounded.
 
@@ -39,15 +49,13 @@ def score_flights(features: DataFrame, models: DelayModels) -> DataFrame:
     outputs = derive(
         models.predict(features), **{name: finite_or(name, "0D") for name in MODEL_OUTPUTS.values()}
     )
-    late_15 = f"p_delay_15 >= {double(models.metadata.threshold_15)}"
-    late_30 = f"p_delay_30 >= {double(models.metadata.threshold_30)}"
+    flags = delay_flags(models.metadata)
     return derive(
         outputs,
-        pred_delay_15=flag(late_15),
-        pred_delay_30=flag(late_30),
+        **flags,
         minutes_ui=f"""CASE
-            WHEN {late_30} THEN greatest(minutes_pred, {MAJOR_DELAY})
-            WHEN {late_15} THEN greatest(minutes_pred, {MINOR_DELAY})
+            WHEN {flags["pred_delay_30"]} = 1 THEN greatest(minutes_pred, {MAJOR_DELAY})
+            WHEN {flags["pred_delay_15"]} = 1 THEN greatest(minutes_pred, {MINOR_DELAY})
             ELSE 0 END""",
     )
 

@@ -27,6 +27,11 @@ PREVIOUS_LEG = (
 )
 ROUTE_HISTORY = ("route_mean_delay_past", "route_rate15_past")
 HISTORY = (*ROUTE_HISTORY, "air_mean_delay_past")
+FILLED_HISTORY = {
+    "route_mean_delay_past": "coalesce(route_mean_delay_past, mean_delay_min)",
+    "route_rate15_past": "coalesce(route_rate15_past, rate15)",
+    "air_mean_delay_past": "coalesce(air_mean_delay_past, mean_delay_min)",
+}
 
 # How many earlier flights a mean needs before it is trusted.
 MIN_ROUTE_FLIGHTS, MIN_AIRLINE_FLIGHTS = 10, 20
@@ -93,12 +98,8 @@ def hub_baselines(flights: DataFrame) -> DataFrame:
 
 def fill_history(flights: DataFrame, baselines: DataFrame) -> DataFrame:
     """Let the hub's baselines stand in where a flight has too little history."""
-    return derive(
-        look_up(flights, baselines.drop("n_flights"), "airport_iata"),
-        route_mean_delay_past="coalesce(route_mean_delay_past, mean_delay_min)",
-        route_rate15_past="coalesce(route_rate15_past, rate15)",
-        air_mean_delay_past="coalesce(air_mean_delay_past, mean_delay_min)",
-    ).drop("mean_delay_min", "rate15")
+    rows = look_up(flights, baselines.drop("n_flights"), "airport_iata")
+    return derive(rows, **FILLED_HISTORY).drop("mean_delay_min", "rate15")
 
 
 def knowable_route_history(flights: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.models.inputs import TRAINABLE
 from flightlens.models.scoring import predict_flights, score_flights
 from flightlens.models.trees import TreeModels
 from flightlens.operators.daily import daily_figures
@@ -13,8 +14,20 @@ from flightlens.operators.requests import read_requests
 from flightlens.operators.snapshots import flight_snapshots
 from flightlens.operators.weather import FlightWeather, clean_weather
 from flightlens.sources.inputs import Inputs
+from flightlens.sources.scratch import materialize
 from flightlens.sources.status import latest_status
 
+_BESIDE_INPUTS = (
+    "flight_id",
+    "airport_iata",
+    "number_raw",
+    "sched_utc",
+    "sched_hour_utc",
+    "y_delay_min",
+    "y_bin15",
+    "y_bin30",
+)
+
 
 class Analysis:
     """Each stage builds on the plans of the earlier ones, so a query reads only what it needs."""
@@ -55,9 +68,11 @@ class Analysis:
         return build_features(self.flights, self.flight_weather, self.daily)
 
     @cached_property
-    def unfilled_features(self) -> DataFrame:
-        """The features with missing history left null, for training."""
-        return build_features(self.flights, self.flight_weather, self.daily, fill=False)
+    def training_features(self) -> DataFrame:
+        """Model inputs and labels with missing history left null, computed once for many passes."""
+        features = build_features(self.flights, self.flight_weather, self.daily, fill=False)
+        inputs = [name for name in features.columns if name in TRAINABLE.inputs]
+        return materialize(features.select(*_BESIDE_INPUTS, *inputs))
 
     @cached_property
     def models(self) -> TreeModels:

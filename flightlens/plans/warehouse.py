@@ -29,6 +29,7 @@ class Warehouse:
         self.training = table("training")
         self.clean_training = table("clean_training")
         self.predictions = table("predictions", schemas.PREDICTIONS)
+        self.published_models = table("published_models", {"folder": "string"})
 
         # One window per hub, replaced hub by hub.
         self.live_forecast = table("live_forecast")
