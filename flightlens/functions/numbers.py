@@ -12,6 +12,16 @@ def double(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def compiled_apart(value: str) -> str:
+    """The same double, in a projection that Spark compiles by itself and in small methods.
+
+    Whole-stage code generation puts a stage into one Java method, and the JVM only interprets a
+    method of over 8,000 bytes, which is ten times slower. A projection with a higher-order function
+    is left out of the stage, so a long formula adds a zero that is computed by one.
+    """
+    return f"({value} + aggregate(array(0D), 0D, (a, b) -> a + b))"
+
+
 def flag(condition: str) -> str:
     """1 if the condition holds, and 0 if it fails or is null."""
     return f"IF({condition}, 1, 0)"

@@ -6,6 +6,7 @@ from flightlens.functions.numbers import double
 from flightlens.functions.text import quoted
 
 HUB_ZONE = "Europe/Berlin"
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Durations in microseconds.
 MINUTE = 60_000_000
@@ -40,7 +41,7 @@ def parse_utc(text: str) -> str:
 def instant(moment: datetime) -> str:
     """A Python time as a SQL literal. A time without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    micros = (aware - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+    micros = (aware - EPOCH) // timedelta(microseconds=1)
     return f"timestamp_micros({micros}L)"
 
 

@@ -6,7 +6,7 @@ input. Summing the terms per group splits the prediction exactly, with no sampli
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.numbers import double
+from flightlens.functions.numbers import compiled_apart, double
 from flightlens.functions.text import quoted
 from flightlens.models.inputs import FEATURE_GROUPS
 from flightlens.models.scoring import MODEL_OUTPUTS
@@ -24,16 +24,17 @@ def explain_predictions(features: DataFrame, models: TrainedModels, name: str =
     if models.method != "additive":
         raise ValueError("only additive models split exactly into contributions")
     model = models.models[name]
+    inputs = (models.metadata.inputs[place] for place in models.scaler.places)
     terms = {
-        column: f"{double(weight)} * _inputs[{place}]"
-        for place, (column, weight) in enumerate(zip(models.encoder.scales, model.coefficients))
+        column: f"{double(weight)} * {value}"
+        for column, weight, value in zip(inputs, model.coefficients, models.scaler.standardized())
     }
     split = project(
-        models.encoder.with_inputs(features),
+        models.encoder.with_numbers(features),
         "flight_id",
         base_log_odds=double(model.intercept),
         **{
-            CONTRIBUTIONS[group]: " + ".join(["0D", *(terms[c] for c in columns if c in terms)])
+            CONTRIBUTIONS[group]: compiled_apart(" + ".join(terms.get(c, "0D") for c in columns))
             for group, columns in FEATURE_GROUPS.items()
         },
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.numbers import finite_or
+from flightlens.functions.numbers import compiled_apart, finite_or
 from flightlens.functions.text import quoted
 from flightlens.operators.columns import project
 from flightlens.operators.congestion import AIRLINE_CONGESTION, HUB_CONGESTION
@@ -135,4 +135,6 @@ def input_values(
 
 def model_inputs(features: DataFrame, metadata: ModelMetadata = DEPLOYED) -> DataFrame:
     """The id and exactly the model's inputs, in order."""
-    return project(features, "flight_id", **input_values(features, metadata))
+    values = input_values(features, metadata)
+    apart = {name: compiled_apart(values[name]) for name in metadata.numeric_inputs[:1]}
+    return project(features, "flight_id", **(values | apart))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from fractions import Fraction
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.ml import Estimator, Model
@@ -29,12 +31,12 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.delays import MINOR_DELAY
 from flightlens.functions.numbers import clip
-from flightlens.models.encoding import Encoder
+from flightlens.functions.times import EPOCH, utc_date
+from flightlens.models.encoding import Encoder, Scaler
 from flightlens.models.inputs import TRAINABLE, ModelMetadata
 from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, REGRESSOR, MissingModelError
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.labels import DELAY_RANGE
-from flightlens.operators.series import Series
 from flightlens.sources.folders import Folder
 from flightlens.sources.scratch import cached
 
@@ -44,22 +46,37 @@ ALL_MODELS = tuple(MODEL_OUTPUTS)
 
 
 def schedule_cuts(flights: DataFrame, shares: Sequence[Fraction]) -> list[datetime]:
-    """For each share, the exact scheduled time by which that share of the flights has been reached."""
-    with cached(summarize(flights, ["sched_utc"], n="count(*)")) as instants:
-        total = instants.selectExpr("sum(n)").first()[0]
-        if not total:
-            raise ValueError("no flight has a known delay")
-        ranked = Series.over(instants, (), ["sched_utc"]).running_totals(instants, before="n")
-        reached = (f"before + n >= {math.ceil(share * total)}" for share in shares)
-        cuts = ranked.selectExpr(*(f"unix_micros(min(sched_utc) FILTER (WHERE {r}))" for r in reached))
-        return [datetime.fromtimestamp(0, UTC) + timedelta(microseconds=cut) for cut in cuts.first()]
+    """For each share, the scheduled time of the flight at that share of the schedule order.
+
+    Counts per day tell on which day each such flight lies, and only those days are ranked.
+    """
+    dated = project(flights, "sched_utc", day=f"unix_date({utc_date('sched_utc')})")
+    days = sorted(dated.groupBy("day").count().collect())
+    if not days:
+        raise ValueError("no flight has a known delay")
+    before = [0, *accumulate(count for _, count in days)]
+    wanted = []
+    for share in shares:
+        position = math.ceil(share * before[-1])
+        number = bisect_left(before, position) - 1
+        wanted.append((days[number].day, position - before[number]))
+
+    on_those_days = dated.where(F.col("day").isin([day for day, _ in wanted]))
+    ranked = derive(
+        summarize(on_those_days, ["day", "sched_utc"], n="count(*)"),
+        reached="sum(n) OVER (PARTITION BY day ORDER BY sched_utc)",
+    )
+    firsts = (f"min(sched_utc) FILTER (WHERE day = {day} AND reached >= {n})" for day, n in wanted)
+    cuts = ranked.selectExpr(*(f"unix_micros({first})" for first in firsts)).first()
+    return [EPOCH + timedelta(microseconds=cut) for cut in cuts]
 
 
 @dataclass(frozen=True)
 class TrainedModels:
-    """Some or all of the three models, with the encoder that they share."""
+    """Some or all of the three models, with the encoder and scaler that they share."""
 
     encoder: Encoder
+    scaler: Scaler
     method: Method
     models: dict[str, Model]
 
@@ -82,7 +99,9 @@ class TrainedModels:
         """
         encoder = Encoder.fit(training, metadata)
         labels = ("y_delay_min", *CLASSIFIER_LABELS.values())
-        with cached(encoder.with_vector(training).select("_vector", *labels)) as encoded:
+        with cached(encoder.with_numbers(training).select("_numbers", *labels)) as numbers:
+            scaler = Scaler.fit(numbers)
+            encoded = scaler.with_vector(numbers)
             delayed = encoded.where(f"y_delay_min >= {MINOR_DELAY}")
             examples = {name: (encoded, label) for name, label in CLASSIFIER_LABELS.items()}
             examples[REGRESSOR] = (delayed, "ln(y_delay_min)")
@@ -90,10 +109,10 @@ class TrainedModels:
             for name in names:
                 rows, label = examples[name]
                 models[name] = _estimator(name, method).fit(project(rows, "_vector", label=label))
-        return cls(encoder, method, models)
+        return cls(encoder, scaler, method, models)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        rows = self.encoder.with_vector(features.drop(*(MODEL_OUTPUTS[name] for name in self.models)))
+        rows = self.scaler.with_vector(self.encoder.with_numbers(features))
         for name, model in self.models.items():
             rows, output = model.transform(rows), F.col("_output")
             if isinstance(model, GBTClassificationModel):
@@ -108,9 +127,12 @@ class TrainedModels:
         for name, model in self.models.items():
             model.save(f"{folder}/{name}")
         self.encoder.baselines.write.parquet(f"{folder}/baselines")
-        self.encoder.effects.write.parquet(f"{folder}/effects")
-        document = asdict(self.metadata) | {"method": self.method, "scales": self.encoder.scales}
-        one_row = self.encoder.effects.sparkSession.range(1, numPartitions=1)
+        document = asdict(self.metadata) | {
+            "method": self.method,
+            "scaler": asdict(self.scaler),
+            "effects": self.encoder.effects,
+        }
+        one_row = self.encoder.baselines.sparkSession.range(1, numPartitions=1)
         one_row.select(F.lit(json.dumps(document))).write.text(f"{folder}/metadata")
 
     @classmethod
@@ -120,22 +142,18 @@ class TrainedModels:
         if missing := [part for part in parts if not Folder(spark, f"{folder}/{part}").exists()]:
             raise MissingModelError(f"{folder} lacks {', '.join(missing)}")
         document = json.loads(spark.read.text(f"{folder}/metadata").first().value)
-        method, scales = document.pop("method"), document.pop("scales")
-        encoder = Encoder(
-            ModelMetadata.from_dict(document),
-            spark.read.parquet(f"{folder}/baselines"),
-            spark.read.parquet(f"{folder}/effects"),
-            {name: tuple(scale) for name, scale in scales.items()},
-        )
+        method, scaler, effects = map(document.pop, ("method", "scaler", "effects"))
+        baselines = spark.read.parquet(f"{folder}/baselines")
+        encoder = Encoder(ModelMetadata.from_dict(document), baselines, effects)
         models = {name: _model_class(name, method).load(f"{folder}/{name}") for name in names}
-        return cls(encoder, method, models)
+        return cls(encoder, Scaler(**scaler), method, models)
 
 
 def _estimator(name: str, method: Method) -> Estimator:
     columns = {"featuresCol": "_vector", "predictionCol": "_output"}
     if method == "additive":
         family, penalty = ("gaussian", 0.05) if name == REGRESSOR else ("binomial", 0.1)
-        return GeneralizedLinearRegression(family=family, regParam=penalty, tol=0.01, **columns)
+        return GeneralizedLinearRegression(family=family, regParam=penalty, tol=0.05, **columns)
     if method != "boosted_trees":
         raise ValueError(f"unknown method {method}")
     trees = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20, "seed": 42}

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from flightlens.functions.numbers import double
+from flightlens.functions.numbers import compiled_apart, double
 from flightlens.models.inputs import DEPLOYED, ModelMetadata, input_values
-from flightlens.models.scoring import MODEL_OUTPUTS, MissingModelError
+from flightlens.models.scoring import MODEL_OUTPUTS, REGRESSOR, MissingModelError
 from flightlens.operators.columns import derive
 
 # Trees become part of the query plan, so their number is checked when they are loaded.
@@ -41,21 +41,18 @@ class TreeModels:
 
     def predict(self, features: DataFrame) -> DataFrame:
         values = input_values(features, self.metadata)
-        tested = {name for trees in self.trees.values() for t in trees for name in t.split_features}
-        columns = {name: f"_input_{name}" for name in self.metadata.numeric_inputs if name in tested}
-        prepared = derive(features, **{column: values[name] for name, column in columns.items()})
-        sums = {
-            MODEL_OUTPUTS[name]: _total([_leaf(tree, columns) for tree in trees])
-            for name, trees in self.trees.items()
-        }
-        odds = {name: f"1D / (1D + exp(-{sums[name]}))" for name in ("p_delay_15", "p_delay_30")}
-        return derive(prepared, **(sums | odds)).drop(*columns.values())
+        numbers = {name: values[name] for name in self.metadata.numeric_inputs}
+        outputs = {}
+        for name, trees in self.trees.items():
+            score = compiled_apart(_total([_leaf(tree, numbers) for tree in trees]))
+            outputs[MODEL_OUTPUTS[name]] = score if name == REGRESSOR else f"1D / (1D + exp(-{score}))"
+        return derive(features, **outputs)
 
 
-def _leaf(tree: Row, columns: dict[str, str]) -> str:
+def _leaf(tree: Row, numbers: dict[str, str]) -> str:
     """The tree's value. An unknown input reads 0, a test without a border fails, a gap yields 0."""
     bits = [
-        f"IF({columns.get(name, '0D')} > {double(border)}, {1 << level}, 0)"
+        f"IF({numbers.get(name, '0D')} > {double(border)}, {1 << level}, 0)"
         for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders))
         if border is not None
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from flightlens.functions.delays import MAJOR_DELAY, MINOR_DELAY
-from flightlens.functions.numbers import double
+from flightlens.functions.numbers import compiled_apart, double
 from flightlens.functions.text import quoted
 from flightlens.operators.columns import derive
 
@@ -95,6 +95,7 @@ def with_cause(scored: DataFrame) -> DataFrame:
     )
     by_size = (scores.index("reactionary_score"), scores.index("congestion_score"))
     raw = {f"_share{n}": f"IF({total} < {_NOISE}, 0, 100 * {s} / ({total}))" for n, s in enumerate(scores)}
+    raw["_share0"] = compiled_apart(raw["_share0"])
     ranked = derive(
         with_operational_scores(with_weather_scores(scored)),
         _top=f"""CASE
@@ -135,7 +136,7 @@ def _steps(weights: dict[str, float]) -> str:
 
 
 def _score(*terms: str) -> str:
-    return f"least({' + '.join(terms)}, 1D)"
+    return compiled_apart(f"least({' + '.join(terms)}, 1D)")
 
 
 def _whole_percent(share: str) -> str:

@@ -17,8 +17,6 @@ from flightlens.operators.keyed import look_up
 # the deployed models were trained on. ``clock`` steps over clock hours.
 Frame = Literal["observed", "clock"]
 
-SCHEDULED_HOUR = floored("sched_utc", HOUR)
-
 # Each count, with the hourly figure that it sums and the hours that it reaches to either side.
 _HUB_COUNTS = {
     f"hub_{short}_cnt_pm{reach}h": (figure, reach)
@@ -33,32 +31,35 @@ _AIRLINE_COUNTS = {
 HUB_CONGESTION = tuple(_HUB_COUNTS)
 AIRLINE_CONGESTION = tuple(_AIRLINE_COUNTS)
 
+MOVEMENT_COUNTS = {
+    "n_departures": "count_if(movement = 'departure')",
+    "n_arrivals": "count_if(movement = 'arrival')",
+}
+# The prediction hour lies a fixed time before the scheduled one, so it groups flights alike.
+HUB_HOUR = ("airport_iata", "ref_hour_utc")
+
 _AIRLINE = ("airport_iata", "airline_icao")
+_AIRLINE_HOUR = (*_AIRLINE, "ref_hour_utc")
 
 
 def hourly_movements(flights: DataFrame, by: Sequence[str] = ("airport_iata",)) -> DataFrame:
     """Departures and arrivals per scheduled hour that has any flight. Works on streams too."""
-    return summarize(
-        flights.where("sched_utc IS NOT NULL"),
-        [*by, f"{SCHEDULED_HOUR} AS hour_utc"],
-        n_departures="count_if(movement = 'departure')",
-        n_arrivals="count_if(movement = 'arrival')",
-    )
+    hour = f"{floored('sched_utc', HOUR)} AS hour_utc"
+    return summarize(flights.where("sched_utc IS NOT NULL"), [*by, hour], **MOVEMENT_COUNTS)
 
 
-def hub_hours(flights: DataFrame, frame: Frame = "observed") -> DataFrame:
-    """Per hub and scheduled hour, its prediction hour and the hub's traffic around it."""
-    hours = hourly_movements(flights, ("airport_iata", "ref_hour_utc"))
-    sums = {
+def hub_traffic(frame: Frame = "observed") -> dict[str, str]:
+    """The hub's four counts, as expressions over ``MOVEMENT_COUNTS`` per ``HUB_HOUR``."""
+    return {
         name: _rolling(figure, reach, ["airport_iata"], frame)
         for name, (figure, reach) in _HUB_COUNTS.items()
     }
-    return project(hours, "airport_iata", "ref_hour_utc", **sums)
 
 
 def with_hub_congestion(flights: DataFrame, frame: Frame = "observed") -> DataFrame:
     """Add the hub's departures and arrivals around the flight's hour; null without a schedule."""
-    return look_up(flights, hub_hours(flights, frame), "airport_iata", "ref_hour_utc")
+    hours = summarize(flights, HUB_HOUR, **MOVEMENT_COUNTS)
+    return look_up(flights, project(hours, *HUB_HOUR, **hub_traffic(frame)), *HUB_HOUR)
 
 
 def with_airline_congestion(
@@ -70,20 +71,22 @@ def with_airline_congestion(
     whose hour is not in a series gets 0 from it. ``traffic`` may give the same flights in a form
     that is cheaper to count.
     """
-    hours = hourly_movements(flights if traffic is None else traffic, _AIRLINE)
+    hours = summarize(flights if traffic is None else traffic, _AIRLINE_HOUR, **MOVEMENT_COUNTS)
     observed = frame == "observed"
     sums = {
         name: _rolling(figure, reach, [*_AIRLINE, f"{figure} > 0"] if observed else _AIRLINE, frame)
         for name, (figure, reach) in _AIRLINE_COUNTS.items()
     }
     # Partitioning by airline once serves the windows of both series.
-    counts = project(hours.repartition(*_AIRLINE), *_AIRLINE, "hour_utc", **sums)
-    joined = look_up(flights, counts, *_AIRLINE, hour_utc=SCHEDULED_HOUR)
+    counts = project(hours.repartition(*_AIRLINE), *_AIRLINE_HOUR, **sums)
+    joined = look_up(flights, counts, *_AIRLINE_HOUR)
     return derive(joined, **{name: f"coalesce({name}, 0)" for name in sums}) if observed else joined
 
 
 def _rolling(figure: str, reach: int, series: Sequence[str], frame: Frame) -> str:
-    unit = {"observed": "ROWS", "clock": "RANGE"}[frame]
-    return f"""sum({figure}) OVER (
-        PARTITION BY {", ".join(series)} ORDER BY unix_micros(hour_utc) DIV {HOUR}L
-        {unit} BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"""
+    """Flights without a schedule form a row before the first hour, which gives and gets nothing."""
+    unit, bound = {"observed": ("ROWS", reach), "clock": ("RANGE", f"INTERVAL {reach} HOUR")}[frame]
+    total = f"""sum(IF(ref_hour_utc IS NULL, 0, {figure})) OVER (
+        PARTITION BY {", ".join(series)} ORDER BY ref_hour_utc
+        {unit} BETWEEN {bound} PRECEDING AND {bound} FOLLOWING)"""
+    return f"IF(ref_hour_utc IS NULL, NULL, {total})"

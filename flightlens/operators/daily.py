@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame
 
 from flightlens.functions.numbers import nan_as_null
 from flightlens.functions.times import utc_date
-from flightlens.operators.columns import derive, project
-from flightlens.operators.keyed import first_per_key, look_up
+from flightlens.operators.columns import derive, summarize
+from flightlens.operators.keyed import look_up
 from flightlens.schemas import ATFM_FIGURES, TRAFFIC_FIGURES, Layout
 
 TRAFFIC_COLUMNS = tuple(f"ans_traffic_{name}" for name in TRAFFIC_FIGURES)
 ATFM_COLUMNS = tuple(f"ans_atfm_{name}" for name in ATFM_FIGURES)
 
-_STATION_DAY = ["airport_icao", "ref_date"]
-
 
 def daily_figures(traffic: DataFrame, atfm: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per hub and day with the last report from each source; either may be missing."""
-    days = _last_reports(traffic, "traffic", TRAFFIC_FIGURES).join(
-        _last_reports(atfm, "atfm", ATFM_FIGURES), _STATION_DAY, "full"
-    )
-    return days.join(airports.select("airport_iata", "airport_icao"), "airport_icao").drop(
-        "airport_icao"
+    reports = traffic.unionByName(atfm, allowMissingColumns=True).where("stat_date IS NOT NULL")
+    days = summarize(
+        reports,
+        ["upper(airport) AS airport_icao", "stat_date AS ref_date"],
+        **_last_report("traffic", TRAFFIC_FIGURES),
+        **_last_report("atfm", ATFM_FIGURES),
     )
+    at_hubs = days.join(airports, "airport_icao")
+    return at_hubs.select("airport_iata", "ref_date", *TRAFFIC_COLUMNS, *ATFM_COLUMNS)
 
 
 def with_daily_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
@@ -30,14 +31,10 @@ def with_daily_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     return look_up(dated, figures, "airport_iata", "ref_date")
 
 
-def _last_reports(reports: DataFrame, source: str, figures: Layout) -> DataFrame:
-    keyed = derive(reports, airport_icao="upper(airport)", ref_date="stat_date")
-    last = first_per_key(keyed.dropna(subset=_STATION_DAY), _STATION_DAY, f"{source}_id DESC")
-    return project(
-        last,
-        *_STATION_DAY,
-        **{
-            f"ans_{source}_{name}": nan_as_null(name) if kind == "double" else name
-            for name, kind in figures.items()
-        },
-    )
+def _last_report(source: str, figures: Layout) -> dict[str, str]:
+    """Ids are unique, so all figures come from one report. The other source's rows have no id."""
+    last = {name: f"max_by({name}, {source}_id)" for name in figures}
+    return {
+        f"ans_{source}_{name}": nan_as_null(last[name]) if kind == "double" else last[name]
+        for name, kind in figures.items()
+    }

@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 from flightlens.functions.numbers import clip
 from flightlens.functions.times import utc_date, utc_hour
 from flightlens.operators import history
-from flightlens.operators.columns import derive
-from flightlens.operators.congestion import AIRLINE_CONGESTION, hub_hours, with_airline_congestion
+from flightlens.operators.columns import derive, project, summarize
+from flightlens.operators.congestion import (
+    AIRLINE_CONGESTION,
+    HUB_HOUR,
+    MOVEMENT_COUNTS,
+    hub_traffic,
+    with_airline_congestion,
+)
 from flightlens.operators.daily import with_daily_figures
 from flightlens.operators.keyed import look_up
 from flightlens.operators.labels import FLIGHT_ORDER, label_flights, with_delays
@@ -28,8 +34,6 @@ from flightlens.operators.weather import (
 # Range of minutes to which the previous leg's delay is clipped for the models.
 PREVIOUS_DELAY_RANGE = (-180, 600)
 
-_HUB_HOUR = ("airport_iata", "ref_hour_utc")
-
 
 def base_features(flights: DataFrame, weather: FlightWeather, hub_by_hub: bool = False) -> DataFrame:
     """The first pass, from board rows."""
@@ -44,11 +48,11 @@ def full_features(base: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     History and airline congestion are worked out on a few columns and joined back, so that the
     wide rows do not travel through their shuffles.
     """
-    flight = ("airport_iata", "flight_id")
+    flight = ("flight_id", "airport_iata")
     airlines, routes = Series.several(base, [history.AIRLINE, history.ROUTE], FLIGHT_ORDER)
-    narrow = _with_airline_context(base, base, airlines, routes, fill=True)
+    narrow = _with_airline_context(base, airlines, routes)
     rows = look_up(base, narrow.select(*flight, *history.HISTORY, *AIRLINE_CONGESTION), *flight)
-    return with_weather_flags(_finished(look_up(rows, _hub_context(base, daily), *_HUB_HOUR)))
+    return with_weather_flags(_with_hub_context(rows, _hub_hours(base, daily), fill=True))
 
 
 def build_features(
@@ -61,55 +65,54 @@ def build_features(
     """Both passes in one plan, from board rows, with fewer and narrower shuffles.
 
     The windows run before any weather is attached. All that depends on hub and hour alone (traffic,
-    hub weather, daily figures) is assembled per hour and reaches the flights in a single join.
-    Without ``fill``, missing history stays null, so that training can fill it from its own rows.
+    baselines, hub weather, daily figures) is assembled per hour and reaches the flights in a single
+    join. Without ``fill``, missing history stays null, so that training can fill it from its rows.
     """
-    labelled = label_flights(with_delays(flights))
-    hours = with_side_weather(_hub_context(labelled, daily), weather.hub)
-    rows = _with_operations(labelled, hours, hub_by_hub, fill)
-    return with_weather_flags(with_side_weather(rows, weather.other))
+    labelled = label_flights(flights)
+    hours = with_side_weather(_hub_hours(labelled, daily), weather.hub)
+    rows = _with_hub_context(_with_past(labelled, hub_by_hub), hours, fill)
+    return with_weather_flags(with_side_weather(with_delays(rows), weather.other))
 
 
 def operational_features(flights: DataFrame) -> DataFrame:
     """Those features of both passes that follow from the board rows alone."""
-    labelled = label_flights(with_delays(flights))
-    return _with_operations(labelled, hub_hours(labelled), hub_by_hub=False, fill=True)
+    labelled = label_flights(flights)
+    rows = _with_past(labelled, hub_by_hub=False)
+    return _with_hub_context(rows, _hub_hours(labelled, daily=None), fill=True)
+
+
+def _aircraft(hub_by_hub: bool) -> tuple[str, ...]:
+    return (*history.AIRCRAFT, "airport_iata") if hub_by_hub else history.AIRCRAFT
 
 
-def _with_operations(labelled: DataFrame, hours: DataFrame, hub_by_hub: bool, fill: bool) -> DataFrame:
+def _with_past(labelled: DataFrame, hub_by_hub: bool) -> DataFrame:
     legs, airlines, routes = Series.several(
         history.with_aircraft_key(labelled),
         [_aircraft(hub_by_hub), history.AIRLINE, history.ROUTE],
         FLIGHT_ORDER,
     )
-    rows = history.with_previous_leg(labelled, legs)
-    rows = _with_airline_context(rows, labelled, airlines, routes, fill)
-    return _finished(look_up(rows, hours, *_HUB_HOUR))
-
-
-def _aircraft(hub_by_hub: bool) -> tuple[str, ...]:
-    return ("airport_iata", *history.AIRCRAFT) if hub_by_hub else history.AIRCRAFT
+    return _with_airline_context(history.with_previous_leg(labelled, legs), airlines, routes)
 
 
-def _with_airline_context(
-    rows: DataFrame, labelled: DataFrame, airlines: Series, routes: Series, fill: bool
-) -> DataFrame:
+def _with_airline_context(rows: DataFrame, airlines: Series, routes: Series) -> DataFrame:
     """A route lies within an airline, so its window can reuse the airline window's shuffle."""
     rows = history.with_route_history(history.with_airline_history(rows, airlines), routes)
-    if fill:
-        rows = history.fill_history(rows, history.hub_baselines(labelled))
-    return with_airline_congestion(rows, traffic=labelled)
+    return with_airline_congestion(rows, traffic=airlines.source)
 
 
-def _hub_context(labelled: DataFrame, daily: DataFrame | None) -> DataFrame:
-    hours = hub_hours(labelled)
+def _hub_hours(labelled: DataFrame, daily: DataFrame | None) -> DataFrame:
+    """Traffic, baselines and daily figures per hub and hour, from one pass over the flights."""
+    counts = summarize(labelled, HUB_HOUR, **MOVEMENT_COUNTS, **history.DELAY_SUMS)
+    whole_hub = {name: f"sum({name}) OVER (PARTITION BY airport_iata)" for name in history.DELAY_SUMS}
+    hours = project(derive(counts, **whole_hub), *HUB_HOUR, **hub_traffic(), **history.baselines())
     return hours if daily is None else with_daily_figures(hours, daily)
 
 
-def _finished(rows: DataFrame) -> DataFrame:
+def _with_hub_context(rows: DataFrame, hours: DataFrame, fill: bool) -> DataFrame:
     return derive(
-        rows,
+        look_up(rows, hours, *HUB_HOUR),
+        **(history.FILLED_HISTORY if fill else {}),
         prev_delay_min_safe=clip("prev_delay_min_safe", *PREVIOUS_DELAY_RANGE),
         ref_year=f"year({utc_date('ref_ts_utc')})",
         sched_hour_utc=utc_hour("sched_utc"),
-    )
+    ).drop(*history.baselines())

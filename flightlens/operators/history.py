@@ -39,7 +39,7 @@ MIN_ROUTE_FLIGHTS, MIN_AIRLINE_FLIGHTS = 10, 20
 # What one flight adds to the totals from which the means are taken.
 _DELAY_AMOUNTS = {"_delay": whole_micros("y_delay_min"), "_known": flag("y_delay_min IS NOT NULL")}
 _AMOUNTS = {**_DELAY_AMOUNTS, "_late": "y_bin15", "_flights": "1"}
-_SUMS = {name: f"sum({amount})" for name, amount in _AMOUNTS.items()}
+DELAY_SUMS = {name: f"sum({amount})" for name, amount in _AMOUNTS.items()}
 
 
 def with_aircraft_key(flights: DataFrame) -> DataFrame:
@@ -87,19 +87,19 @@ def with_airline_history(flights: DataFrame, series: Series | None = None) -> Da
 
 def hub_baselines(flights: DataFrame) -> DataFrame:
     """Each hub's number of flights, mean delay and late rate."""
-    return project(
-        summarize(flights, ["airport_iata"], **_SUMS),
-        "airport_iata",
-        n_flights="_flights",
-        mean_delay_min=_mean_delay(1),
-        rate15=_late_rate(1),
-    )
+    sums = summarize(flights, ["airport_iata"], **DELAY_SUMS)
+    return project(sums, "airport_iata", n_flights="_flights", **baselines())
+
+
+def baselines() -> dict[str, str]:
+    """The mean delay and the late rate, as expressions over ``DELAY_SUMS``."""
+    return {"mean_delay_min": _mean_delay(1), "rate15": _late_rate(1)}
 
 
-def fill_history(flights: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Let the hub's baselines stand in where a flight has too little history."""
-    rows = look_up(flights, baselines.drop("n_flights"), "airport_iata")
-    return derive(rows, **FILLED_HISTORY).drop("mean_delay_min", "rate15")
+def fill_history(flights: DataFrame) -> DataFrame:
+    """Let the hub's baselines over these flights stand in where one has too little history."""
+    rows = look_up(flights, hub_baselines(flights), "airport_iata")
+    return derive(rows, **FILLED_HISTORY).drop("n_flights", *baselines())
 
 
 def knowable_route_history(flights: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     start = shifted("max(fetched_at)", -hours_back * HOUR)
     starts = summarize(window, ["airport_iata"], _start=start)
     past = look_up(stored, starts, "airport_iata").where("sched_utc < _start")
-    by_route = materialize(summarize(past, ROUTE, **_SUMS))
+    by_route = materialize(summarize(past, ROUTE, **DELAY_SUMS))
     by_airline = summarize(by_route, AIRLINE, **{name: f"sum({name})" for name in _DELAY_AMOUNTS})
     routes = project(by_route, *ROUTE, **_route_means())
     airlines = project(by_airline, *AIRLINE, air_mean_delay_past=_mean_delay(MIN_AIRLINE_FLIGHTS))

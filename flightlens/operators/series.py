@@ -28,7 +28,7 @@ MIN_SLICE_ROWS_SETTING = "spark.flightlens.series.minSliceRows"
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 8192
-_MIN_SLICE_ROWS = 5000
+_MIN_SLICE_ROWS = 15_000
 _SAMPLED_PER_SLICE = 50
 
 
@@ -38,46 +38,47 @@ class Series:
 
     ``keys`` are column names, and null is a key like any other. ``order`` holds SQL expressions
     that sort ascending with nulls first and together tell the rows of a group apart.
+
+    ``source`` is counted, sampled and read again for its hot groups, so it should be stored, cached
+    or cheap. The methods take the same rows, with whatever columns they have gained since.
     """
 
+    source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot_groups: tuple[int, ...] = ()
     cuts: tuple[str, ...] = ()
 
     @classmethod
-    def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """The series of one grouping. Counts and samples the rows, so they should be cheap."""
-        return cls.several(rows, [keys], order)[0]
+    def over(cls, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """The series of one grouping."""
+        return cls.several(source, [keys], order)[0]
 
     @classmethod
     def several(
-        cls, rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
+        cls, source: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
     ) -> list[Series]:
         """One series per grouping of the same rows, all from a single sample."""
-        cuts = _sample_cuts(rows, groupings, order)
         found = []
-        for number, keys in enumerate(groupings):
-            hot = sorted(group for group, places in cuts[number].items() if len(places) > 1)
-            places = tuple(place for group in hot for place in cuts[number][group])
-            found.append(cls(tuple(keys), tuple(order), tuple(hot), places))
+        for keys, cuts in zip(groupings, _sample_cuts(source, groupings, order)):
+            hot = sorted(group for group, places in cuts.items() if len(places) > 1)
+            places = tuple(place for group in hot for place in cuts[group])
+            found.append(cls(source, tuple(keys), tuple(order), tuple(hot), places))
         return found
 
     def running_totals(self, rows: DataFrame, /, **amounts: str) -> DataFrame:
         """Add the sum of each amount over all earlier rows of the group; 0 if there are none."""
         if not self.cuts:
             return derive(rows, **_totals(amounts, self.keys, self.order))
-        sliced, per_slice = self._sliced(rows), (*self.keys, "_slice")
+        per_slice = (*self.keys, "_slice")
         carried = {name: f"_opening_{name}" for name in amounts}
         slice_sums = summarize(
-            sliced.where(self._is_hot()),
-            per_slice,
-            **{carried[name]: f"sum({amount})" for name, amount in amounts.items()},
+            self._hot_rows(), per_slice, **{carried[name]: f"sum({amounts[name]})" for name in amounts}
         )
         opening = derive(
             slice_sums, **_totals({name: name for name in carried.values()}, self.keys, ["_slice"])
         )
-        within = derive(sliced, **_totals(amounts, per_slice, self.order))
+        within = derive(self._sliced(rows), **_totals(amounts, per_slice, self.order))
         whole = {name: f"{name} + coalesce({carried[name]}, 0)" for name in amounts}
         return derive(self._opened(within, opening), **whole).drop(*carried.values())
 
@@ -88,18 +89,19 @@ class Series:
         """
         if not self.cuts:
             return derive(rows, **{name: _lags(value, count, self.keys, self.order)})
-        sliced, per_slice = self._sliced(rows), (*self.keys, "_slice")
-        hot_rows = project(
-            sliced.where(self._is_hot()), *per_slice, _place=self._place(), _value=value
-        )
-        slice_ends = top_per_key(hot_rows, per_slice, "_value IS NULL, _place DESC", count, "_rank")
+        per_slice = (*self.keys, "_slice")
+        values = project(self._hot_rows(), *per_slice, _place=self._place(), _value=value)
+        slice_ends = top_per_key(values, per_slice, "_value IS NULL, _place DESC", count, "_rank")
         looked_back = derive(slice_ends, _before=_lags("_value", count, self.keys, ["_place"]))
         opening = summarize(looked_back, per_slice, _opening="min_by(_before, _place)")
-        within = derive(sliced, **{name: _lags(value, count, per_slice, self.order)})
+        within = derive(self._sliced(rows), **{name: _lags(value, count, per_slice, self.order)})
         whole = f"""IF(_opening IS NULL OR {name}[{count - 1}] IS NOT NULL, {name},
                        slice(concat(array_compact({name}), _opening), 1, {count}))"""
         return derive(self._opened(within, opening), **{name: whole}).drop("_opening")
 
+    def _hot_rows(self) -> DataFrame:
+        return self._sliced(self.source.where(self._is_hot()))
+
     def _place(self) -> str:
         return _place(self.keys, self.order)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from flightlens.functions import text
 from flightlens.functions.numbers import flag, nan_as_null
 from flightlens.functions.times import instant
-from flightlens.operators.columns import derive, project
+from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.keyed import NEWEST_POLL, first_per_key, look_up
 from flightlens.schemas import FORECAST_HOURS, MEASURES
 
@@ -65,7 +65,8 @@ def both_sides(*measures: str) -> list[str]:
 
 def clean_weather(history: DataFrame) -> DataFrame:
     """One row per station and hour: the one loaded last, with NaN as null."""
-    return first_per_key(_located(history), STATION_HOUR, "weather_id DESC").drop("weather_id")
+    last = {name: f"max_by({name}, weather_id)" for name in MEASURES}
+    return summarize(_located(history), STATION_HOUR, **last)
 
 
 def current_weather(history: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -6,10 +6,18 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the partition of a hot join key even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Flight rows and payloads compress well, so a small shuffle partition is still much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A feature build generates some 200 classes. Keep them compiled from one run to the next.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Plans are over a hundred columns wide. Spend less time on describing and annotating them.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
