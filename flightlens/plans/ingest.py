@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from flightlens.operators.keyed import replace_hubs
+from flightlens.operators.keyed import keep_newer_polls, replace_hubs
 from flightlens.operators.labels import with_delays
 from flightlens.operators.series import number_rows
 from flightlens.operators.weather import clean_weather, forecast_else_history
@@ -30,9 +30,11 @@ def store_weather(warehouse: Warehouse, history: DataFrame) -> Report:
     return report("weather", rows=rows)
 
 
-def load_flight_files(warehouse: Warehouse, folder: str, board_polls: DataFrame) -> Report:
+def load_flight_files(
+    warehouse: Warehouse, folder: str, board_polls: DataFrame | None = None
+) -> Report:
     """Replace the flight history from a folder tree, or from the live boards if it is not there."""
-    if Folder(warehouse.spark, folder).exists():
+    if board_polls is None or Folder(warehouse.spark, folder).exists():
         return store_flights(warehouse, read_flight_tree(warehouse.spark, folder))
     with cached(live_board(board_polls)) as window:
         numbered = number_rows(window, ("poll_id", "entry_no"), "flight_id")
@@ -46,13 +48,13 @@ def load_weather_files(warehouse: Warehouse, path: str, multiline: bool = False)
 
 def refresh_live_board(warehouse: Warehouse, polls: DataFrame) -> Report:
     """Give each hub the window of its newest usable poll. Hubs without one keep theirs."""
-    rows = warehouse.live_flights.merge(with_delays(live_board(polls)), replace_hubs)
+    rows = warehouse.live_flights.merge(with_delays(live_board(polls)), keep_newer_polls)
     return report("live board", rows=rows)
 
 
 def refresh_live_forecast(warehouse: Warehouse, polls: DataFrame) -> Report:
     """Give each hub the horizon of its newest usable poll. Hubs without one keep theirs."""
-    rows = warehouse.live_forecast.merge(live_forecast(polls), replace_hubs)
+    rows = warehouse.live_forecast.merge(live_forecast(polls), keep_newer_polls)
     return report("live forecast", rows=rows)
 
 
@@ -65,10 +67,7 @@ def refresh_hub_weather(
         cached(newest_forecast(polls)) as forecast,
         cached(forecast_else_history(hubs, forecast, weather, airports)) as chosen,
     ):
+        rows = warehouse.hub_weather.merge(chosen, replace_hubs)
         served = chosen.select("airport_iata").distinct()
-        rows = warehouse.hub_weather.merge(
-            chosen,
-            lambda stored, batch: stored.join(served, "airport_iata", "left_anti").unionByName(batch),
-        )
         unserved = sorted(hub for (hub,) in hubs.join(served, "airport_iata", "left_anti").collect())
     return report("hub weather", rows=rows, hubs_without_weather=unserved)

@@ -79,8 +79,8 @@ def stream_refresh_features(spark: SparkSession, data_dir: str, pace: Pace = DRA
 
 def stream_predictions(spark: SparkSession, data_dir: str, pace: Pace = DRAIN) -> DataFrame:
     """The predictions for each hub's newest board window."""
-    data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
-    windows.keep_live_predictions(warehouse, data.inputs, data.models, pace).awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    windows.keep_live_predictions(warehouse, Inputs(spark, data_dir), pace).awaitTermination()
     return warehouse.live_predictions.read().select(*windows.LIVE_ENTRY, *SCORES, "ml_cause")
 
 

@@ -35,12 +35,12 @@ def with_document(polls: DataFrame, document_type: str, payload: str = "payload"
     """
     envelope = f"""'{{"document":' || {payload} || ',"closed":true}}'"""
     typed = quoted(f"document {document_type}, closed boolean, flawed string")
-    parsed = derive(polls, _envelope=f"from_json({envelope}, {typed}, {_STRICT})")
-    well_formed = f"""coalesce(IF(_envelope.flawed IS NULL, _envelope.closed,
-                                  from_json({envelope}, 'closed boolean', {_STRICT}).closed), FALSE)"""
-    return derive(
-        parsed, well_formed=well_formed, document=f"IF({well_formed}, _envelope.document, NULL)"
-    ).drop("_envelope")
+    # As the output of a generator, the parse is not copied into the filters that follow.
+    parsed = polls.selectExpr("*", f"inline(array(from_json({envelope}, {typed}, {_STRICT})))")
+    syntax_alone = f"from_json({envelope}, 'closed boolean', {_STRICT}).closed"
+    well_formed = f"coalesce(IF(flawed IS NULL, closed, {syntax_alone}), FALSE)"
+    checked = derive(parsed, well_formed=well_formed, document=f"IF({well_formed}, document, NULL)")
+    return checked.drop("closed", "flawed")
 
 
 def length(items: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.models.scoring import SCORES, DelayModels, predict_flights
+from flightlens.models.trees import TreeModels
 from flightlens.operators.columns import derive
 from flightlens.operators.features import build_features
 from flightlens.operators.keyed import replace_hubs
@@ -20,7 +21,7 @@ LIVE_ENTRY = ("airport_iata", "entry_no", "poll_id", "number_raw", "sched_utc")
 
 def as_flights(window: DataFrame) -> DataFrame:
     """Live entries as flights. Within a hub, the place on the board serves as the id."""
-    return derive(window, flight_id="bigint(entry_no)")
+    return derive(window, flight_id="bigint(entry_no)").drop("fetched_at")
 
 
 def keep_live_features(
@@ -37,14 +38,21 @@ def keep_live_features(
 
 
 def keep_live_predictions(
-    warehouse: Warehouse, inputs: Inputs, models: DelayModels, pace: Pace = EVERY_HALF_HOUR
+    warehouse: Warehouse,
+    inputs: Inputs,
+    pace: Pace = EVERY_HALF_HOUR,
+    models: DelayModels | None = None,
 ) -> StreamingQuery:
-    """Keep ``warehouse.live_predictions``, scored from those features without storing them."""
+    """Keep ``warehouse.live_predictions``, scored from those features without storing them.
+
+    The models are loaded once; by default they are the deployed trees.
+    """
+    models = models or TreeModels.load(inputs.read("model_trees"))
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(_refreshed_windows(warehouse, batch)) as windows:
             predicted = predict_flights(_features(warehouse, windows), models).select(
-                *LIVE_ENTRY, "fetched_at", *SCORES, "ml_cause", "cause_scores"
+                *LIVE_ENTRY, *SCORES, "ml_cause", "cause_scores"
             )
             report("live predictions", rows=warehouse.live_predictions.merge(predicted, replace_hubs))
 

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from flightlens.queries.definitions import definition
 from flightlens.schemas import INPUT_TABLES
 
 # Columns that hold the time of the run, which no statement can give.
@@ -23,13 +25,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(connection: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
+    """The result of the named SQL definition."""
+    return connection.sql(definition(name)).to_arrow_table()
+
+
+def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
+    """The result is that of the named SQL definition over the folder's tables."""
+    assert_same_table(result.toArrow(), stated(connect(data_dir), name))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order, with doubles equal to nine digits."""
     actual = actual.drop_columns(list(RUN_TIMES & set(actual.column_names) - set(expected.column_names)))
     actual, expected = _plain(actual), _plain(expected)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.schema.types == expected.schema.types, actual.schema.types
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if ours != theirs:
             differing = [
