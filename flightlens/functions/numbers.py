@@ -1,6 +1,7 @@
 """Numeric rules that keep null as null, where ``least`` and ``greatest`` would skip it."""
 
 import math
+from collections.abc import Sequence
 
 from flightlens.functions.text import trimmed
 
@@ -22,6 +23,19 @@ def compiled_apart(value: str) -> str:
     return f"({value} + aggregate(array(0D), 0D, (a, b) -> a + b))"
 
 
+def total(terms: Sequence[str]) -> str:
+    """A sum nested by halves, so that many terms do not make a deep expression."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+
+
+def logistic(log_odds: str) -> str:
+    """The probability that has these log-odds."""
+    return f"1D / (1D + exp(-({log_odds})))"
+
+
 def flag(condition: str) -> str:
     """1 if the condition holds, and 0 if it fails or is null."""
     return f"IF({condition}, 1, 0)"

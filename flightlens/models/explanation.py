@@ -4,46 +4,49 @@ In an additive model, a flight's log-odds are those of the average training flig
 input. Summing the terms per group splits the prediction exactly, with no sampling and no shuffle.
 """
 
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flightlens.functions.numbers import compiled_apart, double
+from flightlens.functions.numbers import compiled_apart, double, logistic, total
 from flightlens.functions.text import quoted
 from flightlens.models.inputs import FEATURE_GROUPS
 from flightlens.models.scoring import MODEL_OUTPUTS
 from flightlens.models.training import TrainedModels
-from flightlens.operators.columns import derive, project, summarize
+from flightlens.operators.columns import derive, summarize
 
 CONTRIBUTIONS = {group: f"{group}_contribution" for group in FEATURE_GROUPS}
 
 
-def explain_predictions(features: DataFrame, models: TrainedModels, name: str = "bin15") -> DataFrame:
+def explain_predictions(
+    features: DataFrame, models: TrainedModels, training: DataFrame, name: str = "bin15"
+) -> DataFrame:
     """Per flight: the base log-odds, each group's addition to them, and the resulting probability.
 
     ``top_group`` is the group that raises the odds most, and null if none raises them.
     """
     if models.method != "additive":
         raise ValueError("only additive models split exactly into contributions")
-    model = models.models[name]
-    inputs = (models.metadata.inputs[place] for place in models.scaler.places)
+    encoder, model = models.encoder, models.models[name]
+    means = encoder.with_vector(training).select(Summarizer.mean(F.col("_vector"))).first()[0]
+    numbers = encoder.numbers(features)
     terms = {
-        column: f"{double(weight)} * {value}"
-        for column, weight, value in zip(inputs, model.coefficients, models.scaler.standardized())
+        column: f"{double(weight)} * ({numbers[column]} - {double(mean)})"
+        for column, weight, mean in zip(numbers, model.coefficients, means)
     }
-    split = project(
-        models.encoder.with_numbers(features),
-        "flight_id",
-        base_log_odds=double(model.intercept),
-        **{
-            CONTRIBUTIONS[group]: compiled_apart(" + ".join(terms.get(c, "0D") for c in columns))
-            for group, columns in FEATURE_GROUPS.items()
-        },
+    sums = {
+        CONTRIBUTIONS[group]: compiled_apart(total([terms.get(column, "0D") for column in columns]))
+        for group, columns in FEATURE_GROUPS.items()
+    }
+    base = double(model.intercept + model.coefficients.dot(means))
+    split = encoder.with_formulas(features, **sums).selectExpr(
+        "flight_id", f"{base} AS base_log_odds", *sums
     )
-    log_odds = " + ".join(["base_log_odds", *CONTRIBUTIONS.values()])
     largest = f"greatest({', '.join(CONTRIBUTIONS.values())})"
     tops = " ".join(f"WHEN {column} THEN {quoted(group)}" for group, column in CONTRIBUTIONS.items())
     return derive(
         split,
-        **{MODEL_OUTPUTS[name]: f"1D / (1D + exp(-({log_odds})))"},
+        **{MODEL_OUTPUTS[name]: logistic(total(["base_log_odds", *sums]))},
         top_group=f"IF({largest} > 0, CASE {largest} {tops} END, NULL)",
     )
 

@@ -1,8 +1,8 @@
 """Training, saving and loading the three delay models with MLlib.
 
-The default method is additive: generalized linear models over the encoded inputs. They need only a
-handful of passes over the data and can be explained exactly. Boosted trees are the alternative
-when inputs interact, at the price of several passes per tree.
+The default method is additive: logistic and linear regression over the encoded inputs. They need
+about a dozen cheap passes over the data and can be explained exactly. Boosted trees are the
+alternative when inputs interact, at the price of several passes per tree.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -18,21 +18,26 @@ from itertools import accumulate
 from typing import Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.delays import MINOR_DELAY
-from flightlens.functions.numbers import clip
+from flightlens.functions.numbers import clip, compiled_apart, double, logistic, total
 from flightlens.functions.times import EPOCH, utc_date
-from flightlens.models.encoding import Encoder, Scaler
+from flightlens.models.encoding import Encoder
 from flightlens.models.inputs import TRAINABLE, ModelMetadata
 from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, REGRESSOR, MissingModelError
 from flightlens.operators.columns import derive, project, summarize
@@ -73,10 +78,9 @@ def schedule_cuts(flights: DataFrame, shares: Sequence[Fraction]) -> list[dateti
 
 @dataclass(frozen=True)
 class TrainedModels:
-    """Some or all of the three models, with the encoder and scaler that they share."""
+    """Some or all of the three models, with the encoder that they share."""
 
     encoder: Encoder
-    scaler: Scaler
     method: Method
     models: dict[str, Model]
 
@@ -99,9 +103,7 @@ class TrainedModels:
         """
         encoder = Encoder.fit(training, metadata)
         labels = ("y_delay_min", *CLASSIFIER_LABELS.values())
-        with cached(encoder.with_numbers(training).select("_numbers", *labels)) as numbers:
-            scaler = Scaler.fit(numbers)
-            encoded = scaler.with_vector(numbers)
+        with cached(encoder.with_vector(training).select("_vector", *labels)) as encoded:
             delayed = encoded.where(f"y_delay_min >= {MINOR_DELAY}")
             examples = {name: (encoded, label) for name, label in CLASSIFIER_LABELS.items()}
             examples[REGRESSOR] = (delayed, "ln(y_delay_min)")
@@ -109,29 +111,36 @@ class TrainedModels:
             for name in names:
                 rows, label = examples[name]
                 models[name] = _estimator(name, method).fit(project(rows, "_vector", label=label))
-        return cls(encoder, scaler, method, models)
+        return cls(encoder, method, models)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        rows = self.scaler.with_vector(self.encoder.with_numbers(features))
-        for name, model in self.models.items():
-            rows, output = model.transform(rows), F.col("_output")
-            if isinstance(model, GBTClassificationModel):
-                output = vector_to_array("_classes")[1]
-            rows = rows.withColumn(MODEL_OUTPUTS[name], output).drop("_output", "_classes", "_margins")
+        """Add each model's output. Additive models are plain arithmetic and need no vectors."""
+        if self.method == "additive":
+            numbers = self.encoder.numbers(features).values()
+            formulas = {MODEL_OUTPUTS[name]: self._formula(name, numbers) for name in self.models}
+            rows = self.encoder.with_formulas(features, **formulas)
+        else:
+            rows = self.encoder.with_vector(features)
+            for name, model in self.models.items():
+                output = F.col("prediction") if name == REGRESSOR else vector_to_array("probability")[1]
+                rows = model.transform(rows).withColumn(MODEL_OUTPUTS[name], output)
+                rows = rows.drop("rawPrediction", "probability", "prediction")
         if REGRESSOR in self.models:
             rows = derive(rows, minutes_pred=clip("exp(minutes_pred)", MINOR_DELAY, DELAY_RANGE[1]))
         return rows.drop("_vector")
 
+    def _formula(self, name: str, numbers: Iterable[str]) -> str:
+        model = self.models[name]
+        terms = [f"{double(weight)} * {number}" for weight, number in zip(model.coefficients, numbers)]
+        score = compiled_apart(total([double(model.intercept), *terms]))
+        return score if name == REGRESSOR else logistic(score)
+
     def save(self, folder: str) -> None:
         """Write to a new folder. The metadata comes last, so a set that has it is complete."""
         for name, model in self.models.items():
             model.save(f"{folder}/{name}")
         self.encoder.baselines.write.parquet(f"{folder}/baselines")
-        document = asdict(self.metadata) | {
-            "method": self.method,
-            "scaler": asdict(self.scaler),
-            "effects": self.encoder.effects,
-        }
+        document = asdict(self.metadata) | {"method": self.method, "effects": self.encoder.effects}
         one_row = self.encoder.baselines.sparkSession.range(1, numPartitions=1)
         one_row.select(F.lit(json.dumps(document))).write.text(f"{folder}/metadata")
 
@@ -142,27 +151,30 @@ class TrainedModels:
         if missing := [part for part in parts if not Folder(spark, f"{folder}/{part}").exists()]:
             raise MissingModelError(f"{folder} lacks {', '.join(missing)}")
         document = json.loads(spark.read.text(f"{folder}/metadata").first().value)
-        method, scaler, effects = map(document.pop, ("method", "scaler", "effects"))
+        method, effects = document.pop("method"), document.pop("effects")
         baselines = spark.read.parquet(f"{folder}/baselines")
         encoder = Encoder(ModelMetadata.from_dict(document), baselines, effects)
         models = {name: _model_class(name, method).load(f"{folder}/{name}") for name in names}
-        return cls(encoder, Scaler(**scaler), method, models)
+        return cls(encoder, method, models)
 
 
 def _estimator(name: str, method: Method) -> Estimator:
-    columns = {"featuresCol": "_vector", "predictionCol": "_output"}
-    if method == "additive":
-        family, penalty = ("gaussian", 0.05) if name == REGRESSOR else ("binomial", 0.1)
-        return GeneralizedLinearRegression(family=family, regParam=penalty, tol=0.05, **columns)
-    if method != "boosted_trees":
-        raise ValueError(f"unknown method {method}")
     trees = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20, "seed": 42}
-    if name == REGRESSOR:
-        return GBTRegressor(**trees, **columns)
-    return GBTClassifier(**trees, **columns).setProbabilityCol("_classes").setRawPredictionCol("_margins")
+    match method, name == REGRESSOR:
+        case "additive", False:
+            estimator = LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)
+        case "additive", True:
+            estimator = LinearRegression(regParam=0.05)
+        case "boosted_trees", False:
+            estimator = GBTClassifier(**trees)
+        case "boosted_trees", True:
+            estimator = GBTRegressor(**trees)
+        case _:
+            raise ValueError(f"unknown method {method}")
+    return estimator.setFeaturesCol("_vector")
 
 
 def _model_class(name: str, method: Method) -> type[Model]:
     if method == "additive":
-        return GeneralizedLinearRegressionModel
+        return LinearRegressionModel if name == REGRESSOR else LogisticRegressionModel
     return GBTRegressionModel if name == REGRESSOR else GBTClassificationModel

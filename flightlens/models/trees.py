@@ -6,12 +6,11 @@ leaves, so a tree is a few comparisons and one array lookup. Scoring needs no jo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from flightlens.functions.numbers import compiled_apart, double
+from flightlens.functions.numbers import compiled_apart, double, logistic, total
 from flightlens.models.inputs import DEPLOYED, ModelMetadata, input_values
 from flightlens.models.scoring import MODEL_OUTPUTS, REGRESSOR, MissingModelError
 from flightlens.operators.columns import derive
@@ -44,8 +43,8 @@ class TreeModels:
         numbers = {name: values[name] for name in self.metadata.numeric_inputs}
         outputs = {}
         for name, trees in self.trees.items():
-            score = compiled_apart(_total([_leaf(tree, numbers) for tree in trees]))
-            outputs[MODEL_OUTPUTS[name]] = score if name == REGRESSOR else f"1D / (1D + exp(-{score}))"
+            score = compiled_apart(total([_leaf(tree, numbers) for tree in trees]))
+            outputs[MODEL_OUTPUTS[name]] = score if name == REGRESSOR else logistic(score)
         return derive(features, **outputs)
 
 
@@ -58,11 +57,3 @@ def _leaf(tree: Row, numbers: dict[str, str]) -> str:
     ]
     leaves = ", ".join(double(value or 0) for value in tree.leaf_values or [0])
     return f"coalesce(get(array({leaves}), {' | '.join(bits) or 0}), 0D)"
-
-
-def _total(terms: Sequence[str]) -> str:
-    """A sum nested by halves, so that many trees do not make a deep expression."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_total(terms[:middle])} + {_total(terms[middle:])})"

@@ -14,7 +14,6 @@ from flightlens.functions.times import utc_date, utc_hour
 from flightlens.operators import history
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.congestion import (
-    AIRLINE_CONGESTION,
     HUB_HOUR,
     MOVEMENT_COUNTS,
     hub_traffic,
@@ -45,14 +44,13 @@ def base_features(flights: DataFrame, weather: FlightWeather, hub_by_hub: bool =
 def full_features(base: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """The second pass, from a stored first pass.
 
-    History and airline congestion are worked out on a few columns and joined back, so that the
-    wide rows do not travel through their shuffles.
+    It is worked out on a few columns and joined back by id, so the wide rows are shuffled once.
     """
-    flight = ("flight_id", "airport_iata")
     airlines, routes = Series.several(base, [history.AIRLINE, history.ROUTE], FLIGHT_ORDER)
-    narrow = _with_airline_context(base, airlines, routes)
-    rows = look_up(base, narrow.select(*flight, *history.HISTORY, *AIRLINE_CONGESTION), *flight)
-    return with_weather_flags(_with_hub_context(rows, _hub_hours(base, daily), fill=True))
+    rows = look_up(_with_airline_context(base, airlines, routes), _hub_hours(base, daily), *HUB_HOUR)
+    flight = ("flight_id", "airport_iata")
+    added = rows.drop(*(name for name in base.columns if name not in flight))
+    return with_weather_flags(_finished(look_up(base, added, *flight), fill=True))
 
 
 def build_features(
@@ -70,7 +68,7 @@ def build_features(
     """
     labelled = label_flights(flights)
     hours = with_side_weather(_hub_hours(labelled, daily), weather.hub)
-    rows = _with_hub_context(_with_past(labelled, hub_by_hub), hours, fill)
+    rows = _finished(look_up(_with_past(labelled, hub_by_hub), hours, *HUB_HOUR), fill)
     return with_weather_flags(with_side_weather(with_delays(rows), weather.other))
 
 
@@ -78,7 +76,7 @@ def operational_features(flights: DataFrame) -> DataFrame:
     """Those features of both passes that follow from the board rows alone."""
     labelled = label_flights(flights)
     rows = _with_past(labelled, hub_by_hub=False)
-    return _with_hub_context(rows, _hub_hours(labelled, daily=None), fill=True)
+    return _finished(look_up(rows, _hub_hours(labelled, daily=None), *HUB_HOUR), fill=True)
 
 
 def _aircraft(hub_by_hub: bool) -> tuple[str, ...]:
@@ -108,9 +106,9 @@ def _hub_hours(labelled: DataFrame, daily: DataFrame | None) -> DataFrame:
     return hours if daily is None else with_daily_figures(hours, daily)
 
 
-def _with_hub_context(rows: DataFrame, hours: DataFrame, fill: bool) -> DataFrame:
+def _finished(rows: DataFrame, fill: bool) -> DataFrame:
     return derive(
-        look_up(rows, hours, *HUB_HOUR),
+        rows,
         **(history.FILLED_HISTORY if fill else {}),
         prev_delay_min_safe=clip("prev_delay_min_safe", *PREVIOUS_DELAY_RANGE),
         ref_year=f"year({utc_date('ref_ts_utc')})",

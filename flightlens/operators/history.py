@@ -5,6 +5,7 @@ not depend on how the rows were split over tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import double, flag
 from flightlens.functions.times import HOUR, MINUTE, shifted, whole_micros
@@ -135,7 +136,8 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     flights are reduced to one row per route before they are shuffled.
     """
     start = shifted("max(fetched_at)", -hours_back * HOUR)
-    starts = summarize(window, ["airport_iata"], _start=start)
+    # One row per hub, which the three letters of an airport code bound.
+    starts = F.broadcast(summarize(window, ["airport_iata"], _start=start))
     past = look_up(stored, starts, "airport_iata").where("sched_utc < _start")
     by_route = materialize(summarize(past, ROUTE, **DELAY_SUMS))
     by_airline = summarize(by_route, AIRLINE, **{name: f"sum({name})" for name in _DELAY_AMOUNTS})

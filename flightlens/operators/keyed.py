@@ -77,17 +77,17 @@ def upsert(
     return first_per_key(stack(stored, batch), keys, "_incoming DESC").drop("_incoming")
 
 
+def newest_poll_rows(rows: DataFrame, order: str = NEWEST_POLL) -> DataFrame:
+    """Of flattened polls, all rows of each hub's newest. Map tasks drop older ones as they go."""
+    rank = f"rank() OVER (PARTITION BY airport_iata ORDER BY {order}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank", "_incoming")
+
+
 def replace_hubs(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge hub by hub: a hub that has rows in the batch loses all its stored ones."""
-    return _first_rows_per_hub(stored, batch, "_incoming DESC")
+    return newest_poll_rows(stack(stored, batch), "_incoming DESC")
 
 
 def keep_newer_polls(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge tables that hold one poll per hub. The batch wins unless its poll is the older one."""
-    return _first_rows_per_hub(stored, batch, f"{NEWEST_POLL}, _incoming DESC")
-
-
-def _first_rows_per_hub(stored: DataFrame, batch: DataFrame, order: str) -> DataFrame:
-    """A hub has few rows here: those of a response, or one for each hour."""
-    rank = f"rank() OVER (PARTITION BY airport_iata ORDER BY {order}) AS _rank"
-    return stack(stored, batch).selectExpr("*", rank).where("_rank = 1").drop("_rank", "_incoming")
+    return newest_poll_rows(stack(stored, batch), f"{NEWEST_POLL}, _incoming DESC")

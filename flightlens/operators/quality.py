@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.text import quoted, text_array
+from flightlens.functions.text import text_array
 from flightlens.functions.times import parse_utc
 from flightlens.operators.columns import derive, project, summarize, with_absent_as_null
 from flightlens.operators.daily import ATFM_COLUMNS, TRAFFIC_COLUMNS

@@ -92,6 +92,13 @@ def board_snapshots(entries: DataFrame) -> DataFrame:
     return snapshot_rows(sighted_flights(entries), "last_seen.fetched_at")
 
 
+def window_snapshots(entries: DataFrame) -> DataFrame:
+    """Snapshots of the live windows by the board alone, each wholly from its last entry."""
+    listed = label_flights(entries).where(_IDENTIFIED)
+    last = first_per_key(listed, SNAPSHOT_KEY, f"{_SIGHTING} DESC")
+    return snapshot_rows(derive(last, first_seen=_SIGHTING, last_seen=_SIGHTING), "fetched_at")
+
+
 def upsert_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge by arrival: the batch overwrites all but the set-once columns, nulls included."""
     return upsert(stored, batch, SNAPSHOT_KEY, SET_ONCE)

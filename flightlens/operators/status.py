@@ -1,6 +1,7 @@
 """Live flight status: what to poll, how answers are kept, and how they reach the flights."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from flightlens.operators.keyed import NEWEST_POLL, first_per_key, look_up
 from flightlens.operators.series import number_rows
 from flightlens.schemas import FLIGHT_STATUS
 from flightlens.sources.scratch import materialize
-from flightlens.sources.status import STATUS_KEY
+from flightlens.sources.status import STATUS_KEY, latest_status
 
 # The status feed files a flight under the UTC date of this time, for arrivals too.
 FEED_TIME = "coalesce(dep_sched_utc, arr_sched_utc)"
@@ -40,9 +41,9 @@ def status_placeholders(flights: DataFrame) -> DataFrame:
     return conform(derive(_feed_keys(flights), op_status="'Unknown'"), FLIGHT_STATUS)
 
 
-def newest_status(some: DataFrame, others: DataFrame) -> DataFrame:
-    """The newest answer of both tables per flight number and date, taken whole, nulls included."""
-    return first_per_key(some.unionByName(others), STATUS_KEY, NEWEST_POLL)
+def newest_status(*answers: DataFrame) -> DataFrame:
+    """The newest answer in the tables per flight number and date, taken whole, nulls included."""
+    return first_per_key(reduce(DataFrame.unionByName, answers), STATUS_KEY, NEWEST_POLL)
 
 
 def with_live_status(flights: DataFrame, status: DataFrame) -> DataFrame:
@@ -59,16 +60,20 @@ def open_flights(flights: DataFrame, status: DataFrame) -> DataFrame:
     return with_live_status(flights, status).where(f"NOT {is_completed('op_status')}")
 
 
-def live_window(
-    flights: DataFrame, as_of: datetime, hours_back: int = 1, hours_ahead: int = 6
+def open_flights_around(
+    flights: DataFrame, polls: DataFrame, as_of: datetime, hours_back: int = 1, hours_ahead: int = 6
 ) -> DataFrame:
-    """The labelled flights scheduled around an instant, both ends included.
+    """The labelled flights scheduled around an instant that no poll up to then shows as completed.
 
-    The test on the two stored times is implied by the other, but it reaches the file scan.
+    Both ends of the window are included. The tests on the stored times and on the polls' dates
+    follow from it, and are spelled out so that they reach the file scans.
     """
     start, end = (shifted(instant(as_of), hours * HOUR) for hours in (-hours_back, hours_ahead))
     inside = f"BETWEEN {start} AND {end}"
-    return flights.where(f"(dep_sched_utc {inside} OR arr_sched_utc {inside}) AND sched_utc {inside}")
+    window = flights.where(f"dep_sched_utc {inside} OR arr_sched_utc {inside}")
+    on_those_days = polls.where(f"flight_date BETWEEN {utc_date(start)} AND {utc_date(end)}")
+    status = latest_status(on_those_days.where(f"fetched_at <= {instant(as_of)}"))
+    return open_flights(window.where(f"sched_utc {inside}"), status)
 
 
 def status_tallies(answers: DataFrame, interval_minutes: int = 30) -> DataFrame:

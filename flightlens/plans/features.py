@@ -1,14 +1,13 @@
 """Jobs that replace the feature and training tables."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flightlens.operators.features import base_features, build_features, full_features
 from flightlens.operators.labels import label_flights
 from flightlens.operators.quality import weather_coverage
 from flightlens.operators.training_table import clean_training_rows, training_rows
 from flightlens.operators.weather import FlightWeather
-from flightlens.plans.reporting import Report, report, require_rows
+from flightlens.plans.reporting import Report, report, require_rows, tally
 from flightlens.plans.warehouse import Warehouse
 
 
@@ -17,12 +16,10 @@ def store_base_features(
 ) -> Report:
     """Run the first pass over flights and cleaned weather. Fails if either is empty."""
     require_rows(flights=flights, weather=weather)
-    coverage = Observation()
-    base = base_features(flights, FlightWeather.from_history(weather, airports)).observe(
-        coverage, *(F.expr(sql).alias(name) for name, sql in weather_coverage().items())
-    )
+    base = base_features(flights, FlightWeather.from_history(weather, airports))
     rows = warehouse.base_features.replace(base)
-    return report("base features", rows_before_weather=flights.count(), rows=rows, **coverage.get)
+    coverage = tally(warehouse.base_features.read(), **weather_coverage())
+    return report("base features", rows_before_weather=flights.count(), rows=rows, **coverage)
 
 
 def store_full_features(warehouse: Warehouse, daily: DataFrame | None) -> Report:

@@ -12,7 +12,7 @@ from flightlens.schemas import FLIGHTS
 from flightlens.sources.board import live_board
 from flightlens.sources.files import read_flight_tree, read_weather_csv
 from flightlens.sources.folders import Folder
-from flightlens.sources.forecast import live_forecast, newest_forecast
+from flightlens.sources.forecast import newest_forecast
 from flightlens.sources.scratch import cached
 
 
@@ -46,16 +46,15 @@ def load_weather_files(warehouse: Warehouse, path: str, multiline: bool = False)
     return store_weather(warehouse, read_weather_csv(warehouse.spark, path, multiline))
 
 
-def refresh_live_board(warehouse: Warehouse, polls: DataFrame) -> Report:
-    """Give each hub the window of its newest usable poll. Hubs without one keep theirs."""
-    rows = warehouse.live_flights.merge(with_delays(live_board(polls)), keep_newer_polls)
+def refresh_live_board(warehouse: Warehouse, windows: DataFrame) -> Report:
+    """Store the windows that ``live_board`` chose. Other hubs, and newer windows, stay."""
+    rows = warehouse.live_flights.merge(with_delays(windows), keep_newer_polls)
     return report("live board", rows=rows)
 
 
-def refresh_live_forecast(warehouse: Warehouse, polls: DataFrame) -> Report:
-    """Give each hub the horizon of its newest usable poll. Hubs without one keep theirs."""
-    rows = warehouse.live_forecast.merge(live_forecast(polls), keep_newer_polls)
-    return report("live forecast", rows=rows)
+def refresh_live_forecast(warehouse: Warehouse, horizons: DataFrame) -> Report:
+    """Store the horizons that ``live_forecast`` chose. Other hubs, and newer horizons, stay."""
+    return report("live forecast", rows=warehouse.live_forecast.merge(horizons, keep_newer_polls))
 
 
 def refresh_hub_weather(

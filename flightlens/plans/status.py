@@ -17,6 +17,11 @@ def update_status(warehouse: Warehouse, polls: DataFrame, flights: DataFrame | N
     answers = latest_status(polls)
     if flights is not None:
         answers = newest_status(answers, status_placeholders(flights))
+    return merge_status(warehouse, answers)
+
+
+def merge_status(warehouse: Warehouse, answers: DataFrame) -> Report:
+    """Upsert parsed answers, one per flight number and date. Without any, nothing is written."""
     with cached(answers) as batch:
         counts = tally(batch, rows="count(*)", **STATUS_COUNTS)
         if counts["rows"]:

@@ -30,12 +30,12 @@ def flatten_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the older feed's CSV files, whatever their headers call the columns."""
-    return extracts.csv_records(Inputs(spark, data_dir).read("flight_extracts")).drop("received_at")
+    return extracts.csv_records(Inputs(spark, data_dir).read("flight_extracts"))
 
 
 def scan_flights_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the older feed's API responses, whatever they call their members."""
-    return extracts.json_records(Inputs(spark, data_dir).read("flight_extracts")).drop("received_at")
+    return extracts.json_records(Inputs(spark, data_dir).read("flight_extracts"))
 
 
 def board_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,16 @@ def forecast_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's newest usable board window, with delays."""
     warehouse = Warehouse.scratch(spark)
-    ingest.refresh_live_board(warehouse, Inputs(spark, data_dir).read("board_polls"))
+    polls = Inputs(spark, data_dir).read("board_polls")
+    ingest.refresh_live_board(warehouse, board.live_board(polls))
     return warehouse.live_flights.read()
 
 
 def ingest_live_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's newest usable forecast horizon."""
     warehouse = Warehouse.scratch(spark)
-    ingest.refresh_live_forecast(warehouse, Inputs(spark, data_dir).read("forecast_polls"))
+    polls = Inputs(spark, data_dir).read("forecast_polls")
+    ingest.refresh_live_forecast(warehouse, forecast.live_forecast(polls))
     place = ("airport_iata", "poll_id", "location_no", "hour_no", "airport_icao", "hour_utc")
     return warehouse.live_forecast.read().select(*place, *MEASURES)
 

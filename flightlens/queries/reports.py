@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import board, dashboard, quality, statistics, weather
 from flightlens.operators.columns import project
-from flightlens.operators.snapshots import BOARD_COLUMNS, board_snapshots, flight_snapshots
+from flightlens.operators.snapshots import BOARD_COLUMNS, flight_snapshots, window_snapshots
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
 from flightlens.plans.predictions import merge_snapshots
@@ -34,7 +34,7 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight history's snapshots after the live windows were merged into them."""
     data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
     warehouse.snapshots.replace(flight_snapshots(data.labelled))
-    merge_snapshots(warehouse, board_snapshots(live_board(data.inputs.read("board_polls"))))
+    merge_snapshots(warehouse, window_snapshots(live_board(data.inputs.read("board_polls"))))
     return project(warehouse.snapshots.read(), *BOARD_COLUMNS, in_live_window="last_seen IS NOT NULL")
 
 

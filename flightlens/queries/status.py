@@ -4,14 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.functions.times import instant
 from flightlens.operators import quality, requests, snapshots, status
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.backlog import split_into_runs
 from flightlens.plans.status import update_status
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.inputs import Inputs
-from flightlens.sources.status import flatten_status, latest_status
+from flightlens.sources.status import flatten_status
 
 DEFAULT_AS_OF = datetime(2026, 3, 29, 9, tzinfo=UTC)
 
@@ -41,9 +40,10 @@ def open_flights_in_window(
 ) -> DataFrame:
     """The flights around an instant that were not known to be completed by then."""
     data = Analysis(spark, data_dir)
-    polls = data.inputs.read("status_polls").where(f"fetched_at <= {instant(as_of)}")
-    flights = status.open_flights(status.live_window(data.labelled, as_of), latest_status(polls))
-    return flights.select("flight_id", "airport_iata", "movement", "number_raw", "sched_utc", "op_status")
+    flights = status.open_flights_around(data.labelled, data.inputs.read("status_polls"), as_of)
+    return flights.select(
+        "flight_id", "airport_iata", "movement", "number_raw", "sched_utc", "op_status"
+    )
 
 
 def nearest_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:

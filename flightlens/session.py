@@ -15,6 +15,8 @@ SETTINGS = {
     # A feature build generates some 200 classes. Keep them compiled from one run to the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets longer methods, so Spark's operator-by-operator code is faster then.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Plans are over a hundred columns wide. Spend less time on describing and annotating them.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.constraintPropagation.enabled": "false",

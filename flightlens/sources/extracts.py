@@ -14,7 +14,7 @@ from flightlens.operators.columns import conform, derive, project
 from flightlens.operators.series import number_rows
 from flightlens.schemas import EXTRACT_RECORD
 from flightlens.sources.folders import Folder, glob_escaped
-from flightlens.sources.payloads import length, opens_with, with_document
+from flightlens.sources.payloads import length, opens_with, spread, with_document
 from flightlens.sources.scratch import materialize
 
 # Other names, in any letter case, under which the feed sends a column.
@@ -40,34 +40,21 @@ _CSV_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 
 def json_records(extracts: DataFrame) -> DataFrame:
     """One row per record of each API response, which is a list of records or a single one."""
-    records = _with_api_records(extracts, "map<string, string>").selectExpr(
-        *_EXTRACT, "posexplode(coalesce(document, array())) AS (position, record)"
-    )
-    named = project(
-        records,
-        *_EXTRACT,
-        record_no="position + 1",
-        names=_canonical("map_keys(record)"),
-        fields="map_values(record)",
-    )
-    return _typed(named, *_EXTRACT)
+    return _typed(_json_fields(spread(extracts, "extract_id")), "extract_id", "record_no")
 
 
 def csv_records(extracts: DataFrame) -> DataFrame:
     """One row per non-empty line after the header of each CSV text."""
-    files = project(extracts, *_EXTRACT, lines=r"split(csv_text, '\r?\n')")
-    headed = derive(files, names=_canonical(_csv_fields("get(lines, 0)")))
-    body = "filter(lines, (line, number) -> number > 0 AND line <> '')"
-    lines = headed.selectExpr(*_EXTRACT, "names", f"posexplode({body}) AS (position, line)")
-    return _typed(derive(lines, record_no="position + 1", fields=_csv_fields("line")), *_EXTRACT)
+    return _typed(_csv_fields(spread(extracts, "extract_id")), "extract_id", "record_no")
 
 
 def extract_records(extracts: DataFrame) -> DataFrame:
     """Each extract's API records if it has any, else its CSV records, with ``record_source``."""
+    extracts = spread(extracts, "extract_id")
     skimmed = _with_api_records(extracts.where("csv_text IS NOT NULL"), "struct<status: string>")
-    from_api = derive(json_records(extracts), record_source="'api'")
-    from_csv = derive(csv_records(skimmed.where(f"{length('document')} = 0")), record_source="'csv'")
-    return from_api.unionByName(from_csv).withColumnRenamed("received_at", "ingested_at")
+    unanswered = skimmed.where(f"{length('document')} = 0")
+    records = _json_fields(extracts).unionByName(_csv_fields(unanswered))
+    return _typed(records, "extract_id", "record_no", "record_source", "received_at AS ingested_at")
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -81,13 +68,35 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     numbered = number_rows(materialize(placed), ["block", "place"], "line_no")
     header = placed.selectExpr("min_by(value, struct(block, place))").first()[0]
     body = numbered.where("line_no > 1").withColumn("header", F.lit(header or ""))
-    return _typed(
-        project(
-            body,
-            record_no="int(line_no - 1)",
-            names=_canonical(_csv_fields("header")),
-            fields=_csv_fields("value"),
-        )
+    names, fields = _canonical(_split_line("header")), _split_line("value")
+    return _typed(derive(body, names=names, fields=fields), "int(line_no - 1) AS record_no")
+
+
+def _json_fields(extracts: DataFrame) -> DataFrame:
+    records = _with_api_records(extracts, "map<string, string>").selectExpr(
+        *_EXTRACT, "posexplode(coalesce(document, array())) AS (position, record)"
+    )
+    return project(
+        records,
+        *_EXTRACT,
+        record_no="position + 1",
+        record_source="'api'",
+        names=_canonical("map_keys(record)"),
+        fields="map_values(record)",
+    )
+
+
+def _csv_fields(extracts: DataFrame) -> DataFrame:
+    files = project(extracts, *_EXTRACT, lines=r"split(csv_text, '\r?\n')")
+    headed = derive(files, names=_canonical(_split_line("get(lines, 0)")))
+    body = "filter(lines, (line, number) -> number > 0 AND line <> '')"
+    return project(
+        headed.selectExpr(*_EXTRACT, "names", f"posexplode({body}) AS (position, line)"),
+        *_EXTRACT,
+        record_no="position + 1",
+        record_source="'csv'",
+        names="names",
+        fields=_split_line("line"),
     )
 
 
@@ -99,7 +108,7 @@ def _with_api_records(extracts: DataFrame, record_type: str) -> DataFrame:
     return derive(parsed, document=f"IF({single} AND {length('document')} > 1, NULL, document)")
 
 
-def _csv_fields(line: str) -> str:
+def _split_line(line: str) -> str:
     """The unquoted fields of a line, however many there are; empty ones are null."""
     inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
     return f"""transform(regexp_extract_all(',' || {line}, r'{_CSV_FIELD}', 1), field -> CASE
@@ -118,7 +127,6 @@ def _typed(records: DataFrame, *kept: str) -> DataFrame:
     texts = project(
         records,
         *kept,
-        "record_no",
         **{
             column: f"get(fields, int(array_position(names, {quoted(column)})) - 1)"
             for column in EXTRACT_RECORD

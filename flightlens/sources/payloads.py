@@ -15,6 +15,15 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
+def spread(payloads: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits; a larger scan is left as it is.
+
+    Payloads compress so well that one small file can hold minutes of parsing.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores, key) if payloads.rdd.getNumPartitions() < cores else payloads
+
+
 def newest_per_hub(polls: DataFrame) -> DataFrame:
     """Each hub's poll with the latest ``fetched_at``, then the highest ``poll_id``."""
     return first_per_key(polls, ["airport_iata"], NEWEST_POLL)

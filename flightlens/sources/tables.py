@@ -14,8 +14,7 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightlens.operators.columns import conform, derive
@@ -48,6 +47,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._layout = layout
         self._schema: StructType | str | None = ddl(layout) if layout else None
+        self._day = day
         self._week = f"floor(unix_date({day}) / 7)" if day else None
         self._run = run
 
@@ -132,11 +132,12 @@ class Table:
             rows = conform(rows, self._layout)
         schema = rows.schema
         if self._week:
-            rows = derive(rows, **{_WEEK: self._week}).hint("rebalance", _WEEK)
-        written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS n")).write
-        writer.parquet(f"{self._folder.path}/{change}", partitionBy=_WEEK if self._week else None)
-        count = written.get["n"]
+            # Spark merges small days into one task and splits large ones, so files stay few.
+            placed = derive(rows, _day=self._day, **{_WEEK: self._week})
+            rows = placed.hint("rebalance", "_day").drop("_day")
+        path = f"{self._folder.path}/{change}"
+        rows.write.parquet(path, partitionBy=_WEEK if self._week else None)
+        count = self._spark.read.schema(schema).parquet(glob_escaped(path)).count()
         if count or allow_empty:
             self._folder.touch(f"{change}/{_MARKER}")
             self._schema = schema

@@ -6,49 +6,43 @@ which gives the same snapshots as one cycle per poll would, provided that polls
 which they were fetched. Nothing is rescored: predictions come from the last batch run.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.times import utc_date
-from flightlens.operators.columns import derive, project
+from flightlens.operators import sightings
+from flightlens.operators.columns import derive
 from flightlens.operators.features import base_features, full_features
-from flightlens.operators.keyed import first_per_key, look_up
-from flightlens.operators.neighbours import Timeline, join_as_of
-from flightlens.operators.snapshots import (
-    SNAPSHOT_KEY,
-    fold_sightings,
-    sighted_flights,
-    snapshot_rows,
-)
+from flightlens.operators.keyed import newest_poll_rows
+from flightlens.operators.snapshots import fold_sightings, sighted_flights, snapshot_rows
+from flightlens.operators.status import newest_status
 from flightlens.operators.weather import FlightWeather
+from flightlens.plans.concurrency import side_by_side
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.predictions import merge_snapshots
 from flightlens.plans.reporting import Report, attempt, report
-from flightlens.plans.status import update_status
+from flightlens.plans.status import merge_status
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.board import flatten_board
 from flightlens.sources.forecast import flatten_forecast
 from flightlens.sources.inputs import Inputs
 from flightlens.sources.scratch import cached
-from flightlens.sources.status import STATUS_KEY, flatten_status
+from flightlens.sources.status import flatten_status
 from flightlens.streaming.runner import EVERY_HALF_HOUR, Pace, polls_of, start_stream, stream_feeds
 from flightlens.streaming.windows import as_flights
 
 FEEDS = ("board_polls", "forecast_polls", "status_polls")
 
-_POLL = ("poll_id", "fetched_at")
-_STATUS = (*_POLL, *STATUS_KEY, "op_status", "confirmed_delay_min")
-_FORECAST = (*_POLL, "airport_iata", "location_no", "hour_no", "hour_utc", "weather_code", "precipitation")
-_PREDICTION = ("p_delay_15", "p_delay_30", "minutes_ui", "ml_cause", "cause_scores")
-
 
-def keep_refreshing(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_refreshing(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Run the cycle over the three poll tables, resuming where it stopped."""
-
-    def handle(batch: DataFrame, cycle: int) -> None:
-        run_cycle(warehouse, batch, cycle)
-
-    return start_stream(warehouse, "refresh_cycle", stream_feeds(inputs, FEEDS, pace), handle, pace)
+    polls = stream_feeds(inputs, FEEDS, pace)
+    return start_stream(warehouse, "refresh_cycle", polls, partial(run_cycle, warehouse), pace)
 
 
 def run_cycle(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, Report]:
@@ -58,37 +52,51 @@ def run_cycle(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, R
     good data. The polls are then set aside and taken up again by the next cycle.
     """
     warehouse = warehouse.for_run(f"cycle{cycle}")
-    retrying = warehouse.deferred_polls.exists() and not warehouse.deferred_polls.read().isEmpty()
+    deferred = warehouse.deferred_polls
+    retrying = deferred.exists() and not deferred.read().isEmpty()
     if retrying:
-        polls = polls.unionByName(warehouse.deferred_polls.read())
-    boards, forecasts, answers = (polls_of(polls, feed) for feed in FEEDS)
-    reports: dict[str, Report] = {}
+        polls = polls.unionByName(deferred.read())
+
+    reports = _run_steps(warehouse, polls)
 
-    def unless_failed(step: str, feed: DataFrame) -> DataFrame:
-        return feed.limit(0) if "error" in reports[step] else feed
-
-    steps = {
-        "weather": lambda: refresh_live_forecast(warehouse, forecasts),
-        "board": lambda: refresh_live_board(warehouse, boards),
-        "base features": lambda: _rebuild_base_features(warehouse),
-        "features": lambda: _rebuild_features(warehouse),
-        "status": lambda: update_status(warehouse, answers),
-        "snapshots": lambda: _fold_boards(
-            warehouse,
-            unless_failed("board", boards),
-            unless_failed("weather", forecasts),
-            unless_failed("status", answers),
-        ),
-    }
-    for step, action in steps.items():
-        reports[step] = attempt(step, action)
-
-    failures = [(cycle, step, result["error"]) for step, result in reports.items() if "error" in result]
+    failures = [(cycle, step, found["error"]) for step, found in reports.items() if "error" in found]
     if failures:
-        recorded = warehouse.spark.createDataFrame(failures, "cycle bigint, step string, error string")
-        warehouse.failed_steps.append(derive(recorded, failed_at="current_timestamp()"))
+        rows = warehouse.spark.createDataFrame(failures, "cycle bigint, step string, error string")
+        warehouse.failed_steps.append(derive(rows, failed_at="current_timestamp()"))
     if failures or retrying:
-        warehouse.deferred_polls.replace(polls if failures else polls.limit(0), allow_empty=True)
+        deferred.replace(polls if failures else polls.limit(0), allow_empty=True)
+    return reports
+
+
+def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
+    """Each feed is parsed once, and serves both its own table and the snapshots."""
+    reports: dict[str, Report] = {}
+
+    def run(step: str, job: Callable[..., Report], *rows: DataFrame) -> None:
+        reports[step] = attempt(step, partial(job, warehouse, *rows))
+
+    def unless_failed(step: str, rows: DataFrame) -> DataFrame:
+        return rows.limit(0) if "error" in reports[step] else rows
+
+    with (
+        cached(flatten_forecast(polls_of(polls, "forecast_polls"))) as forecast,
+        cached(flatten_board(polls_of(polls, "board_polls"))) as entries,
+        cached(flatten_status(polls_of(polls, "status_polls"))) as answers,
+    ):
+        side_by_side(
+            warehouse.spark,
+            lambda: run("weather", refresh_live_forecast, newest_poll_rows(forecast)),
+            lambda: run("board", refresh_live_board, newest_poll_rows(entries)),
+            lambda: run("status", merge_status, newest_status(answers)),
+        )
+        landed = {"board": entries, "weather": forecast, "status": answers}
+        good = [unless_failed(step, rows) for step, rows in landed.items()]
+
+        def rebuild_features() -> None:
+            run("base features", _rebuild_base_features)
+            run("features", _rebuild_features)
+
+        side_by_side(warehouse.spark, rebuild_features, lambda: run("snapshots", _fold_boards, *good))
     return reports
 
 
@@ -106,56 +114,18 @@ def _rebuild_features(warehouse: Warehouse) -> Report:
 
 
 def _fold_boards(
-    warehouse: Warehouse, boards: DataFrame, forecasts: DataFrame, answers: DataFrame
+    warehouse: Warehouse, entries: DataFrame, forecast: DataFrame, answers: DataFrame
 ) -> Report:
     """Snapshot each flight as of its last sighting in the batch.
 
     What was known at that time is in the batch, or in the tables as they were before this cycle.
     """
-    sighted = derive(sighted_flights(flatten_board(boards)), flight_date=utc_date("sched_utc"))
-    with (
-        cached(sighted) as flights,
-        cached(_known_status(warehouse, answers, flights)) as status,
-        cached(_known_forecasts(warehouse, forecasts)) as forecast,
-    ):
-        rows = _with_weather_then(_with_status_then(flights, status), forecast)
-        predicted = warehouse.predictions.read().join(flights, list(SNAPSHOT_KEY), "left_semi")
-        last = first_per_key(predicted, SNAPSHOT_KEY, "flight_id DESC")
-        rows = look_up(rows, last.select(*SNAPSHOT_KEY, *_PREDICTION), *SNAPSHOT_KEY)
-        return merge_snapshots(warehouse, snapshot_rows(rows, "last_seen.fetched_at"), fold_sightings)
-
-
-def _known_status(warehouse: Warehouse, polls: DataFrame, flights: DataFrame) -> DataFrame:
-    stored = warehouse.status.read(warehouse.status.weeks_of(flights), before_run=True)
-    return flatten_status(polls).select(*_STATUS).unionByName(stored.select(*_STATUS))
-
-
-def _known_forecasts(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
-    landed = flatten_forecast(polls).select(*_FORECAST)
-    if not warehouse.live_forecast.exists(before_run=True):
-        return landed
-    return landed.unionByName(warehouse.live_forecast.read(before_run=True).select(*_FORECAST))
-
-
-def _sightings(flights: DataFrame) -> Timeline:
-    return Timeline(flights, "last_seen.fetched_at", "xxhash64(last_seen)")
-
-
-def _with_status_then(flights: DataFrame, status: DataFrame) -> DataFrame:
-    answers = Timeline(status, "fetched_at", "poll_id")
-    rows = join_as_of(_sightings(flights), answers, STATUS_KEY, "live")
-    return derive(rows, op_status="live.op_status", confirmed_delay_min="live.confirmed_delay_min")
-
-
-def _with_weather_then(flights: DataFrame, forecast: DataFrame) -> DataFrame:
-    polls = project(forecast, *_POLL, last_hub="airport_iata").distinct()
-    rows = join_as_of(_sightings(flights), Timeline(polls, "fetched_at", "poll_id"), ["last_hub"], "horizon")
-    own = forecast.where("location_no = 0 AND hour_utc IS NOT NULL")
-    hours = project(
-        first_per_key(own, ["poll_id", "hour_utc"], "hour_no DESC"),
-        "poll_id",
-        ref_hour_utc="hour_utc",
-        wx_hub_weather_code="weather_code",
-        wx_hub_precipitation="precipitation",
-    )
-    return look_up(rows, hours, "ref_hour_utc", poll_id="horizon.poll_id")
+    if warehouse.live_forecast.exists(before_run=True):
+        forecast = forecast.unionByName(warehouse.live_forecast.read(before_run=True))
+    with cached(derive(sighted_flights(entries), flight_date=utc_date("sched_utc"))) as flights:
+        stored = warehouse.status.read(warehouse.status.weeks_of(flights), before_run=True)
+        rows = sightings.with_status_then(flights, answers.unionByName(stored))
+        rows = sightings.with_weather_then(rows, forecast)
+        rows = sightings.with_stored_prediction(rows, warehouse.predictions.read(), flights)
+        snapshots = snapshot_rows(rows, "last_seen.fetched_at")
+        return merge_snapshots(warehouse, snapshots, fold_sightings)

@@ -9,9 +9,12 @@ from flightlens.operators.columns import derive
 from flightlens.operators.features import build_features
 from flightlens.operators.keyed import replace_hubs
 from flightlens.operators.weather import FlightWeather
+from flightlens.plans.concurrency import side_by_side
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.reporting import report
 from flightlens.plans.warehouse import Warehouse
+from flightlens.sources.board import live_board
+from flightlens.sources.forecast import live_forecast
 from flightlens.sources.inputs import Inputs
 from flightlens.sources.scratch import cached
 from flightlens.streaming.runner import EVERY_HALF_HOUR, Pace, polls_of, start_stream, stream_feeds
@@ -65,8 +68,11 @@ def _both_feeds(inputs: Inputs, pace: Pace) -> DataFrame:
 
 def _refreshed_windows(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Store the batch's boards and forecasts, and return the windows of the hubs that it names."""
-    refresh_live_forecast(warehouse, polls_of(batch, "forecast_polls"))
-    refresh_live_board(warehouse, polls_of(batch, "board_polls"))
+    side_by_side(
+        warehouse.spark,
+        lambda: refresh_live_forecast(warehouse, live_forecast(polls_of(batch, "forecast_polls"))),
+        lambda: refresh_live_board(warehouse, live_board(polls_of(batch, "board_polls"))),
+    )
     hubs = batch.select("airport_iata").distinct()
     return warehouse.live_flights.read().join(hubs, "airport_iata", "left_semi")
 

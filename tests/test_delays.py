@@ -9,7 +9,7 @@ from flightlens.operators.columns import derive
 from flightlens.operators.labels import label_flights
 from flightlens.operators.requests import nearest_flight_status, read_requests, with_requested_flight
 from flightlens.operators.status import with_live_status
-from flightlens.schemas import FLIGHT_STATUS
+from flightlens.schemas import FLIGHT_STATUS, FLIGHTS
 from tests.building import at, flight, frame, values
 
 
@@ -58,6 +58,17 @@ def test_an_upsert_keeps_identity_and_overwrites_with_nulls(spark):
         assert found == [(None, None), ("XOTH", 20), ("XOTH", 30)]
 
 
+def test_a_flight_listed_twice_on_the_boards(spark):
+    layout = FLIGHTS | {"fetched_at": "timestamp", "poll_id": "bigint", "entry_no": "int"}
+    listings = [
+        flight(1, "10:00", delay, airport_iata=hub, fetched_at=at("09:00"), poll_id=n, entry_no=1)
+        for n, (hub, delay) in enumerate([("ONE", 5), ("TWO", 9)])
+    ]
+    entries, shown = frame(spark, layout, listings), ("airport_iata", "resolved_delay_min")
+    assert values(snapshots.board_snapshots(entries), *shown) == [("ONE", 9)]
+    assert values(snapshots.window_snapshots(entries), *shown) == [("TWO", 9)]
+
+
 def test_a_day_without_delays_gets_a_placeholder_cause(spark):
     rows = [flight(1, "10:00", 0), flight(2, "10:00", 0)]
     rows += [flight(n, "2026-03-06 10:00", delay) for n, delay in ((3, 0), (4, 45), (5, 6))]

@@ -18,6 +18,7 @@ from flightlens.plans.reporting import EmptyInputError
 from flightlens.plans.requests import answer_scenario_requests
 from flightlens.plans.status import update_status
 from flightlens.queries.reports import bootstrap_run
+from flightlens.sources.board import live_board
 from tests.building import at, flight, frame, poll, read_input, values
 from tests.comparing import assert_as_defined, assert_same_table, connect, stated
 
@@ -106,7 +107,7 @@ def test_live_windows_are_replaced_hub_by_hub(spark, warehouse):
     first = [board(n, hub, "10:00", 2) for n, hub in enumerate("ABCD")]
     second = [board(4, "A", "11:00", 1), board(5, "B", "11:00", 0), board(6, "C", "09:00", 1)]
     for polls in (first, second, second):
-        ingest.refresh_live_board(warehouse, frame(spark, "board_polls", polls))
+        ingest.refresh_live_board(warehouse, live_board(frame(spark, "board_polls", polls)))
     assert values(warehouse.live_flights.read(), "poll_id") == [1, 1, 2, 2, 3, 3, 4]
 
 

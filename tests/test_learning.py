@@ -144,12 +144,12 @@ def test_boosted_trees(spark, split, tmp_path):
     assert roc_area(tested.y_bin15, tested.p_delay_15) > 0.65
 
 
-def test_contributions_add_up_to_the_prediction(features, models):
-    explained = explanation.explain_predictions(features, models)
+def test_contributions_add_up_to_the_prediction(features, split, models):
+    explained = explanation.explain_predictions(features, models, split.training)
     expected = values(models.predict(features), "p_delay_15")
     assert values(explained, "p_delay_15") == pytest.approx(expected)
 
-    snowy = explanation.explain_predictions(derive(features, hub_snow_any="1"), models)
+    snowy = explanation.explain_predictions(derive(features, hub_snow_any="1"), models, split.training)
     change = (pandas_of(snowy.drop("top_group")) - pandas_of(explained.drop("top_group"))).mean()
     assert set(change[change != 0].index) == {"weather_contribution", "p_delay_15"}
     assert change.weather_contribution > 0
