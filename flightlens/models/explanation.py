@@ -6,14 +6,13 @@ input. Summing the terms per group splits the prediction exactly, with no sampli
 
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import compiled_apart, double, logistic, total
 from flightlens.functions.text import quoted
 from flightlens.models.inputs import FEATURE_GROUPS
 from flightlens.models.scoring import MODEL_OUTPUTS
 from flightlens.models.training import TrainedModels
-from flightlens.operators.columns import derive, summarize
+from flightlens.operators.columns import derive, project, summarize
 
 CONTRIBUTIONS = {group: f"{group}_contribution" for group in FEATURE_GROUPS}
 
@@ -28,20 +27,19 @@ def explain_predictions(
     if models.method != "additive":
         raise ValueError("only additive models split exactly into contributions")
     encoder, model = models.encoder, models.models[name]
-    means = encoder.with_vector(training).select(Summarizer.mean(F.col("_vector"))).first()[0]
-    numbers = encoder.numbers(features)
+    means = encoder.with_numbers(training).select(Summarizer.mean(encoder.vector())).first()[0]
     terms = {
-        column: f"{double(weight)} * ({numbers[column]} - {double(mean)})"
-        for column, weight, mean in zip(numbers, model.coefficients, means)
+        feature: f"{double(weight)} * ({column} - {double(mean)})"
+        for feature, column, weight, mean in zip(
+            models.metadata.inputs, encoder.columns, model.coefficients, means
+        )
     }
     sums = {
         CONTRIBUTIONS[group]: compiled_apart(total([terms.get(column, "0D") for column in columns]))
         for group, columns in FEATURE_GROUPS.items()
     }
     base = double(model.intercept + model.coefficients.dot(means))
-    split = encoder.with_formulas(features, **sums).selectExpr(
-        "flight_id", f"{base} AS base_log_odds", *sums
-    )
+    split = project(encoder.with_numbers(features), "flight_id", base_log_odds=base, **sums)
     largest = f"greatest({', '.join(CONTRIBUTIONS.values())})"
     tops = " ".join(f"WHEN {column} THEN {quoted(group)}" for group, column in CONTRIBUTIONS.items())
     return derive(

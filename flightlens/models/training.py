@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import math
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
+from functools import partial, reduce
 from itertools import accumulate
 from typing import Literal
 
@@ -34,6 +35,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.concurrency import side_by_side
 from flightlens.functions.delays import MINOR_DELAY
 from flightlens.functions.numbers import clip, compiled_apart, double, logistic, total
 from flightlens.functions.times import EPOCH, utc_date
@@ -103,38 +105,42 @@ class TrainedModels:
         """
         encoder = Encoder.fit(training, metadata)
         labels = ("y_delay_min", *CLASSIFIER_LABELS.values())
-        with cached(encoder.with_vector(training).select("_vector", *labels)) as encoded:
-            delayed = encoded.where(f"y_delay_min >= {MINOR_DELAY}")
-            examples = {name: (encoded, label) for name, label in CLASSIFIER_LABELS.items()}
-            examples[REGRESSOR] = (delayed, "ln(y_delay_min)")
-            models = {}
-            for name in names:
-                rows, label = examples[name]
-                models[name] = _estimator(name, method).fit(project(rows, "_vector", label=label))
-        return cls(encoder, method, models)
+        vectors = encoder.with_numbers(training).select(encoder.vector().alias("_vector"), *labels)
+
+        def fit_one(name: str) -> Model:
+            if name == REGRESSOR:
+                rows, label = vectors.where(f"y_delay_min >= {MINOR_DELAY}"), "ln(y_delay_min)"
+            else:
+                rows, label = vectors, CLASSIFIER_LABELS[name]
+            return _estimator(name, method).fit(project(rows, "_vector", label=label))
+
+        with cached(vectors):
+            models = side_by_side(training.sparkSession, *(partial(fit_one, name) for name in names))
+        return cls(encoder, method, dict(zip(names, models)))
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Add each model's output. Additive models are plain arithmetic and need no vectors."""
+        """Add each model's output."""
+        rows = self.encoder.with_numbers(features)
         if self.method == "additive":
-            numbers = self.encoder.numbers(features).values()
-            formulas = {MODEL_OUTPUTS[name]: self._formula(name, numbers) for name in self.models}
-            rows = self.encoder.with_formulas(features, **formulas)
+            rows = derive(rows, **{MODEL_OUTPUTS[name]: self._formula(name) for name in self.models})
         else:
-            rows = self.encoder.with_vector(features)
-            for name, model in self.models.items():
-                output = F.col("prediction") if name == REGRESSOR else vector_to_array("probability")[1]
-                rows = model.transform(rows).withColumn(MODEL_OUTPUTS[name], output)
-                rows = rows.drop("rawPrediction", "probability", "prediction")
-        if REGRESSOR in self.models:
-            rows = derive(rows, minutes_pred=clip("exp(minutes_pred)", MINOR_DELAY, DELAY_RANGE[1]))
-        return rows.drop("_vector")
-
-    def _formula(self, name: str, numbers: Iterable[str]) -> str:
+            rows = reduce(self._transform, self.models, rows.withColumn("_vector", self.encoder.vector()))
+        rows = rows.drop("_vector", *self.encoder.columns)
+        if REGRESSOR not in self.models:
+            return rows
+        return derive(rows, minutes_pred=clip("exp(minutes_pred)", MINOR_DELAY, DELAY_RANGE[1]))
+
+    def _formula(self, name: str) -> str:
         model = self.models[name]
-        terms = [f"{double(weight)} * {number}" for weight, number in zip(model.coefficients, numbers)]
+        terms = (f"{double(w)} * {x}" for w, x in zip(model.coefficients, self.encoder.columns))
         score = compiled_apart(total([double(model.intercept), *terms]))
         return score if name == REGRESSOR else logistic(score)
 
+    def _transform(self, rows: DataFrame, name: str) -> DataFrame:
+        output = F.col("prediction") if name == REGRESSOR else vector_to_array("probability")[1]
+        scored = self.models[name].transform(rows).withColumn(MODEL_OUTPUTS[name], output)
+        return scored.drop("rawPrediction", "probability", "prediction")
+
     def save(self, folder: str) -> None:
         """Write to a new folder. The metadata comes last, so a set that has it is complete."""
         for name, model in self.models.items():
@@ -162,7 +168,7 @@ def _estimator(name: str, method: Method) -> Estimator:
     trees = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20, "seed": 42}
     match method, name == REGRESSOR:
         case "additive", False:
-            estimator = LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)
+            estimator = LogisticRegression(family="binomial", regParam=0.05, tol=1e-3)
         case "additive", True:
             estimator = LinearRegression(regParam=0.05)
         case "boosted_trees", False:

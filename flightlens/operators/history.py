@@ -5,12 +5,11 @@ not depend on how the rows were split over tasks.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import double, flag
 from flightlens.functions.times import HOUR, MINUTE, shifted, whole_micros
 from flightlens.operators.columns import derive, project, summarize
-from flightlens.operators.keyed import look_up
+from flightlens.operators.keyed import look_up, with_hub_values
 from flightlens.operators.labels import FLIGHT_ORDER
 from flightlens.operators.series import Series
 from flightlens.sources.scratch import materialize
@@ -97,10 +96,10 @@ def baselines() -> dict[str, str]:
     return {"mean_delay_min": _mean_delay(1), "rate15": _late_rate(1)}
 
 
-def fill_history(flights: DataFrame) -> DataFrame:
-    """Let the hub's baselines over these flights stand in where one has too little history."""
-    rows = look_up(flights, hub_baselines(flights), "airport_iata")
-    return derive(rows, **FILLED_HISTORY).drop("n_flights", *baselines())
+def fill_history(rows: DataFrame, flights: DataFrame) -> DataFrame:
+    """Let the hub's baselines over the flights stand in where a row has too little history."""
+    filled = derive(with_hub_values(rows, hub_baselines(flights)), **FILLED_HISTORY)
+    return filled.drop("n_flights", *baselines())
 
 
 def knowable_route_history(flights: DataFrame) -> DataFrame:
@@ -136,9 +135,8 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     flights are reduced to one row per route before they are shuffled.
     """
     start = shifted("max(fetched_at)", -hours_back * HOUR)
-    # One row per hub, which the three letters of an airport code bound.
-    starts = F.broadcast(summarize(window, ["airport_iata"], _start=start))
-    past = look_up(stored, starts, "airport_iata").where("sched_utc < _start")
+    starts = summarize(window, ["airport_iata"], _start=start)
+    past = with_hub_values(stored, starts).where("sched_utc < _start")
     by_route = materialize(summarize(past, ROUTE, **DELAY_SUMS))
     by_airline = summarize(by_route, AIRLINE, **{name: f"sum({name})" for name in _DELAY_AMOUNTS})
     routes = project(by_route, *ROUTE, **_route_means())

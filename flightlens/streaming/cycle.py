@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlens.concurrency import side_by_side
 from flightlens.functions.times import utc_date
 from flightlens.operators import sightings
 from flightlens.operators.columns import derive
@@ -20,7 +21,6 @@ from flightlens.operators.keyed import newest_poll_rows
 from flightlens.operators.snapshots import fold_sightings, sighted_flights, snapshot_rows
 from flightlens.operators.status import newest_status
 from flightlens.operators.weather import FlightWeather
-from flightlens.plans.concurrency import side_by_side
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.predictions import merge_snapshots
 from flightlens.plans.reporting import Report, attempt, report

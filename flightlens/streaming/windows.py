@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlens.concurrency import side_by_side
 from flightlens.models.scoring import SCORES, DelayModels, predict_flights
 from flightlens.models.trees import TreeModels
 from flightlens.operators.columns import derive
 from flightlens.operators.features import build_features
 from flightlens.operators.keyed import replace_hubs
 from flightlens.operators.weather import FlightWeather
-from flightlens.plans.concurrency import side_by_side
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.reporting import report
 from flightlens.plans.warehouse import Warehouse
