@@ -2,15 +2,17 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.models.training import Method
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
 from flightlens.plans.learning import retrain
+from flightlens.plans.serving import VIEWS, Views
 from flightlens.plans.warehouse import Warehouse
 from flightlens.queries.catalog import QUERIES
 from flightlens.session import build_session
@@ -18,6 +20,10 @@ from flightlens.sources.inputs import Inputs
 from flightlens.streaming import cycle, state, windows
 from flightlens.streaming.runner import Pace
 
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+_FOLDERS = {"--data": "folder with the input tables", "--warehouse": "folder of the stored tables"}
+
 STREAMS = {
     "cycle": cycle.keep_refreshing,
     "features": windows.keep_live_features,
@@ -37,15 +43,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flightlens", description="Flight-delay analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="flightlens", description="Flight-delay analytics on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, stores: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, folders: Sequence[str] = (*_FOLDERS,)):
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("--data", required=True, help="folder with the input tables")
-        if stores:
-            options.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        for folder in folders:
+            options.add_argument(folder, required=True, help=_FOLDERS[folder])
         return options
 
     options = command("bootstrap", _bootstrap)
@@ -62,9 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--drain", action="store_true", help="stop when nothing is left")
     options.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
 
-    options = command("query", _query, stores=False)
-    options.add_argument("name", choices=QUERIES, metavar="NAME")
-    options.add_argument("--out", help="new folder for the whole result; else its first rows print")
+    view = command("view", _view, ["--warehouse"])
+    view.add_argument("name", choices=VIEWS)
+    view.add_argument("--date", type=date.fromisoformat, help="only this day, as YYYY-MM-DD")
+
+    query = command("query", _query, ["--data"])
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+
+    for options in (view, query):
+        options.add_argument("--out", help="new folder for the result; else its first rows print")
     return parser
 
 
@@ -87,11 +100,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(Warehouse(spark, args.warehouse), Inputs(spark, args.data), pace).awaitTermination()
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a board or dashboard figures from the stored tables."""
+    views = Views(Warehouse(spark, args.warehouse), args.date)
+    _deliver(getattr(views, args.name)(), args.out)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over the input tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    _deliver(QUERIES[args.name](spark, args.data), args.out)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 

@@ -44,7 +44,7 @@ def flag(condition: str) -> str:
 def clip(value: str, low: float, high: float) -> str:
     """The value limited to the closed range."""
     low, high = double(low), double(high)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def nan_as_null(value: str) -> str:

@@ -1,6 +1,6 @@
 """Time rules, computed on epoch offsets so that the session's time zone cannot affect them."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from flightlens.functions.numbers import double
 from flightlens.functions.text import quoted
@@ -45,6 +45,11 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({micros}L)"
 
 
+def date_literal(day: date) -> str:
+    """A Python date as a SQL literal."""
+    return f"DATE '{day.isoformat()}'"
+
+
 def shifted(time: str, micros: int) -> str:
     """The time moved by a duration."""
     return f"timestamp_micros(unix_micros({time}) + {micros}L)"

@@ -41,7 +41,9 @@ def explain_predictions(
     base = double(model.intercept + model.coefficients.dot(means))
     split = project(encoder.with_numbers(features), "flight_id", base_log_odds=base, **sums)
     largest = f"greatest({', '.join(CONTRIBUTIONS.values())})"
-    tops = " ".join(f"WHEN {column} THEN {quoted(group)}" for group, column in CONTRIBUTIONS.items())
+    tops = " ".join(
+        f"WHEN {column} THEN {quoted(group)}" for group, column in CONTRIBUTIONS.items()
+    )
     return derive(
         split,
         **{MODEL_OUTPUTS[name]: logistic(total(["base_log_odds", *sums]))},

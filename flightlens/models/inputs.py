@@ -124,11 +124,17 @@ def input_values(
         column = computed.get(name, name) if name in types else "NULL"
         if name in metadata.text_inputs:
             return f"coalesce(string({column}), {quoted(MISSING_TEXT)})"
-        if types.get(name) == "timestamp":
-            return f"coalesce(unix_micros({column}) * 1000D, 0D)"
-        if types.get(name, "int") in ("int", "bigint"):
-            return f"coalesce(double({column}), 0D)"
-        return finite_or(f"try_cast({column} AS DOUBLE)", "0D")
+        match types.get(name):
+            case None:
+                return "0D"
+            case "double":
+                return finite_or(column, "0D")
+            case "int" | "bigint":
+                return f"coalesce(double({column}), 0D)"
+            case "timestamp":
+                return f"coalesce(unix_micros({column}) * 1000D, 0D)"
+            case _:
+                return finite_or(f"try_cast({column} AS DOUBLE)", "0D")
 
     return {name: value(name) for name in metadata.inputs}
 

@@ -14,7 +14,14 @@ from flightlens.operators.columns import derive
 CLASSIFIER_LABELS = {"bin15": "y_bin15", "bin30": "y_bin30"}
 REGRESSOR = "reg2_delay_ge5"
 MODEL_OUTPUTS = {"bin15": "p_delay_15", "bin30": "p_delay_30", REGRESSOR: "minutes_pred"}
-SCORES = ("p_delay_15", "p_delay_30", "pred_delay_15", "pred_delay_30", "minutes_pred", "minutes_ui")
+SCORES = (
+    "p_delay_15",
+    "p_delay_30",
+    "pred_delay_15",
+    "pred_delay_30",
+    "minutes_pred",
+    "minutes_ui",
+)
 # Decimals with which scores are published.
 DECIMALS = {"p_delay_15": 4, "p_delay_30": 4, "minutes_pred": 2, "minutes_ui": 1}
 

@@ -115,16 +115,22 @@ class TrainedModels:
             return _estimator(name, method).fit(project(rows, "_vector", label=label))
 
         with cached(vectors):
-            models = side_by_side(training.sparkSession, *(partial(fit_one, name) for name in names))
+            models = side_by_side(
+                training.sparkSession, *(partial(fit_one, name) for name in names)
+            )
         return cls(encoder, method, dict(zip(names, models)))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add each model's output."""
         rows = self.encoder.with_numbers(features)
         if self.method == "additive":
-            rows = derive(rows, **{MODEL_OUTPUTS[name]: self._formula(name) for name in self.models})
+            rows = derive(
+                rows, **{MODEL_OUTPUTS[name]: self._formula(name) for name in self.models}
+            )
         else:
-            rows = reduce(self._transform, self.models, rows.withColumn("_vector", self.encoder.vector()))
+            rows = reduce(
+                self._transform, self.models, rows.withColumn("_vector", self.encoder.vector())
+            )
         rows = rows.drop("_vector", *self.encoder.columns)
         if REGRESSOR not in self.models:
             return rows
@@ -151,7 +157,9 @@ class TrainedModels:
         one_row.select(F.lit(json.dumps(document))).write.text(f"{folder}/metadata")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, names: Sequence[str] = ALL_MODELS) -> TrainedModels:
+    def load(
+        cls, spark: SparkSession, folder: str, names: Sequence[str] = ALL_MODELS
+    ) -> TrainedModels:
         """Read a saved set. Fails if one of the named models or the metadata is missing."""
         parts = (*names, "metadata")
         if missing := [part for part in parts if not Folder(spark, f"{folder}/{part}").exists()]:

@@ -19,7 +19,9 @@ SCORE_LABELS = WEATHER_SCORES | OPERATIONAL_SCORES
 SHARE_COLUMNS = {label: f"{label.lower()}_pct" for label in SCORE_LABELS.values()}
 
 # Differences below this are floating-point noise when deciding ties, halves and zero.
-_NOISE = double(1e-9)
+_NOISE = 1e-9
+_TOTAL = f"({' + '.join(SCORE_LABELS)})"
+_NOTHING_SCORES = f"{_TOTAL} < {double(_NOISE)}"
 
 
 def with_weather_scores(features: DataFrame) -> DataFrame:
@@ -87,38 +89,31 @@ def with_cause(scored: DataFrame) -> DataFrame:
     rounding remainder. The two weather shares are merged afterwards, so the primary cause need not
     have the largest share. If nothing scores, the size of the delay decides.
     """
-    scores = list(SCORE_LABELS)
-    total = " + ".join(scores)
-    tops = " ".join(
-        f"WHEN {name} > greatest({', '.join(scores)}) - {_NOISE} THEN {number}"
-        for number, name in enumerate(scores)
+    top = f"greatest({', '.join(SCORE_LABELS)})"
+    by_score = " ".join(
+        f"WHEN {score} > {top} - {double(_NOISE)} THEN {quoted(label)}"
+        for score, label in SCORE_LABELS.items()
     )
-    by_size = (scores.index("reactionary_score"), scores.index("congestion_score"))
-    raw = {f"_share{n}": f"IF({total} < {_NOISE}, 0, 100 * {s} / ({total}))" for n, s in enumerate(scores)}
-    raw["_share0"] = compiled_apart(raw["_share0"])
-    ranked = derive(
+    rounded = derive(
         with_operational_scores(with_weather_scores(scored)),
-        _top=f"""CASE
+        ml_cause=f"""CASE
             WHEN minutes_ui < {MINOR_DELAY} THEN NULL
-            WHEN {total} < {_NOISE} THEN IF(minutes_ui >= {MAJOR_DELAY}, {by_size[0]}, {by_size[1]})
-            {tops} END""",
-        **raw,
+            WHEN {_NOTHING_SCORES} AND minutes_ui >= {MAJOR_DELAY} THEN 'Reactionary'
+            WHEN {_NOTHING_SCORES} THEN 'Congestion'
+            {by_score} END""",
+        **{column: _rounded_share(label) for label, column in SHARE_COLUMNS.items()},
+    )
+    remainder = f"100 - ({' + '.join(SHARE_COLUMNS.values())})"
+    shares = {
+        label: f"{column} + int(ml_cause = {quoted(label)}) * ({remainder})"
+        for label, column in SHARE_COLUMNS.items()
+    }
+    members = ", ".join(f"{share} AS {label}" for label, share in shares.items())
+    return derive(
+        rounded,
+        **{SHARE_COLUMNS[label]: share for label, share in shares.items()},
+        cause_scores=f"IF(ml_cause IS NULL, '{{}}', to_json(struct({members})))",
     )
-    rounded = derive(ranked, **{share: _whole_percent(share) for share in raw})
-
-    remainder = f"100 - ({' + '.join(raw)})"
-    labels = list(SCORE_LABELS.values())
-    cause = f"get(array({', '.join(map(quoted, labels))}), _top)"
-
-    def percent(label: str) -> str:
-        own = " + ".join(share for share, other in zip(raw, labels) if other == label)
-        return f"IF(_top IS NULL, NULL, {own} + IF({cause} = {quoted(label)}, {remainder}, 0))"
-
-    shared = derive(
-        rounded, ml_cause=cause, **{name: percent(label) for label, name in SHARE_COLUMNS.items()}
-    ).drop("_top", *raw)
-    members = ", ".join(f"{name} AS {label}" for label, name in SHARE_COLUMNS.items())
-    return derive(shared, cause_scores=f"IF(ml_cause IS NULL, '{{}}', to_json(struct({members})))")
 
 
 def _known(value: str) -> str:
@@ -139,6 +134,14 @@ def _score(*terms: str) -> str:
     return compiled_apart(f"least({' + '.join(terms)}, 1D)")
 
 
-def _whole_percent(share: str) -> str:
-    half = f"(floor({share}) + 0.5D)"
-    return f"bigint(rint(IF(abs({share} - {half}) < {_NOISE}, {half}, {share})))"
+def _rounded_share(label: str) -> str:
+    """The label's scores, each as a whole percentage of all scores, halves to even.
+
+    A percentage is first snapped to a grid as fine as the noise, which makes a near half exact.
+    """
+    grid = double(round(0.5 / _NOISE))
+    own = (score for score, other in SCORE_LABELS.items() if other == label)
+    percents = " + ".join(
+        f"rint(rint(100 * {score} / {_TOTAL} * {grid}) / {grid})" for score in own
+    )
+    return f"bigint({compiled_apart(f'IF({_NOTHING_SCORES}, 0, {percents})')})"

@@ -26,9 +26,10 @@ def clean_flight_records(raw: DataFrame) -> DataFrame:
     texts = [name for name, kind in EXTRACT_RECORD.items() if kind == "string"]
     tidy = derive(raw, **{name: f"nullif(nullif({trimmed(name)}, ''), 'nan')" for name in texts})
     departure = utc_text("scheduled_departure_utc")
+    identity = f"flight_number, {departure}, origin_airport, destination_airport"
     identified = derive(
         tidy.dropna(subset=list(REQUIRED_FIELDS)),
-        source_id=f"concat_ws('_', flight_number, {departure}, origin_airport, destination_airport)",
+        source_id=f"concat_ws('_', {identity})",
         created_at="ingested_at",
         last_seen="struct(ingested_at AS received_at, extract_id, record_no)",
     )

@@ -34,7 +34,9 @@ from flightlens.operators.weather import (
 PREVIOUS_DELAY_RANGE = (-180, 600)
 
 
-def base_features(flights: DataFrame, weather: FlightWeather, hub_by_hub: bool = False) -> DataFrame:
+def base_features(
+    flights: DataFrame, weather: FlightWeather, hub_by_hub: bool = False
+) -> DataFrame:
     """The first pass, from board rows."""
     labelled = label_flights(with_delays(flights))
     legs = Series.over(history.with_aircraft_key(labelled), _aircraft(hub_by_hub), FLIGHT_ORDER)
@@ -47,7 +49,9 @@ def full_features(base: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     It is worked out on a few columns and joined back by id, so the wide rows are shuffled once.
     """
     airlines, routes = Series.several(base, [history.AIRLINE, history.ROUTE], FLIGHT_ORDER)
-    rows = look_up(_with_airline_context(base, airlines, routes), _hub_hours(base, daily), *HUB_HOUR)
+    rows = look_up(
+        _with_airline_context(base, airlines, routes), _hub_hours(base, daily), *HUB_HOUR
+    )
     flight = ("flight_id", "airport_iata")
     added = rows.drop(*(name for name in base.columns if name not in flight))
     return with_weather_flags(_finished(look_up(base, added, *flight), fill=True))
@@ -101,7 +105,9 @@ def _with_airline_context(rows: DataFrame, airlines: Series, routes: Series) ->
 def _hub_hours(labelled: DataFrame, daily: DataFrame | None) -> DataFrame:
     """Traffic, baselines and daily figures per hub and hour, from one pass over the flights."""
     counts = summarize(labelled, HUB_HOUR, **MOVEMENT_COUNTS, **history.DELAY_SUMS)
-    whole_hub = {name: f"sum({name}) OVER (PARTITION BY airport_iata)" for name in history.DELAY_SUMS}
+    whole_hub = {
+        name: f"sum({name}) OVER (PARTITION BY airport_iata)" for name in history.DELAY_SUMS
+    }
     hours = project(derive(counts, **whole_hub), *HUB_HOUR, **hub_traffic(), **history.baselines())
     return hours if daily is None else with_daily_figures(hours, daily)
 

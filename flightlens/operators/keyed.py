@@ -30,11 +30,13 @@ def look_up(rows: DataFrame, table: DataFrame, /, *shared: str, **computed: str)
 
 
 def with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
-    """Look up a few values per hub. Airport codes have three letters, which bounds the broadcast."""
+    """Look up a few values per hub. The number of three-letter codes bounds the broadcast."""
     return look_up(rows, F.broadcast(per_hub), "airport_iata")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each key under an SQL sort order, numbered in ``rank``.
 
     Spark applies a limit of up to 1,000 in each map task before the shuffle (a partial window

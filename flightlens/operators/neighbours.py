@@ -60,9 +60,12 @@ def _look_back(
     carried = ", ".join(column for column in answering.rows.columns if column not in on)
     usable = " AND ".join(f"{sql} IS NOT NULL" for sql in (*on, answering.time))
     answers = project(
-        answering.rows.where(usable), *on, **position(answering, forward), _answer=f"struct({carried})"
+        answering.rows.where(usable),
+        *on,
+        **position(answering, goes_last=forward),
+        _answer=f"struct({carried})",
     )
-    questions = derive(asking.rows, **position(asking, not forward))
+    questions = derive(asking.rows, **position(asking, goes_last=not forward))
     both = questions.unionByName(answers, allowMissingColumns=True)
     order = ("_time", "_goes_last", "_tie")
     matched = Series.over(both, on, order).preceding(both, "_answer", name, count)

@@ -31,7 +31,7 @@ def column_completeness(flights: DataFrame, columns: Sequence[str] = BOARD_TIMES
 
 
 def weather_coverage() -> dict[str, str]:
-    """Aggregates over features: missing hub weather cells and rows with other weather, in percent."""
+    """Percentages of missing hub weather cells and of rows with other weather, as aggregates."""
     missing = " + ".join(f"int(wx_hub_{name} IS NULL)" for name in MEASURES)
     return {
         "hub_wx_missing_pct": f"try_divide(100 * sum({missing}), {len(MEASURES)} * count(*))",
@@ -72,7 +72,9 @@ def delay_source_agreement(flights: DataFrame, status: DataFrame) -> DataFrame:
 def board_payload_audit(polls: DataFrame) -> DataFrame:
     """Per board poll: whether it parses, its missing and unexpected members, and its entries."""
     end = "struct<scheduledTime: struct<utc: string>>"
-    parsed = with_document(distinct_polls(polls), board_type(f"struct<departure: {end}, arrival: {end}>"))
+    parsed = with_document(
+        distinct_polls(polls), board_type(f"struct<departure: {end}, arrival: {end}>")
+    )
     checked = derive(
         parsed,
         is_valid=f"well_formed AND {opens_with('payload', '{')}",
@@ -114,7 +116,9 @@ def forecast_payload_audit(polls: DataFrame) -> DataFrame:
             name -> coalesce(json_array_length(lists[name]) = n_times, lists[name] IS NULL))""",
     }
     return project(
-        timed, "poll_id", location_no="coalesce(position, -1)", **_only_if("position >= 0", findings)
+        timed, "poll_id", location_no="coalesce(position, -1)", **_only_if(
+            "position >= 0", findings
+        )
     )
 
 

@@ -76,7 +76,9 @@ CHANGED_FEATURES = _changed_features()
 
 def apply_overrides(features: DataFrame) -> DataFrame:
     """Apply each row's ``overrides`` struct, and recompute the features that depend on it."""
-    return derive(features, **{name: f"coalesce({new}, {name})" for name, new in CHANGED_FEATURES.items()})
+    return derive(
+        features, **{name: f"coalesce({new}, {name})" for name, new in CHANGED_FEATURES.items()}
+    )
 
 
 def with_baseline(features: DataFrame, models: DelayModels) -> DataFrame:

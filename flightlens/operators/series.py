@@ -73,7 +73,9 @@ class Series:
         per_slice = (*self.keys, "_slice")
         carried = {name: f"_opening_{name}" for name in amounts}
         slice_sums = summarize(
-            self._hot_rows(), per_slice, **{carried[name]: f"sum({amounts[name]})" for name in amounts}
+            self._hot_rows(), per_slice, **{
+                carried[name]: f"sum({amounts[name]})" for name in amounts
+            }
         )
         opening = derive(
             slice_sums, **_totals({name: name for name in carried.values()}, self.keys, ["_slice"])

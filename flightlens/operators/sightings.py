@@ -36,7 +36,9 @@ def with_weather_then(flights: DataFrame, forecast: DataFrame) -> DataFrame:
     return look_up(rows, hours, "ref_hour_utc", poll_id="horizon.poll_id")
 
 
-def with_stored_prediction(flights: DataFrame, predictions: DataFrame, wanted: DataFrame) -> DataFrame:
+def with_stored_prediction(
+    flights: DataFrame, predictions: DataFrame, wanted: DataFrame
+) -> DataFrame:
     """Add the prediction of the last loaded flight with the same number and schedule.
 
     ``wanted`` has the flights' keys, and picks their few predictions out of the whole history.

@@ -41,7 +41,11 @@ def resolve_delay(flights: DataFrame) -> DataFrame:
     The flights are labelled, and may carry their live status and their prediction. When no source
     has anything telling to say, the board's small figure is preferred to the model's.
     """
-    claims = [*telling_claims(MINOR_DELAY), Claim("fids", "y_delay_min"), Claim("model", "minutes_ui")]
+    claims = [
+        *telling_claims(MINOR_DELAY),
+        Claim("fids", "y_delay_min"),
+        Claim("model", "minutes_ui"),
+    ]
     minutes, source = first_believed(claims, otherwise="fids")
     resolved = derive(
         with_absent_as_null(flights, _OPTIONAL_SOURCES),
@@ -61,7 +65,7 @@ def snapshot_rows(flights: DataFrame, updated_at: str, zone: str = HUB_ZONE) ->
 
 
 def flight_snapshots(flights: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Snapshots of labelled flights as of now. Of flights that share a key, the last loaded counts."""
+    """Snapshots of labelled flights as of now. Where keys repeat, the last loaded counts."""
     last = first_per_key(flights.where(_IDENTIFIED), SNAPSHOT_KEY, "flight_id DESC")
     rows = last if status is None else with_live_status(last, status)
     return snapshot_rows(rows, "current_timestamp()")
@@ -84,7 +88,9 @@ def sighted_flights(entries: DataFrame) -> DataFrame:
         last_seen=_SIGHTING,
     )
     set_once = (*identity, "first_seen")
-    return fold_versions(sightings.where(_IDENTIFIED), SNAPSHOT_KEY, set_once, "first_seen", "last_seen")
+    return fold_versions(
+        sightings.where(_IDENTIFIED), SNAPSHOT_KEY, set_once, "first_seen", "last_seen"
+    )
 
 
 def board_snapshots(entries: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ def airline_punctuality(flights: DataFrame, zone: str = HUB_ZONE) -> DataFrame:
     )
     return derive(
         months,
-        punctuality_rank="""row_number() OVER (PARTITION BY airport_iata, month_start
-                                               ORDER BY late15_rate, n_flights DESC, airline_icao)""",
+        punctuality_rank="""row_number() OVER (
+            PARTITION BY airport_iata, month_start
+            ORDER BY late15_rate, n_flights DESC, airline_icao)""",
     )
 
 
@@ -62,7 +63,8 @@ def delay_quantiles(flights: DataFrame) -> DataFrame:
         n_flights="count(*)",
         found=f"percentile_approx(y_delay_min, array(0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY})",
     )
-    return derive(sketched, p50_min="found[0]", p90_min="found[1]", p99_min="found[2]").drop("found")
+    named = derive(sketched, p50_min="found[0]", p90_min="found[1]", p99_min="found[2]")
+    return named.drop("found")
 
 
 def distinct_aircraft(flights: DataFrame) -> DataFrame:

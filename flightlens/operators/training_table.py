@@ -116,7 +116,9 @@ def clean_training_rows(rows: DataFrame) -> DataFrame:
         **{name: f"try_cast({name} AS INT)" for name in _present(rows, _CALENDAR)},
     )
     complete = typed.dropna(subset=_present(rows, REQUIRED))
-    return derive(complete, **{name: clip(name, *BOUNDS[name]) for name in numeric if name in BOUNDS})
+    return derive(
+        complete, **{name: clip(name, *BOUNDS[name]) for name in numeric if name in BOUNDS}
+    )
 
 
 def _present(rows: DataFrame, names: tuple[str, ...]) -> list[str]:

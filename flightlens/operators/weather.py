@@ -50,7 +50,9 @@ class FlightWeather(NamedTuple):
         own = forecast.where("location_no = 0 AND hour_utc IS NOT NULL")
         hub = first_per_key(own, ["airport_iata", "hour_utc"], "hour_no DESC")
         other = first_per_key(
-            forecast.where(_LOCATED), ["airport_iata", *STATION_HOUR], "location_no DESC, hour_no DESC"
+            forecast.where(_LOCATED),
+            ["airport_iata", *STATION_HOUR],
+            "location_no DESC, hour_no DESC",
         )
         return cls(
             _as_side(hub, "hub", "airport_iata"),
@@ -72,7 +74,9 @@ def clean_weather(history: DataFrame) -> DataFrame:
 def current_weather(history: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each station's last stored hour, which may lie in the future unless ``as_of`` bounds it."""
     rows = _located(history.where(f"hour_utc <= {instant(as_of)}") if as_of else history)
-    return first_per_key(rows, ["airport_icao"], "hour_utc DESC, weather_id DESC").drop("weather_id")
+    return first_per_key(rows, ["airport_icao"], "hour_utc DESC, weather_id DESC").drop(
+        "weather_id"
+    )
 
 
 def newest_forecast_hours(forecast: DataFrame) -> DataFrame:

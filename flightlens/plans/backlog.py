@@ -12,4 +12,6 @@ def split_into_runs(rows: DataFrame, time: str, runs: int) -> list[DataFrame]:
         return [rows]
     length = span["last"] + 1 - span["first"]
     edges = [f"timestamp_micros({span['first'] + length * n // runs}L)" for n in range(runs + 1)]
-    return [rows.where(f"{time} >= {start} AND {time} < {end}") for start, end in zip(edges, edges[1:])]
+    return [
+        rows.where(f"{time} >= {start} AND {time} < {end}") for start, end in zip(edges, edges[1:])
+    ]

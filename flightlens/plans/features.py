@@ -55,4 +55,6 @@ def store_clean_training_table(warehouse: Warehouse) -> Report:
 
 
 def _store_features(warehouse: Warehouse, features: DataFrame) -> Report:
-    return report("features", rows=warehouse.features.replace(features), columns=len(features.columns))
+    return report(
+        "features", rows=warehouse.features.replace(features), columns=len(features.columns)
+    )

@@ -58,9 +58,13 @@ def refresh_live_forecast(warehouse: Warehouse, horizons: DataFrame) -> Report:
 
 
 def refresh_hub_weather(
-    warehouse: Warehouse, flights: DataFrame, polls: DataFrame, weather: DataFrame, airports: DataFrame
+    warehouse: Warehouse,
+    flights: DataFrame,
+    polls: DataFrame,
+    weather: DataFrame,
+    airports: DataFrame,
 ) -> Report:
-    """Give each hub of the flights its newest forecast or, if that failed, its station's history."""
+    """Give each hub of the flights its newest forecast or, if that failed, its stored history."""
     with (
         cached(flights.select("airport_iata").distinct()) as hubs,
         cached(newest_forecast(polls)) as forecast,
@@ -68,5 +72,7 @@ def refresh_hub_weather(
     ):
         rows = warehouse.hub_weather.merge(chosen, replace_hubs)
         served = chosen.select("airport_iata").distinct()
-        unserved = sorted(hub for (hub,) in hubs.join(served, "airport_iata", "left_anti").collect())
+        unserved = sorted(
+            hub for (hub,) in hubs.join(served, "airport_iata", "left_anti").collect()
+        )
     return report("hub weather", rows=rows, hubs_without_weather=unserved)

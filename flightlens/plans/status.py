@@ -9,7 +9,9 @@ from flightlens.sources.scratch import cached
 from flightlens.sources.status import latest_status
 
 
-def update_status(warehouse: Warehouse, polls: DataFrame, flights: DataFrame | None = None) -> Report:
+def update_status(
+    warehouse: Warehouse, polls: DataFrame, flights: DataFrame | None = None
+) -> Report:
     """Upsert one run of status polls. A newer poll wins even if it failed; an older one never does.
 
     Each of the ``flights`` that has no answer, now or stored, gets an ``Unknown`` placeholder.

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query whose job stores tables runs it in a scratch warehouse and returns what was stored. To keep
-the tables, call the job in ``flightlens.plans`` or ``flightlens.streaming`` with your own warehouse.
+the tables, call the job in ``flightlens.plans`` or ``flightlens.streaming`` with your warehouse.
 """

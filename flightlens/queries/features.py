@@ -14,7 +14,15 @@ from flightlens.sources.scratch import materialize
 
 _FLIGHT = ("flight_id", "movement", "airport_iata", "number_raw")
 _CODES = ("airline_icao", "aircraft_modes", "other_airport_icao")
-_LABELS = ("sched_utc", "ref_ts_utc", "ref_hour_utc", "best_utc", "y_delay_min", "y_bin15", "y_bin30")
+_LABELS = (
+    "sched_utc",
+    "ref_ts_utc",
+    "ref_hour_utc",
+    "best_utc",
+    "y_delay_min",
+    "y_bin15",
+    "y_bin30",
+)
 
 
 def flight_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +40,15 @@ def previous_leg(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather and weather flags at both airports at prediction time."""
     data = Analysis(spark, data_dir)
-    flights = weather.with_weather(weather.with_station(data.labelled, data.airports), data.flight_weather)
-    shown = weather.both_sides("wind_speed_10m", "wind_gusts_10m", "precipitation", "snowfall", "weather_code")
-    return weather.with_weather_flags(flights).select("flight_id", "station", *shown, *weather.WEATHER_FLAGS)
+    flights = weather.with_weather(
+        weather.with_station(data.labelled, data.airports), data.flight_weather
+    )
+    shown = weather.both_sides(
+        "wind_speed_10m", "wind_gusts_10m", "precipitation", "snowfall", "weather_code"
+    )
+    return weather.with_weather_flags(flights).select(
+        "flight_id", "station", *shown, *weather.WEATHER_FLAGS
+    )
 
 
 def hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def load_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_cleaned_flights(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The cleaned layer of the older flight feed, after its extracts were upserted run by run."""
     warehouse = Warehouse.scratch(spark)
-    for run in split_into_runs(Inputs(spark, data_dir).read("flight_extracts"), "received_at", runs):
+    for run in split_into_runs(
+        Inputs(spark, data_dir).read("flight_extracts"), "received_at", runs
+    ):
         older_feeds.upsert_cleaned_flights(warehouse, run)
     return warehouse.cleaned_flights.read().drop("last_seen")
 
@@ -91,7 +93,9 @@ def load_cleaned_flights(spark: SparkSession, data_dir: str, runs: int = 2) -> D
 def load_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer of the current-weather feed."""
     warehouse = Warehouse.scratch(spark)
-    older_feeds.append_raw_observations(warehouse, Inputs(spark, data_dir).read("observation_polls"))
+    older_feeds.append_raw_observations(
+        warehouse, Inputs(spark, data_dir).read("observation_polls")
+    )
     return warehouse.raw_observations.read()
 
 

@@ -35,7 +35,9 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
     warehouse.snapshots.replace(flight_snapshots(data.labelled))
     merge_snapshots(warehouse, window_snapshots(live_board(data.inputs.read("board_polls"))))
-    return project(warehouse.snapshots.read(), *BOARD_COLUMNS, in_live_window="last_seen IS NOT NULL")
+    return project(
+        warehouse.snapshots.read(), *BOARD_COLUMNS, in_live_window="last_seen IS NOT NULL"
+    )
 
 
 def hourly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,9 @@ def resolve_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's delay from its most trusted source, and the status that follows."""
     data = Analysis(spark, data_dir)
     resolved = snapshots.resolve_delay(status.with_live_status(data.predicted, data.status))
-    return resolved.select("flight_id", "op_status", "resolved_delay_min", "delay_source", "delay_status")
+    return resolved.select(
+        "flight_id", "op_status", "resolved_delay_min", "delay_source", "delay_status"
+    )
 
 
 def delay_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

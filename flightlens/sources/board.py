@@ -47,7 +47,7 @@ def live_board(polls: DataFrame) -> DataFrame:
 
 
 def _entries(polls: DataFrame) -> DataFrame:
-    both_lists = "concat(coalesce(document.departures, array()), coalesce(document.arrivals, array()))"
+    both_lists = "coalesce(document.departures, array()) || coalesce(document.arrivals, array())"
     items = with_document(polls, board_type()).selectExpr(
         "poll_id",
         "fetched_at",

@@ -45,5 +45,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
         first_blocks, "value", url="_metadata.file_path", place="monotonically_increasing_id()"
     )
     headers = summarize(lines, ["url"], header="min_by(value, place)")
-    groups = summarize(headers, ["header"], files="collect_list(url_decode(replace(url, '+', '%2B')))")
+    groups = summarize(
+        headers, ["header"], files="collect_list(url_decode(replace(url, '+', '%2B')))"
+    )
     return [[glob_escaped(file) for file in group.files] for group in groups.collect()]

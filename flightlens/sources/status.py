@@ -12,8 +12,8 @@ from flightlens.sources.payloads import distinct_polls, with_document
 
 STATUS_KEY = ("number_raw", "flight_date")
 
-_TIME_TYPE = "struct<utc: string>"
-_END_TYPE = f"struct<scheduledTime: {_TIME_TYPE}, revisedTime: {_TIME_TYPE}, actualTime: {_TIME_TYPE}>"
+_TIME = "struct<utc: string>"
+_END_TYPE = f"struct<scheduledTime: {_TIME}, revisedTime: {_TIME}, actualTime: {_TIME}>"
 _RESPONSE_TYPE = f"array<struct<status: string, departure: {_END_TYPE}, arrival: {_END_TYPE}>>"
 
 

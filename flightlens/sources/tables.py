@@ -13,10 +13,12 @@ A table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flightlens.functions.times import EPOCH, date_literal
 from flightlens.operators.columns import conform, derive
 from flightlens.schemas import Layout, ddl
 from flightlens.sources.folders import Folder, glob_escaped
@@ -69,6 +71,11 @@ class Table:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         return conform(self._spark.range(1).limit(0), self._layout)
 
+    def read_day(self, day: date) -> DataFrame:
+        """The rows of one day of a partitioned table. Only the files of its week are opened."""
+        week = (day - EPOCH.date()).days // 7
+        return self.read([week]).where(f"{self._day} = {date_literal(day)}")
+
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Replace all rows and return their number. Without rows, the old table stays."""
         return self._write(rows, "replace", allow_empty)

@@ -59,7 +59,9 @@ def run_cycle(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, R
 
     reports = _run_steps(warehouse, polls)
 
-    failures = [(cycle, step, found["error"]) for step, found in reports.items() if "error" in found]
+    failures = [
+        (cycle, step, found["error"]) for step, found in reports.items() if "error" in found
+    ]
     if failures:
         rows = warehouse.spark.createDataFrame(failures, "cycle bigint, step string, error string")
         warehouse.failed_steps.append(derive(rows, failed_at="current_timestamp()"))
@@ -96,7 +98,9 @@ def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
             run("base features", _rebuild_base_features)
             run("features", _rebuild_features)
 
-        side_by_side(warehouse.spark, rebuild_features, lambda: run("snapshots", _fold_boards, *good))
+        side_by_side(
+            warehouse.spark, rebuild_features, lambda: run("snapshots", _fold_boards, *good)
+        )
     return reports
 
 

@@ -31,7 +31,9 @@ class Pace:
 
     def __post_init__(self):
         if not SHORTEST_INTERVAL <= self.interval_minutes <= LONGEST_INTERVAL:
-            raise ValueError(f"the interval must be {SHORTEST_INTERVAL} to {LONGEST_INTERVAL} minutes")
+            raise ValueError(
+                f"the interval must be {SHORTEST_INTERVAL} to {LONGEST_INTERVAL} minutes"
+            )
 
 
 EVERY_HALF_HOUR = Pace()
@@ -62,7 +64,9 @@ def start_stream(
 
 def stream_feeds(inputs: Inputs, feeds: tuple[str, ...], pace: Pace) -> DataFrame:
     """Several poll tables as one stream, so that one checkpoint covers them all."""
-    streams = [derive(inputs.stream(feed, pace.files_per_batch), feed=quoted(feed)) for feed in feeds]
+    streams = [
+        derive(inputs.stream(feed, pace.files_per_batch), feed=quoted(feed)) for feed in feeds
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 

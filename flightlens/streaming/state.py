@@ -22,13 +22,21 @@ from flightlens.sources.scratch import cached
 from flightlens.streaming.runner import EVERY_HALF_HOUR, Pace, start_stream
 
 
-def keep_status(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_status(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Keep the newest answer for every flight number and date in ``warehouse.status``."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        update_status(warehouse, batch)
+
     polls = inputs.stream("status_polls", pace.files_per_batch)
-    return start_stream(warehouse, "status", polls, lambda batch, _: update_status(warehouse, batch), pace)
+    return start_stream(warehouse, "status", polls, handle, pace)
 
 
-def keep_snapshots(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_snapshots(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Fold overlapping board windows into ``warehouse.snapshots``, by the board alone."""
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -38,7 +46,9 @@ def keep_snapshots(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF
     return start_stream(warehouse, "snapshots", polls, handle, pace)
 
 
-def keep_delay_trend(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_delay_trend(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Keep the snapshots as ``keep_snapshots`` does, and ``warehouse.delay_trend`` with them.
 
     A later poll can take a delay back, so the weeks that a batch touches are counted afresh.
@@ -55,7 +65,9 @@ def keep_delay_trend(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HA
     return start_stream(warehouse, "delay_trend", polls, handle, pace)
 
 
-def keep_forecast_hours(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_forecast_hours(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Keep the latest forecast of every station and hour in ``warehouse.forecast_hours``."""
 
     def newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -69,7 +81,9 @@ def keep_forecast_hours(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY
     return start_stream(warehouse, "forecast_hours", polls, handle, pace)
 
 
-def keep_hourly_movements(warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR) -> StreamingQuery:
+def keep_hourly_movements(
+    warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
+) -> StreamingQuery:
     """Keep each hub's departures and arrivals per hour in ``warehouse.movements``.
 
     Spark's state store holds the counts. Each batch carries the new totals of the hours that

@@ -30,7 +30,7 @@ def as_flights(window: DataFrame) -> DataFrame:
 def keep_live_features(
     warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
 ) -> StreamingQuery:
-    """Keep ``warehouse.live_features``, built for each hub from its own window and forecast alone."""
+    """Keep ``warehouse.live_features``, built per hub from its own window and forecast alone."""
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(_refreshed_windows(warehouse, batch)) as windows:
@@ -57,7 +57,9 @@ def keep_live_predictions(
             predicted = predict_flights(_features(warehouse, windows), models).select(
                 *LIVE_ENTRY, *SCORES, "ml_cause", "cause_scores"
             )
-            report("live predictions", rows=warehouse.live_predictions.merge(predicted, replace_hubs))
+            report(
+                "live predictions", rows=warehouse.live_predictions.merge(predicted, replace_hubs)
+            )
 
     return start_stream(warehouse, "live_predictions", _both_feeds(inputs, pace), handle, pace)
 

@@ -17,7 +17,14 @@ from pyspark.sql.types import StructType
 from flightlens.schemas import INPUT_TABLES, Layout, ddl
 
 # Columns that are never null, besides each table's id.
-_ALWAYS_FILLED = {"airport_iata", "fetched_at", "received_at", "stations", "location_code", "sched_text"}
+_ALWAYS_FILLED = {
+    "airport_iata",
+    "fetched_at",
+    "received_at",
+    "stations",
+    "location_code",
+    "sched_text",
+}
 _REQUEST_KEYS = {"number_raw", "flight_date", "movement"}
 
 
@@ -56,7 +63,8 @@ def flight(flight_id: int, sched: str | None, delay: float | None = None, **colu
 def poll(poll_id: int, payload, fetched: str = "12:00", **columns) -> dict:
     """A poll whose payload is the given text, or the JSON of any other value."""
     text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
-    return {"poll_id": poll_id, "fetched_at": at(fetched), "payload": text, "airport_iata": "HUB"} | columns
+    row = {"poll_id": poll_id, "fetched_at": at(fetched), "payload": text, "airport_iata": "HUB"}
+    return row | columns
 
 
 def values(rows: DataFrame, *columns: str, by: Sequence[str] = ()) -> list:
@@ -102,7 +110,9 @@ def write_odd_copy(source: Path, target: Path) -> None:
     for name in INPUT_TABLES:
         table = read_input(source, name)
         rows = table.to_pylist()
-        kept = _ALWAYS_FILLED | {table.column_names[0]} | (set() if name == "flights" else _REQUEST_KEYS)
+        kept = _ALWAYS_FILLED | {table.column_names[0]} | (
+            set() if name == "flights" else _REQUEST_KEYS
+        )
         if name not in ("model_trees", "airports"):
             for row in rows:
                 row.update({c: None for c in row if c not in kept and chance.random() < 0.06})

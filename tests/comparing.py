@@ -37,16 +37,17 @@ def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order, with doubles equal to nine digits."""
-    actual = actual.drop_columns(list(RUN_TIMES & set(actual.column_names) - set(expected.column_names)))
+    actual = actual.drop_columns(
+        list(RUN_TIMES & set(actual.column_names) - set(expected.column_names))
+    )
     actual, expected = _plain(actual), _plain(expected)
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, actual.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if ours != theirs:
-            differing = [
-                (name, a, b) for name, a, b in zip(actual.column_names, ours, theirs) if not _close(a, b)
-            ]
+            cells = zip(actual.column_names, ours, theirs)
+            differing = [(name, a, b) for name, a, b in cells if not _close(a, b)]
             assert not differing, f"{differing} in row {ours[:4]}"
 
 
@@ -60,7 +61,7 @@ def _plain(table: pa.Table) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Doubles sort last, so that noise in them cannot reorder rows that other columns tell apart."""
+    """Doubles sort last, so that their noise cannot reorder rows that other columns tell apart."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     order = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in order])

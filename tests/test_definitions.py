@@ -39,7 +39,13 @@ def test_odd_rows_and_hot_keys_change_nothing(spark, odd_dir, tiny_slices, name)
 
 @pytest.mark.parametrize(
     "name",
-    ["flatten_board", "flatten_forecast", "flatten_status", "load_raw_observations", "attribute_cause"],
+    [
+        "flatten_board",
+        "flatten_forecast",
+        "flatten_status",
+        "load_raw_observations",
+        "attribute_cause",
+    ],
 )
 def test_results_are_the_same_without_ansi_mode(spark, odd_dir, name):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):

@@ -7,7 +7,11 @@ import pytest
 from flightlens.operators import dashboard, knock_on, rotations, snapshots
 from flightlens.operators.columns import derive
 from flightlens.operators.labels import label_flights
-from flightlens.operators.requests import nearest_flight_status, read_requests, with_requested_flight
+from flightlens.operators.requests import (
+    nearest_flight_status,
+    read_requests,
+    with_requested_flight,
+)
 from flightlens.operators.status import with_live_status
 from flightlens.schemas import FLIGHT_STATUS, FLIGHTS
 from tests.building import at, flight, frame, values
@@ -38,7 +42,9 @@ def test_sources_are_trusted_in_order(spark):
     layout = dict.fromkeys(numbers, "double") | {"op_status": "string"}
     rows = frame(spark, layout, [dict(zip(layout, (n, *case))) for n, case in enumerate(cases)])
     resolved = snapshots.resolve_delay(rows)
-    assert values(resolved, "resolved_delay_min", "delay_source", "delay_status") == [*cases.values()]
+    assert values(resolved, "resolved_delay_min", "delay_source", "delay_status") == [
+        *cases.values()
+    ]
 
 
 def test_an_overnight_arrival_misses_its_status(spark):
@@ -83,7 +89,14 @@ def test_a_day_without_delays_gets_a_placeholder_cause(spark):
 def test_requests_find_the_nearest_flight_and_ties_go_to_the_lowest_id(spark):
     times = {5: "10:00", 4: "10:00", 3: "12:00", 6: "14:00"}
     flights = labelled(spark, [flight(n, time, number_raw="X1") for n, time in times.items()])
-    asked = [("X1", "10:00"), ("X1", "11:00"), ("X1", "13:00"), ("X1", "23:00"), ("X2", "10:00"), ("X1", "?")]
+    asked = [
+        ("X1", "10:00"),
+        ("X1", "11:00"),
+        ("X1", "13:00"),
+        ("X1", "23:00"),
+        ("X2", "10:00"),
+        ("X1", "?"),
+    ]
     rows = [
         {"request_id": n, "number_raw": number, "sched_text": f"2026-03-05 {time}"}
         for n, (number, time) in enumerate(asked)
@@ -116,7 +129,8 @@ def test_the_closure_runs_until_a_delay_has_died_out(spark):
 def test_delay_cascades_until_a_leg_has_its_own(spark):
     delays = [None, 40, 3, None, -2, 0]
     flights = predicted(spark, [flight(n, f"1{n}:00", delay) for n, delay in enumerate(delays)])
-    assert values(rotations.rotation_cascade(flights), "cascade_delay_min", "delay_source", "hops") == [
+    cascade = rotations.rotation_cascade(flights)
+    assert values(cascade, "cascade_delay_min", "delay_source", "hops") == [
         (None, "none", None),
         (40, "fids", 0),
         (pytest.approx(12), "model_propagation", 1),

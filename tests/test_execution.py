@@ -16,7 +16,10 @@ from tests.building import settings
 
 
 def plan_of(rows) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}):
+    with settings(
+        rows.sparkSession,
+        {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"},
+    ):
         with contextlib.redirect_stdout(io.StringIO()) as printed:
             rows.explain()
     return printed.getvalue()
@@ -24,7 +27,13 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["flight_board", "hourly_delay_trend", "scenario_sweep", "downstream_departures", "nearest_flight_status"],
+    [
+        "flight_board",
+        "hourly_delay_trend",
+        "scenario_sweep",
+        "downstream_departures",
+        "nearest_flight_status",
+    ],
 )
 def test_work_stays_distributed_and_in_the_jvm(spark, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -33,7 +42,9 @@ def test_work_stays_distributed_and_in_the_jvm(spark, tiny_dir, name):
 
 def test_a_hot_lookup_key_is_split(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
-    table = first_per_key(spark.range(50_000).selectExpr("id DIV 2 AS key", "id AS v"), ["key"], "v")
+    table = first_per_key(
+        spark.range(50_000).selectExpr("id DIV 2 AS key", "id AS v"), ["key"], "v"
+    )
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -56,7 +67,9 @@ def test_scans_read_only_what_is_needed(spark, tiny_dir):
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "wind_speed_10m" in read
     assert not re.findall("aircraft_model|call_sign|snow_depth", read)
-    filters = re.findall(r"PushedFilters: \[.*", plan_of(QUERIES["open_flights_in_window"](spark, tiny_dir)))
+    filters = re.findall(
+        r"PushedFilters: \[.*", plan_of(QUERIES["open_flights_in_window"](spark, tiny_dir))
+    )
     assert any("LessThanOrEqual(dep_sched_utc" in pushed for pushed in filters)
     assert any("LessThanOrEqual(fetched_at" in pushed for pushed in filters)
 
@@ -68,7 +81,11 @@ def test_the_route_window_reuses_the_airline_shuffle(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     ("parse", "table", "passes"),
-    [(json_records, "flight_extracts", 1), (flatten_observations, "observation_polls", 1), (live_board, "board_polls", 2)],
+    [
+        (json_records, "flight_extracts", 1),
+        (flatten_observations, "observation_polls", 1),
+        (live_board, "board_polls", 2),
+    ],
 )
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir, parse, table, passes):
     plan = plan_of(parse(Analysis(spark, tiny_dir).inputs.read(table)))

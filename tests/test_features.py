@@ -24,7 +24,8 @@ def test_a_previous_leg_counts_only_if_it_was_known_in_time(spark):
     rows = [flight(n, *leg) for n, leg in enumerate(day)]
     rows += [flight(n, f"{n}:00", 9, aircraft_modes=" ") for n in (10, 20)]
     legs = history.with_previous_leg(labelled(spark, rows))
-    assert values(legs, "y_delay_min", "prev_delay_min_safe", "prev_late15_safe", "prev_late30_safe") == [
+    safe = ("prev_delay_min_safe", "prev_late15_safe", "prev_late30_safe")
+    assert values(legs, "y_delay_min", *safe) == [
         (20, None, None, None),
         (35, 20, 1, 0),
         (None, None, None, None),
@@ -68,13 +69,22 @@ def test_two_passes_give_the_table_of_the_single_plan(spark, odd_dir):
 
 def test_the_last_weather_row_is_taken_whole(spark):
     rows = [
-        {"weather_id": 1, "airport_icao": "XONE", "hour_utc": at("10:00"), "rain": 1, "snowfall": 2},
+        {
+            "weather_id": 1,
+            "airport_icao": "XONE",
+            "hour_utc": at("10:00"),
+            "rain": 1,
+            "snowfall": 2,
+        },
         {"weather_id": 2, "airport_icao": " xone\t", "hour_utc": at("10:00"), "rain": math.nan},
         {"weather_id": 3, "airport_icao": " ", "hour_utc": at("10:00")},
         {"weather_id": 4, "airport_icao": "XONE", "hour_utc": at("09:00"), "rain": 3},
     ]
     hourly = frame(spark, "weather_hourly", rows)
-    assert values(clean_weather(hourly), "rain", "snowfall", by=["hour_utc"]) == [(3, None), (None, None)]
+    assert values(clean_weather(hourly), "rain", "snowfall", by=["hour_utc"]) == [
+        (3, None),
+        (None, None),
+    ]
     assert values(current_weather(hourly), "rain") == [None]
     assert values(current_weather(hourly, as_of=at("09:30")), "rain") == [3]
 

@@ -55,18 +55,33 @@ def test_board_entries_are_numbered_through_both_lists(spark):
 
 
 def test_a_mistyped_member_costs_only_itself(spark):
-    payload = {"departures": "closed", "arrivals": [{"number": "X1 2", "isCargo": "no", "airline": 3}]}
-    polls = frame(spark, "board_polls", [poll(1, payload), poll(2, '{"b":1,"A":2,"b":3,"arrivals":null}')])
+    payload = {
+        "departures": "closed",
+        "arrivals": [{"number": "X1 2", "isCargo": "no", "airline": 3}],
+    }
+    polls = frame(
+        spark, "board_polls", [poll(1, payload), poll(2, '{"b":1,"A":2,"b":3,"arrivals":null}')]
+    )
     assert values(flatten_board(polls), "number_raw", "is_cargo") == [("X1 2", None)]
-    audit = values(board_payload_audit(polls), "is_valid", "missing_keys", "extra_keys", "n_unscheduled")
+    audit = values(
+        board_payload_audit(polls), "is_valid", "missing_keys", "extra_keys", "n_unscheduled"
+    )
     assert audit == [(True, "", "", 1), (True, "departures", "A,b", 0)]
 
 
 def test_an_unusable_poll_leaves_the_one_before(spark):
-    boards = [poll(2, BOARD, "10:00"), poll(3, BOARD, "10:00"), poll(1, {"departures": []}, "11:00")]
+    boards = [
+        poll(2, BOARD, "10:00"),
+        poll(3, BOARD, "10:00"),
+        poll(1, {"departures": []}, "11:00"),
+    ]
     assert values(live_board(frame(spark, "board_polls", boards)), "poll_id") == [3, 3]
     hours = [{"hourly": {"time": ["2026-03-05T10:00"]}}]
-    forecasts = [poll(1, hours, "10:00"), poll(2, [{"hourly": {}}], "11:00"), poll(3, hours[0], "12:00")]
+    forecasts = [
+        poll(1, hours, "10:00"),
+        poll(2, [{"hourly": {}}], "11:00"),
+        poll(3, hours[0], "12:00"),
+    ]
     assert values(live_forecast(frame(spark, "forecast_polls", forecasts)), "poll_id") == [1]
 
 
@@ -76,7 +91,9 @@ def test_forecast_rows_follow_the_list_of_times(spark):
         None,
         {"hourly": {"time": ["2026-03-05T11:00"], "rain": None, "uv_index": [1, 2]}},
     ]
-    polls = frame(spark, "forecast_polls", [poll(1, locations, stations=["XONE", "XTWO"]), poll(2, [])])
+    polls = frame(
+        spark, "forecast_polls", [poll(1, locations, stations=["XONE", "XTWO"]), poll(2, [])]
+    )
     hours = flatten_forecast(polls)
     assert values(hours, "airport_icao", "hour_utc", "rain", "snowfall", by=hours.columns[:3]) == [
         ("XONE", at("10:00"), 1, 2),
@@ -84,7 +101,8 @@ def test_forecast_rows_follow_the_list_of_times(spark):
         (None, at("11:00"), None, None),
     ]
     audit = forecast_payload_audit(polls)
-    assert values(audit, "location_no", "n_times", "extra_keys", "lengths_ok", by=audit.columns[:2]) == [
+    findings = ("location_no", "n_times", "extra_keys", "lengths_ok")
+    assert values(audit, *findings, by=audit.columns[:2]) == [
         (0, 2, "", False),
         (1, 0, "", True),
         (2, 1, "uv_index", True),
@@ -126,14 +144,19 @@ def test_observations_convert_units_exactly(spark):
     ]
     rows = flatten_observations(frame(spark, "observation_polls", [*map(poll, range(5), payloads)]))
     epoch = at("1970-01-01 00:00")
-    assert values(rows, "recorded_at", "temperature_celsius", "visibility_km", "wind_speed_kmh") == [
+    converted = ("recorded_at", "temperature_celsius", "visibility_km", "wind_speed_kmh")
+    assert values(rows, *converted) == [
         (epoch, None, 0, 0),
         (epoch, Decimal("-1.01"), Decimal("1.01"), Decimal("0.05")),
         (None, None, None, 0),
     ]
 
 
-CSV = 'x,"FLIGHT_NO",Status,flight_number,Delay\r\n,"a, ""b""", late ,no, 7.5\r\n\r\n1,""\n,,,,,,,\n \n'
+CSV = (
+    'x,"FLIGHT_NO",Status,flight_number,Delay\r\n'
+    ',"a, ""b""", late ,no, 7.5\r\n'
+    '\r\n1,""\n,,,,,,,\n \n'
+)
 CSV_RECORDS = [(1, 'a, "b"', " late ", 7.5), *((n, None, None, None) for n in (2, 3, 4))]
 SHOWN = ("record_no", "flight_number", "status", "delay_minutes")
 

@@ -77,7 +77,13 @@ def test_utc_parts_hold_before_1970(spark):
 
 
 def test_movements_and_codes_are_normalized(spark):
-    movements = {"DEP\t": "departure", " Arr": "arrival", "Unknown": "unknown", " ": None, None: None}
+    movements = {
+        "DEP\t": "departure",
+        " Arr": "arrival",
+        "Unknown": "unknown",
+        " ": None,
+        None: None,
+    }
     check(spark, "string", text.movement("x"), movements)
     check(spark, "string", text.code("x"), {"\n ab c\t": "AB C", "\t": None, None: None})
 
@@ -92,7 +98,12 @@ def test_clipping_keeps_null(spark):
 
 def test_only_finite_decimal_numbers_parse(spark):
     junk = dict.fromkeys(["nan", "Infinity", "1e999", "12 min", "0x1p3", "5d", ""])
-    check(spark, "string", numbers.parse_number("x"), {" 12.7\t": 12.7, "-.5": -0.5, "1e2": 100} | junk)
+    check(
+        spark,
+        "string",
+        numbers.parse_number("x"),
+        {" 12.7\t": 12.7, "-.5": -0.5, "1e2": 100} | junk,
+    )
 
 
 def test_non_finite_values_fall_back(spark):

@@ -14,9 +14,12 @@ from flightlens.plans.analysis import Analysis
 from flightlens.plans.backlog import split_into_runs
 from flightlens.plans.bootstrap import bootstrap
 from flightlens.plans.older_feeds import archive_rows, upsert_cleaned_flights
+from flightlens.plans.predictions import snapshot_stored_flights
 from flightlens.plans.reporting import EmptyInputError
 from flightlens.plans.requests import answer_scenario_requests
+from flightlens.plans.serving import VIEWS, Views
 from flightlens.plans.status import update_status
+from flightlens.queries.definitions import expand
 from flightlens.queries.reports import bootstrap_run
 from flightlens.sources.board import live_board
 from tests.building import at, flight, frame, poll, read_input, values
@@ -30,7 +33,9 @@ def test_the_bootstrap_gives_snapshots_without_status(spark, odd_dir):
     assert_same_table(bootstrap_run(spark, odd_dir).toArrow(), stated(tables, "delay_snapshot"))
 
 
-def test_the_bootstrap_goes_on_without_models_and_can_be_repeated(spark, tiny_dir, tmp_path, warehouse):
+def test_the_bootstrap_goes_on_without_models_and_can_be_repeated(
+    spark, tiny_dir, tmp_path, warehouse
+):
     for name in ("flights", "weather_hourly", "airports", "daily_traffic"):
         shutil.copy(Path(tiny_dir) / f"{name}.parquet", tmp_path)
     main(["bootstrap", "--no-clean", f"--data={tmp_path}", f"--warehouse={warehouse.root}"], spark)
@@ -46,6 +51,19 @@ def test_the_bootstrap_goes_on_without_models_and_can_be_repeated(spark, tiny_di
     assert_same_table(warehouse.snapshots.read().select(first.columns).toArrow(), first.toArrow())
 
 
+def test_views_of_the_stored_tables_match_the_queries(spark, tiny_dir, warehouse):
+    bootstrap(warehouse, tiny_dir, clean=False)
+    update_status(warehouse, Analysis(spark, tiny_dir).inputs.read("status_polls"))
+    snapshot_stored_flights(warehouse)
+    for name in VIEWS:
+        assert_as_defined(getattr(Views(warehouse), name)(), tiny_dir, name)
+
+    one_day = Views(warehouse, date(2026, 3, 29))
+    for name, day in (("flight_board", "sched_utc::DATE"), ("daily_summary", "flight_date")):
+        expected = connect(tiny_dir).sql(expand(f"SELECT * FROM {name} WHERE {day} = '2026-03-29'"))
+        assert_same_table(getattr(one_day, name)().toArrow(), expected.to_arrow_table())
+
+
 def test_empty_input_stops_a_job(spark, tiny_dir, warehouse):
     data = Analysis(spark, tiny_dir)
     unscheduled = frame(spark, "flights", [flight(1, None)])
@@ -70,7 +88,9 @@ def test_a_tree_of_mixed_files_is_aligned_by_name(tiny_dir, tmp_path, warehouse)
         ingest.load_flight_files(warehouse, str(tree))
 
     pq.write_table(flights.slice(0, 500), tree / "a" / "FIRST.PARQUET")
-    pq.write_table(flights.slice(500).select(flights.column_names[::-1]), tree / "a/b=1/rest.parquet")
+    pq.write_table(
+        flights.slice(500).select(flights.column_names[::-1]), tree / "a/b=1/rest.parquet"
+    )
     ingest.load_flight_files(warehouse, str(tree))
     assert_as_defined(warehouse.flights.read(), tiny_dir, "flights_with_delays")
 
@@ -91,8 +111,12 @@ def test_weather_files_are_read_by_their_own_headers(tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         ingest.load_weather_files(warehouse, str(folder))
     folder.mkdir()
-    (folder / "a.csv").write_text("weather_id,airport_icao,hour_utc,rain\n1,xone,2026-03-05T10:00,2\n")
-    (folder / "b.csv").write_text("rain,hour_utc,x,airport_icao,weather_id\nwet,2026-03-05 11:00Z,,XTWO,2\n")
+    (folder / "a.csv").write_text(
+        "weather_id,airport_icao,hour_utc,rain\n1,xone,2026-03-05T10:00,2\n"
+    )
+    (folder / "b.csv").write_text(
+        "rain,hour_utc,x,airport_icao,weather_id\nwet,2026-03-05 11:00Z,,XTWO,2\n"
+    )
     assert ingest.load_weather_files(warehouse, str(folder)) == {"rows": 2}
     assert values(warehouse.weather.read(), "airport_icao", "hour_utc", "rain", "snowfall") == [
         ("XONE", at("10:00"), 2, None),
@@ -112,7 +136,9 @@ def test_live_windows_are_replaced_hub_by_hub(spark, warehouse):
 
 
 def test_hubs_without_any_weather_are_reported(spark, warehouse):
-    flights = frame(spark, "flights", [flight(n, None, airport_iata=h) for n, h in enumerate("ABC")])
+    flights = frame(
+        spark, "flights", [flight(n, None, airport_iata=h) for n, h in enumerate("ABC")]
+    )
     airports = frame(spark, "airports", [{"airport_iata": "B", "airport_icao": "XBBB"}])
     hour = {"weather_id": 1, "airport_icao": "XBBB", "hour_utc": at("10:00")}
     history = clean_weather(frame(spark, "weather_hourly", [hour]))
@@ -140,10 +166,14 @@ def test_a_placeholder_never_hides_an_answer_but_a_failed_poll_does(spark, wareh
 
 
 def test_runs_may_repeat_and_come_in_any_order(spark, odd_dir, warehouse):
-    first, second = split_into_runs(Analysis(spark, odd_dir).inputs.read("flight_extracts"), "received_at", 2)
+    first, second = split_into_runs(
+        Analysis(spark, odd_dir).inputs.read("flight_extracts"), "received_at", 2
+    )
     for run in (second, first, second):
         upsert_cleaned_flights(warehouse, run)
-    assert_as_defined(warehouse.cleaned_flights.read().drop("last_seen"), odd_dir, "load_cleaned_flights")
+    assert_as_defined(
+        warehouse.cleaned_flights.read().drop("last_seen"), odd_dir, "load_cleaned_flights"
+    )
 
 
 def test_every_request_is_answered_or_rejected_with_a_reason(spark, small_dir, warehouse):

@@ -70,7 +70,8 @@ def test_the_regressor_beats_the_mean(spark, small_dir, known):
     delayed = known[known.y_delay_min >= 5].sort_index()
     actual, usual = delayed.y_delay_min[delayed.later], delayed.y_delay_min[~delayed.later].mean()
     assert tested.y_delay_min.equals(actual)
-    assert (tested.minutes_pred - actual).abs().mean(skipna=False) < 0.9 * (usual - actual).abs().mean()
+    error = (tested.minutes_pred - actual).abs().mean(skipna=False)
+    assert error < 0.9 * (usual - actual).abs().mean()
 
 
 def test_retraining_scores_every_flight(spark, small_dir, known):
@@ -124,7 +125,9 @@ def test_unseen_and_missing_inputs_still_score(spark, models):
     layout = {"airport_iata": "string", "sched_utc": "timestamp", "airline_icao": "string"}
     layout |= dict.fromkeys((*FEATURE_GROUPS["history"], "wx_hub_snowfall"), "double")
     rows = [{}, {"airline_icao": "NEW", "wx_hub_snowfall": 1e300}, {"wx_hub_snowfall": math.nan}]
-    for p15, p30, minutes in values(models.predict(frame(spark, layout, rows)), *MODEL_OUTPUTS.values()):
+    for p15, p30, minutes in values(
+        models.predict(frame(spark, layout, rows)), *MODEL_OUTPUTS.values()
+    ):
         assert 0 <= p15 <= 1 and 0 <= p30 <= 1 and 5 <= minutes <= 720
 
 
@@ -133,7 +136,9 @@ def test_saved_models_predict_the_same(spark, split, models, tmp_path):
     reloaded = TrainedModels.load(spark, str(tmp_path))
     assert reloaded.metadata == TRAINABLE
     outputs = MODEL_OUTPUTS.values()
-    assert values(reloaded.predict(split.test), *outputs) == values(models.predict(split.test), *outputs)
+    assert values(reloaded.predict(split.test), *outputs) == values(
+        models.predict(split.test), *outputs
+    )
 
 
 def test_boosted_trees(spark, split, tmp_path):
@@ -149,7 +154,9 @@ def test_contributions_add_up_to_the_prediction(features, split, models):
     expected = values(models.predict(features), "p_delay_15")
     assert values(explained, "p_delay_15") == pytest.approx(expected)
 
-    snowy = explanation.explain_predictions(derive(features, hub_snow_any="1"), models, split.training)
+    snowy = explanation.explain_predictions(
+        derive(features, hub_snow_any="1"), models, split.training
+    )
     change = (pandas_of(snowy.drop("top_group")) - pandas_of(explained.drop("top_group"))).mean()
     assert set(change[change != 0].index) == {"weather_contribution", "p_delay_15"}
     assert change.weather_contribution > 0

@@ -26,7 +26,9 @@ def score_row(trees: list[dict], inputs: dict) -> dict:
     sums = defaultdict(float)
     for tree in trees:
         tests = enumerate(zip(tree["split_features"], tree["split_borders"]))
-        leaf = sum(2**n for n, (name, edge) in tests if edge is not None and (inputs.get(name) or 0) > edge)
+        leaf = sum(
+            2**n for n, (name, edge) in tests if edge is not None and (inputs.get(name) or 0) > edge
+        )
         sums[tree["model_name"]] += dict(enumerate(tree["leaf_values"])).get(leaf) or 0
     p15, p30 = (1 / (1 + math.exp(-sums[name])) for name in ("bin15", "bin30"))
     minutes = sums["reg2_delay_ge5"]
@@ -37,7 +39,9 @@ def score_row(trees: list[dict], inputs: dict) -> dict:
 def compare_row(trees: list[dict], inputs: dict, changes: dict) -> dict:
     before, after = score_row(trees, inputs), score_row(trees, inputs | changes)
     places = {"p_delay_15": 4, "p_delay_30": 4, "minutes_ui": 1}
-    return after | {f"delta_{name}": round(after[name] - before[name], n) for name, n in places.items()}
+    return after | {
+        f"delta_{name}": round(after[name] - before[name], n) for name, n in places.items()
+    }
 
 
 def assert_rows(result, expected: list[dict]) -> None:
@@ -57,8 +61,15 @@ class GivenOutputs:
 
 def test_flags_guard_the_minutes(spark):
     layout = {"n": "int"} | dict.fromkeys(MODEL_OUTPUTS.values(), "double")
-    outputs = [(1, 0.29, 0.39, 50), (2, 0.3, 0.1, 2), (3, 0.1, 0.4, 12), (4, math.nan, 0.9, math.inf)]
-    scored = score_flights(frame(spark, layout, [dict(zip(layout, o)) for o in outputs]), GivenOutputs())
+    outputs = [
+        (1, 0.29, 0.39, 50),
+        (2, 0.3, 0.1, 2),
+        (3, 0.1, 0.4, 12),
+        (4, math.nan, 0.9, math.inf),
+    ]
+    scored = score_flights(
+        frame(spark, layout, [dict(zip(layout, o)) for o in outputs]), GivenOutputs()
+    )
     assert values(scored, "pred_delay_15", "pred_delay_30", "minutes_ui") == [
         (0, 0, 0),
         (1, 0, 5),
@@ -124,7 +135,9 @@ def test_measures_are_null_without_both_classes(spark):
 def open_inputs(small_dir) -> dict[int, dict]:
     """The model inputs of every flight that is not completed."""
     tables = connect(small_dir)
-    is_open = {row["flight_id"]: row["is_open"] for row in stated(tables, "status_at_flights").to_pylist()}
+    is_open = {
+        row["flight_id"]: row["is_open"] for row in stated(tables, "status_at_flights").to_pylist()
+    }
     rows = stated(tables, "numeric_inputs").to_pylist()
     return {row["flight_id"]: row for row in rows if is_open[row["flight_id"]]}
 

@@ -78,7 +78,9 @@ def test_numbering_is_global(spark):
 
 def test_time_joins(spark, sliced):
     questions, answers = random_rows(4, 150), random_rows(5, 60)
-    asking, answering = (Timeline(frame(spark, LAYOUT, r), "time", "id") for r in (questions, answers))
+    asking, answering = (
+        Timeline(frame(spark, LAYOUT, r), "time", "id") for r in (questions, answers)
+    )
     usable = sorted((a["time"], a["id"], a["key"]) for a in answers if a["time"] and a["key"])
     last, following = [], []
     for question in sorted(questions, key=lambda row: row["id"]):
@@ -92,10 +94,14 @@ def test_time_joins(spark, sliced):
 
 
 def test_a_third_of_all_rows_in_one_instant_is_spread_over_tasks(spark):
-    rows = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time")
+    rows = spark.range(600_000).selectExpr(
+        "id", "IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = Series.over(rows, ["key"], ["time", "id"]).running_totals(rows, n="1")
-        hot = totals.selectExpr("*", "spark_partition_id() AS task").where("key = -1 AND n = id / 3")
+        hot = totals.selectExpr("*", "spark_partition_id() AS task").where(
+            "key = -1 AND n = id / 3"
+        )
         per_task = values(hot.groupBy("task").count(), "count")
     assert sum(per_task) == 200_000
     assert max(per_task) < 80_000

@@ -82,7 +82,9 @@ def each_window_alone(data_dir: str, name: str) -> pa.Table:
         (state.keep_hourly_movements, "flights", {"movements": "hourly_movements"}),
     ],
 )
-def test_state_survives_disorder_and_replay(spark, small_dir, tmp_path, warehouse, start, feed, stored):
+def test_state_survives_disorder_and_replay(
+    spark, small_dir, tmp_path, warehouse, start, feed, stored
+):
     run_out_of_order(spark, warehouse, small_dir, tmp_path / "landed", start, [feed])
     for table, name in stored.items():
         assert_holds(getattr(warehouse, table), stated(connect(small_dir), name))
@@ -90,15 +92,22 @@ def test_state_survives_disorder_and_replay(spark, small_dir, tmp_path, warehous
 
 def test_live_features_survive_disorder_and_replay(spark, small_dir, tmp_path, warehouse):
     feeds = ["board_polls", "forecast_polls"]
-    run_out_of_order(spark, warehouse, small_dir, tmp_path / "landed", windows.keep_live_features, feeds)
+    run_out_of_order(
+        spark, warehouse, small_dir, tmp_path / "landed", windows.keep_live_features, feeds
+    )
     columns = warehouse.live_features.read().columns
     assert len(columns) == 111
-    assert_holds(warehouse.live_features, each_window_alone(small_dir, "feature_table").select(columns))
+    assert_holds(
+        warehouse.live_features, each_window_alone(small_dir, "feature_table").select(columns)
+    )
 
 
 @pytest.mark.parametrize(
     ("query", "name"),
-    [(streams.stream_refresh_features, "feature_table"), (streams.stream_predictions, "batch_predictions")],
+    [
+        (streams.stream_refresh_features, "feature_table"),
+        (streams.stream_predictions, "batch_predictions"),
+    ],
 )
 def test_each_window_is_treated_as_the_only_flights(spark, odd_dir, query, name):
     result = query(spark, odd_dir).toArrow()
@@ -123,7 +132,9 @@ def test_the_cycle_gives_the_same_in_steps_and_after_a_replay(spark, tiny_dir, t
     assert_holds(warehouse.live_features, features.select(warehouse.live_features.read().columns))
 
 
-def test_a_failed_step_is_recorded_and_made_up_for(spark, tiny_dir, tmp_path, warehouse, monkeypatch):
+def test_a_failed_step_is_recorded_and_made_up_for(
+    spark, tiny_dir, tmp_path, warehouse, monkeypatch
+):
     def broken(*_):
         raise OSError("the disk is full")
 
@@ -133,7 +144,9 @@ def test_a_failed_step_is_recorded_and_made_up_for(spark, tiny_dir, tmp_path, wa
     with monkeypatch.context() as patched:
         patched.setattr(cycle, "update_status", broken)
         cycle.keep_refreshing(warehouse, inputs, DRAIN).awaitTermination()
-    assert values(warehouse.failed_steps.read(), "step", "error") == [("status", "OSError: the disk is full")]
+    assert values(warehouse.failed_steps.read(), "step", "error") == [
+        ("status", "OSError: the disk is full")
+    ]
     assert set(values(warehouse.snapshots.read(), "op_status")) == {"Scheduled"}
 
     land(tmp_path, "board_polls", read_input(tiny_dir, "board_polls").slice(0, 1))

@@ -69,7 +69,9 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(spark, tmp_path):
 
 
 def test_a_run_can_read_past_its_own_changes(spark, tmp_path):
-    first, second = (Table(spark, str(tmp_path), LAYOUT, "day", run) for run in ("cycle1", "cycle2"))
+    first, second = (
+        Table(spark, str(tmp_path), LAYOUT, "day", run) for run in ("cycle1", "cycle2")
+    )
     first.replace(march(spark, {1: 1}))
     for value in (2, 3):
         second.merge(march(spark, {1: value}), BY_DAY)
