@@ -71,7 +71,8 @@ def build_features(
     join. Without ``fill``, missing history stays null, so that training can fill it from its rows.
     """
     labelled = label_flights(flights)
-    hours = with_side_weather(_hub_hours(labelled, daily), weather.hub)
+    # Not a look_up: the next one would share its partitioning and could not split a hot hour.
+    hours = _hub_hours(labelled, daily).join(weather.hub, list(HUB_HOUR), "left")
     rows = _finished(look_up(_with_past(labelled, hub_by_hub), hours, *HUB_HOUR), fill)
     return with_weather_flags(with_side_weather(with_delays(rows), weather.other))
 

@@ -22,11 +22,13 @@ def look_up(rows: DataFrame, table: DataFrame, /, *shared: str, **computed: str)
     the partition of a hot key. Null-safe equality gives the table an exchange of its own: it is
     broadcast if it proves small, and skewed partitions are split if it does not.
     """
-    keys = {name: name for name in shared} | computed
-    hidden = {name: f"_key_{name}" for name in keys}
-    condition = " AND ".join(f"({sql}) <=> {hidden[name]}" for name, sql in keys.items())
-    joined = rows.join(table.withColumnsRenamed(hidden), F.expr(condition), "left")
-    return joined.drop(*hidden.values())
+    return _join(rows, table, {name: name for name in shared} | computed, "left")
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, /, *keys: str) -> DataFrame:
+    """The rows whose key has no null and occurs among the wanted rows. Either side may be hot."""
+    distinct = wanted.select(*keys).dropna().distinct()
+    return _join(rows, distinct, {name: name for name in keys}, "left_semi")
 
 
 def with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
@@ -98,3 +100,10 @@ def replace_hubs(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def keep_newer_polls(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge tables that hold one poll per hub. The batch wins unless its poll is the older one."""
     return newest_poll_rows(stack(stored, batch), f"{NEWEST_POLL}, _incoming DESC")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
+    hidden = {name: f"_key_{name}" for name in keys}
+    condition = " AND ".join(f"({sql}) <=> {hidden[name]}" for name, sql in keys.items())
+    joined = rows.join(table.withColumnsRenamed(hidden), F.expr(condition), how)
+    return joined.drop(*hidden.values())

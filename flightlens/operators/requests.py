@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from flightlens.functions.delays import board_minutes, board_op_status
 from flightlens.functions.times import micros_between, parse_utc, utc_date
 from flightlens.operators.columns import derive, project
-from flightlens.operators.keyed import first_per_key, look_up
+from flightlens.operators.keyed import first_per_key, look_up, with_keys_of
 from flightlens.operators.neighbours import Timeline, join_as_of, join_following
 from flightlens.operators.status import FEED_TIME
 from flightlens.schemas import OVERRIDES, STATUS_TIMES
 from flightlens.sources.scratch import materialize
 
-_FLIGHT = ["number_raw", "sched_utc"]
+_FLIGHT = ("number_raw", "sched_utc")
 # The board's stand-in for each of the status feed's times.
 _BOARD_TIMES = dict(
     zip(STATUS_TIMES, ("dep_rev_utc", "dep_runway_utc", "arr_rev_utc", "arr_runway_utc"))
@@ -34,7 +34,7 @@ def with_requested_flight(requests: DataFrame, features: DataFrame) -> DataFrame
 
     ``rejection`` says why a request has none: ``bad time`` or ``unknown flight``.
     """
-    asked_for = features.join(requests.select(_FLIGHT), _FLIGHT, "left_semi")
+    asked_for = with_keys_of(features, requests, *_FLIGHT)
     matched = look_up(requests, first_per_key(asked_for, _FLIGHT, "flight_id"), *_FLIGHT)
     return derive(
         matched,
@@ -51,7 +51,7 @@ def nearest_flight_status(requests: DataFrame, flights: DataFrame, status: DataF
     lowest id. Its live status comes first, and the labelled board row fills the gaps.
     """
     board_delay = board_minutes("sched_utc", "best_utc")
-    asked_for = flights.join(requests.select("number_raw").distinct(), "number_raw", "left_semi")
+    asked_for = with_keys_of(flights, requests, "number_raw")
     candidates = materialize(
         project(
             asked_for,

@@ -6,7 +6,7 @@ The flights come from ``snapshots.sighted_flights``. All inputs are read more th
 from pyspark.sql import DataFrame
 
 from flightlens.operators.columns import derive, project
-from flightlens.operators.keyed import first_per_key, look_up
+from flightlens.operators.keyed import first_per_key, look_up, with_keys_of
 from flightlens.operators.neighbours import Timeline, join_as_of
 from flightlens.operators.snapshots import SNAPSHOT_KEY
 from flightlens.sources.status import STATUS_KEY
@@ -43,7 +43,7 @@ def with_stored_prediction(
 
     ``wanted`` has the flights' keys, and picks their few predictions out of the whole history.
     """
-    relevant = predictions.join(wanted.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_semi")
+    relevant = with_keys_of(predictions, wanted, *SNAPSHOT_KEY)
     last = first_per_key(relevant, SNAPSHOT_KEY, "flight_id DESC")
     return look_up(flights, last.select(*SNAPSHOT_KEY, *_PREDICTION), *SNAPSHOT_KEY)
 

@@ -19,7 +19,7 @@ def read_flight_tree(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not flights.inputFiles():
         raise FileNotFoundError(f"no Parquet file under {folder}")
-    return flights
+    return _with_ids(flights, "flight_id")
 
 
 def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -36,7 +36,14 @@ def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) ->
         texts = spark.read.csv(files, header=True, escape='"', multiLine=multiline)
         return conform(derive(texts, hour_utc=parse_utc("hour_utc")), WEATHER_HOURLY)
 
-    return reduce(DataFrame.unionByName, map(read, groups))
+    return _with_ids(reduce(DataFrame.unionByName, map(read, groups)), "weather_id")
+
+
+def _with_ids(rows: DataFrame, column: str) -> DataFrame:
+    """Rows without an id get a negative one that rises in the order in which they are read."""
+    return derive(
+        rows, **{column: f"coalesce({column}, {-(2**63)}L + monotonically_increasing_id())"}
+    )
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:

@@ -20,13 +20,14 @@ def flatten_observations(polls: DataFrame) -> DataFrame:
         "poll_id", "location_code", "payload", "fetched_at", "inline(array(document))"
     )
     return project(
-        responses.where("dt % 1 = 0 AND main IS NOT NULL AND wind IS NOT NULL"),
+        responses.where("dt = rint(dt) AND main IS NOT NULL AND wind IS NOT NULL"),
         "poll_id",
         "location_code",
         recorded_at=f"""IF(dt BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND},
                            timestamp_seconds(bigint(dt)), NULL)""",
         temperature_celsius=_converted("main.temp", "1", "temperature_celsius"),
-        humidity_pct="IF(main.humidity % 1 = 0, try_cast(main.humidity AS INT), NULL)",
+        humidity_pct="""IF(main.humidity = rint(main.humidity),
+                           try_cast(main.humidity AS INT), NULL)""",
         visibility_km=_converted("coalesce(visibility, 0)", "0.001", "visibility_km"),
         wind_speed_kmh=_converted("coalesce(wind.speed, 0)", "3.6", "wind_speed_kmh"),
         conditions="get(weather, 0).main",

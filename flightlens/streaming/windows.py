@@ -8,7 +8,7 @@ from flightlens.models.scoring import SCORES, DelayModels, predict_flights
 from flightlens.models.trees import TreeModels
 from flightlens.operators.columns import derive
 from flightlens.operators.features import build_features
-from flightlens.operators.keyed import replace_hubs
+from flightlens.operators.keyed import replace_hubs, with_keys_of
 from flightlens.operators.weather import FlightWeather
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.reporting import report
@@ -75,8 +75,7 @@ def _refreshed_windows(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         lambda: refresh_live_forecast(warehouse, live_forecast(polls_of(batch, "forecast_polls"))),
         lambda: refresh_live_board(warehouse, live_board(polls_of(batch, "board_polls"))),
     )
-    hubs = batch.select("airport_iata").distinct()
-    return warehouse.live_flights.read().join(hubs, "airport_iata", "left_semi")
+    return with_keys_of(warehouse.live_flights.read(), batch, "airport_iata")
 
 
 def _features(warehouse: Warehouse, windows: DataFrame) -> DataFrame:

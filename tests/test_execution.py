@@ -1,12 +1,13 @@
 """Properties of the physical plans that matter on a cluster."""
 
-import contextlib
 import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from flightlens.operators.keyed import first_per_key, look_up
+from flightlens.operators.status import with_live_status
 from flightlens.plans.analysis import Analysis
 from flightlens.queries.catalog import QUERIES
 from flightlens.sources.board import live_board
@@ -14,14 +15,24 @@ from flightlens.sources.extracts import json_records
 from flightlens.sources.observations import flatten_observations
 from tests.building import settings
 
+# Nothing fits a broadcast, and a partition counts as skewed at a few kilobytes.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+}
+UNABRIDGED = {
+    "spark.sql.maxMetadataStringLength": "5000",
+    "spark.sql.debug.maxToStringFields": "500",
+}
+
 
 def plan_of(rows) -> str:
-    with settings(
-        rows.sparkSession,
-        {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"},
-    ):
-        with contextlib.redirect_stdout(io.StringIO()) as printed:
-            rows.explain()
+    with settings(rows.sparkSession, UNABRIDGED), redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
     return printed.getvalue()
 
 
@@ -45,18 +56,23 @@ def test_a_hot_lookup_key_is_split(spark):
     table = first_per_key(
         spark.range(50_000).selectExpr("id DIV 2 AS key", "id AS v"), ["key"], "v"
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         joined = look_up(rows, table, "key")
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_every_join_of_the_flights_can_be_split(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        data = Analysis(spark, odd_dir)
+        flights = with_live_status(data.features, data.status)
+        flights.toArrow()
+        final_plan = plan_of(flights).partition("Initial Plan")[0]
+    # Above the first window lie the joins with status, other weather, hub hours and airline hours.
+    main_line = final_plan.partition("Window")[0]
+    assert re.findall(r"SortMergeJoin\S*", main_line) == ["SortMergeJoin(skew=true)"] * 4
+
+
 @pytest.mark.parametrize("name", ["recent_flights", "current_weather", "reactionary_chains"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, tiny_dir)))

@@ -94,9 +94,10 @@ def test_a_tree_of_mixed_files_is_aligned_by_name(tiny_dir, tmp_path, warehouse)
     ingest.load_flight_files(warehouse, str(tree))
     assert_as_defined(warehouse.flights.read(), tiny_dir, "flights_with_delays")
 
-    pq.write_table(flights.slice(0, 3).select(["flight_id"]), tree / "bare.Parquet")
+    pq.write_table(flights.slice(0, 3).select(["status"]), tree / "bare.Parquet")
     ingest.load_flight_files(warehouse, str(tree))
-    assert warehouse.flights.read().where("airport_iata IS NULL").count() == 3
+    bare = warehouse.flights.read().where("airport_iata IS NULL AND flight_id < 0")
+    assert len(set(values(bare, "flight_id"))) == 3
 
 
 def test_the_live_board_stands_in_for_a_missing_tree(spark, tiny_dir, tmp_path, warehouse):
@@ -117,10 +118,12 @@ def test_weather_files_are_read_by_their_own_headers(tmp_path, warehouse):
     (folder / "b.csv").write_text(
         "rain,hour_utc,x,airport_icao,weather_id\nwet,2026-03-05 11:00Z,,XTWO,2\n"
     )
-    assert ingest.load_weather_files(warehouse, str(folder)) == {"rows": 2}
+    (folder / "c.csv").write_text("airport_icao,hour_utc,rain\nY,2026-03-05,3\nY,2026-03-05,4\n")
+    assert ingest.load_weather_files(warehouse, str(folder)) == {"rows": 3}
     assert values(warehouse.weather.read(), "airport_icao", "hour_utc", "rain", "snowfall") == [
         ("XONE", at("10:00"), 2, None),
         ("XTWO", at("11:00"), None, None),
+        ("Y", at("00:00"), 4, None),
     ]
 
 

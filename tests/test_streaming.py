@@ -142,7 +142,7 @@ def test_a_failed_step_is_recorded_and_made_up_for(
     for feed in cycle.FEEDS:
         land(tmp_path, feed, read_input(tiny_dir, feed))
     with monkeypatch.context() as patched:
-        patched.setattr(cycle, "update_status", broken)
+        patched.setattr(cycle, "merge_status", broken)
         cycle.keep_refreshing(warehouse, inputs, DRAIN).awaitTermination()
     assert values(warehouse.failed_steps.read(), "step", "error") == [
         ("status", "OSError: the disk is full")
