@@ -34,7 +34,7 @@ class Views:
 
     def flight_board(self) -> DataFrame:
         """Each flight with its delay, weather, status and prediction."""
-        flights, status = self.warehouse.flights.read(), self._read(self.warehouse.status)
+        flights, status = self.warehouse.features.read(), self._read(self.warehouse.status)
         return board.flight_board(self._predicted(), flights, status, self.day)
 
     def recent_flights(self, limit: int = 200) -> DataFrame:

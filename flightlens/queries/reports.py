@@ -58,7 +58,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_board(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The enriched board over all dates, or over one UTC date."""
     data = Analysis(spark, data_dir)
-    return board.flight_board(data.predicted, data.flights, data.status, day)
+    return board.flight_board(data.predicted, data.labelled, data.status, day)
 
 
 def recent_flights(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.concurrency import side_by_side
@@ -59,12 +60,11 @@ def run_cycle(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, R
 
     reports = _run_steps(warehouse, polls)
 
-    failures = [
-        (cycle, step, found["error"]) for step, found in reports.items() if "error" in found
-    ]
-    if failures:
-        rows = warehouse.spark.createDataFrame(failures, "cycle bigint, step string, error string")
-        warehouse.failed_steps.append(derive(rows, failed_at="current_timestamp()"))
+    failures = {step: found["error"] for step, found in reports.items() if "error" in found}
+    for step, error in failures.items():
+        record = {"cycle": F.lit(cycle), "step": F.lit(step), "error": F.lit(error)}
+        row = warehouse.spark.range(1).withColumns(record | {"failed_at": F.current_timestamp()})
+        warehouse.failed_steps.append(row)
     if failures or retrying:
         deferred.replace(polls if failures else polls.limit(0), allow_empty=True)
     return reports

@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from flightlens.operators import dashboard, knock_on, rotations, snapshots
-from flightlens.operators.columns import derive
+from flightlens.operators.board import flight_board
+from flightlens.operators.columns import derive, with_absent_as_null
 from flightlens.operators.labels import label_flights
 from flightlens.operators.requests import (
     nearest_flight_status,
@@ -13,7 +14,8 @@ from flightlens.operators.requests import (
     with_requested_flight,
 )
 from flightlens.operators.status import with_live_status
-from flightlens.schemas import FLIGHT_STATUS, FLIGHTS
+from flightlens.operators.weather import both_sides
+from flightlens.schemas import FLIGHT_STATUS, FLIGHTS, PREDICTIONS
 from tests.building import at, flight, frame, values
 
 
@@ -75,6 +77,26 @@ def test_a_flight_listed_twice_on_the_boards(spark):
     assert values(snapshots.window_snapshots(entries), *shown) == [("TWO", 9)]
 
 
+def test_the_board_believes_the_first_row_that_lists_a_movement(spark):
+    departure = {"number_raw": "X1", "status": "Departed", "arr_sched_utc": at("12:00")}
+    rows = [
+        flight(1, "10:00", 5, arr_pred_utc=at("12:07"), **departure),
+        flight(2, "12:00", 9, number_raw="X1", movement="arrival", dep_sched_utc=at("10:00")),
+        flight(3, "12:00", 9, number_raw=None, status="Landed"),
+        flight(4, "12:00", 9, movement="unknown", status="Landed"),
+    ]
+    flights = labelled(spark, rows)
+    weather = dict.fromkeys(both_sides("weather_code", "precipitation"), "double")
+    unscored = with_absent_as_null(flights, PREDICTIONS | weather)
+    board = flight_board(unscored, flights, frame(spark, FLIGHT_STATUS, []))
+    assert values(board, "op_status", "confirmed_delay_min", by=["flight_id"]) == [
+        ("EnRoute", 5),
+        ("EnRoute", 7),
+        ("Scheduled", None),
+        ("Scheduled", None),
+    ]
+
+
 def test_a_day_without_delays_gets_a_placeholder_cause(spark):
     rows = [flight(1, "10:00", 0), flight(2, "10:00", 0)]
     rows += [flight(n, "2026-03-06 10:00", delay) for n, delay in ((3, 0), (4, 45), (5, 6))]
