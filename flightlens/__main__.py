@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     view = command("view", _view, ["--warehouse"])
     view.add_argument("name", choices=VIEWS)
     view.add_argument("--date", type=date.fromisoformat, help="only this day, as YYYY-MM-DD")
+    view.add_argument("--live", action="store_true", help="list the current windows' flights")
 
     query = command("query", _query, ["--data"])
     query.add_argument("name", choices=QUERIES, metavar="NAME")
@@ -102,7 +103,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a board or dashboard figures from the stored tables."""
-    views = Views(Warehouse(spark, args.warehouse), args.date)
+    views = Views(Warehouse(spark, args.warehouse), args.date, args.live)
     _deliver(getattr(views, args.name)(), args.out)
 
 

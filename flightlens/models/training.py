@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate
 from typing import Literal
 
@@ -43,7 +43,7 @@ from flightlens.models.encoding import Encoder
 from flightlens.models.inputs import TRAINABLE, ModelMetadata
 from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, REGRESSOR, MissingModelError
 from flightlens.operators.columns import derive, project, summarize
-from flightlens.operators.labels import DELAY_RANGE
+from flightlens.operators.labels import DELAY_RANGE, LABELS
 from flightlens.sources.folders import Folder
 from flightlens.sources.scratch import cached
 
@@ -104,8 +104,7 @@ class TrainedModels:
         aims near their median, which is what keeps the absolute error low.
         """
         encoder = Encoder.fit(training, metadata)
-        labels = ("y_delay_min", *CLASSIFIER_LABELS.values())
-        vectors = encoder.with_numbers(training).select(encoder.vector().alias("_vector"), *labels)
+        vectors = encoder.with_numbers(training).select(encoder.vector().alias("_vector"), *LABELS)
 
         def fit_one(name: str) -> Model:
             if name == REGRESSOR:
@@ -115,28 +114,27 @@ class TrainedModels:
             return _estimator(name, method).fit(project(rows, "_vector", label=label))
 
         with cached(vectors):
-            models = side_by_side(
-                training.sparkSession, *(partial(fit_one, name) for name in names)
-            )
+            fits = (partial(fit_one, name) for name in names)
+            models = side_by_side(training.sparkSession, *fits)
         return cls(encoder, method, dict(zip(names, models)))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add each model's output."""
         rows = self.encoder.with_numbers(features)
         if self.method == "additive":
-            rows = derive(
-                rows, **{MODEL_OUTPUTS[name]: self._formula(name) for name in self.models}
-            )
+            formulas = {MODEL_OUTPUTS[name]: self._formula(name) for name in self.models}
+            rows = derive(rows, **formulas)
         else:
-            rows = reduce(
-                self._transform, self.models, rows.withColumn("_vector", self.encoder.vector())
-            )
+            rows = rows.withColumn("_vector", self.encoder.vector())
+            for name in self.models:
+                rows = self._transform(rows, name)
         rows = rows.drop("_vector", *self.encoder.columns)
         if REGRESSOR not in self.models:
             return rows
         return derive(rows, minutes_pred=clip("exp(minutes_pred)", MINOR_DELAY, DELAY_RANGE[1]))
 
     def _formula(self, name: str) -> str:
+        """An additive model is plain arithmetic, which needs no vectors."""
         model = self.models[name]
         terms = (f"{double(w)} * {x}" for w, x in zip(model.coefficients, self.encoder.columns))
         score = compiled_apart(total([double(model.intercept), *terms]))

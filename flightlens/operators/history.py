@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from flightlens.functions.numbers import double, flag
 from flightlens.functions.times import HOUR, MINUTE, shifted, whole_micros
 from flightlens.operators.columns import derive, project, summarize
-from flightlens.operators.keyed import look_up, with_hub_values
+from flightlens.operators.keyed import look_up
 from flightlens.operators.labels import FLIGHT_ORDER
 from flightlens.operators.series import Series
 from flightlens.sources.scratch import materialize
@@ -98,7 +98,7 @@ def baselines() -> dict[str, str]:
 
 def fill_history(rows: DataFrame, flights: DataFrame) -> DataFrame:
     """Let the hub's baselines over the flights stand in where a row has too little history."""
-    filled = derive(with_hub_values(rows, hub_baselines(flights)), **FILLED_HISTORY)
+    filled = derive(_with_hub_values(rows, hub_baselines(flights)), **FILLED_HISTORY)
     return filled.drop("n_flights", *baselines())
 
 
@@ -136,7 +136,7 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     """
     start = shifted("max(fetched_at)", -hours_back * HOUR)
     starts = summarize(window, ["airport_iata"], _start=start)
-    past = with_hub_values(stored, starts).where("sched_utc < _start")
+    past = _with_hub_values(stored, starts).where("sched_utc < _start")
     by_route = materialize(summarize(past, ROUTE, **DELAY_SUMS))
     by_airline = summarize(by_route, AIRLINE, **{name: f"sum({name})" for name in _DELAY_AMOUNTS})
     routes = project(by_route, *ROUTE, **_route_means())
@@ -144,6 +144,11 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     return look_up(look_up(window, routes, *ROUTE), airlines, *AIRLINE)
 
 
+def _with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
+    """Once stored, the table has a known size, so Spark broadcasts it before it shuffles a row."""
+    return look_up(rows, materialize(per_hub), "airport_iata")
+
+
 def _mean_delay(minimum: int) -> str:
     return f"IF(_known >= {minimum}, _delay / (_known * {double(MINUTE)}), NULL)"
 

@@ -31,11 +31,6 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame, /, *keys: str) -> DataFrame
     return _join(rows, distinct, {name: name for name in keys}, "left_semi")
 
 
-def with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
-    """Look up a few values per hub. The number of three-letter codes bounds the broadcast."""
-    return look_up(rows, F.broadcast(per_hub), "airport_iata")
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str
 ) -> DataFrame:

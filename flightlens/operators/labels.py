@@ -8,6 +8,8 @@ from flightlens.functions.numbers import clip, flag
 from flightlens.functions.times import HOUR, floored, minutes_between, shifted
 from flightlens.operators.columns import derive
 
+LABELS = ("y_delay_min", "y_bin15", "y_bin30")
+
 # A flight is predicted this many hours before its scheduled time.
 LEAD_HOURS = 2
 # Delays outside this range of minutes are taken for date errors and clipped.
@@ -35,7 +37,7 @@ def with_delays(flights: DataFrame) -> DataFrame:
 def label_flights(flights: DataFrame, lead_hours: int = LEAD_HOURS) -> DataFrame:
     """Normalize the keys, and add the hub-side schedule, delay labels and prediction time.
 
-    A departure is judged at its departure and anything else at its arrival. An unknown delay is
+    A departure is measured at its departure and anything else at its arrival. An unknown delay is
     labelled as not late.
     """
     codes = ("aircraft_modes", "airline_icao", "other_airport_icao")

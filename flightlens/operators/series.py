@@ -148,6 +148,7 @@ def _sample_cuts(
     conf = rows.sparkSession.conf
     by_cluster = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     max_slices = int(conf.get(MAX_SLICES_SETTING, str(min(by_cluster, _MOST_SLICES))))
+    # Rows without keys are sliced even when few, so that no window ever spans a whole table.
     worth_a_slice = _MIN_SLICE_ROWS if all(groupings) else _SAMPLED_PER_SLICE
     total = rows.count()
     slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(worth_a_slice))), total // max_slices)

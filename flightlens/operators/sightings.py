@@ -11,8 +11,6 @@ from flightlens.operators.neighbours import Timeline, join_as_of
 from flightlens.operators.snapshots import SNAPSHOT_KEY
 from flightlens.sources.status import STATUS_KEY
 
-_PREDICTION = ("p_delay_15", "p_delay_30", "minutes_ui", "ml_cause", "cause_scores")
-
 
 def with_status_then(flights: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the newest status answer that had been fetched by then."""
@@ -45,7 +43,7 @@ def with_stored_prediction(
     """
     relevant = with_keys_of(predictions, wanted, *SNAPSHOT_KEY)
     last = first_per_key(relevant, SNAPSHOT_KEY, "flight_id DESC")
-    return look_up(flights, last.select(*SNAPSHOT_KEY, *_PREDICTION), *SNAPSHOT_KEY)
+    return look_up(flights, last.drop("flight_id"), *SNAPSHOT_KEY)
 
 
 def _seen(flights: DataFrame) -> Timeline:

@@ -94,7 +94,7 @@ def sighted_flights(entries: DataFrame) -> DataFrame:
 
 
 def board_snapshots(entries: DataFrame) -> DataFrame:
-    """Snapshots of flattened board entries, judged by the board alone."""
+    """Snapshots of flattened board entries, from the board alone."""
     return snapshot_rows(sighted_flights(entries), "last_seen.fetched_at")
 
 

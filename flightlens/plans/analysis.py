@@ -9,7 +9,7 @@ from flightlens.models.scoring import predict_flights, score_flights
 from flightlens.models.trees import TreeModels
 from flightlens.operators.daily import daily_figures
 from flightlens.operators.features import build_features
-from flightlens.operators.labels import label_flights
+from flightlens.operators.labels import LABELS, label_flights
 from flightlens.operators.requests import read_requests
 from flightlens.operators.snapshots import flight_snapshots
 from flightlens.operators.weather import FlightWeather, clean_weather
@@ -17,16 +17,7 @@ from flightlens.sources.inputs import Inputs
 from flightlens.sources.scratch import materialize
 from flightlens.sources.status import latest_status
 
-_BESIDE_INPUTS = (
-    "flight_id",
-    "airport_iata",
-    "number_raw",
-    "sched_utc",
-    "sched_hour_utc",
-    "y_delay_min",
-    "y_bin15",
-    "y_bin30",
-)
+_BESIDE_INPUTS = ("flight_id", "airport_iata", "number_raw", "sched_utc", "sched_hour_utc", *LABELS)
 
 
 class Analysis:

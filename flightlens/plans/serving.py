@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from flightlens.functions.times import date_literal, utc_date
 from flightlens.operators import board, dashboard, rotations
+from flightlens.operators.series import number_rows
+from flightlens.operators.sightings import with_stored_prediction
 from flightlens.operators.status import with_live_status
 from flightlens.plans.predictions import stored_predicted_flights
 from flightlens.plans.warehouse import Warehouse
@@ -27,19 +29,21 @@ class Views:
     """The views of all dates, or of one ``day``.
 
     The day is a UTC date for the flight lists, and the hubs' local date for the dashboard figures.
+    With ``live``, the flight lists show the hubs' current windows and not the loaded history.
     """
 
     warehouse: Warehouse
     day: date | None = None
+    live: bool = False
 
     def flight_board(self) -> DataFrame:
         """Each flight with its delay, weather, status and prediction."""
-        flights, status = self.warehouse.features.read(), self._read(self.warehouse.status)
-        return board.flight_board(self._predicted(), flights, status, self.day)
+        status = self._read(self.warehouse.status)
+        return board.flight_board(self._predicted(), self._features(), status, self.day)
 
     def recent_flights(self, limit: int = 200) -> DataFrame:
         """Each hub's latest flights."""
-        return board.recent_flights(self._scheduled(self.warehouse.features.read()), limit)
+        return board.recent_flights(self._scheduled(self._features()), limit)
 
     def delay_propagation(self) -> DataFrame:
         """How each flight's delay bears on its aircraft's next two legs."""
@@ -61,8 +65,18 @@ class Views:
     def _read(self, table: Table) -> DataFrame:
         return table.read_day(self.day) if self.day else table.read()
 
+    def _features(self) -> DataFrame:
+        if not self.live:
+            return self.warehouse.features.read()
+        return number_rows(
+            self.warehouse.live_features.read(), ("poll_id", "entry_no"), "flight_id"
+        )
+
     def _predicted(self) -> DataFrame:
-        return self._scheduled(stored_predicted_flights(self.warehouse))
+        if not self.live:
+            return self._scheduled(stored_predicted_flights(self.warehouse))
+        flights = self._scheduled(self._features())
+        return with_stored_prediction(flights, self.warehouse.predictions.read(), flights)
 
     def _scheduled(self, flights: DataFrame) -> DataFrame:
         if self.day is None:

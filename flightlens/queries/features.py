@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.operators import congestion, history, weather
 from flightlens.operators.congestion import AIRLINE_CONGESTION, HUB_CONGESTION
 from flightlens.operators.daily import ATFM_COLUMNS, TRAFFIC_COLUMNS, with_daily_figures
-from flightlens.operators.labels import label_flights
+from flightlens.operators.labels import LABELS, label_flights
 from flightlens.plans import features
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.warehouse import Warehouse
@@ -14,15 +14,7 @@ from flightlens.sources.scratch import materialize
 
 _FLIGHT = ("flight_id", "movement", "airport_iata", "number_raw")
 _CODES = ("airline_icao", "aircraft_modes", "other_airport_icao")
-_LABELS = (
-    "sched_utc",
-    "ref_ts_utc",
-    "ref_hour_utc",
-    "best_utc",
-    "y_delay_min",
-    "y_bin15",
-    "y_bin30",
-)
+_LABELS = ("sched_utc", "ref_ts_utc", "ref_hour_utc", "best_utc", *LABELS)
 
 
 def flight_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ WITH ranked AS (
     SELECT *, sum(label) OVER down / count(*) OVER down AS precision_at,
         sum(1 - label) OVER up - sum(1 - label) OVER (PARTITION BY model_name, probability) / 2
             AS negatives_beaten
-    FROM judged_scores
+    FROM labelled_scores
     WINDOW down AS (PARTITION BY model_name ORDER BY probability DESC),
         up AS (PARTITION BY model_name ORDER BY probability)
 )

@@ -5,9 +5,13 @@ WITH tests AS (
     SELECT * FROM numeric_inputs UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (flight_id))))
     WHERE name IN (SELECT name FROM tests)
 ), leaves AS (
-    SELECT f.flight_id, t.tree_id,
+    SELECT f.flight_id, f.tree_id,
         sum(CASE WHEN coalesce(c.value, 0) > t.border THEN 1 << t.level ELSE 0 END)::INT AS leaf
-    FROM numeric_inputs f CROSS JOIN (model_trees LEFT JOIN tests USING (tree_id)) t
+    FROM (
+        SELECT flight_id, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id
+        FROM numeric_inputs
+    ) f
+    LEFT JOIN tests t USING (tree_id)
     LEFT JOIN cells c ON c.flight_id = f.flight_id AND c.name = t.name
     GROUP BY ALL
 ), outputs AS (

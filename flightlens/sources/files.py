@@ -1,6 +1,8 @@
 """History that arrives as files: folder trees of flight Parquet, and hourly weather in CSV."""
 
+from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,18 +43,18 @@ def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) ->
 
 def _with_ids(rows: DataFrame, column: str) -> DataFrame:
     """Rows without an id get a negative one that rises in the order in which they are read."""
-    return derive(
-        rows, **{column: f"coalesce({column}, {-(2**63)}L + monotonically_increasing_id())"}
-    )
+    generated = f"{-(2**63)}L + monotonically_increasing_id()"
+    return derive(rows, **{column: f"coalesce({column}, {generated})"})
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Collects one line per file."""
     first_blocks = spark.read.text(glob_escaped(path)).where("_metadata.file_block_start = 0")
     lines = project(
         first_blocks, "value", url="_metadata.file_path", place="monotonically_increasing_id()"
     )
     headers = summarize(lines, ["url"], header="min_by(value, place)")
-    groups = summarize(
-        headers, ["header"], files="collect_list(url_decode(replace(url, '+', '%2B')))"
-    )
-    return [[glob_escaped(file) for file in group.files] for group in groups.collect()]
+    groups = defaultdict(list)
+    for url, header in sorted(headers.collect()):
+        groups[header].append(glob_escaped(unquote(url)))
+    return list(groups.values())

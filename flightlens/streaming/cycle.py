@@ -1,7 +1,7 @@
 """The live refresh cycle: weather, flights, features and status, then the delay snapshots.
 
 A cycle takes whatever has landed since the last one, so a backlog is worked off in one go. Each
-board entry is still judged by the forecast and status that had been fetched when its board was,
+board entry still sees only the forecast and status that had been fetched when its board was,
 which gives the same snapshots as one cycle per poll would, provided that polls land in the order in
 which they were fetched. Nothing is rescored: predictions come from the last batch run.
 """

@@ -13,6 +13,7 @@ from flightlens.models.inputs import FEATURE_GROUPS, LEAKING, TRAINABLE
 from flightlens.models.scoring import MODEL_OUTPUTS, MissingModelError
 from flightlens.models.training import TrainedModels, schedule_cuts
 from flightlens.operators.columns import derive
+from flightlens.operators.scenarios import scenario_sweep
 from flightlens.plans import learning
 from flightlens.plans.analysis import Analysis
 from flightlens.queries import learning as queries
@@ -141,6 +142,13 @@ def test_saved_models_predict_the_same(spark, split, models, tmp_path):
     )
 
 
+def test_trained_models_score_scenarios(split, models):
+    swept = scenario_sweep(derive(split.test, wx_hub_visibility="double(NULL)"), models)
+    changes = dict(values(swept.groupBy("scenario_id").avg("delta_p_delay_15"), "*"))
+    assert changes["unchanged"] == 0
+    assert changes["storm"] > 0.1 and changes["late_inbound"] > 0.1
+
+
 def test_boosted_trees(spark, split, tmp_path):
     TrainedModels.fit(split.training, ["bin15"], "boosted_trees").save(str(tmp_path))
     with pytest.raises(MissingModelError, match="bin30"):

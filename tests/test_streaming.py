@@ -9,6 +9,7 @@ import pytest
 
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.predictions import store_predictions
+from flightlens.plans.serving import Views
 from flightlens.queries import streams
 from flightlens.sources.inputs import Inputs
 from flightlens.streaming import cycle, state, windows
@@ -131,6 +132,14 @@ def test_the_cycle_gives_the_same_in_steps_and_after_a_replay(spark, tiny_dir, t
     features = each_window_alone(tiny_dir, "feature_table")
     assert_holds(warehouse.live_features, features.select(warehouse.live_features.read().columns))
 
+    board, key = Views(warehouse, live=True).flight_board(), ("number_raw", "sched_utc")
+    assert values(board, *key, by=key) == values(
+        warehouse.live_features.read().select(*key).distinct(), *key, by=key
+    )
+    shown = (*key, "ml_p_delay_15", "ml_cause")
+    snapshots = set(values(warehouse.snapshots.read(), *shown))
+    assert set(values(board.dropna(subset=key), *shown)) <= snapshots
+
 
 def test_a_failed_step_is_recorded_and_made_up_for(
     spark, tiny_dir, tmp_path, warehouse, monkeypatch
