@@ -23,6 +23,7 @@ def busy_hour_trend(snapshots: DataFrame, zone: str = HUB_ZONE) -> DataFrame:
 def hourly_delay_trend(snapshots: DataFrame, zone: str = HUB_ZONE) -> DataFrame:
     """The trend with all 24 hours of every hub and day, labelled, and zeros in the empty ones."""
     figures = (*_COUNTS, "delay_rate")
+    # A day has at most 24 rows to gather.
     days = summarize(
         busy_hour_trend(snapshots, zone),
         HUB_DAY,

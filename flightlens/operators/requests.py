@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.delays import board_minutes, board_op_status
+from flightlens.functions.delays import board_minutes, board_op_status, is_completed
 from flightlens.functions.times import micros_between, parse_utc, utc_date
 from flightlens.operators.columns import derive, project
 from flightlens.operators.keyed import first_per_key, look_up, with_keys_of
 from flightlens.operators.neighbours import Timeline, join_as_of, join_following
-from flightlens.operators.status import FEED_TIME
+from flightlens.operators.status import FEED_TIME, with_live_status
 from flightlens.schemas import OVERRIDES, STATUS_TIMES
 from flightlens.sources.scratch import materialize
 
@@ -44,6 +44,14 @@ def with_requested_flight(requests: DataFrame, features: DataFrame) -> DataFrame
     )
 
 
+def reject_completed(matched: DataFrame, status: DataFrame) -> DataFrame:
+    """Also reject what-if requests whose flight is over, as ``completed flight``."""
+    return derive(
+        with_live_status(matched, status),
+        rejection=f"coalesce(rejection, IF({is_completed('op_status')}, 'completed flight', NULL))",
+    )
+
+
 def nearest_flight_status(requests: DataFrame, flights: DataFrame, status: DataFrame) -> DataFrame:
     """For each request with a time, the status of the same-numbered flight nearest to it.
 

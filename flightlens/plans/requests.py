@@ -8,14 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.delays import is_completed
 from flightlens.models.scoring import SCORES, DelayModels, score_flights
 from flightlens.operators.columns import derive, project
 from flightlens.operators.keyed import look_up
 from flightlens.operators.knock_on import CARRIER, with_knock_ons
-from flightlens.operators.requests import nearest_flight_status, with_requested_flight
+from flightlens.operators.requests import (
+    nearest_flight_status,
+    reject_completed,
+    with_requested_flight,
+)
 from flightlens.operators.scenarios import SCENARIO_SCORES, score_scenarios, with_baseline
-from flightlens.operators.status import with_live_status
 from flightlens.plans.reporting import Report, report
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.scratch import materialize
@@ -49,10 +51,7 @@ def answer_scenario_requests(
     models: DelayModels,
 ) -> Report:
     """Scores under each request's overrides, their change, and the departures that would suffer."""
-    matched = derive(
-        with_live_status(with_requested_flight(requests, features), status),
-        rejection=f"coalesce(rejection, IF({is_completed('op_status')}, 'completed flight', NULL))",
-    )
+    matched = reject_completed(with_requested_flight(requests, features), status)
     scored = score_scenarios(with_baseline(matched, models), models)
     narrow = _unless_rejected(scored, (*CARRIER, "sched_utc"), ("baseline", *SCENARIO_SCORES))
     answers = derive(

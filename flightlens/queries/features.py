@@ -108,6 +108,8 @@ def hub_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub's daily traffic and flow-management figures on the day of prediction."""
     data = Analysis(spark, data_dir)
+    if data.daily is None:
+        raise FileNotFoundError(f"{data_dir} lacks daily_traffic or daily_atfm")
     flights = with_daily_figures(data.labelled, data.daily)
     return flights.select("flight_id", "ref_date", *TRAFFIC_COLUMNS, *ATFM_COLUMNS)
 

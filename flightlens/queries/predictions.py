@@ -8,7 +8,7 @@ from flightlens.operators import causes, scenarios
 from flightlens.operators.columns import project
 from flightlens.operators.features import operational_features
 from flightlens.operators.history import HISTORY, PREVIOUS_LEG
-from flightlens.operators.requests import with_requested_flight
+from flightlens.operators.requests import reject_completed, with_requested_flight
 from flightlens.operators.status import open_flights
 from flightlens.operators.weather import WEATHER_FLAGS, with_weather, with_weather_flags
 from flightlens.plans.analysis import Analysis
@@ -114,6 +114,13 @@ def scenario_knock_ons(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.selectExpr("request_id", "flight_id", "inline(knock_ons)")
 
 
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The what-if requests that get no answer, and why: bad time, unknown or completed flight."""
+    data = Analysis(spark, data_dir)
+    matched = reject_completed(with_requested_flight(data.requests, data.labelled), data.status)
+    return matched.where("rejection IS NOT NULL").select("request_id", "flight_id", "rejection")
+
+
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open flight under each of the standard scenarios."""
     data = Analysis(spark, data_dir)

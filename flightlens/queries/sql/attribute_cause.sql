@@ -1,6 +1,7 @@
 WITH scores AS (
     SELECT flight_id, minutes_ui, unnest(range(6)) AS place,
-        unnest(['Weather', 'Weather', 'Reactionary', 'Congestion', 'Airline', 'Historical']) AS label,
+        unnest(['Weather', 'Weather', 'Reactionary', 'Congestion', 'Airline', 'Historical'])
+            AS label,
         unnest([hub_weather_score, other_weather_score, reactionary_score, congestion_score,
                 airline_score, historical_score]) AS score
     FROM score_models

@@ -19,4 +19,5 @@ FROM (
     FROM forecast_locations
 )
 UNION ALL BY NAME
-SELECT poll_id, -1 AS location_no FROM forecast_documents ANTI JOIN forecast_locations USING (poll_id)
+SELECT poll_id, -1 AS location_no
+FROM forecast_documents ANTI JOIN forecast_locations USING (poll_id)

@@ -1,6 +1,7 @@
 SELECT airport_iata,
     row_number() OVER (PARTITION BY airport_iata ORDER BY sched_utc DESC, flight_id)::INT AS list_no,
-    flight_id, number_raw, coalesce(airline_icao, nullif(airline_iata, '')) AS airline_code, movement,
+    flight_id, number_raw, coalesce(airline_icao, nullif(airline_iata, '')) AS airline_code,
+    movement,
     CASE WHEN movement = 'departure'
         THEN airport_iata || ' → ' || coalesce(other_airport_icao, '?')
         ELSE coalesce(other_airport_icao, '?') || ' → ' || airport_iata END AS route,

@@ -12,6 +12,7 @@ WITH RECURSIVE legs AS (
         AND l.rotation_date = w.rotation_date AND l.leg_no = w.leg_no + 1
 )
 SELECT flight_id, aircraft_modes, leg_no, minutes AS cascade_delay_min,
-    coalesce(own_source, CASE WHEN hops > 0 THEN 'model_propagation' ELSE 'none' END) AS delay_source,
+    coalesce(own_source, CASE WHEN hops > 0 THEN 'model_propagation' ELSE 'none' END)
+        AS delay_source,
     hops
 FROM walked
