@@ -6,7 +6,7 @@ import numpy as np
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The index along the Hilbert curve of each row of grid coordinates, by Skilling's transform."""
+    """The index along the Hilbert curve of each row of grid coordinates, by Skilling's method."""
     axes = cells.T.astype(np.int64)
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1
@@ -40,7 +40,8 @@ class Curves:
         projections = np.linalg.qr(random.normal(size=(count, sample.shape[1], axes))).Q
         centre = sample.mean(axis=0)
         spread = ((sample - centre) @ projections).std() or 1.0
-        return cls(centre, projections / spread, random.random((count, 1, axes)), min(63 // axes, 20))
+        shifts = random.random((count, 1, axes))
+        return cls(centre, projections / spread, shifts, min(63 // axes, 20))
 
     def keys(self, points: np.ndarray) -> np.ndarray:
         """One row per point, with its key on each curve."""

@@ -6,8 +6,8 @@ keep one order. They nest by the elements that enclose them, and form the templa
 template is boilerplate; all other text fills its slots. The article is the innermost template
 element whose slots hold most of the host's text.
 
-Slots that a page itself marks as a menu, advert, comment or the like count for nothing. Where a page
-leaves the template, or its host has too few pages for one, the page's own text decides.
+Slots that a page itself marks as a menu, advert, comment or the like count for nothing. Where a
+page leaves the template, or its host has too few pages for one, the page's own text decides.
 
 A null or empty page gives an empty text. Pages without a host in their ``url`` have no template.
 Every row gets a result, whatever its ``page_id``, and copies of one page are one piece of evidence.
@@ -30,6 +30,7 @@ DOMINANT_SHARE = 0.6
 # An element that holds the headline and this share of the page's text is no chrome, however marked.
 WRAPPER_SHARE = 0.5
 
+_EXTRACTED = pa.struct([("text", pa.string()), ("n_template_tokens", pa.int32())])
 _OCCURRENCES = pa.list_(
     pa.struct(
         [
@@ -71,28 +72,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     @F.arrow_udf("text string, n_template_tokens int")
     def main_text(html: pa.Array, template: pa.Array) -> pa.Array:
-        found = [_extract(tokenize(h.as_py()), dict(t.as_py() or ())) for h, t in zip(html, template)]
-        return pa.array(found, pa.struct([("text", pa.string()), ("n_template_tokens", pa.int32())]))
+        pairs = ((tokenize(h.as_py()), dict(t.as_py() or ())) for h, t in zip(html, template))
+        return pa.array([_extract(*pair) for pair in pairs], _EXTRACTED)
 
     row_bytes = 96 + F.octet_length("key") + 16 * F.size(own)
     return (
         lookup(pages, _host(), by_host, F.xxhash64("url", "html"), row_bytes)
         .withColumn(own, main_text("html", own))
-        .withColumns({name: F.col(own)[name] for name in ("text", "n_template_tokens")})
+        .withColumns({name: F.col(own)[name] for name in _EXTRACTED.names})
         .drop(own)
     )
 
 
-def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+def deduce_templates(
+    pages: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> DataFrame:
     """One row per token of a host's template.
 
-    ``host``, ``role``, ``parent`` and ``is_text`` describe the token, ``class_id`` is its equivalence
-    class and ``parent_class`` that of its parent. ``slot_chars`` is the mean length of the text that
-    an element holds beyond the template's own.
+    ``host``, ``role``, ``parent`` and ``is_text`` describe the token, ``class_id`` is its
+    equivalence class and ``parent_class`` that of its parent. ``slot_chars`` is the mean length of
+    the text that an element holds beyond the template's own.
     """
     occurrences = _occurrences(pages)
     frequent = materialize(_frequent_classes(occurrences, settings))
-    return _nested(frequent.join(_disordered_classes(occurrences, frequent), "class_id", "left_anti"))
+    disordered = _disordered_classes(occurrences, frequent)
+    return _nested(frequent.join(disordered, "class_id", "left_anti"))
 
 
 def _host() -> Column:
@@ -108,7 +112,8 @@ def _occurrences(pages: DataFrame) -> DataFrame:
         return pa.array((_count_tokens(tokenize(page.as_py())) for page in html), _OCCURRENCES)
 
     hosted = pages.select(_host().alias("host"), "html").dropna()
-    counted = hosted.select("host", F.xxhash64("html").alias("page"), count_tokens("html").alias("all"))
+    page = F.xxhash64("html").alias("page")
+    counted = hosted.select("host", page, count_tokens("html").alias("all"))
     distinct = materialize(counted.dropDuplicates(["host", "page"]))
     exploded = distinct.select("host", "page", F.posexplode("all").alias("place", "token"))
     return exploded.select("host", "page", "place", "token.*")
@@ -174,10 +179,11 @@ def _nested(classes: DataFrame) -> DataFrame:
                 slots[inside["role"]] -= text["weight"]
                 inside = inside["role"] and tokens.get(inside["parent"])
         parents = [t["role"] and tokens.get(t["parent"]) for t in tokens.values()]
+        outer = [parent["class_id"] if parent else None for parent in parents]
         means = [max(slots[role], 0) / token["support"] for role, token in tokens.items()]
         return (
             template.select(["host", "role", "parent", "is_text", "class_id"])
-            .append_column("parent_class", pa.array([p["class_id"] if p else None for p in parents], pa.int64()))
+            .append_column("parent_class", pa.array(outer, pa.int64()))
             .append_column("slot_chars", pa.array(means, pa.float64()))
         )
 
@@ -202,8 +208,9 @@ def _content(tokens: list[Token]) -> list[bool]:
     headlines = _totals(tokens, [token.tag == "h1" for token in tokens])
     outside = [True]
     for index, token in enumerate(tokens[1:], start=1):
-        wraps = token.tag in CONTAINERS and headlines[index] and chars[index] > WRAPPER_SHARE * chars[0]
-        outside.append(outside[token.parent] and (not token.chrome or bool(wraps)))
+        holds_article = headlines[index] > 0 and chars[index] > WRAPPER_SHARE * chars[0]
+        is_wrapper = token.tag in CONTAINERS and holds_article
+        outside.append(outside[token.parent] and (is_wrapper or not token.chrome))
     return outside
 
 
@@ -218,7 +225,7 @@ def _count_tokens(tokens: list[Token]) -> list[tuple]:
 
 
 def _extract(tokens: list[Token], template: dict[int, float]) -> tuple[str, int]:
-    """The text in the slots of the page's article, and how many of its tokens are the template's."""
+    """The text in the slots of the article, and how many of the tokens are the template's."""
     explained = sum(token.role in template for token in tokens)
     content = _content(tokens)
     slots = [shown and not t.tag and t.role not in template for t, shown in zip(tokens, content)]

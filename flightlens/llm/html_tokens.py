@@ -66,7 +66,7 @@ class Token(NamedTuple):
 
 
 def tokenize(page: str | None) -> list[Token]:
-    """The page's tokens in order, after a root at index 0. Broken markup is read as far as it goes."""
+    """The page's tokens in order, after a root at index 0. Broken markup is tolerated."""
     tokens, path = [Token(0, 0, "body")], [0]
     pieces: list[str] = []
     open_tags, siblings = Counter(), Counter()
@@ -121,7 +121,7 @@ def tokenize(page: str | None) -> list[Token]:
 
 @lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label and whether it is marked as chrome. Names with digits vary and are left out."""
+    """An element's label, without names that hold digits, and whether it is marked as chrome."""
     names = re.findall(r"[\w-]+", " ".join(_NAMING.findall(attributes.lower())))
     label = " ".join([tag, *(name for name in names if not re.search(r"\d", name))][:2])
     marked = not _CHROME_WORDS.isdisjoint(re.findall(r"[a-z]+", " ".join(names)))

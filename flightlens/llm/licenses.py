@@ -7,8 +7,8 @@ in a longer document. Nothing is matched in part, so one changed word makes a li
 column expressions are used.
 
 A null or empty text has the digest of the empty string and no licence. There is one result per
-distinct pair of ``doc_id``, null included, and text. Other columns are ignored. Known texts that are
-null or canonically empty match nothing. An empty table gives an empty result.
+distinct pair of ``doc_id``, null included, and text. Other columns are ignored. Known texts that
+are null or canonically empty match nothing. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,10 +56,9 @@ def canonical_lines(text: Column | str) -> Column:
 def digest(lines: Column) -> Column:
     """The SHA-1 of canonical lines that are run together and spelled alike."""
     text = F.replace(lines, F.lit("\n"))
-    respelled = text
     for variant, kept in EQUIVALENT_SPELLINGS.items():
-        respelled = F.replace(respelled, F.lit(variant), F.lit(kept))
-    return F.sha1(respelled)
+        text = F.replace(text, F.lit(variant), F.lit(kept))
+    return F.sha1(text)
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -86,7 +85,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
             F.btrim(canonical_lines("text"), F.lit("\n")).alias("canonical"),
         )
         .select("document", F.posexplode(units).alias("unit", "lines"))
-        .select("document", (F.col("unit") == 0).alias("entire"), digest(F.col("lines")).alias("digest"))
+        .withColumns({"entire": F.col("unit") == 0, "digest": digest(F.col("lines"))})
+        .drop("unit", "lines")
     )
     row_bytes = 96 + F.octet_length(F.array_join("found", " "))
     matches = lookup(hashed, F.col("digest"), digests, F.col("document"), row_bytes)

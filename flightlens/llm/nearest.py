@@ -5,8 +5,8 @@ several curves projects them and orders them by Hilbert key, in range partitions
 candidates lie in a window around its own place on each curve. The windows are scored exactly on the
 original vectors, and their best rows are merged and ranked.
 
-The width of the windows is measured, not guessed: some queries are answered by brute force, and
-the windows are made as wide as it takes to hold the wanted share of their true neighbours. Clustered
+The width of the windows is measured, not guessed: some queries are answered by brute force, and the
+windows are made as wide as it takes to hold the wanted share of their true neighbours. Clustered
 vectors need narrow windows. Vectors without any structure need a large part of each curve.
 
 Rows with a null id, and vectors that are null, empty, zero, or hold a null or non-finite component,
@@ -116,7 +116,7 @@ def _places(entries: DataFrame, width: int, radius: float, settings: SearchSetti
         keys = curves.keys(lifted(pa.table({"vector": vector, "is_query": is_query})))
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    keys = materialize(entries.select("is_query", "id", curve_keys("vector", "is_query").alias("keys")))
+    keys = materialize(entries.withColumn("keys", curve_keys("vector", "is_query")).drop("vector"))
     keyed = keys.select("is_query", "id", F.posexplode("keys").alias("curve", "hilbert_key"))
     order = ["curve", "hilbert_key", F.desc("is_query"), "id"]
     return materialize(with_position(keyed, order, ~F.col("is_query")).drop("hilbert_key"))
@@ -133,9 +133,9 @@ def _calibrated_reach(
             yield from _best(asked, pa.table(batch), width, k).to_batches()
 
     truth = _ranked(entries.where(~F.col("is_query")).mapInArrow(brute_force, _FOUND), k)
-    ends = F.stack(F.lit(2), F.lit(True), "query_id", F.lit(False), "vec_id").alias("is_query", "id")
+    ends = F.stack(F.lit(2), F.lit(True), "query_id", F.lit(False), "vec_id")
     # At most two rows for each of the k neighbours of a sampled query.
-    pairs = F.broadcast(truth.select("query_id", "vec_id", ends))
+    pairs = F.broadcast(truth.select("query_id", "vec_id", ends.alias("is_query", "id")))
     needed = (
         places.join(pairs, ["is_query", "id"])
         .repartition("query_id", "vec_id")
@@ -150,7 +150,7 @@ def _calibrated_reach(
 
 
 def _cells(places: DataFrame, reach: int, cell_rows: int) -> DataFrame:
-    """Deal entries to tasks: a ``cell`` of a ``curve``, and a ``batch`` of the queries that reach it.
+    """Deal entries to a ``cell`` of a ``curve`` and a ``batch`` of the queries that reach it.
 
     Where many queries crowd one cell they form several batches, each with a copy of its candidates.
     """
@@ -200,7 +200,7 @@ def _best(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Tab
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    """Merge each query's lists. A candidate that several windows found has one score and one rank."""
+    """Merge each query's lists. A candidate that several windows found gets one rank."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.select("query_id", F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score"))
@@ -221,5 +221,6 @@ def _norm(vector: Column) -> Column:
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
     matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    present = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[present] = lists.flatten().to_numpy()
     return matrix

@@ -41,8 +41,8 @@ def fit_network(
     unseen = np.arange(len(labels)) % 5 == 4
     if len(np.unique(labels[~unseen])) < 2:
         odds = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
-        no_units = np.zeros(0)
-        return Network(np.zeros(width), np.ones(width), np.zeros((width, 0)), no_units, no_units, odds)
+        no_hidden_units = np.zeros((width, 0)), np.zeros(0), np.zeros(0)
+        return Network(np.zeros(width), np.ones(width), *no_hidden_units, odds)
     network = _train(inputs[~unseen], labels[~unseen], hidden, steps, np.random.default_rng(seed))
     temperature = fit_temperature(network.logits(inputs[unseen]), labels[unseen])
     return replace(network, temperature=temperature)

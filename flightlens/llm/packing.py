@@ -2,7 +2,8 @@
 
 Pieces are placed longest first, each into the open sequence with the least room that holds it,
 whatever that sequence's length. If none does, the length is opened that costs least per token it
-can expect to hold. At the end every sequence shrinks to the cheapest length that holds its contents.
+can expect to hold. At the end every sequence shrinks to the cheapest length that holds its
+contents.
 
 Pieces are dealt by hash into shards of a fixed expected size, which are packed independently, so
 memory per task does not grow with the corpus and reruns give the same sequences.
@@ -48,9 +49,10 @@ def pack(
 ) -> DataFrame:
     """One row per piece of a document, with the place that it takes in a sequence.
 
-    ``tokens`` is each row's length, and ``costs`` the cost of one sequence of each permitted length.
-    A piece is the ``n_tokens`` tokens from ``doc_offset`` of a document of ``doc_tokens``. It lies at
-    ``sequence_offset`` of ``sequence_id``, which holds ``sequence_tokens`` of its ``capacity``.
+    ``tokens`` is each row's length, and ``costs`` the cost of one sequence of each permitted
+    length. A piece is the ``n_tokens`` tokens from ``doc_offset`` of a document of ``doc_tokens``.
+    It lies at ``sequence_offset`` of ``sequence_id``, which holds ``sequence_tokens`` of its
+    ``capacity``.
 
     Only a document above the longest length is cut, into full pieces and a rest; no token is lost.
     A document of null, negative or no length keeps one row, with no sequence. Rows equal in id and

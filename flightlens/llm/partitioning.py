@@ -13,9 +13,15 @@ BROADCAST_BYTES_SETTING = "spark.flightlens.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The shuffle partitions. Name this number where small rows stand for much work, so that
+    adaptive execution does not merge partitions by their size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_count(rows: DataFrame) -> int:
     """Into how many slices a hot key is cut: enough to reach all shuffle partitions."""
-    return max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(MIN_SLICES, partition_count(rows))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

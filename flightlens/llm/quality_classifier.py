@@ -5,8 +5,8 @@ of labelled documents. Only ``text`` is an input of a score, and always the whol
 
 Null and empty texts pool to zeros and get that vector's score. Null labels, labels other than 0 and
 1, and labels without a document are ignored; an id with both labels counts as 0. Without examples
-of both labels, every text scores the smoothed share of ones: 0.5 if there are no labels at all. Rows
-are scored one by one, so ids and repeats do not matter. An empty table gives an empty result.
+of both labels, every text scores the smoothed share of ones: 0.5 if there are no labels at all.
+Rows are scored one by one, so ids and repeats do not matter. An empty table gives an empty result.
 """
 
 from dataclasses import dataclass

@@ -10,13 +10,13 @@ columns replace those of the same name. With an empty table or sample, the rules
 """
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.text import WORD, let, lines, or_empty, word_count, words
+from flightlens.llm.text import WORD, let, lines, or_empty, spaced, word_count, words
 from flightlens.sources.scratch import cached
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -43,13 +43,13 @@ def measures(text: Column | str = "text") -> dict[str, Column]:
     """The counts that the rules build on, as longs.
 
     ``word_chars`` is the code points in words, ``n_symbols`` the characters of ``#*$%&|<>``,
-    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words
-    that lie in a three-word window which occurs twice or more.
+    ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
+    words that lie in a three-word window which occurs twice or more.
     """
     text = or_empty(text)
     counts = (
         word_count(text),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")),
+        F.length(F.replace(spaced(text), F.lit(" "))),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         let(_worded_lines(text), lambda found: F.size(found) - F.size(F.array_distinct(found))),
         let(words(text), _repeat_words),
@@ -76,16 +76,17 @@ def standard_rules(
     counts, text = counts or measures(text), or_empty(text)
     n_words, word_chars = counts["n_words"], counts["word_chars"]
     n_lines = F.size(_worded_lines(text))
+    padded = F.concat(F.lit(" "), spaced(text), F.lit(" "))
 
-    def found(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def found(pattern: str, within: Column = text) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
     return [
         *base_rules(counts),
         Rule("odd_word_length", ~word_chars.between(2 * n_words, 12 * n_words)),
         Rule("symbols", counts["n_symbols"] > 0.1 * n_words),
         Rule("repeated_lines", counts["n_dup_lines"] > 0.5 * n_lines),
-        Rule("few_letters", found(r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.2 * n_words),
+        Rule("few_letters", found(r" [^ \p{L}]++(?= )", padded) > 0.2 * n_words),
         Rule("shouting", found(r"\p{Lu}{2,}") > 0.3 * n_words),
         Rule("bullet_list", found(r"(?md)^[ \t]*[-*•‣▪] ") > 0.9 * n_lines),
         Rule("teasers", found(r"(?md)(?:\.\.\.|…)[ \t\r]*$") > 0.3 * n_lines),
@@ -150,22 +151,37 @@ def _worded_lines(text: Column) -> Column:
 
 
 def _repeat_words(all_words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a text of n words takes O(n log n)."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(all_words) - WINDOW_WORDS + 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", F.slice(all_words, start, WINDOW_WORDS)).alias("phrase"),
-            start.alias("start"),
-        ),
+    """The words in repeated windows, in O(n log n).
+
+    Windows are first sorted as numbers, each a hash above its start. Only those that then lie next
+    to an equal hash are compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(all_words, start + step if step else start) for step in range(WINDOW_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(all_words) - WINDOW_WORDS), hashed)
+    suspects = _with_twins(keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    repeated = _with_twins(
+        F.transform(F.array_distinct(suspects), spelled_out), lambda a, b: a["words"] == b["words"]
     )
+    spans = F.transform(repeated["start"], lambda at: F.sequence(at, at + WINDOW_WORDS - 1))
+    covered = F.size(F.array_distinct(F.flatten(spans)))
+    return F.when(F.size(all_words) < WINDOW_WORDS, 0).otherwise(covered)
+
+
+def _with_twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both values of every pair of neighbours in sort order that are alike."""
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda window, i: (window["phrase"] == F.get(ordered, i - 1)["phrase"])
-            | (window["phrase"] == F.get(ordered, i + 1)["phrase"]),
-        )
-        spans = F.transform(repeated, lambda w: F.sequence(w["start"], w["start"] + WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def neighbours(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        return F.zip_with(ordered, following, lambda a, b: F.when(alike(a, b), F.array(a, b)))
 
-    return F.when(F.size(all_words) < WINDOW_WORDS, 0).otherwise(let(F.sort_array(windows), covered))
+    return F.flatten(F.array_compact(let(F.sort_array(values), neighbours)))

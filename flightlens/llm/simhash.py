@@ -1,9 +1,9 @@
 """Near duplicates by SimHash, with fingerprints matched by meet-in-the-middle ball hashing.
 
 Two fingerprints are at most ``r`` bits apart exactly if some variant lies within ``r // 2`` bits of
-one and within ``r - r // 2`` bits of the other. So every distinct fingerprint emits its ball of half
-the radius, equal variants meet in a shuffle, and the pairs that collide are deduplicated, verified
-and merged into components.
+one and within ``r - r // 2`` bits of the other. So every distinct fingerprint emits its ball of
+half the radius, equal variants meet in a shuffle, and the pairs that collide are deduplicated,
+verified and merged into components.
 
 A ball of 2 bits has 2,081 variants, far more bytes than most documents. Variants are therefore
 partitioned by a linear hash, under which a ball falls into only a few dozen cells. All variants of
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import component_roots
-from flightlens.llm.partitioning import lookup, spare_name, with_group_values
+from flightlens.llm.partitioning import lookup, partition_count, spare_name, with_group_values
 from flightlens.llm.text import document_id, document_key
 from flightlens.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it reaches."""
+    """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches."""
     return _grouped(docs, shingle_words, max_distance).select(
         document_id(F.col("document")).alias("doc_id"),
         "fingerprint",
@@ -95,10 +95,9 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, count: int) -
     steps = F.explode(F.lit(sorted(_ball(outer, cell_bits))))
     emitted = (
         fingerprints.distinct()
-        # Few bytes become much work here, so the partitions must not be merged by their size.
         .select("fingerprint", steps.alias("step"))
         .select("fingerprint", _cell(cell_bits).bitwiseXOR(F.col("step")).alias("cell"))
-        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell")
+        .repartition(partition_count(fingerprints), "cell")
         .withColumn("step", _cell(cell_bits).bitwiseXOR(F.col("cell")))
     )
 
@@ -106,7 +105,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, count: int) -
         return _collisions(cell, _ball(inner, cell_bits), _ball(outer, cell_bits))
 
     pairs = emitted.groupBy("cell").applyInArrow(collide, "one long, other long")
-    return pairs.distinct().where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance)
+    distance = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
+    return pairs.distinct().where(distance <= max_distance)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _ball(radius: int, cell_bits: int) -> dict[int, np.ndarray]:
 
 
 def _variants(cell: pa.Table, ball: dict[int, np.ndarray]):
-    """Blocks of the variants that fall into the cell, each beside the fingerprints that own them."""
+    """Blocks of the variants that fall into the cell, beside the fingerprints that own them."""
     owners, steps = cell["fingerprint"].to_numpy(), cell["step"].to_numpy()
     for step, masks in ball.items():
         arrived = owners[steps == step]

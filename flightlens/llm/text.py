@@ -13,9 +13,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def spaced(text: Column | str) -> Column:
+    """The text with a plain space for each character of white space."""
+    return F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " ")
+
+
 def words(text: Column | str) -> Column:
-    """The words of a text; a null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The words of a text; a null text has none. Splitting is faster than matching each."""
+    return F.filter(F.split(spaced(text), " "), lambda word: word != "")
 
 
 def word_count(text: Column | str) -> Column:

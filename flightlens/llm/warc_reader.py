@@ -5,9 +5,9 @@ records, from the CDXJ indexes among those members; and the records, by range re
 places to read only some records. A stored index is read in splits, and records are dealt out by
 byte range, so one large package is read by many tasks.
 
-Tasks open packages through PyArrow, so paths must name a file system that it knows (local, HDFS, S3,
-GCS, Azure). Null and repeated paths are ignored, and no packages give no records. A damaged package
-raises an error that names it, as does an archive that is compressed by ZIP or has no index.
+Tasks open packages through PyArrow, so paths must name a file system that it knows (local, HDFS,
+S3, GCS, Azure). Null and repeated paths are ignored, and no packages give no records. A damaged
+package raises an error that names it, as does an archive that is compressed by ZIP or has no index.
 """
 
 import gzip
@@ -21,11 +21,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flightlens.llm.partitioning import partition_count
 from flightlens.llm.zip_directory import DEFLATED, STORED, Member, zip_members
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -59,7 +60,7 @@ def package_members(packages: DataFrame) -> DataFrame:
 
     paths = packages.select("package").dropna().distinct()
     schema = "package string, name string, method int, start long, size long"
-    return map_rows(paths.repartition(_partitions(paths), "package"), members, schema)
+    return map_rows(paths.repartition(partition_count(paths), "package"), members, schema)
 
 
 def record_places(members: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
@@ -67,8 +68,8 @@ def record_places(members: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     is_index, is_stored = F.col("name").rlike(r"\.cdxj?(\.gz)?$"), F.col("method") == STORED
     is_archive = F.col("name").rlike(r"\.warc(\.gz)?$")
     package = Window.partitionBy("package")
-    archive = F.struct(F.substring_index("name", "/", -1), "start")
-    archives = F.map_from_entries(F.collect_list(F.when(is_archive & is_stored, archive)).over(package))
+    archive = F.when(is_archive & is_stored, F.struct(F.substring_index("name", "/", -1), "start"))
+    archives = F.map_from_entries(F.collect_list(archive).over(package))
     unindexed = F.max(is_archive).over(package) & ~F.max(is_index).over(package)
     step = F.when(is_stored & ~F.col("name").endswith(".gz"), split_bytes).otherwise(F.col("size"))
     splits = (
@@ -77,7 +78,7 @@ def record_places(members: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
         .where(F.col("size") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)))
         .withColumn("stop", F.least(F.col("first") + step, "size"))
-        .repartition(_partitions(members), "package", "name", "first")
+        .repartition(partition_count(members), "package", "name", "first")
     )
 
     def index_lines(rows: Iterable[dict]) -> Iterator[dict]:
@@ -121,14 +122,15 @@ def read_records(places: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
                     yield place | _parse_record(buffered.read(place["length"]))
 
     ranges = places.select("package", "offset", "length").repartition(
-        _partitions(places), "package", F.floor(F.col("offset") / split_bytes)
+        partition_count(places), "package", F.floor(F.col("offset") / split_bytes)
     )
     return map_rows(ranges.sortWithinPartitions("package", "offset"), records, _RECORD)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that a path names, and the path within it. As in Spark, it is not escaped."""
-    return fs.FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else os.path.abspath(path))
+    address = quote(path, safe=":/@") if ":/" in path else os.path.abspath(path)
+    return fs.FileSystem.from_uri(address)
 
 
 def map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
@@ -149,12 +151,7 @@ def map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _partitions(rows: DataFrame) -> int:
-    """A row here stands for a range of a file, so partitions must not be merged by their size."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _error(problem: str):
+def _error(problem: str) -> Column:
     return F.raise_error(F.concat("package", F.lit(f" {problem}")))
 
 

@@ -1,12 +1,12 @@
 """Archiving pages as WARC records in ZIP packages that follow the WACZ layout.
 
-A package holds one archive of separately gzipped records and its CDXJ index, both stored without ZIP
-compression so that they can be read by range. A payload that repeats is kept once.
+A package holds one archive of separately gzipped records and its CDXJ index, both stored without
+ZIP compression so that they can be read by range. A payload that repeats is kept once.
 
-A null ``html`` is an empty payload. A null ``url`` is written as ``about:blank``, and white space in
-one is percent-encoded. Every row gets a record. Rows equal in ``page_id`` and payload are of the same
-type and share a record id. A null ``page_id`` is below all others and is never revisited. Other
-columns are ignored, and an empty table writes no package.
+A null ``html`` is an empty payload. A null ``url`` is written as ``about:blank``, and white space
+in one is percent-encoded. Every row gets a record. Rows equal in ``page_id`` and payload are of the
+same type and share a record id. A null ``page_id`` is below all others and is never revisited.
+Other columns are ignored, and an empty table writes no package.
 """
 
 import hashlib
@@ -31,7 +31,9 @@ from flightlens.sources.scratch import materialize
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PARTS = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:www\.)?([^/?#]*)([^#]*)")
 
 
@@ -129,7 +131,7 @@ def _record(page: dict, url: str, captured_at: datetime) -> bytes:
 
 
 def _index_line(url: str, captured_at: datetime, digest: str, offset: int, length: int) -> bytes:
-    """A CDXJ line: the address with its host reversed, so that sites sort together, then the time."""
+    """A CDXJ line. Its key has the host reversed, so that a site's pages sort together."""
     host, rest = _URL_PARTS.match(url.lower()).groups()
     fields = {
         "url": url,
@@ -138,5 +140,5 @@ def _index_line(url: str, captured_at: datetime, digest: str, offset: int, lengt
         "offset": str(offset),
         "length": str(length),
     }
-    key = ",".join(reversed(host.split("."))) + ")" + (rest or "/")
-    return f"{quote(key, safe=',)/?&=%:')} {captured_at:%Y%m%d%H%M%S} {json.dumps(fields)}\n".encode()
+    key = quote(",".join(reversed(host.split("."))) + ")" + (rest or "/"), safe=",)/?&=%:")
+    return f"{key} {captured_at:%Y%m%d%H%M%S} {json.dumps(fields)}\n".encode()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from flightlens.llm.text import or_empty
 
 NONZEROS = 4
+_ECHO_GAPS = (1, 2)
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
 _RUN_BYTES = 1 << 18
 _SLOTS_PER_BLOCK = 32
@@ -42,12 +43,13 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return 2 * self.context.shape[1] + 3
+        return 2 * self.context.shape[1] + len(_ECHO_GAPS) + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the means of its index and context vectors, their norms, and its log length.
+        """Per text: the means of its index and context vectors, and a few numbers about them.
 
-        Index vectors of different tokens cancel out, so the norm of their mean shows repetition.
+        These are the norms of the means, the shares of index vectors that are distinct and that
+        equal one just before, and the log of their count. A mean alone hides repetition.
         """
         slots, dimensions = self.context.shape
         pooled = [np.empty((0, self.pooled_width))]
@@ -60,7 +62,8 @@ class WordVectors:
             around = np.array([self._context_sum(of_text) for of_text in rows])
             means = [total / np.maximum(lengths, 1)[:, None] for total in (own, around)]
             norms = [np.linalg.norm(mean, axis=1) for mean in means]
-            pooled.append(np.column_stack([*means, *norms, np.log1p(lengths)]))
+            shares = _repetition(hashes, owners, n_texts) / np.maximum(lengths, 1)
+            pooled.append(np.column_stack([*means, *norms, *shares, np.log1p(lengths)]))
         return np.concatenate(pooled).astype(np.float32)
 
     def _context_sum(self, rows: np.ndarray) -> np.ndarray:
@@ -110,6 +113,15 @@ def fit_word_vectors(
     return WordVectors(context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1))
 
 
+def _repetition(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    """Rows of counts per text: its distinct tokens, then those equal to the one each gap before."""
+    keys = (owners << 40) | (hashes >> np.uint64(24)).astype(np.int64)
+    ordered = np.sort(keys)
+    found = [ordered[np.diff(ordered, prepend=-1) != 0]]
+    found += [keys[gap:][keys[gap:] == keys[:-gap]] for gap in _ECHO_GAPS]
+    return np.array([np.bincount(some >> 40, minlength=n_texts) for some in found])
+
+
 def _blocks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     if used := {block: values for block, values in sums.items() if values.any()}:
         yield pa.record_batch({"block": pa.array(list(used), pa.int32()), "sums": [*used.values()]})
