@@ -28,7 +28,7 @@ def dedup_lines(
 
     The report replaces any column of its name. It is a struct of ``n_lines``, the number of lines
     deleted, and ``runs``: the maximal runs, each with its ``first_line`` and ``last_line`` (from 0)
-    and the ``source_doc_id`` and ``source_line`` at which its first copy begins. Runs may overlap.
+    and the ``source_doc_id`` and ``source_line`` at which its opening lines first occur.
     """
     runs = spare_name(docs, "runs")
     by_document = (
@@ -40,10 +40,7 @@ def dedup_lines(
     marked = attach(docs, materialize(by_document), document=document_key())
     cut = F.coalesce(runs, F.array())
     kept = let(lines("text"), lambda all_lines: _outside(all_lines, cut))
-    newly_cut = F.transform(
-        cut, lambda run, i: run["last_line"] + 1 - F.greatest(run["first_line"], _end(cut, i - 1))
-    )
-    n_lines = F.aggregate(newly_cut, F.lit(0), lambda total, more: total + more)
+    n_lines = F.aggregate(cut, F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
     return marked.withColumns(
         {
             "text": F.when(F.size(cut) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")),
@@ -135,36 +132,36 @@ def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
         members, F.col("interval"), F.col("position"), size=(F.min, "lcp"), source=(F.min, "place")
     ).where(F.col("place") != F.col("source"))
     ends = symbols.select(F.col("position").alias("end"), F.col("line").alias("last_line"))
-    spans = copies.join(ends, F.col("position") + F.col("size") - 1 == F.col("end"))
-    earlier = (
-        Window.partitionBy("place.document")
-        .orderBy("place.line", F.desc("last_line"), "source")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    return _maximal(copies.join(ends, F.col("position") + F.col("size") - 1 == F.col("end")))
+
+
+def _maximal(copies: DataFrame) -> DataFrame:
+    """Join copies that overlap into one run, which has the source of the copy that opens it."""
+    along = Window.partitionBy("document").orderBy("line", F.desc("last_line"), "source")
+    covered = F.max("last_line").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.min(F.struct("line", -F.col("last_line"), "source"))
     run = F.struct(
-        F.col("place.line").alias("first_line"),
-        "last_line",
-        document_id(F.col("source.document")).alias("source_doc_id"),
-        F.col("source.line").alias("source_line"),
+        opening["line"].alias("first_line"),
+        F.max("last_line").alias("last_line"),
+        document_id(opening["source"]["document"]).alias("source_doc_id"),
+        opening["source"]["line"].alias("source_line"),
     )
     return (
-        spans.withColumn("covered", F.coalesce(F.max("last_line").over(earlier), F.lit(-1)))
-        .where(F.col("last_line") > F.col("covered"))
-        .select("place.document", run.alias("run"))
+        copies.select("place.*", "last_line", "source")
+        .withColumn("opens", F.coalesce(F.col("line") > covered, F.lit(True)))
+        .withColumn("number", F.count_if("opens").over(along))
+        .groupBy("document", "number")
+        .agg(run.alias("run"))
     )
 
 
-def _end(runs: Column, index: Column) -> Column:
-    """The first line after the run of that index; 0 before the first run."""
-    return F.coalesce(F.get(runs, index)["last_line"] + 1, F.lit(0))
-
-
 def _outside(all_lines: Column, runs: Column) -> Column:
-    """The lines before, between and after runs whose starts and ends both rise."""
+    """The lines before, between and after runs that are in order and do not overlap."""
 
     def gap(index: Column) -> Column:
-        start = _end(runs, index - 1)
+        start = F.coalesce(F.get(runs, index - 1)["last_line"] + 1, F.lit(0))
         stop = F.coalesce(F.get(runs, index)["first_line"], F.size(all_lines))
-        return F.slice(all_lines, start + 1, F.greatest(stop - start, F.lit(0)))
+        # Not a slice: inside a lambda, each slice would first copy the whole array.
+        return F.transform(F.array_repeat(start, stop - start), lambda at, i: all_lines[at + i])
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), gap))
