@@ -1,6 +1,7 @@
 """Orderings of vectors along shifted Hilbert curves through random projections."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -33,9 +34,8 @@ class Curves:
     bits: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int, axes: int, seed: int) -> "Curves":
+    def fit(cls, sample: np.ndarray, count: int, axes: int, random: np.random.Generator) -> Self:
         """Random orthogonal projections, centred and scaled so that the sample fills the grid."""
-        random = np.random.default_rng(seed)
         axes = min(axes, sample.shape[1], 63)
         projections = np.linalg.qr(random.normal(size=(count, sample.shape[1], axes))).Q
         centre = sample.mean(axis=0)

@@ -1,7 +1,8 @@
 """Approximate search for the largest inner products, along shifted space-filling curves.
 
-Vectors are lifted onto a sphere, where the largest inner product is the smallest distance. Each of
-several curves projects them and orders them by Hilbert key, in range partitions. A query's
+Each of several curves projects the vectors and orders them by Hilbert key, in range partitions.
+Half of the curves see only directions. The others see vectors lifted onto a sphere, where the
+largest inner product is the smallest distance, and so find long vectors further off. A query's
 candidates lie in a window around its own place on each curve. The windows are scored exactly on the
 original vectors, and their best rows are merged and ranked.
 
@@ -40,7 +41,7 @@ class SearchSettings:
     queries; a wider window spans several cells.
     """
 
-    curves: int = 8
+    curve_pairs: int = 4
     axes: int = 10
     recall: float = 0.97
     sample_rows: int = 2000
@@ -101,19 +102,23 @@ def _places(entries: DataFrame, width: int, radius: float, settings: SearchSetti
     A query goes before the candidates with its key, next to those that win ties.
     """
 
-    def lifted(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    def views(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         points = _matrix(rows["vector"], width)
-        asking = rows["is_query"].to_numpy(zero_copy_only=False)
-        points /= np.where(asking, np.hypot.reduce(points, axis=1, initial=0), radius)[:, None]
-        rest = np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))
-        return np.column_stack([points, np.where(rest > 1e-3, rest, 0)])
+        directions = points / np.hypot.reduce(points, axis=1, initial=0)[:, None]
+        scaled = np.where(rows["is_query"].to_numpy()[:, None], directions, points / radius)
+        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+        return directions, np.column_stack([scaled, np.where(rest > 1e-3, rest, 0)])
 
     sample = _sample(entries.where(~F.col("is_query")), settings.sample_rows, settings.seed)
-    curves = Curves.fit(lifted(sample), settings.curves, settings.axes, settings.seed)
+    random = np.random.default_rng(settings.seed)
+    curves = [
+        Curves.fit(view, settings.curve_pairs, settings.axes, random) for view in views(sample)
+    ]
 
     @F.arrow_udf("array<long>")
     def curve_keys(vector: pa.Array, is_query: pa.Array) -> pa.Array:
-        keys = curves.keys(lifted(pa.table({"vector": vector, "is_query": is_query})))
+        points = views(pa.table({"vector": vector, "is_query": is_query}))
+        keys = np.hstack([some.keys(view) for some, view in zip(curves, points)])
         return pa.array(list(keys), pa.list_(pa.int64()))
 
     keys = materialize(entries.withColumn("keys", curve_keys("vector", "is_query")).drop("vector"))
