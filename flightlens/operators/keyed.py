@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.operators.columns import derive, summarize
 
 NEWEST_POLL = "fetched_at DESC, poll_id DESC"
+_LARGEST_PUSHED_LIMIT = 1000
 
 
 def look_up(rows: DataFrame, table: DataFrame, /, *shared: str, **computed: str) -> DataFrame:
@@ -31,16 +32,30 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame, /, *keys: str) -> DataFrame
     return _join(rows, distinct, {name: name for name in keys}, "left_semi")
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, /, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs among the wanted rows, and the others. Null matches null."""
+    same = {name: name for name in keys}
+    return tuple(_join(rows, wanted.select(*keys), same, how) for how in ("left_semi", "left_anti"))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each key under an SQL sort order, numbered in ``rank``.
 
     Spark applies a limit of up to 1,000 in each map task before the shuffle (a partial window
-    group limit), so a hot key sends ``count`` rows per task, not all that it has.
+    group limit), so a hot key sends ``count`` rows per task, not all that it has. A larger limit
+    is applied per task by a window of its own.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
+
+    def limited(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
+        number = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {order})"
+        return candidates.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
+
+    if count > _LARGEST_PUSHED_LIMIT:
+        by_task = derive(rows, _task="spark_partition_id()")
+        rows = limited(by_task, [*keys, "_task"]).drop("_task", rank)
+    return limited(rows, keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -81,6 +96,11 @@ def upsert(
     return first_per_key(stack(stored, batch), keys, "_incoming DESC").drop("_incoming")
 
 
+def replace_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge into a table with a key, which offers only the rows that the batch has: it wins."""
+    return batch
+
+
 def newest_poll_rows(rows: DataFrame, order: str = NEWEST_POLL) -> DataFrame:
     """Of flattened polls, all rows of each hub's newest. Map tasks drop older ones as they go."""
     rank = f"rank() OVER (PARTITION BY airport_iata ORDER BY {order}) AS _rank"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from flightlens.functions.times import parse_utc
 from flightlens.operators.columns import project
-from flightlens.sources.payloads import distinct_polls, length, newest_per_hub, with_document
+from flightlens.sources.payloads import distinct_polls, length, newest_usable, with_document
 
 # Our short names for the two ends of a flight and its four times, and the feed's member names.
 _ENDS = {"dep": "departure", "arr": "arrival"}
@@ -36,14 +36,13 @@ def flatten_board(polls: DataFrame) -> DataFrame:
 
 
 def live_board(polls: DataFrame) -> DataFrame:
-    """The entries of each hub's newest poll that has any.
+    """The entries of each hub's newest poll that has any."""
 
-    All polls are skimmed for entries where they are read; only the chosen ones are shuffled and
-    parsed in full.
-    """
-    skimmed = with_document(polls, board_type("struct<number: string>"))
-    usable = skimmed.where(f"{length('document.departures')} + {length('document.arrivals')} > 0")
-    return _entries(newest_per_hub(usable.select(*polls.columns)))
+    def with_entries(candidates: DataFrame) -> DataFrame:
+        skimmed = with_document(candidates, board_type("struct<number: string>"))
+        return skimmed.where(f"{length('document.departures')} + {length('document.arrivals')} > 0")
+
+    return _entries(newest_usable(polls, with_entries))
 
 
 def _entries(polls: DataFrame) -> DataFrame:

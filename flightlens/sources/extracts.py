@@ -14,7 +14,7 @@ from flightlens.operators.columns import conform, derive, project
 from flightlens.operators.series import number_rows
 from flightlens.schemas import EXTRACT_RECORD
 from flightlens.sources.folders import Folder, glob_escaped
-from flightlens.sources.payloads import length, opens_with, spread, with_document
+from flightlens.sources.payloads import opens_with, spread, with_document
 from flightlens.sources.scratch import materialize
 
 # Other names, in any letter case, under which the feed sends a column.
@@ -36,6 +36,8 @@ _EXTRACT = ("extract_id", "received_at")
 _PARSERS = {"string": str, "timestamp": parse_utc, "double": parse_number}
 # A comma and the field after it: quoted, with doubled quotes inside, or else up to the next comma.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_RECORD_TYPE = "map<string, string>"
 
 
 def json_records(extracts: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def extract_records(extracts: DataFrame) -> DataFrame:
     """Each extract's API records if it has any, else its CSV records, with ``record_source``."""
     extracts = spread(extracts, "extract_id")
     skimmed = _with_api_records(extracts.where("csv_text IS NOT NULL"), "struct<status: string>")
-    unanswered = skimmed.where(f"{length('document')} = 0")
+    unanswered = skimmed.where("n_records = 0")
     records = _json_fields(extracts).unionByName(_csv_fields(unanswered))
     return _typed(records, "extract_id", "record_no", "record_source", "received_at AS ingested_at")
 
@@ -73,8 +75,17 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _json_fields(extracts: DataFrame) -> DataFrame:
-    records = _with_api_records(extracts, "map<string, string>").selectExpr(
-        *_EXTRACT, "posexplode(coalesce(document, array())) AS (position, record)"
+    """A list with an element that is no object has no typed form, and is parsed piece by piece.
+
+    In a copy with all strings emptied, a string that holds JSON cannot pass for an object.
+    """
+    shapes = f"""regexp_replace(api_payload, r'{_JSON_STRING}', '""')"""
+    one_by_one = f"""zip_with(
+        from_json(api_payload, 'array<string>'), from_json({shapes}, 'array<string>'),
+        (text, shape) -> IF(startswith(shape, '{{'), from_json(text, '{_RECORD_TYPE}'), NULL))"""
+    listed = f"IF(n_records > 0, coalesce(document, {one_by_one}), NULL)"
+    records = _with_api_records(extracts, _RECORD_TYPE).selectExpr(
+        *_EXTRACT, f"posexplode({listed}) AS (position, record)"
     )
     return project(
         records,
@@ -101,11 +112,13 @@ def _csv_fields(extracts: DataFrame) -> DataFrame:
 
 
 def _with_api_records(extracts: DataFrame, record_type: str) -> DataFrame:
-    """A single record is wrapped into a list, and must then still be the list's only element."""
+    """Add ``document`` and ``n_records``. A single record is wrapped and must stand alone."""
     single = opens_with("api_payload", "{")
     as_list = f"IF({single}, '[' || api_payload || ']', api_payload)"
     parsed = with_document(extracts, f"array<{record_type}>", as_list)
-    return derive(parsed, document=f"IF({single} AND {length('document')} > 1, NULL, document)")
+    count = f"coalesce(array_size(document), json_array_length({as_list}), 0)"
+    usable = f"well_formed AND NOT ({single} AND {count} > 1)"
+    return derive(parsed, n_records=f"IF({usable}, {count}, 0)")
 
 
 def _split_line(line: str) -> str:

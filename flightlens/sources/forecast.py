@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from flightlens.functions.times import parse_utc
 from flightlens.operators.columns import project
 from flightlens.schemas import MEASURES
-from flightlens.sources.payloads import distinct_polls, length, newest_per_hub, with_document
+from flightlens.sources.payloads import (
+    distinct_polls,
+    length,
+    newest_per_hub,
+    newest_usable,
+    with_document,
+)
 
 
 def forecast_type(measures: Sequence[str] = MEASURES) -> str:
@@ -28,9 +34,12 @@ def newest_forecast(polls: DataFrame) -> DataFrame:
 
 def live_forecast(polls: DataFrame) -> DataFrame:
     """The hours of each hub's newest poll that has any."""
-    skimmed = with_document(polls, forecast_type(measures=()))
-    usable = skimmed.where(f"exists(document, place -> {length('place.hourly.time')} > 0)")
-    return newest_forecast(usable.select(*polls.columns))
+
+    def with_hours(candidates: DataFrame) -> DataFrame:
+        skimmed = with_document(candidates, forecast_type(measures=()))
+        return skimmed.where(f"exists(document, place -> {length('place.hourly.time')} > 0)")
+
+    return _hours(newest_usable(polls, with_hours))
 
 
 def _hours(polls: DataFrame) -> DataFrame:

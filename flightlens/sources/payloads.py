@@ -1,11 +1,16 @@
 """What all feeds share: polls that land twice, and JSON that may be cut off or mistyped."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from flightlens.functions.text import quoted
 from flightlens.operators.columns import derive
-from flightlens.operators.keyed import NEWEST_POLL, first_per_key
+from flightlens.operators.keyed import NEWEST_POLL, first_per_key, top_per_key, with_keys_of
+from flightlens.sources.scratch import materialize
 
+# A usable response is looked for among this many of a hub's newest polls before the older ones.
+_LIKELY_POLLS = 3
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'flawed')"""
 
@@ -29,6 +34,25 @@ def newest_per_hub(polls: DataFrame) -> DataFrame:
     return first_per_key(polls, ["airport_iata"], NEWEST_POLL)
 
 
+def newest_usable(polls: DataFrame, usable: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each hub's newest poll among those that ``usable`` keeps, however far back it lies.
+
+    Polls are ranked without their payloads. Only the newest few are parsed, and the older ones only
+    for hubs that those leave without an answer.
+    """
+    headers = polls.select("airport_iata", "poll_id", "fetched_at")
+    likely = materialize(top_per_key(headers, ["airport_iata"], NEWEST_POLL, _LIKELY_POLLS, "age"))
+
+    def newest(candidates: DataFrame) -> DataFrame:
+        return newest_per_hub(usable(candidates).select(*polls.columns))
+
+    found = materialize(newest(with_keys_of(polls, likely, "poll_id")))
+    unserved = likely.where(f"age = {_LIKELY_POLLS}").join(found, "airport_iata", "left_anti")
+    if unserved.isEmpty():
+        return found
+    return found.unionByName(newest(with_keys_of(polls, unserved, "airport_iata")))
+
+
 def opens_with(payload: str, bracket: str) -> str:
     """Whether the JSON text starts as an object (``{``) or as an array (``[``)."""
     return rf"{payload} RLIKE r'\A[ \t\r\n]*+\{bracket}'"
@@ -40,16 +64,19 @@ def with_document(polls: DataFrame, document_type: str, payload: str = "payload"
     ``from_json`` ignores whatever follows the first value, and salvages what it can of the rest.
     The payload is therefore parsed inside an envelope whose last member proves that the parser got
     through. If the typed parse reports a flaw, a second pass checks the syntax alone, so that a
-    mistyped member costs that member and not the response.
+    mistyped member costs that member and not the response. Whatever could follow a value inside
+    that object is an error inside an array, so being a list of one proves that nothing does.
     """
     envelope = f"""'{{"document":' || {payload} || ',"closed":true}}'"""
     typed = quoted(f"document {document_type}, closed boolean, flawed string")
-    # As the output of a generator, the parse is not copied into the filters that follow.
-    parsed = polls.selectExpr("*", f"inline(array(from_json({envelope}, {typed}, {_STRICT})))")
+    one_value = f"json_array_length('[' || {payload} || ']') = 1"
+    # As the output of a generator, a parse is not copied into the filters that follow.
+    alone = polls.selectExpr("*", f"explode(array({one_value})) AS one_value")
+    parsed = alone.selectExpr("*", f"inline(array(from_json({envelope}, {typed}, {_STRICT})))")
     syntax_alone = f"from_json({envelope}, 'closed boolean', {_STRICT}).closed"
-    well_formed = f"coalesce(IF(flawed IS NULL, closed, {syntax_alone}), FALSE)"
+    well_formed = f"coalesce(IF(flawed IS NULL, closed, {syntax_alone}) AND one_value, FALSE)"
     checked = derive(parsed, well_formed=well_formed, document=f"IF({well_formed}, document, NULL)")
-    return checked.drop("closed", "flawed")
+    return checked.drop("closed", "flawed", "one_value")
 
 
 def length(items: str) -> str:

@@ -8,7 +8,7 @@ from flightlens.functions.times import parse_utc
 from flightlens.operators.columns import derive, project
 from flightlens.operators.keyed import NEWEST_POLL, first_per_key
 from flightlens.schemas import STATUS_TIMES
-from flightlens.sources.payloads import distinct_polls, with_document
+from flightlens.sources.payloads import spread, with_document
 
 STATUS_KEY = ("number_raw", "flight_date")
 
@@ -18,8 +18,11 @@ _RESPONSE_TYPE = f"array<struct<status: string, departure: {_END_TYPE}, arrival:
 
 
 def flatten_status(polls: DataFrame) -> DataFrame:
-    """One row per poll. A failed or broken poll has the status ``Unknown`` and no times."""
-    return _answers(distinct_polls(polls))
+    """One row per poll. A failed or broken poll has the status ``Unknown`` and no times.
+
+    Copies are dropped after parsing, so it is the short answers that are shuffled.
+    """
+    return _answers(spread(polls, "poll_id")).dropDuplicates(["poll_id"])
 
 
 def latest_status(polls: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from flightlens.operators.keyed import first_per_key, look_up
+from flightlens.operators.keyed import first_per_key, look_up, top_per_key
 from flightlens.operators.status import with_live_status
 from flightlens.plans.analysis import Analysis
 from flightlens.queries.catalog import QUERIES
 from flightlens.sources.board import live_board
 from flightlens.sources.extracts import json_records
 from flightlens.sources.observations import flatten_observations
-from tests.building import settings
+from tests.building import settings, values
 
 # Nothing fits a broadcast, and a partition counts as skewed at a few kilobytes.
 AS_IF_LARGE = {
@@ -78,6 +78,18 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, tiny_dir)))
 
 
+def test_a_large_limit_is_applied_per_task_first(spark):
+    rows = spark.range(0, 9000, 1, 4).selectExpr("id", "0 AS hub")
+    top = top_per_key(rows, ["hub"], "id DESC", 1500, "place")
+    assert "_task" in plan_of(top) and values(top, "id") == list(range(7500, 9000))
+
+
+def test_status_payloads_are_parsed_before_any_shuffle(spark, small_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        plan = plan_of(QUERIES["status_tallies"](spark, small_dir))
+    assert "Exchange" not in plan[plan.index("from_json") :]
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir):
     plan = plan_of(QUERIES["score_models"](spark, tiny_dir))
     read = " ".join(re.findall("ReadSchema: .*", plan))
@@ -100,7 +112,7 @@ def test_the_route_window_reuses_the_airline_shuffle(spark, tiny_dir):
     [
         (json_records, "flight_extracts", 1),
         (flatten_observations, "observation_polls", 1),
-        (live_board, "board_polls", 2),
+        (live_board, "board_polls", 1),
     ],
 )
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir, parse, table, passes):

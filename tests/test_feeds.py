@@ -4,6 +4,8 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from flightlens.operators.cleaning import clean_flight_records, from_documents, to_documents
 from flightlens.operators.quality import board_payload_audit, forecast_payload_audit
 from flightlens.schemas import EXTRACT_RECORD
@@ -24,6 +26,9 @@ NOT_A_BOARD = [
     BOARD + " and more",
     BOARD + "}",
     BOARD + BOARD,
+    BOARD + ',"arrivals":[]',
+    BOARD + ',"closed":true}',
+    BOARD + '],"more":[1',
     f"{BOARD},{BOARD}",
     f"[{BOARD}]",
     BOARD.replace('"', "'"),
@@ -43,6 +48,42 @@ def test_a_board_that_is_not_wholly_valid_gives_nothing(spark):
     assert set(values(board_payload_audit(polls), "is_valid", "n_arrivals")) == {(False, None)}
 
 
+@pytest.mark.parametrize("rest", [',"error":"x"', ',"closed":true}', '],"x":[1', ",[]"])
+def test_no_feed_accepts_anything_after_its_value(spark, rest):
+    def polls(feed: str, payload):
+        return frame(spark, feed, [poll(1, payload), poll(2, json.dumps(payload) + rest)])
+
+    forecasts = polls("forecast_polls", [{"hourly": {"time": ["2026-03-05T10:00"]}}])
+    assert values(flatten_forecast(forecasts), "poll_id") == [1]
+    assert values(forecast_payload_audit(forecasts), "location_no") == [0, -1]
+    answers = flatten_status(polls("status_polls", [{"status": "Landed"}]))
+    assert values(answers, "op_status") == ["Landed", "Unknown"]
+    observed = polls("observation_polls", {"dt": 1, "main": {}, "wind": {}})
+    assert values(flatten_observations(observed), "poll_id") == [1]
+    texts = ['[{"status":"a"}]', '[{"status":"a"}]' + rest, '{"status":"a"}' + rest]
+    runs = extracts(spark, *({"api_payload": text} for text in texts))
+    assert values(json_records(runs), "extract_id") == [0]
+
+
+def test_an_element_that_is_no_object_is_a_row_of_nulls(spark):
+    mixed = [{"status": 'a"{'}, 7, json.dumps({"status": "text"}), None, [{}], {"STATUS": "b"}]
+    runs = [{"api_payload": json.dumps(api), "csv_text": "status\nc"} for api in (mixed, [1], [])]
+    records = extract_records(extracts(spark, *runs))
+    assert values(records, "record_source", "status", by=["extract_id", "record_no"]) == [
+        ("api", 'a"{'),
+        *[("api", None)] * 4,
+        ("api", "b"),
+        ("api", None),
+        ("csv", "c"),
+    ]
+
+
+def test_a_hub_whose_only_usable_poll_is_its_oldest(spark):
+    failed = [poll(n, None, "11:00") for n in range(2, 12)]
+    polls = [poll(1, BOARD, "10:00"), *failed, poll(20, BOARD, airport_iata="FAR")]
+    assert values(live_board(frame(spark, "board_polls", polls)), "poll_id") == [1, 1, 20, 20]
+
+
 def test_board_entries_are_numbered_through_both_lists(spark):
     ends = {"departure": {"airport": {"icao": "FROM"}}, "arrival": {"airport": {"icao": "TO"}}}
     landed = poll(1, {"arrivals": [ends], "departures": [ends, None], "notice": "hello"})
