@@ -11,21 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.models.training import Method
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
+from flightlens.plans.deployment import current_models, deploy_trees, rescore
 from flightlens.plans.learning import retrain
+from flightlens.plans.older_feeds import load_older_feeds
+from flightlens.plans.requests import answer_from_warehouse, stored_answers
 from flightlens.plans.serving import VIEWS, Views
 from flightlens.plans.warehouse import Warehouse
 from flightlens.queries.catalog import QUERIES
 from flightlens.session import build_session
 from flightlens.sources.inputs import Inputs
 from flightlens.streaming import cycle, state, windows
+from flightlens.streaming.operations import operate
 from flightlens.streaming.runner import Pace
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _FOLDERS = {"--data": "folder with the input tables", "--warehouse": "folder of the stored tables"}
+_OUT = "new folder for the result; else its first rows print"
 
 STREAMS = {
-    "cycle": cycle.keep_refreshing,
     "features": windows.keep_live_features,
     "predictions": windows.keep_live_predictions,
     "status": state.keep_status,
@@ -63,11 +67,19 @@ def _parser() -> argparse.ArgumentParser:
     options = command("retrain", _retrain)
     options.add_argument("--method", choices=get_args(Method), default="additive")
 
-    options = command("stream", _stream)
-    options.add_argument("name", choices=STREAMS)
-    options.add_argument("--interval", type=int, default=30, help="minutes between batches")
-    options.add_argument("--drain", action="store_true", help="stop when nothing is left")
-    options.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
+    options = command("deploy", _deploy)
+    options.add_argument("--metadata", required=True, help="JSON file with inputs and thresholds")
+
+    command("score", _score)
+    command("answer", _answer).add_argument("--out", help=_OUT)
+    command("older-feeds", _older_feeds).add_argument("--only", choices=("flights", "weather"))
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=["cycle", *STREAMS])
+    for options in (stream, command("operate", _operate)):
+        options.add_argument("--interval", type=int, default=30, help="minutes between batches")
+        options.add_argument("--drain", action="store_true", help="stop when nothing is left")
+        options.add_argument("--files-per-batch", type=int, help="most files of a feed per batch")
 
     view = command("view", _view, ["--warehouse"])
     view.add_argument("name", choices=VIEWS)
@@ -78,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
 
     for options in (view, query):
-        options.add_argument("--out", help="new folder for the result; else its first rows print")
+        options.add_argument("--out", help=_OUT)
     return parser
 
 
@@ -94,11 +106,44 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     retrain(Warehouse(spark, args.warehouse), features, args.method)
 
 
+def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the data folder's trees under a metadata file, and rescore the stored features."""
+    trees = Inputs(spark, args.data).read("model_trees")
+    deploy_trees(Warehouse(spark, args.warehouse), trees, args.metadata)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rescore the stored features with the models in service."""
+    rescore(Warehouse(spark, args.warehouse), Inputs(spark, args.data))
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the data folder's prediction and what-if requests from the stored tables."""
+    data, warehouse = Analysis(spark, args.data), Warehouse(spark, args.warehouse)
+    answer_from_warehouse(warehouse, data.requests, current_models(warehouse, data.inputs))
+    _deliver(stored_answers(warehouse), args.out)
+
+
+def _older_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the older flight and weather feeds into their raw and cleaned tables."""
+    feeds = {"flights": args.only != "weather", "weather": args.only != "flights"}
+    load_older_feeds(Warehouse(spark, args.warehouse), Inputs(spark, args.data), **feeds)
+
+
+def _operate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bootstrap, then keep the same tables current with the live cycle."""
+    pace = Pace(args.interval, args.drain, args.files_per_batch)
+    operate(Warehouse(spark, args.warehouse), args.data, pace)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current as polls land."""
     pace = Pace(args.interval, args.drain, args.files_per_batch)
-    start = STREAMS[args.name]
-    start(Warehouse(spark, args.warehouse), Inputs(spark, args.data), pace).awaitTermination()
+    warehouse, inputs = Warehouse(spark, args.warehouse), Inputs(spark, args.data)
+    if args.name == "cycle":
+        cycle.refresh(warehouse, inputs, pace)
+    else:
+        STREAMS[args.name](warehouse, inputs, pace).awaitTermination()
 
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:

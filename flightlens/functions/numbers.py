@@ -74,6 +74,13 @@ def round_ratio(numerator: str, denominator: str, places: int) -> str:
 
 
 def round_even(value: str, places: int) -> str:
-    """The value rounded half to even."""
+    """The exact value rounded half to even, to at most seven places.
+
+    Scaling can round a value onto a half that it is not on. The two halves of its digits scale
+    without error, so together they tell on which side it really lies.
+    """
     scale = double(10**places)
-    return f"(rint(({value}) * {scale}) / {scale} + 0D)"
+    scaled, head = f"(({value}) * {scale})", f"double(float({value}))"
+    error = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
+    nudge = f"IF(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) / 4, 0D)"
+    return f"(rint({scaled} + {nudge}) / {scale} + 0D)"

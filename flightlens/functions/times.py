@@ -9,7 +9,8 @@ HUB_ZONE = "Europe/Berlin"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Durations in microseconds.
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
@@ -72,7 +73,7 @@ def minutes_between(start: str, end: str) -> str:
 
 def whole_micros(minutes: str) -> str:
     """Minutes as a whole number of microseconds, whose sums do not depend on their order."""
-    return f"rint({minutes} * {double(MINUTE)})"
+    return f"bigint(rint({minutes} * {double(MINUTE)}))"
 
 
 def utc_date(time: str) -> str:
@@ -80,6 +81,12 @@ def utc_date(time: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400D)))"
 
 
+def on_utc_date(time: str, day: date) -> str:
+    """Whether the time lies on a UTC date, as a range that a file scan can use."""
+    start = datetime(day.year, day.month, day.day)
+    return f"({time} >= {instant(start)} AND {time} < {shifted(instant(start), DAY)})"
+
+
 def utc_hour(time: str) -> str:
     """The UTC clock hour, from 0 to 23."""
     return f"int(pmod(unix_micros({time}), {DAY}L) DIV {HOUR}L)"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from flightlens.functions.delays import MINOR_DELAY
 from flightlens.functions.numbers import compiled_apart, finite_or
 from flightlens.functions.text import quoted
 from flightlens.operators.columns import project
@@ -15,6 +17,13 @@ from flightlens.operators.history import HISTORY, PREVIOUS_LEG
 from flightlens.operators.weather import WEATHER_FLAGS
 
 MISSING_TEXT = "__MISSING__"
+METADATA_FILE = "metadata.json"
+# The settings of a metadata file, and the field that each fills.
+_SETTINGS = {
+    "bin15_best_valid": "threshold_15",
+    "bin30_best_valid": "threshold_30",
+    "reg_train_delay_min": "least_minutes",
+}
 
 # The deployed models' inputs, in the order in which they were trained.
 IDENTITY = (
@@ -73,22 +82,35 @@ FEATURE_GROUPS = {
 
 @dataclass(frozen=True)
 class ModelMetadata:
-    """A model set's inputs in order, which of them are text, and its decision thresholds."""
+    """A model set's inputs in order, which of them are text, and how its outputs are read.
+
+    ``least_minutes`` is the least that a flight is shown with once the 15-minute flag is raised.
+    """
 
     inputs: tuple[str, ...]
     text_inputs: tuple[str, ...]
     threshold_15: float = 0.3
     threshold_30: float = 0.4
+    least_minutes: float = MINOR_DELAY
 
     @property
     def numeric_inputs(self) -> tuple[str, ...]:
         return tuple(name for name in self.inputs if name not in self.text_inputs)
 
     @classmethod
-    def from_dict(cls, document: dict) -> ModelMetadata:
-        """From a parsed JSON document with the fields of this class."""
-        loaded = cls(**document)
-        return replace(loaded, inputs=tuple(loaded.inputs), text_inputs=tuple(loaded.text_inputs))
+    def from_document(cls, document: dict) -> ModelMetadata:
+        """From a parsed metadata file. A setting that is no finite number keeps its default."""
+        given = {field: document.get(name) for name, field in _SETTINGS.items()}
+        settings = {
+            field: value
+            for field, value in given.items()
+            if type(value) in (int, float) and abs(value) <= sys.float_info.max
+        }
+        return cls(tuple(document["inputs"]), tuple(document.get("text_inputs", ())), **settings)
+
+    def to_document(self) -> dict:
+        settings = {name: getattr(self, field) for name, field in _SETTINGS.items()}
+        return {"inputs": self.inputs, "text_inputs": self.text_inputs, **settings}
 
 
 DEPLOYED = ModelMetadata(

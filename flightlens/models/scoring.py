@@ -1,14 +1,17 @@
 """From model outputs to the prediction that users see, whichever models gave them."""
 
+import json
+import posixpath
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.functions.delays import MAJOR_DELAY, MINOR_DELAY
+from flightlens.functions.delays import MAJOR_DELAY
 from flightlens.functions.numbers import double, finite_or, flag, round_even
-from flightlens.models.inputs import ModelMetadata
+from flightlens.models.inputs import METADATA_FILE, ModelMetadata
 from flightlens.operators.causes import with_cause
 from flightlens.operators.columns import derive
+from flightlens.sources.folders import Folder
 
 # The three models of a set: the label of each classifier, and the column that each model fills.
 CLASSIFIER_LABELS = {"bin15": "y_bin15", "bin30": "y_bin30"}
@@ -39,6 +42,20 @@ class DelayModels(Protocol):
         """Add or replace ``p_delay_15``, ``p_delay_30`` and ``minutes_pred``."""
 
 
+def read_metadata(spark: SparkSession, path: str) -> dict:
+    """The parsed JSON of a metadata file. Fails if there is none."""
+    folder, name = posixpath.split(path)
+    if (text := Folder(spark, folder or ".").read_text(name)) is None:
+        raise MissingModelError(f"no model metadata at {path}")
+    return json.loads(text)
+
+
+def write_metadata(spark: SparkSession, folder: str, document: dict) -> str:
+    """Write a folder's metadata file, and return its path."""
+    Folder(spark, folder).write(METADATA_FILE, json.dumps(document, indent=1).encode())
+    return f"{folder}/{METADATA_FILE}"
+
+
 def delay_flags(metadata: ModelMetadata) -> dict[str, str]:
     """The two flags, each raised when its own probability reaches its threshold."""
     return {
@@ -56,13 +73,13 @@ def score_flights(features: DataFrame, models: DelayModels) -> DataFrame:
     outputs = derive(
         models.predict(features), **{name: finite_or(name, "0D") for name in MODEL_OUTPUTS.values()}
     )
-    flags = delay_flags(models.metadata)
+    flags, least = delay_flags(models.metadata), double(models.metadata.least_minutes)
     return derive(
         outputs,
         **flags,
         minutes_ui=f"""CASE
             WHEN {flags["pred_delay_30"]} = 1 THEN greatest(minutes_pred, {MAJOR_DELAY})
-            WHEN {flags["pred_delay_15"]} = 1 THEN greatest(minutes_pred, {MINOR_DELAY})
+            WHEN {flags["pred_delay_15"]} = 1 THEN greatest(minutes_pred, {least})
             ELSE 0 END""",
     )
 

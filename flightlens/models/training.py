@@ -7,11 +7,10 @@ alternative when inputs interact, at the price of several passes per tree.
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import partial
@@ -40,8 +39,15 @@ from flightlens.functions.delays import MINOR_DELAY
 from flightlens.functions.numbers import clip, compiled_apart, double, logistic, total
 from flightlens.functions.times import EPOCH, utc_date
 from flightlens.models.encoding import Encoder
-from flightlens.models.inputs import TRAINABLE, ModelMetadata
-from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, REGRESSOR, MissingModelError
+from flightlens.models.inputs import METADATA_FILE, TRAINABLE, ModelMetadata
+from flightlens.models.scoring import (
+    CLASSIFIER_LABELS,
+    MODEL_OUTPUTS,
+    REGRESSOR,
+    MissingModelError,
+    read_metadata,
+    write_metadata,
+)
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.labels import DELAY_RANGE, LABELS
 from flightlens.sources.folders import Folder
@@ -147,27 +153,31 @@ class TrainedModels:
 
     def save(self, folder: str) -> None:
         """Write to a new folder. The metadata comes last, so a set that has it is complete."""
-        for name, model in self.models.items():
-            model.save(f"{folder}/{name}")
-        self.encoder.baselines.write.parquet(f"{folder}/baselines")
-        document = asdict(self.metadata) | {"method": self.method, "effects": self.encoder.effects}
-        one_row = self.encoder.baselines.sparkSession.range(1, numPartitions=1)
-        one_row.select(F.lit(json.dumps(document))).write.text(f"{folder}/metadata")
+        spark = self.encoder.effects.sparkSession
+        side_by_side(
+            spark,
+            lambda: self.encoder.baselines.write.parquet(f"{folder}/baselines"),
+            lambda: self.encoder.effects.write.parquet(f"{folder}/effects"),
+            *(partial(model.save, f"{folder}/{name}") for name, model in self.models.items()),
+        )
+        write_metadata(spark, folder, self.metadata.to_document() | {"method": self.method})
 
     @classmethod
     def load(
         cls, spark: SparkSession, folder: str, names: Sequence[str] = ALL_MODELS
     ) -> TrainedModels:
         """Read a saved set. Fails if one of the named models or the metadata is missing."""
-        parts = (*names, "metadata")
-        if missing := [part for part in parts if not Folder(spark, f"{folder}/{part}").exists()]:
+        document = read_metadata(spark, f"{folder}/{METADATA_FILE}")
+        if missing := [name for name in names if not Folder(spark, f"{folder}/{name}").exists()]:
             raise MissingModelError(f"{folder} lacks {', '.join(missing)}")
-        document = json.loads(spark.read.text(f"{folder}/metadata").first().value)
-        method, effects = document.pop("method"), document.pop("effects")
-        baselines = spark.read.parquet(f"{folder}/baselines")
-        encoder = Encoder(ModelMetadata.from_dict(document), baselines, effects)
-        models = {name: _model_class(name, method).load(f"{folder}/{name}") for name in names}
-        return cls(encoder, method, models)
+        method = document["method"]
+        baselines, effects, *models = side_by_side(
+            spark,
+            *(partial(spark.read.parquet, f"{folder}/{name}") for name in ("baselines", "effects")),
+            *(partial(_model_class(name, method).load, f"{folder}/{name}") for name in names),
+        )
+        encoder = Encoder(ModelMetadata.from_document(document), baselines, effects)
+        return cls(encoder, method, dict(zip(names, models)))
 
 
 def _estimator(name: str, method: Method) -> Estimator:

@@ -1,59 +1,112 @@
-"""The deployed models: sums of symmetric trees, scored as native column expressions.
+"""The deployed models: sums of symmetric trees, scored by folding over them as data.
 
 A symmetric tree asks one question per level. The answers, read as the bits of a number, index its
-leaves, so a tree is a few comparisons and one array lookup. Scoring needs no join and no shuffle.
+leaves. All trees of a model travel as one array, so the plan has the same few expressions for ten
+trees as for ten thousand, and scoring needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from flightlens.functions.numbers import compiled_apart, double, logistic, total
+from flightlens.functions.numbers import logistic
 from flightlens.models.inputs import DEPLOYED, ModelMetadata, input_values
-from flightlens.models.scoring import MODEL_OUTPUTS, REGRESSOR, MissingModelError
-from flightlens.operators.columns import derive
+from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, MissingModelError
+from flightlens.operators.columns import derive, summarize
+from flightlens.sources.scratch import materialize
 
-# Trees become part of the query plan, so their number is checked when they are loaded.
-MAX_TREES = 5000
+# About this many borders and leaves are loaded at a time. Larger models take several passes.
+NUMBERS_PER_PASS = 1_000_000
+
+_TREES_TYPE = """array<struct<
+    tests: array<struct<input: int, border: double, bit: int>>, leaves: array<double>>>"""
+# No array has this many leaves, so a test at this level or deeper that holds always yields 0.
+_DEEPEST_LEVEL = 30
 
 
 @dataclass(frozen=True)
 class TreeModels:
     """The trees of the three models, as rows of the ``model_trees`` table."""
 
-    trees: dict[str, list[Row]]
-    metadata: ModelMetadata = DEPLOYED
+    trees: DataFrame
+    metadata: ModelMetadata
+    passes: int
 
     @classmethod
-    def load(cls, model_trees: DataFrame, metadata: ModelMetadata = DEPLOYED) -> TreeModels:
-        """Read the three models. Fails if one has no tree."""
-        rows = model_trees.limit(MAX_TREES + 1).collect()
-        if len(rows) > MAX_TREES:
-            raise ValueError(f"the models have more than {MAX_TREES} trees")
-        rows.sort(key=lambda tree: tree.tree_id)
-        trees = {name: [tree for tree in rows if tree.model_name == name] for name in MODEL_OUTPUTS}
-        if missing := [name for name, found in trees.items() if not found]:
+    def load(
+        cls,
+        model_trees: DataFrame,
+        metadata: ModelMetadata = DEPLOYED,
+        numbers_per_pass: int = NUMBERS_PER_PASS,
+    ) -> TreeModels:
+        """Measure the three models. Fails if one has no tree."""
+        trees = model_trees.where(F.col("model_name").isin(*MODEL_OUTPUTS))
+        numbers = "sum(1 + array_size(split_borders) + array_size(leaf_values))"
+        sizes = dict(summarize(trees, ["model_name"], numbers=numbers).collect())
+        if missing := [name for name in MODEL_OUTPUTS if name not in sizes]:
             raise MissingModelError(f"no trees for {', '.join(missing)}")
-        return cls(trees, metadata)
+        return cls(trees, metadata, math.ceil(sum(sizes.values()) / numbers_per_pass))
 
     def predict(self, features: DataFrame) -> DataFrame:
         values = input_values(features, self.metadata)
         numbers = {name: values[name] for name in self.metadata.numeric_inputs}
-        outputs = {}
-        for name, trees in self.trees.items():
-            score = compiled_apart(total([_leaf(tree, numbers) for tree in trees]))
-            outputs[MODEL_OUTPUTS[name]] = score if name == REGRESSOR else logistic(score)
-        return derive(features, **outputs)
-
-
-def _leaf(tree: Row, numbers: dict[str, str]) -> str:
-    """The tree's value. An unknown input reads 0, a test without a border fails, a gap yields 0."""
-    bits = [
-        f"IF({numbers.get(name, '0D')} > {double(border)}, {1 << level}, 0)"
-        for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders))
-        if border is not None
-    ]
-    leaves = ", ".join(double(value or 0) for value in tree.leaf_values or [0])
-    return f"coalesce(get(array({leaves}), {' | '.join(bits) or 0}), 0D)"
+        rows = features.withColumns(_sums(self._first_share, numbers))
+        for number in range(1, self.passes):
+            more = _sums(self._share(number), numbers)
+            rows = materialize(rows).withColumns({name: F.col(name) + more[name] for name in more})
+        probabilities = (MODEL_OUTPUTS[name] for name in CLASSIFIER_LABELS)
+        return derive(rows, **{name: logistic(name) for name in probabilities})
+
+    @cached_property
+    def _first_share(self) -> list[Row]:
+        return self._share(0)
+
+    def _share(self, number: int) -> list[Row]:
+        share = self.trees.where(f"pmod(xxhash64(tree_id), {self.passes}) = {number}")
+        return sorted(share.collect(), key=lambda tree: tree.tree_id)
+
+
+def _sums(trees: list[Row], numbers: dict[str, str]) -> dict[str, Column]:
+    return {
+        output: _sum([tree for tree in trees if tree.model_name == name], numbers)
+        for name, output in MODEL_OUTPUTS.items()
+    }
+
+
+def _sum(trees: list[Row], numbers: dict[str, str]) -> Column:
+    """An unknown input reads 0, a test without a border fails, and a missing leaf yields 0."""
+    places = {"0D": 0}
+
+    def described(tree: Row) -> dict:
+        tests = [
+            {
+                "input": places.setdefault(numbers.get(name, "0D"), len(places)),
+                "border": border,
+                "bit": 1 << min(level, _DEEPEST_LEVEL),
+            }
+            for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders))
+            if border is not None
+        ]
+        return {"tests": tests, "leaves": tree.leaf_values}
+
+    forest = F.from_json(F.lit(json.dumps([described(tree) for tree in trees])), _TREES_TYPE)
+
+    def score(inputs: Column) -> Column:
+        def answer(index: Column, test: Column) -> Column:
+            holds = inputs[test["input"]] > test["border"]
+            return F.call_function("if", holds, index.bitwiseOR(test["bit"]), index)
+
+        def add(total: Column, tree: Column) -> Column:
+            leaf = F.get(tree["leaves"], F.aggregate(tree["tests"], F.lit(0), answer))
+            return F.coalesce(total + leaf, total)
+
+        return F.aggregate(forest, F.lit(0.0), add)
+
+    # As the argument of a lambda, the inputs are worked out once per row and not once per test.
+    return F.transform(F.expr(f"array(array({', '.join(places)}))"), score)[0]

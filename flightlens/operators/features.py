@@ -77,10 +77,10 @@ def build_features(
     return with_weather_flags(with_side_weather(with_delays(rows), weather.other))
 
 
-def operational_features(flights: DataFrame) -> DataFrame:
+def operational_features(flights: DataFrame, hub_by_hub: bool = False) -> DataFrame:
     """Those features of both passes that follow from the board rows alone."""
     labelled = label_flights(flights)
-    rows = _with_past(labelled, hub_by_hub=False)
+    rows = _with_past(labelled, hub_by_hub)
     return _finished(look_up(rows, _hub_hours(labelled, daily=None), *HUB_HOUR), fill=True)
 
 

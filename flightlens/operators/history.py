@@ -1,13 +1,13 @@
 """What earlier flights say about a flight: its aircraft's last leg, its route and its airline.
 
-All functions take labelled flights. Delays are summed as whole microseconds, so that a mean does
-not depend on how the rows were split over tasks.
+All functions take labelled flights. Delays are summed as integers, whole seconds apart from their
+microseconds, so that no sum overflows and no mean depends on how the rows were split over tasks.
 """
 
 from pyspark.sql import DataFrame
 
 from flightlens.functions.numbers import double, flag
-from flightlens.functions.times import HOUR, MINUTE, shifted, whole_micros
+from flightlens.functions.times import HOUR, MINUTE, SECOND, shifted, whole_micros
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.keyed import look_up
 from flightlens.operators.labels import FLIGHT_ORDER
@@ -37,7 +37,11 @@ FILLED_HISTORY = {
 MIN_ROUTE_FLIGHTS, MIN_AIRLINE_FLIGHTS = 10, 20
 
 # What one flight adds to the totals from which the means are taken.
-_DELAY_AMOUNTS = {"_delay": whole_micros("y_delay_min"), "_known": flag("y_delay_min IS NOT NULL")}
+_DELAY_AMOUNTS = {
+    "_seconds": f"{whole_micros('y_delay_min')} DIV {SECOND}",
+    "_micros": f"{whole_micros('y_delay_min')} % {SECOND}",
+    "_known": flag("y_delay_min IS NOT NULL"),
+}
 _AMOUNTS = {**_DELAY_AMOUNTS, "_late": "y_bin15", "_flights": "1"}
 DELAY_SUMS = {name: f"sum({amount})" for name, amount in _AMOUNTS.items()}
 
@@ -150,7 +154,8 @@ def _with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
 
 
 def _mean_delay(minimum: int) -> str:
-    return f"IF(_known >= {minimum}, _delay / (_known * {double(MINUTE)}), NULL)"
+    delay = f"(_seconds * {double(SECOND)} + _micros)"
+    return f"IF(_known >= {minimum}, {delay} / (_known * {double(MINUTE)}), NULL)"
 
 
 def _late_rate(minimum: int) -> str:

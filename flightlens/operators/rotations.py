@@ -1,12 +1,13 @@
 """How delay travels with an aircraft through its day.
 
 A rotation is one tail's flights on one UTC date. Where a whole rotation is walked, the flights at
-one instant (codeshares and repeats) are first reduced to a single leg, so the clock bounds its
-length even for a placeholder tail.
+one instant (codeshares and repeats) are first reduced to a single leg, and the long day of a
+placeholder tail is cut into slices.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from flightlens.functions.delays import (
     Claim,
@@ -15,20 +16,19 @@ from flightlens.functions.delays import (
     route_text,
     telling_claims,
 )
-from flightlens.functions.numbers import double, round_ratio
+from flightlens.functions.numbers import double, flag, round_ratio
 from flightlens.functions.times import MINUTE, utc_date, whole_micros
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.keyed import first_per_key
 from flightlens.operators.knock_on import DECAY
 from flightlens.operators.neighbours import Timeline, join_following
+from flightlens.operators.series import Series
 from flightlens.sources.scratch import materialize
 
 ROTATION = ("aircraft_modes", "rotation_date")
 # A board delay is passed on to later legs only from this many minutes.
 BOARD_DELAY_FROM = 15
 
-_IN_ROTATION = f"PARTITION BY {', '.join(ROTATION)} ORDER BY sched_utc"
-
 
 def next_rotations(flights: DataFrame, legs: int = 2) -> DataFrame:
     """For each labelled flight, the next flights of the same aircraft on the same day."""
@@ -61,7 +61,7 @@ def delay_propagation(flights: DataFrame, legs: int = 2) -> DataFrame:
     )
     # Microseconds times ten-thousandths is a whole number, so exact halves are seen as such.
     estimate = round_ratio(
-        f"{whole_micros('own_delay')} * rint(p_delay_15 * 10000) * {DECAY.numerator}",
+        f"rint(own_delay * {double(MINUTE)}) * rint(p_delay_15 * 10000) * {DECAY.numerator}",
         double(MINUTE * 10_000 * DECAY.denominator),
         1,
     )
@@ -86,37 +86,33 @@ def rotation_cascade(flights: DataFrame) -> DataFrame:
     """Carry delay through each whole rotation, for any number of hops.
 
     A leg without a delay of its own inherits from the leg before. Unrolled, that is the last own
-    delay times the product of the factors of all legs since, which windows give without iterating.
+    delay times the factors of all legs since: a difference of running sums of their logarithms.
     """
-    legs = derive(
-        _with_own_delay(_legs(flights)),
-        leg_no=f"row_number() OVER ({_IN_ROTATION})",
-        spell=f"count(own_delay) OVER ({_IN_ROTATION})",
-    )
-    in_spell = Window.partitionBy(*ROTATION, "spell").orderBy("leg_no")
-    earlier = in_spell.rowsBetween(Window.unboundedPreceding, -1)
-    carried = legs.withColumns(
-        {
-            "origin_delay": F.first("own_delay").over(in_spell),
-            "hops": F.row_number().over(in_spell) - 1,
-            "kept": F.product(F.col("p_delay_15") * float(DECAY)).over(earlier),
-        }
-    )
+    own = ("flight_id", "sched_utc", "own_delay", "own_source", "p_delay_15")
+    legs = materialize(_with_own_delay(_legs(flights)).select(*ROTATION, *own))
+    series = Series.over(legs, ROTATION, ["sched_utc"])
+    amounts = {"legs": "1", "zeros": flag("p_delay_15 = 0"), "logs": "ln(p_delay_15)"}
+    totals = series.running_totals(legs, **amounts)
+    mark = f"IF(own_delay IS NULL, NULL, struct(own_delay, {', '.join(amounts)}))"
+    marked = replace(series, source=totals).preceding(totals, mark, "before")
+    hops = "int(legs - origin.legs)"
+    kept = f"exp(logs - origin.logs) * pow({double(DECAY)}, {hops})"
     return project(
-        carried,
+        derive(marked, origin=f"coalesce({mark}, before[0])"),
         "flight_id",
         "aircraft_modes",
-        "leg_no",
-        cascade_delay_min="origin_delay * coalesce(kept, 1)",
-        delay_source="IF(spell > 0 AND hops > 0, 'model_propagation', own_source)",
-        hops="IF(spell > 0, hops, NULL)",
+        leg_no="int(legs + 1)",
+        cascade_delay_min=f"origin.own_delay * IF(zeros > origin.zeros, 0D, {kept})",
+        delay_source=f"IF({hops} > 0, 'model_propagation', own_source)",
+        hops=hops,
     )
 
 
 def reactionary_chains(flights: DataFrame) -> DataFrame:
     """Unbroken runs of two or more late legs in a rotation, traced back to the first."""
+    legs = _legs(flights).select(*ROTATION, "flight_id", "sched_utc", "y_delay_min", "y_bin15")
     # The legs of one run have the same number of punctual legs before them.
-    legs = derive(_legs(flights), run=f"count_if(y_bin15 = 0) OVER ({_IN_ROTATION})")
+    legs = Series.over(legs, ROTATION, ["sched_utc"]).running_totals(legs, run="1 - y_bin15")
     delay = whole_micros("y_delay_min")
     chains = summarize(
         legs.where("y_bin15 = 1"),

@@ -5,13 +5,45 @@ The flights come from ``snapshots.sighted_flights``. All inputs are read more th
 
 from pyspark.sql import DataFrame
 
-from flightlens.operators.columns import derive, project
+from flightlens.functions.times import utc_date
+from flightlens.operators.columns import conform, derive, project, summarize
 from flightlens.operators.keyed import first_per_key, look_up, with_keys_of
+from flightlens.operators.labels import label_flights
 from flightlens.operators.neighbours import Timeline, join_as_of
 from flightlens.operators.snapshots import SNAPSHOT_KEY
+from flightlens.schemas import HUB_FORECASTS, SIGHTED_DAYS
 from flightlens.sources.status import STATUS_KEY
 
 
+def mark_due(
+    days: DataFrame, entries: DataFrame, forecast: DataFrame, answers: DataFrame
+) -> DataFrame:
+    """Note newly stored polls in the table of the UTC days on which flights were sighted.
+
+    A poll can only change flights that were last seen at or after its own time. So ``due_since``
+    is the earliest poll about the day that snapshots have not yet taken in, or null if none is.
+    """
+    seen = {"last_seen_at": "fetched_at", "due_since": "fetched_at"}
+    boards = project(label_flights(entries), flight_date=utc_date("sched_utc"), **seen)
+    statuses = conform(derive(answers, due_since="fetched_at"), SIGHTED_DAYS)
+    (earliest,) = forecast.selectExpr("unix_micros(min(fetched_at))").first()
+    any_forecast = "NULL" if earliest is None else f"timestamp_micros({earliest}L)"
+    marked = summarize(
+        days.unionByName(boards).unionByName(statuses),
+        ["flight_date"],
+        last_seen_at="max(last_seen_at)",
+        due_since=f"least(min(due_since), {any_forecast})",
+    )
+    sighted = marked.where("flight_date IS NOT NULL AND last_seen_at IS NOT NULL")
+    return derive(sighted, due_since="IF(due_since <= last_seen_at, due_since, NULL)")
+
+
+def due_flights(flights: DataFrame, days: DataFrame) -> DataFrame:
+    """The flights, with their UTC ``flight_date``, that were last seen since their day is due."""
+    dated = look_up(derive(flights, flight_date=utc_date("sched_utc")), days, "flight_date")
+    return dated.where("last_seen.fetched_at >= due_since").drop("due_since", "last_seen_at")
+
+
 def with_status_then(flights: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the newest status answer that had been fetched by then."""
     known = answers.select(*STATUS_KEY, "poll_id", "fetched_at", "op_status", "confirmed_delay_min")
@@ -19,19 +51,41 @@ def with_status_then(flights: DataFrame, answers: DataFrame) -> DataFrame:
     return derive(rows, op_status="live.op_status", confirmed_delay_min="live.confirmed_delay_min")
 
 
-def with_weather_then(flights: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Add the hub's weather at the prediction hour, from its newest forecast by then alone."""
-    polls = project(forecast, "poll_id", "fetched_at", last_hub="airport_iata").distinct()
-    rows = join_as_of(_seen(flights), _fetched(polls), ["last_hub"], "horizon")
+def hub_forecasts(forecast: DataFrame) -> DataFrame:
+    """Of flattened forecasts, each poll's hours at the hub, and one row without an hour.
+
+    That row records the poll itself, which replaces the ones before it even for hours that it
+    lacks.
+    """
     at_hub = forecast.where("location_no = 0 AND hour_utc IS NOT NULL")
+    hours = first_per_key(at_hub, ["poll_id", "hour_utc"], "hour_no DESC").select(*HUB_FORECASTS)
+    polls = forecast.select("poll_id", "airport_iata", "fetched_at").distinct()
+    return hours.unionByName(polls, allowMissingColumns=True)
+
+
+def forecast_in_force(moments: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per ``airport_iata`` and ``fetched_at`` of the moments, the newest ``forecast_id`` then."""
+    asking = Timeline(moments.select("airport_iata", "fetched_at").distinct(), "fetched_at", "0")
+    polls = forecast.select("airport_iata", "fetched_at", "poll_id").distinct()
+    found = join_as_of(asking, _fetched(polls), ["airport_iata"], "horizon")
+    return project(found, "airport_iata", "fetched_at", forecast_id="horizon.poll_id")
+
+
+def with_weather_then(flights: DataFrame, forecasts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the hub's weather at the prediction hour, from its newest ``hub_forecasts`` poll by then.
+
+    ``wanted`` has the same flights in a form that is cheap to read.
+    """
+    seen = {"airport_iata": "last_hub", "fetched_at": "last_seen.fetched_at"}
+    rows = look_up(flights, forecast_in_force(project(wanted, **seen), forecasts), **seen)
     hours = project(
-        first_per_key(at_hub, ["poll_id", "hour_utc"], "hour_no DESC"),
-        "poll_id",
+        forecasts,
+        forecast_id="poll_id",
         ref_hour_utc="hour_utc",
         wx_hub_weather_code="weather_code",
         wx_hub_precipitation="precipitation",
     )
-    return look_up(rows, hours, "ref_hour_utc", poll_id="horizon.poll_id")
+    return look_up(rows, hours, "forecast_id", "ref_hour_utc")
 
 
 def with_stored_prediction(

@@ -1,5 +1,7 @@
 """Delay snapshots: one current row per flight, reconciled from status feed, board and model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from flightlens.functions.delays import (
@@ -25,6 +27,7 @@ BOARD_COLUMNS = (*SNAPSHOT_KEY, *_IDENTITY, "resolved_delay_min", "delay_status"
 
 _IDENTIFIED = "number_raw IS NOT NULL AND sched_utc IS NOT NULL"
 _SIGHTING = "struct(fetched_at, poll_id, entry_no)"
+_SIGHTED_IDENTITY = ("airport_iata", "movement", "airline_iata", "other_airport_icao")
 _OPTIONAL_SOURCES = {"op_status": "string", "confirmed_delay_min": "double", "minutes_ui": "double"}
 _SNAPSHOT_NAMES = {
     "other_airport_icao": "destination",
@@ -76,21 +79,23 @@ def sighted_flights(entries: DataFrame) -> DataFrame:
 
     Its first sighting says what the flight is, and its last how late it is.
     """
-    identity = ("airport_iata", "movement", "airline_iata", "other_airport_icao")
     sightings = project(
         label_flights(entries),
         *SNAPSHOT_KEY,
-        *identity,
+        *_SIGHTED_IDENTITY,
         "ref_hour_utc",
         "y_delay_min",
         last_hub="airport_iata",
         first_seen=_SIGHTING,
         last_seen=_SIGHTING,
     )
-    set_once = (*identity, "first_seen")
-    return fold_versions(
-        sightings.where(_IDENTIFIED), SNAPSHOT_KEY, set_once, "first_seen", "last_seen"
-    )
+    return merge_sighted_flights(sightings.where(_IDENTIFIED))
+
+
+def merge_sighted_flights(*sighted: DataFrame) -> DataFrame:
+    """One row per flight, from its first and its last sighting in any of the tables."""
+    together, set_once = reduce(DataFrame.unionByName, sighted), (*_SIGHTED_IDENTITY, "first_seen")
+    return fold_versions(together, SNAPSHOT_KEY, set_once, "first_seen", "last_seen")
 
 
 def board_snapshots(entries: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ import math
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.numbers import double
-from flightlens.functions.times import HUB_ZONE, MINUTE, local_date, utc_date, whole_micros
+from flightlens.functions.times import HOUR, HUB_ZONE, floored, local_date, utc_date
 from flightlens.operators.columns import derive, project, summarize
+from flightlens.operators.history import DELAY_SUMS, baselines
+from flightlens.operators.keyed import first_per_key, look_up
 
 _OPERATED = "NOT codeshare_status <=> 'IsCodeshared'"
 # The quantile sketch is off by at most one part in this many of the rows.
@@ -44,17 +45,33 @@ def airline_punctuality(flights: DataFrame, zone: str = HUB_ZONE) -> DataFrame:
         n_flights="count(*)",
         n_late15="sum(y_bin15)",
         n_late30="sum(y_bin30)",
-        mean_delay_min=f"sum({whole_micros('y_delay_min')}) / (count(*) * {double(MINUTE)})",
-        late15_rate="sum(y_bin15) / count(*)",
+        **DELAY_SUMS,
     )
+    means = {"mean_delay_min": baselines()["mean_delay_min"], "late15_rate": "n_late15 / n_flights"}
     return derive(
-        months,
+        derive(months, **means).drop(*DELAY_SUMS),
         punctuality_rank="""row_number() OVER (
             PARTITION BY airport_iata, month_start
             ORDER BY late15_rate, n_flights DESC, airline_icao)""",
     )
 
 
+def hourly_origin_delays(records: DataFrame, observations: DataFrame) -> DataFrame:
+    """Cleaned flight records per origin and scheduled hour, with that hour's last observation."""
+    key = ("origin_airport", "hour_utc")
+    hours = summarize(
+        derive(records, hour_utc=floored("scheduled_departure_utc", HOUR)),
+        key,
+        n_flights="count(*)",
+        n_late15="count_if(delay_minutes >= 15)",
+        mean_delay_min="avg(delay_minutes)",
+    )
+    hourly = derive(observations, hour_utc=floored("recorded_at", HOUR))
+    placed = hourly.withColumnRenamed("location_code", "origin_airport")
+    last = first_per_key(placed, key, "recorded_at DESC, run_date DESC")
+    return look_up(hours, last.drop("run_date"), *key)
+
+
 def delay_quantiles(flights: DataFrame) -> DataFrame:
     """Median and tail delays per airline and movement, from sketches that merge across tasks."""
     sketched = summarize(

@@ -41,6 +41,11 @@ def status_placeholders(flights: DataFrame) -> DataFrame:
     return conform(derive(_feed_keys(flights), op_status="'Unknown'"), FLIGHT_STATUS)
 
 
+def real_answers(status: DataFrame) -> DataFrame:
+    """Stored status without its placeholders, which must not hide what the board says."""
+    return status.where("poll_id IS NOT NULL")
+
+
 def newest_status(*answers: DataFrame) -> DataFrame:
     """The newest answer in the tables per flight number and date, taken whole, nulls included."""
     return first_per_key(reduce(DataFrame.unionByName, answers), STATUS_KEY, NEWEST_POLL)

@@ -16,6 +16,18 @@ from flightlens.schemas import FORECAST_HOURS, MEASURES
 
 STATION_HOUR = ("airport_icao", "hour_utc")
 SIDES = ("hub", "other")
+# The measures that are shown as the current weather.
+SHOWN_MEASURES = (
+    "temperature_2m",
+    "wind_speed_10m",
+    "wind_gusts_10m",
+    "precipitation",
+    "snowfall",
+    "visibility",
+    "weather_code",
+    "cloud_cover",
+    "relative_humidity_2m",
+)
 
 # Each flag, with the measure and the test that raise it. Wind is in km/h.
 FLAG_RULES = {
@@ -45,18 +57,16 @@ class FlightWeather(NamedTuple):
         )
 
     @classmethod
-    def from_forecast(cls, forecast: DataFrame) -> FlightWeather:
-        """From one forecast poll per hub, whose first location is the hub's own."""
+    def from_forecast(cls, forecast: DataFrame, by: str = "airport_iata") -> FlightWeather:
+        """From one forecast poll per value of ``by``, whose first location is the hub's own."""
         own = forecast.where("location_no = 0 AND hour_utc IS NOT NULL")
-        hub = first_per_key(own, ["airport_iata", "hour_utc"], "hour_no DESC")
+        hub = first_per_key(own, [by, "hour_utc"], "hour_no DESC")
         other = first_per_key(
-            forecast.where(_LOCATED),
-            ["airport_iata", *STATION_HOUR],
-            "location_no DESC, hour_no DESC",
+            forecast.where(_LOCATED), [by, *STATION_HOUR], "location_no DESC, hour_no DESC"
         )
         return cls(
-            _as_side(hub, "hub", "airport_iata"),
-            _as_side(other, "other", "airport_iata", "airport_icao AS other_airport_icao"),
+            _as_side(hub, "hub", by),
+            _as_side(other, "other", by, "airport_icao AS other_airport_icao"),
         )
 
 
@@ -71,6 +81,16 @@ def clean_weather(history: DataFrame) -> DataFrame:
     return summarize(_located(history), STATION_HOUR, **last)
 
 
+def last_versions(history: DataFrame) -> DataFrame:
+    """One row per station and hour of history whose ids may be null or repeat.
+
+    Where the id does not decide, the highest measures do, so the order of the files cannot matter.
+    """
+    order = ", ".join(f"{name} DESC" for name in ("weather_id", *MEASURES))
+    last = first_per_key(_located(history), STATION_HOUR, order)
+    return last.drop("weather_id")
+
+
 def current_weather(history: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each station's last stored hour, which may lie in the future unless ``as_of`` bounds it."""
     rows = _located(history.where(f"hour_utc <= {instant(as_of)}") if as_of else history)
@@ -79,6 +99,21 @@ def current_weather(history: DataFrame, as_of: datetime | None = None) -> DataFr
     )
 
 
+def current_hub_weather(forecast: DataFrame, weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per hub and ``location_no``, the last hour of the hub's live forecast. Location 0 is its own.
+
+    A hub without any forecast gets the last hour of its station's cleaned history instead.
+    """
+    place = ("airport_iata", "location_no")
+    columns = (*place, *STATION_HOUR, *SHOWN_MEASURES)
+    timed = forecast.where("hour_utc IS NOT NULL")
+    live = first_per_key(timed, place, "hour_utc DESC, hour_no DESC").select(*columns)
+    covered = forecast.select("airport_iata").distinct()
+    latest = first_per_key(weather, ["airport_icao"], "hour_utc DESC")
+    stored = latest.join(airports.join(covered, "airport_iata", "left_anti"), "airport_icao")
+    return live.unionByName(derive(stored, location_no="0").select(*columns))
+
+
 def newest_forecast_hours(forecast: DataFrame) -> DataFrame:
     """Of flattened forecasts, the last word on each station and hour, whichever hub asked."""
     order = f"{NEWEST_POLL}, location_no DESC, hour_no DESC"

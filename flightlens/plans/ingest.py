@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from flightlens.operators.columns import derive
 from flightlens.operators.keyed import keep_newer_polls, replace_hubs
 from flightlens.operators.labels import with_delays
 from flightlens.operators.series import number_rows
-from flightlens.operators.weather import clean_weather, forecast_else_history
+from flightlens.operators.weather import forecast_else_history, last_versions
 from flightlens.plans.reporting import EmptyInputError, Report, report
 from flightlens.plans.warehouse import Warehouse
 from flightlens.schemas import FLIGHTS
@@ -15,6 +16,8 @@ from flightlens.sources.folders import Folder
 from flightlens.sources.forecast import newest_forecast
 from flightlens.sources.scratch import cached
 
+_HUBS_IN_A_REPORT = 100
+
 
 def store_flights(warehouse: Warehouse, flights: DataFrame) -> Report:
     """Replace the flight history, adding best times and delays. Fails on empty input."""
@@ -23,9 +26,23 @@ def store_flights(warehouse: Warehouse, flights: DataFrame) -> Report:
     return report("flights", rows=rows)
 
 
-def store_weather(warehouse: Warehouse, history: DataFrame) -> Report:
-    """Replace the weather history with its cleaned rows. Fails if there are none."""
-    if not (rows := warehouse.weather.replace(clean_weather(history))):
+def identified_flights(warehouse: Warehouse) -> DataFrame:
+    """The stored flights, with negative ids for those that came without one.
+
+    They are numbered in the order of their values, so the ids do not depend on the files.
+    """
+    flights = warehouse.flights.read()
+    nameless = flights.where("flight_id IS NULL")
+    if nameless.isEmpty():
+        return flights
+    numbered = number_rows(nameless, [name for name in FLIGHTS if name != "flight_id"], "_number")
+    named = derive(numbered, flight_id=f"{-(2**63)}L + _number").drop("_number")
+    return flights.where("flight_id IS NOT NULL").unionByName(named)
+
+
+def store_weather(warehouse: Warehouse, weather: DataFrame) -> Report:
+    """Replace the weather history with cleaned rows. Fails if there are none."""
+    if not (rows := warehouse.weather.replace(weather)):
         raise EmptyInputError("no weather")
     return report("weather", rows=rows)
 
@@ -43,7 +60,8 @@ def load_flight_files(
 
 def load_weather_files(warehouse: Warehouse, path: str, multiline: bool = False) -> Report:
     """Replace the weather history from CSV files. Fails if they are missing."""
-    return store_weather(warehouse, read_weather_csv(warehouse.spark, path, multiline))
+    history = read_weather_csv(warehouse.spark, path, multiline)
+    return store_weather(warehouse, last_versions(history))
 
 
 def refresh_live_board(warehouse: Warehouse, windows: DataFrame) -> Report:
@@ -64,7 +82,10 @@ def refresh_hub_weather(
     weather: DataFrame,
     airports: DataFrame,
 ) -> Report:
-    """Give each hub of the flights its newest forecast or, if that failed, its stored history."""
+    """Give each hub of the flights its newest forecast or, if that failed, its stored history.
+
+    Hubs with neither are stored in ``warehouse.hubs_without_weather``; the report names the first.
+    """
     with (
         cached(flights.select("airport_iata").distinct()) as hubs,
         cached(newest_forecast(polls)) as forecast,
@@ -72,7 +93,7 @@ def refresh_hub_weather(
     ):
         rows = warehouse.hub_weather.merge(chosen, replace_hubs)
         served = chosen.select("airport_iata").distinct()
-        unserved = sorted(
-            hub for (hub,) in hubs.join(served, "airport_iata", "left_anti").collect()
-        )
-    return report("hub weather", rows=rows, hubs_without_weather=unserved)
+        unserved = warehouse.hubs_without_weather
+        count = unserved.replace(hubs.join(served, "airport_iata", "left_anti"), allow_empty=True)
+    named = [hub for (hub,) in unserved.read().orderBy("airport_iata").take(_HUBS_IN_A_REPORT)]
+    return report("hub weather", rows=rows, n_without_weather=count, hubs_without_weather=named)

@@ -1,7 +1,10 @@
 """Jobs for the two older feeds: a raw layer that only grows, a cleaned layer, and an archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from flightlens.concurrency import side_by_side
 from flightlens.operators.cleaning import (
     clean_flight_records,
     clean_observations,
@@ -11,10 +14,27 @@ from flightlens.operators.cleaning import (
 from flightlens.plans.reporting import Report, report
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.extracts import extract_records
+from flightlens.sources.inputs import Inputs
 from flightlens.sources.observations import flatten_observations
 from flightlens.sources.scratch import cached
 
 
+def load_older_feeds(
+    warehouse: Warehouse, inputs: Inputs, flights: bool = True, weather: bool = True
+) -> dict[str, Report]:
+    """Load the raw and the cleaned table of both feeds, or of one, and report the rows of each."""
+    jobs = {}
+    if flights:
+        extracts = inputs.read("flight_extracts")
+        jobs["raw flights"] = partial(append_raw_flights, warehouse, extracts)
+        jobs["cleaned flights"] = partial(upsert_cleaned_flights, warehouse, extracts)
+    if weather:
+        polls = inputs.read("observation_polls")
+        jobs["raw observations"] = partial(append_raw_observations, warehouse, polls)
+        jobs["cleaned observations"] = partial(append_cleaned_observations, warehouse, polls)
+    return dict(zip(jobs, side_by_side(warehouse.spark, *jobs.values()))) if jobs else {}
+
+
 def append_raw_flights(warehouse: Warehouse, extracts: DataFrame) -> Report:
     """Append every record of the extracts as it came."""
     return report("raw flights", rows=warehouse.raw_flights.append(extract_records(extracts)))

@@ -15,6 +15,10 @@ class EmptyInputError(ValueError):
     """A job that replaces a table was given nothing to replace it with."""
 
 
+class FailedStepError(RuntimeError):
+    """A step that was attempted has failed, and the job cannot end without it."""
+
+
 def report(step: str, /, **figures: Any) -> Report:
     """Log a step's figures and return them."""
     logger.info("%s: %s", step, ", ".join(f"{name}={value}" for name, value in figures.items()))
@@ -40,3 +44,13 @@ def attempt(step: str, action: Callable[[], Report]) -> Report:
     except Exception as error:
         logger.exception("%s failed", step)
         return {"error": f"{type(error).__name__}: {error}"}
+
+
+def failures(reports: dict[str, Report]) -> dict[str, str]:
+    """The error of each attempted step that failed."""
+    return {step: figures["error"] for step, figures in reports.items() if "error" in figures}
+
+
+def require_success(reports: dict[str, Report]) -> None:
+    if failed := failures(reports):
+        raise FailedStepError("; ".join(f"{step}: {error}" for step, error in failed.items()))

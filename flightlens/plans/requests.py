@@ -8,22 +8,71 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flightlens.models.scoring import SCORES, DelayModels, score_flights
+from flightlens.concurrency import side_by_side
+from flightlens.models.scoring import MODEL_OUTPUTS, SCORES, DelayModels, score_flights
 from flightlens.operators.columns import derive, project
 from flightlens.operators.keyed import look_up
 from flightlens.operators.knock_on import CARRIER, with_knock_ons
+from flightlens.operators.labels import label_flights
 from flightlens.operators.requests import (
     nearest_flight_status,
     reject_completed,
     with_requested_flight,
 )
 from flightlens.operators.scenarios import SCENARIO_SCORES, score_scenarios, with_baseline
+from flightlens.operators.status import real_answers
+from flightlens.plans.ingest import identified_flights
 from flightlens.plans.reporting import Report, report
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.scratch import materialize
 from flightlens.sources.tables import Table
 
 
+def answer_from_warehouse(
+    warehouse: Warehouse, requests: DataFrame, models: DelayModels
+) -> dict[str, Report]:
+    """Answer each request as a prediction and as a what-if, from the stored tables alone.
+
+    Only the features of the requested days are read.
+    """
+    features = warehouse.features.read(warehouse.features.days_of(requests))
+    flights, status = identified_flights(warehouse), real_answers(warehouse.status.read())
+    labelled = label_flights(flights)
+    predictions, scenarios = side_by_side(
+        warehouse.spark,
+        lambda: answer_prediction_requests(warehouse, requests, features, labelled, status, models),
+        lambda: answer_scenario_requests(warehouse, requests, features, flights, status, models),
+    )
+    return {"prediction requests": predictions, "scenario requests": scenarios}
+
+
+def stored_answers(warehouse: Warehouse) -> DataFrame:
+    """Both answers to each request side by side, with the flight's stored 15-minute probability.
+
+    ``outcome`` is ``answered``, or why the what-if was rejected. A completed flight is still
+    scored.
+    """
+    scores = (*MODEL_OUTPUTS.values(), "minutes_ui")
+    what_ifs = project(
+        warehouse.scenario_answers.read(),
+        "request_id",
+        outcome="coalesce(rejection, 'answered')",
+        **{f"scenario_{name}": name for name in scores},
+        knock_on_min="IF(rejection IS NULL, knock_on_min, NULL)",
+    )
+    stored = project(warehouse.predictions.read(), "flight_id", stored_p_delay_15="p_delay_15")
+    answers = look_up(warehouse.request_answers.read(), stored, "flight_id")
+    return look_up(answers, what_ifs, "request_id").selectExpr(
+        "request_id",
+        "outcome",
+        "flight_id",
+        "IF(rejection IS NULL, op_status, NULL) AS op_status",
+        "stored_p_delay_15",
+        *scores,
+        *what_ifs.columns[2:],
+    )
+
+
 def answer_prediction_requests(
     warehouse: Warehouse,
     requests: DataFrame,
@@ -53,7 +102,8 @@ def answer_scenario_requests(
     """Scores under each request's overrides, their change, and the departures that would suffer."""
     matched = reject_completed(with_requested_flight(requests, features), status)
     scored = score_scenarios(with_baseline(matched, models), models)
-    narrow = _unless_rejected(scored, (*CARRIER, "sched_utc"), ("baseline", *SCENARIO_SCORES))
+    scores = ("baseline", "minutes_pred", *SCENARIO_SCORES)
+    narrow = _unless_rejected(scored, (*CARRIER, "sched_utc"), scores)
     answers = derive(
         with_knock_ons(materialize(narrow), flights, "request_id"),
         knock_on_flights="array_size(knock_ons)",

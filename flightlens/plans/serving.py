@@ -5,11 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.times import date_literal, utc_date
+from flightlens.functions.times import on_utc_date
 from flightlens.operators import board, dashboard, rotations
+from flightlens.operators.columns import project
+from flightlens.operators.keyed import look_up
 from flightlens.operators.series import number_rows
 from flightlens.operators.sightings import with_stored_prediction
-from flightlens.operators.status import with_live_status
+from flightlens.operators.status import real_answers, with_live_status
+from flightlens.operators.weather import current_hub_weather
 from flightlens.plans.predictions import stored_predicted_flights
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.tables import Table
@@ -21,12 +24,14 @@ VIEWS = (
     "hourly_delay_trend",
     "cause_breakdown",
     "daily_summary",
+    "daily_overview",
+    "current_weather",
 )
 
 
 @dataclass(frozen=True)
 class Views:
-    """The views of all dates, or of one ``day``.
+    """The views of all dates, or of one ``day``, for which only that day's files are opened.
 
     The day is a UTC date for the flight lists, and the hubs' local date for the dashboard figures.
     With ``live``, the flight lists show the hubs' current windows and not the loaded history.
@@ -38,16 +43,17 @@ class Views:
 
     def flight_board(self) -> DataFrame:
         """Each flight with its delay, weather, status and prediction."""
-        status = self._read(self.warehouse.status)
-        return board.flight_board(self._predicted(), self._features(), status, self.day)
+        status = real_answers(self._read(self.warehouse.status))
+        ends = board.far_ends(self._windows()) if self.live else self._read(self.warehouse.far_ends)
+        return board.flight_board(self._predicted(), ends, status)
 
     def recent_flights(self, limit: int = 200) -> DataFrame:
         """Each hub's latest flights."""
-        return board.recent_flights(self._scheduled(self._features()), limit)
+        return board.recent_flights(self._features(), limit)
 
     def delay_propagation(self) -> DataFrame:
         """How each flight's delay bears on its aircraft's next two legs."""
-        status = self._read(self.warehouse.status)
+        status = real_answers(self._read(self.warehouse.status))
         return rotations.delay_propagation(with_live_status(self._predicted(), status))
 
     def hourly_delay_trend(self) -> DataFrame:
@@ -62,23 +68,37 @@ class Views:
         """Totals and the time of the last update."""
         return dashboard.daily_summary(self._read(self.warehouse.snapshots))
 
+    def daily_overview(self) -> DataFrame:
+        """Per hub and day: its totals, its leading cause, and the weather at the hub now."""
+        at_hub = self.current_weather().where("location_no = 0").drop("location_no")
+        causes = self.cause_breakdown().where("cause_rank = 1")
+        leading = project(causes, *dashboard.HUB_DAY, top_cause="cause")
+        days = look_up(self.daily_summary().drop("last_updated_utc"), leading, *dashboard.HUB_DAY)
+        return look_up(days, at_hub, "airport_iata")
+
+    def current_weather(self) -> DataFrame:
+        """The latest stored weather of each hub's own and other stations, whatever the day."""
+        tables = (self.warehouse.live_forecast, self.warehouse.weather, self.warehouse.airports)
+        return current_hub_weather(*(table.read() for table in tables))
+
+    @property
+    def _days(self) -> list[date] | None:
+        return [self.day] if self.day else None
+
     def _read(self, table: Table) -> DataFrame:
-        return table.read_day(self.day) if self.day else table.read()
+        return table.read(self._days)
+
+    def _windows(self) -> DataFrame:
+        entries = self.warehouse.live_features.read()
+        return number_rows(entries, ("poll_id", "entry_no"), "flight_id")
 
     def _features(self) -> DataFrame:
         if not self.live:
-            return self.warehouse.features.read()
-        return number_rows(
-            self.warehouse.live_features.read(), ("poll_id", "entry_no"), "flight_id"
-        )
+            return self._read(self.warehouse.features)
+        return self._windows().where(on_utc_date("sched_utc", self.day) if self.day else "TRUE")
 
     def _predicted(self) -> DataFrame:
         if not self.live:
-            return self._scheduled(stored_predicted_flights(self.warehouse))
-        flights = self._scheduled(self._features())
-        return with_stored_prediction(flights, self.warehouse.predictions.read(), flights)
-
-    def _scheduled(self, flights: DataFrame) -> DataFrame:
-        if self.day is None:
-            return flights
-        return flights.where(f"{utc_date('sched_utc')} = {date_literal(self.day)}")
+            return stored_predicted_flights(self.warehouse, self._days)
+        flights, stored = self._features(), self.warehouse.predictions
+        return with_stored_prediction(flights, stored.read(stored.days_of(flights)), flights)

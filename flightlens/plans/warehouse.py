@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from flightlens import schemas
@@ -11,48 +13,69 @@ from flightlens.sources.tables import Table
 
 
 class Warehouse:
-    """Names every stored table. Those with a ``day`` accumulate, and are merged week by week."""
+    """Names every stored table. Those with a ``day`` are read and merged day by day."""
 
     def __init__(self, spark: SparkSession, root: str, run: str = "batch"):
         self.spark = spark
         self.root = str(root)
 
-        def table(name: str, layout: schemas.Layout | None = None, day: str | None = None) -> Table:
-            return Table(spark, f"{self.root}/{name}", layout, day, run)
+        def table(
+            name: str, layout: schemas.Layout | None = None, day: str | None = None, *key: str
+        ) -> Table:
+            return Table(spark, f"{self.root}/{name}", layout, day, key, run)
+
+        scheduled, flight = utc_date("sched_utc"), ("number_raw", "sched_utc")
 
         # History, rebuilt by each batch run.
-        self.weather = table("weather")
+        self.airports = table("airports", schemas.INPUT_TABLES["airports"])
+        self.weather = table("weather", schemas.STATION_WEATHER)
         self.hub_weather = table("hub_weather")
-        self.flights = table("flights")
+        self.hubs_without_weather = table("hubs_without_weather", {"airport_iata": "string"})
+        self.flights = table("flights", day=utc_date("coalesce(dep_sched_utc, arr_sched_utc)"))
+        self.far_ends = table("far_ends", schemas.FAR_ENDS, scheduled)
         self.base_features = table("base_features")
-        self.features = table("features")
+        self.features = table("features", day=scheduled)
         self.training = table("training")
         self.clean_training = table("clean_training")
-        self.predictions = table("predictions", schemas.PREDICTIONS)
+        self.predictions = table("predictions", schemas.PREDICTIONS, scheduled)
         self.published_models = table("published_models", {"folder": "string"})
 
         # One window per hub, replaced hub by hub.
-        self.live_forecast = table("live_forecast")
+        self.live_forecast = table("live_forecast", schemas.FORECAST)
         self.live_flights = table("live_flights")
         self.live_base_features = table("live_base_features")
         self.live_features = table("live_features")
         self.live_predictions = table("live_predictions")
 
         # State that accumulates.
-        self.status = table("flight_status", schemas.FLIGHT_STATUS, "flight_date")
-        self.snapshots = table("snapshots", schemas.STORED_SNAPSHOT, "flight_date")
+        self.status = table(
+            "flight_status", schemas.FLIGHT_STATUS, "flight_date", "number_raw", "flight_date"
+        )
+        self.snapshots = table("snapshots", schemas.STORED_SNAPSHOT, "flight_date", *flight)
         self.delay_trend = table("delay_trend", schemas.DELAY_TREND, "flight_date")
         self.forecast_hours = table("forecast_hours", schemas.FORECAST_HOURS, utc_date("hour_utc"))
         self.movements = table("hourly_movements", schemas.HOURLY_MOVEMENTS, utc_date("hour_utc"))
 
+        # What the live cycle keeps of each feed, so that it can resolve any snapshot again.
+        self.sightings = table("sightings", schemas.SIGHTED_FLIGHTS, scheduled, *flight)
+        self.sighted_days = table("sighted_days", schemas.SIGHTED_DAYS)
+        self.status_history = table(
+            "status_history", schemas.FLIGHT_STATUS, "flight_date", "poll_id"
+        )
+        forecast_day = utc_date("coalesce(hour_utc, fetched_at)")
+        self.forecast_history = table(
+            "forecast_history", schemas.HUB_FORECASTS, forecast_day, "poll_id", "hour_utc"
+        )
+
         # Answers to users' requests, rejected ones included.
         self.request_answers = table("request_answers")
         self.scenario_answers = table("scenario_answers")
 
         # The two older feeds.
         self.raw_flights = table("raw_flights", schemas.RAW_FLIGHTS)
+        departs = utc_date("scheduled_departure_utc")
         self.cleaned_flights = table(
-            "cleaned_flights", schemas.CLEANED_FLIGHTS, utc_date("scheduled_departure_utc")
+            "cleaned_flights", schemas.CLEANED_FLIGHTS, departs, "source_id"
         )
         self.raw_observations = table("raw_observations", schemas.RAW_OBSERVATIONS)
         self.cleaned_observations = table("cleaned_observations", schemas.CLEANED_OBSERVATIONS)
@@ -60,16 +83,15 @@ class Warehouse:
 
         # What went wrong in the live cycle, and the polls that it will try again.
         self.failed_steps = table("failed_steps", schemas.FAILED_STEPS)
-        self.deferred_polls = table("deferred_polls")
+        self.deferred_polls = table("deferred_polls", schemas.DEFERRED_POLLS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the Spark application."""
         return cls(spark, scratch_folder(spark))
 
-    @property
-    def models_folder(self) -> str:
-        return f"{self.root}/models"
+    def new_model_folder(self) -> str:
+        return f"{self.root}/models/{uuid.uuid4().hex}"
 
     def checkpoint_folder(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import quality
 from flightlens.operators.cleaning import from_documents
+from flightlens.operators.statistics import hourly_origin_delays
 from flightlens.plans import ingest, older_feeds
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.backlog import split_into_runs
@@ -107,6 +108,14 @@ def load_cleaned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.cleaned_observations.read()
 
 
+def older_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays per origin and hour with the weather observed there, from both older feeds."""
+    warehouse = Warehouse.scratch(spark)
+    older_feeds.load_older_feeds(warehouse, Inputs(spark, data_dir))
+    cleaned = warehouse.cleaned_flights.read(), warehouse.cleaned_observations.read()
+    return hourly_origin_delays(*cleaned)
+
+
 def archive_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older feed's distinct records, archived as JSON documents and read back."""
     warehouse = Warehouse.scratch(spark)

@@ -2,19 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.concurrency import side_by_side
 from flightlens.models import evaluation, inputs
-from flightlens.models.scoring import SCORES
-from flightlens.operators import causes, scenarios
+from flightlens.models.scoring import SCORES, score_flights, write_metadata
+from flightlens.operators import causes, replay, scenarios
 from flightlens.operators.columns import project
 from flightlens.operators.features import operational_features
 from flightlens.operators.history import HISTORY, PREVIOUS_LEG
+from flightlens.operators.keyed import look_up
 from flightlens.operators.requests import reject_completed, with_requested_flight
 from flightlens.operators.status import open_flights
 from flightlens.operators.weather import WEATHER_FLAGS, with_weather, with_weather_flags
 from flightlens.plans.analysis import Analysis
+from flightlens.plans.bootstrap import bootstrap
+from flightlens.plans.deployment import deploy_trees
 from flightlens.plans.predictions import store_predictions
+from flightlens.plans.reporting import require_success
 from flightlens.plans.requests import answer_prediction_requests, answer_scenario_requests
 from flightlens.plans.warehouse import Warehouse
+from flightlens.sources.board import flatten_board
+from flightlens.sources.forecast import flatten_forecast
+from flightlens.sources.scratch import materialize
+
+# Hides inputs that may be unknown at prediction time, warns earlier and shows 10 minutes or more.
+CAUTIOUS_METADATA = {
+    "inputs": inputs.TRAINABLE.inputs,
+    "text_inputs": inputs.TRAINABLE.text_inputs,
+    "bin15_best_valid": 0.25,
+    "reg_train_delay_min": 10,
+}
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +85,38 @@ def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.predictions.read()
 
 
+def deploy_model_set(
+    spark: SparkSession, data_dir: str, metadata_file: str | None = None
+) -> DataFrame:
+    """Each flight's prediction after the trees are deployed under new metadata, and the one before.
+
+    Without a file, that is ``CAUTIOUS_METADATA``.
+    """
+    warehouse = Warehouse.scratch(spark)
+    require_success(bootstrap(warehouse, data_dir))
+    before = {"old_minutes_ui": "minutes_ui", "old_ml_cause": "ml_cause"}
+    replaced = project(warehouse.predictions.read(), "flight_id", **before)
+    metadata_file = metadata_file or write_metadata(spark, warehouse.root, CAUTIOUS_METADATA)
+    deploy_trees(warehouse, Analysis(spark, data_dir).inputs.read("model_trees"), metadata_file)
+    deployed = warehouse.predictions.read().select("flight_id", *SCORES, "ml_cause")
+    return look_up(deployed, replaced, "flight_id")
+
+
+def replay_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed board entry's prediction at the time, beside the flight's final delay."""
+    data = Analysis(spark, data_dir)
+    entries, forecast = side_by_side(
+        spark,
+        lambda: materialize(flatten_board(data.inputs.read("board_polls"))),
+        lambda: materialize(flatten_forecast(data.inputs.read("forecast_polls"))),
+    )
+    scored = score_flights(replay.features_at_the_time(entries, forecast), data.models)
+    entry = ("poll_id", "entry_no", "airport_iata", "fetched_at", "number_raw", "sched_utc")
+    return replay.with_outcome(scored, data.labelled).select(
+        *entry, "lead_min", *SCORES, "flight_id", "final_delay_min"
+    )
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area, precision-recall area and mean absolute error of the deployed models."""
     return evaluation.evaluate_models(Analysis(spark, data_dir).scored)

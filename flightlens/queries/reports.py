@@ -58,7 +58,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_board(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The enriched board over all dates, or over one UTC date."""
     data = Analysis(spark, data_dir)
-    return board.flight_board(data.predicted, data.labelled, data.status, day)
+    return board.flight_board(data.predicted, board.far_ends(data.labelled), data.status, day)
 
 
 def recent_flights(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
@@ -68,18 +68,8 @@ def recent_flights(spark: SparkSession, data_dir: str, limit: int = 200) -> Data
 
 def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored weather of every station."""
-    return weather.current_weather(Inputs(spark, data_dir).read("weather_hourly")).select(
-        *weather.STATION_HOUR,
-        "temperature_2m",
-        "wind_speed_10m",
-        "wind_gusts_10m",
-        "precipitation",
-        "snowfall",
-        "visibility",
-        "weather_code",
-        "cloud_cover",
-        "relative_humidity_2m",
-    )
+    latest = weather.current_weather(Inputs(spark, data_dir).read("weather_hourly"))
+    return latest.select(*weather.STATION_HOUR, *weather.SHOWN_MEASURES)
 
 
 def dedup_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from flightlens.operators.snapshots import BOARD_COLUMNS
 from flightlens.operators.weather import SIDES, both_sides
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.predictions import store_predictions
+from flightlens.plans.serving import Views
 from flightlens.plans.warehouse import Warehouse
 from flightlens.schemas import SNAPSHOT
 from flightlens.sources.inputs import Inputs
 from flightlens.streaming import cycle, state, windows
+from flightlens.streaming.operations import operate
 from flightlens.streaming.runner import DRAIN, Pace
 
 
@@ -88,5 +90,15 @@ def live_refresh_cycle(spark: SparkSession, data_dir: str, pace: Pace = DRAIN) -
     """The snapshot table that the live cycle builds on top of one batch of predictions."""
     data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
     store_predictions(warehouse, data.features, data.models)
-    cycle.keep_refreshing(warehouse, data.inputs, pace).awaitTermination()
+    cycle.refresh(warehouse, data.inputs, pace)
     return warehouse.snapshots.read().select(*SNAPSHOT)
+
+
+def operations_dashboard(spark: SparkSession, data_dir: str, pace: Pace = DRAIN) -> DataFrame:
+    """Per hub and day: flights, delays, leading cause and current weather, as they are served.
+
+    The batch job and then the live cycle fill one warehouse, and the answer is read from it alone.
+    """
+    warehouse = Warehouse.scratch(spark)
+    operate(warehouse, data_dir, pace)
+    return Views(warehouse).daily_overview()

@@ -66,12 +66,12 @@ FLIGHTS = {
     **dict.fromkeys(BOARD_TIMES, "timestamp"),
 }
 
-WEATHER_HOURLY = {
-    "weather_id": "bigint",
+STATION_WEATHER = {
     "airport_icao": "string",
     "hour_utc": "timestamp",
     **dict.fromkeys(MEASURES, "double"),
 }
+WEATHER_HOURLY = {"weather_id": "bigint", **STATION_WEATHER}
 
 TRAFFIC_FIGURES = dict.fromkeys(
     ("dep_cnt", "arr_cnt", "tot_cnt", "dep_ifr_cnt", "arr_ifr_cnt", "tot_ifr_cnt"), "bigint"
@@ -227,7 +227,48 @@ SNAPSHOT = {
 # Where on a board a flight was seen. Sightings compare in the order in which they were made.
 SIGHTING = "struct<fetched_at: timestamp, poll_id: bigint, entry_no: int>"
 STORED_SNAPSHOT = {**SNAPSHOT, "first_seen": SIGHTING, "last_seen": SIGHTING}
+SIGHTED_FLIGHTS = {
+    "number_raw": "string",
+    "sched_utc": "timestamp",
+    "airport_iata": "string",
+    "movement": "string",
+    "airline_iata": "string",
+    "other_airport_icao": "string",
+    "ref_hour_utc": "timestamp",
+    "y_delay_min": "double",
+    "last_hub": "string",
+    "first_seen": SIGHTING,
+    "last_seen": SIGHTING,
+}
+SIGHTED_DAYS = {"flight_date": "date", "last_seen_at": "timestamp", "due_since": "timestamp"}
 
+# What the first board row that lists a departure or arrival at its other airport says about it.
+FAR_ENDS = {
+    "number_raw": "string",
+    "sched_utc": "timestamp",
+    "movement": "string",
+    "far_id": "bigint",
+    "far_listing": "struct<status: string, best_utc: timestamp>",
+}
+
+FORECAST = {
+    "poll_id": "bigint",
+    "location_no": "int",
+    "hour_no": "int",
+    "airport_iata": "string",
+    "fetched_at": "timestamp",
+    "airport_icao": "string",
+    "hour_utc": "timestamp",
+    **dict.fromkeys(MEASURES, "double"),
+}
+HUB_FORECASTS = {
+    "poll_id": "bigint",
+    "airport_iata": "string",
+    "fetched_at": "timestamp",
+    "hour_utc": "timestamp",
+    "weather_code": "double",
+    "precipitation": "double",
+}
 FORECAST_HOURS = {
     "airport_icao": "string",
     "hour_utc": "timestamp",
@@ -249,4 +290,10 @@ DELAY_TREND = {
     "delayed_flights": "bigint",
     "delay_rate": "double",
 }
+DEFERRED_POLLS = {
+    **INPUT_TABLES["forecast_polls"],
+    **INPUT_TABLES["status_polls"],
+    "feed": "string",
+    "cycle": "bigint",
+}
 FAILED_STEPS = {"cycle": "bigint", "step": "string", "error": "string", "failed_at": "timestamp"}

@@ -1,13 +1,14 @@
 """History that arrives as files: folder trees of flight Parquet, and hourly weather in CSV."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.times import parse_utc
-from flightlens.operators.columns import conform, derive, project, summarize
+from flightlens.operators.columns import conform, derive
 from flightlens.schemas import FLIGHTS, WEATHER_HOURLY, ddl
 from flightlens.sources.folders import Folder, glob_escaped
 
@@ -21,7 +22,7 @@ def read_flight_tree(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not flights.inputFiles():
         raise FileNotFoundError(f"no Parquet file under {folder}")
-    return _with_ids(flights, "flight_id")
+    return flights
 
 
 def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -38,23 +39,14 @@ def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) ->
         texts = spark.read.csv(files, header=True, escape='"', multiLine=multiline)
         return conform(derive(texts, hour_utc=parse_utc("hour_utc")), WEATHER_HOURLY)
 
-    return _with_ids(reduce(DataFrame.unionByName, map(read, groups)), "weather_id")
-
-
-def _with_ids(rows: DataFrame, column: str) -> DataFrame:
-    """Rows without an id get a negative one that rises in the order in which they are read."""
-    generated = f"{-(2**63)}L + monotonically_increasing_id()"
-    return derive(rows, **{column: f"coalesce({column}, {generated})"})
+    return reduce(DataFrame.unionByName, map(read, groups))
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Collects one line per file."""
-    first_blocks = spark.read.text(glob_escaped(path)).where("_metadata.file_block_start = 0")
-    lines = project(
-        first_blocks, "value", url="_metadata.file_path", place="monotonically_increasing_id()"
-    )
-    headers = summarize(lines, ["url"], header="min_by(value, place)")
+    """Opens each file that Spark has listed for its first line alone, and skips the empty ones."""
+    files = sorted(map(unquote, spark.read.text(glob_escaped(path)).inputFiles()))
     groups = defaultdict(list)
-    for url, header in sorted(headers.collect()):
-        groups[header].append(glob_escaped(unquote(url)))
-    return list(groups.values())
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(lambda f: Folder(spark, f).first_line(), files)):
+            groups[header].append(glob_escaped(file))
+    return [group for header, group in groups.items() if header]

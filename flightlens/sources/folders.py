@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
 import re
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,33 @@ class Folder:
         """Create an empty file under the folder; fails if it is there already."""
         self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
 
+    def write(self, name: str, contents: bytes) -> None:
+        """Create a small file under the folder. It gets its name only once it is whole."""
+        unfinished, whole = (self._to_path(f"{self.path}/{name}{end}") for end in (".open", ""))
+        with closing(self._files.create(unfinished, False)) as stream:
+            stream.write(contents)
+        if self._files.exists(whole) or not self._files.rename(unfinished, whole):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file under the folder, or None if it is not there."""
+        path = self._to_path(f"{self.path}/{name}")
+        if not self._files.exists(path):
+            return None
+        with closing(self._files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def first_line(self) -> str:
+        """Of a text file, which may be compressed, the first line that is not blank."""
+        jvm, path = self._spark._jvm, self._to_path(self.path)
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._files.getConf()).getCodec(path)
+        with closing(self._files.open(path)) as stream:
+            plain = codec.createInputStream(stream) if codec else stream
+            text = getattr(jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+            lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
+            return next((line for line in lines if line.strip()), "")
+
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder, which is removed again when this Spark application ends."""
         path = f"{self.path}/{name}"

@@ -3,37 +3,42 @@
 Plain Parquet has no transactions, and a job cannot overwrite the files that it is reading. Every
 change therefore goes to a new numbered folder, which counts once a marker file lies in it::
 
-    flight_status/00000001-update-batch/_week=2933/part-*.parquet
-    flight_status/00000001-update-batch/_week=2934/part-*.parquet
-    flight_status/00000002-update-cycle7/_week=2934/part-*.parquet
+    flight_status/00000001-update-batch/_day=2026-03-28/part-*.parquet
+    flight_status/00000001-update-batch/_day=2026-03-29/part-*.parquet
+    flight_status/00000002-update-cycle7/_day=2026-03-29/part-*.parquet
 
-Tables that accumulate are partitioned by week, and a merge rewrites only the weeks that its batch
-touches. Nothing is ever deleted: ``Table.superseded`` lists what a retention job may remove.
-A table has one writer at a time.
+The marker names the folders that then hold each day, so a reader opens the last marker and the days
+that it wants, and a merge rewrites only the days that its batch touches. Nothing is ever deleted:
+``Table.superseded`` lists what a retention job may remove. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlens.functions.times import EPOCH, date_literal
 from flightlens.operators.columns import conform, derive
+from flightlens.operators.keyed import split_by_keys
 from flightlens.schemas import Layout, ddl
 from flightlens.sources.folders import Folder, glob_escaped
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A day is named like 2026-03-29. Rows without one lie in the partition that Spark gives to null.
+Day = date | str
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 _MARKER = "_COMMITTED"
-_WEEK = "_week"
 
 
 class Table:
     """A stored table.
 
     With a ``layout``, a table that was never written reads as empty. ``day`` partitions the table:
-    it is a date expression that is never null and depends on the table's key alone. ``run`` names
+    it is a date expression, which for a table that is merged must depend on its key alone. Naming
+    that ``key`` lets a merge pass the rows that it does not change straight through. ``run`` names
     the run in the folders that it writes.
     """
 
@@ -43,6 +48,7 @@ class Table:
         path: str,
         layout: Layout | None = None,
         day: str | None = None,
+        key: Sequence[str] = (),
         run: str = "batch",
     ):
         self._spark = spark
@@ -50,31 +56,27 @@ class Table:
         self._layout = layout
         self._schema: StructType | str | None = ddl(layout) if layout else None
         self._day = day
-        self._week = f"floor(unix_date({day}) / 7)" if day else None
+        self._key = key
         self._run = run
 
-    def exists(self, before_run: bool = False) -> bool:
-        return bool(self._changes(before_run))
-
-    def read(self, weeks: Collection[int] | None = None, before_run: bool = False) -> DataFrame:
-        """The rows, optionally only those of some weeks, or as they were before this run."""
-        folders = [
-            folder
-            for week, parts in self._current(self._changes(before_run)).items()
-            if weeks is None or week in weeks
-            for folder in parts
-        ]
-        if folders:
-            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*map(glob_escaped, folders))
-        if self._layout is None:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        return conform(self._spark.range(1).limit(0), self._layout)
+    def exists(self) -> bool:
+        return self._current() is not None
 
-    def read_day(self, day: date) -> DataFrame:
-        """The rows of one day of a partitioned table. Only the files of its week are opened."""
-        week = (day - EPOCH.date()).days // 7
-        return self.read([week]).where(f"{self._day} = {date_literal(day)}")
+    def days(self) -> list[str]:
+        """The days that have rows."""
+        return sorted(self._current() or ())
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The rows, or those of some days, in which case no other day's files are opened."""
+        current = self._current() or {}
+        wanted = current if days is None else sorted(current.keys() & map(str, days))
+        if folders := [folder for day in wanted for folder in current[day]]:
+            return self._scan(folders)
+        if self._layout:
+            return conform(self._spark.range(1).limit(0), self._layout)
+        if not current:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        return self._scan(current[min(current)]).limit(0)
 
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Replace all rows and return their number. Without rows, the old table stays."""
@@ -84,68 +86,78 @@ class Table:
         """Add rows and return their number."""
         return self._write(rows, "append")
 
-    def replace_weeks(self, rows: DataFrame) -> int:
-        """Replace the weeks in which the rows lie, and leave the other weeks alone."""
+    def replace_days(self, rows: DataFrame) -> int:
+        """Replace the days on which the rows lie, and leave the other days alone."""
         return self._write(rows, "update")
 
     def merge(self, batch: DataFrame, combine: Combine) -> int:
-        """Store ``combine(stored, batch)``, where ``stored`` are the weeks that the batch touches.
+        """Store ``combine(stored, batch)``, where ``stored`` is what the batch may change.
 
         The batch must have the form of the table: the first one is stored as it is. Later ones are
-        read twice. Returns the number of rows written.
+        read more than once. Returns the number of rows written.
         """
         if not self.exists():
             return self._write(batch, "update", allow_empty=self._layout is None)
-        weeks = self.weeks_of(batch) if self._week else None
-        return self.replace_weeks(combine(self.read(weeks), batch))
+        stored, untouched = self.read(self.days_of(batch) if self._day else None), None
+        if self._key:
+            stored, untouched = split_by_keys(stored, batch, *self._key)
+        return self._write(combine(stored, batch), "update", carried=untouched)
 
-    def weeks_of(self, rows: DataFrame) -> set[int]:
+    def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows would lie. The calendar bounds their number."""
-        return {week for (week,) in rows.selectExpr(self._week).distinct().collect()}
+        days = rows.selectExpr(f"{self._day} AS day").distinct().selectExpr("string(day)")
+        return {day or NO_DAY for (day,) in days.collect()}
 
     def superseded(self) -> list[str]:
-        """Folders of committed changes that no longer hold any current row."""
-        changes = self._changes()
-        parts = [folder for folders in self._current(changes).values() for folder in folders]
-        in_use = {folder.removeprefix(self._folder.path).split("/")[1] for folder in parts}
-        return [f"{self._folder.path}/{change}" for change in changes if change not in in_use]
-
-    def _changes(self, before_run: bool = False) -> list[str]:
+        """Folders of committed changes, but for the last, that no longer hold any current row."""
         changes = [change for change, _ in self._folder.find(f"*/{_MARKER}")]
-        while before_run and changes and changes[-1].endswith(f"-{self._run}"):
-            changes.pop()
-        return changes
-
-    def _current(self, changes: list[str]) -> dict[int | None, list[str]]:
-        """The folders that hold each week's rows; an unpartitioned table has the one week None."""
-        written = {change: {} if self._week else {None: change} for change in changes}
-        for change, part in self._folder.find(f"*/{_WEEK}=*") if self._week else ():
-            if change in written:
-                written[change][int(part.partition("=")[2])] = f"{change}/{part}"
-        current: dict[int | None, list[str]] = {}
-        for change, parts in written.items():
-            mode = change.split("-")[1]
-            if mode == "replace":
-                current.clear()
-            for week, part in parts.items():
-                kept = current.get(week, []) if mode == "append" else []
-                current[week] = [*kept, f"{self._folder.path}/{part}"]
-        return current
-
-    def _write(self, rows: DataFrame, mode: str, allow_empty: bool = False) -> int:
-        taken = [int(name.partition("-")[0]) for (name,) in self._folder.find("[0-9]*-*")]
+        current = self._current() or {}
+        in_use = {part.partition("/")[0] for parts in current.values() for part in parts}
+        return [f"{self._folder.path}/{change}" for change in changes[:-1] if change not in in_use]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*(glob_escaped(f"{self._folder.path}/{name}") for name in folders))
+
+    def _changes(self) -> list[str]:
+        return [name for (name,) in self._folder.find("[0-9]*-*")]
+
+    def _current(self) -> dict[str, list[str]] | None:
+        """The folders that hold each day's rows, as the last marker names them."""
+        for change in reversed(self._changes()):
+            if (marker := self._folder.read_text(f"{change}/{_MARKER}")) is not None:
+                return json.loads(marker)
+        return None
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        allow_empty: bool = False,
+        carried: DataFrame | None = None,
+    ) -> int:
+        """``carried`` rows come from the table's own files, so they are grouped by day already."""
+        taken = [int(name.partition("-")[0]) for name in self._changes()]
         change = f"{max(taken, default=0) + 1:08d}-{mode}-{self._run}"
+        target = Folder(self._spark, f"{self._folder.path}/{change}")
         if self._layout:
             rows = conform(rows, self._layout)
         schema = rows.schema
-        if self._week:
+        placed = {"_day": self._day} if self._day else {}
+        if placed:
             # Spark merges small days into one task and splits large ones, so files stay few.
-            placed = derive(rows, _day=self._day, **{_WEEK: self._week})
-            rows = placed.hint("rebalance", "_day").drop("_day")
-        path = f"{self._folder.path}/{change}"
-        rows.write.parquet(path, partitionBy=_WEEK if self._week else None)
-        count = self._spark.read.schema(schema).parquet(glob_escaped(path)).count()
+            rows = derive(rows, **placed).hint("rebalance", *placed)
+        if carried is not None:
+            rows = rows.unionByName(derive(carried, **placed))
+        rows.write.parquet(target.path, partitionBy=list(placed))
+        count = self._spark.read.schema(schema).parquet(glob_escaped(target.path)).count()
         if count or allow_empty:
-            self._folder.touch(f"{change}/{_MARKER}")
+            parts = [part for (part,) in target.find("_day=*")] if placed else [""]
+            current = {} if mode == "replace" else self._current() or {}
+            for part in parts:
+                day = unquote(part.partition("=")[2]) or NO_DAY
+                kept = current.get(day, []) if mode == "append" else []
+                current[day] = [*kept, f"{change}/{part}"]
+            target.write(_MARKER, json.dumps(current).encode())
             self._schema = schema
         return count

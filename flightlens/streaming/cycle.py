@@ -1,9 +1,9 @@
 """The live refresh cycle: weather, flights, features and status, then the delay snapshots.
 
-A cycle takes whatever has landed since the last one, so a backlog is worked off in one go. Each
-board entry still sees only the forecast and status that had been fetched when its board was,
-which gives the same snapshots as one cycle per poll would, provided that polls land in the order in
-which they were fetched. Nothing is rescored: predictions come from the last batch run.
+A snapshot shows what was known when its flight was last seen on a board. Each feed is kept as a
+history, and a snapshot is resolved again whenever a poll arrives that was fetched no later than its
+last sighting. So batch sizes, the order of arrival, copies of polls and retries do not change the
+table. Nothing is rescored: predictions come from the last batch run.
 """
 
 from collections.abc import Callable
@@ -16,15 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.concurrency import side_by_side
 from flightlens.functions.times import utc_date
 from flightlens.operators import sightings
-from flightlens.operators.columns import derive
+from flightlens.operators.columns import derive, project
 from flightlens.operators.features import base_features, full_features
-from flightlens.operators.keyed import newest_poll_rows
-from flightlens.operators.snapshots import fold_sightings, sighted_flights, snapshot_rows
+from flightlens.operators.keyed import newest_poll_rows, replace_rows
+from flightlens.operators.snapshots import (
+    fold_sightings,
+    merge_sighted_flights,
+    sighted_flights,
+    snapshot_rows,
+)
 from flightlens.operators.status import newest_status
 from flightlens.operators.weather import FlightWeather
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.predictions import merge_snapshots
-from flightlens.plans.reporting import Report, attempt, report
+from flightlens.plans.reporting import Report, attempt, failures, report, require_success, tally
 from flightlens.plans.status import merge_status
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.board import flatten_board
@@ -32,46 +37,73 @@ from flightlens.sources.forecast import flatten_forecast
 from flightlens.sources.inputs import Inputs
 from flightlens.sources.scratch import cached
 from flightlens.sources.status import flatten_status
-from flightlens.streaming.runner import EVERY_HALF_HOUR, Pace, polls_of, start_stream, stream_feeds
+from flightlens.streaming.runner import (
+    DRAIN,
+    EVERY_HALF_HOUR,
+    Pace,
+    polls_of,
+    start_stream,
+    stream_feeds,
+)
 from flightlens.streaming.windows import as_flights
 
-FEEDS = ("board_polls", "forecast_polls", "status_polls")
+# The steps that store a feed, and the feed of each.
+_FEED_OF = {"board": "board_polls", "weather": "forecast_polls", "status": "status_polls"}
+FEEDS = tuple(_FEED_OF.values())
+# Cycles for which a failing step's polls are set aside before the stream stops.
+PATIENCE = 48
 
 
 def keep_refreshing(
     warehouse: Warehouse, inputs: Inputs, pace: Pace = EVERY_HALF_HOUR
 ) -> StreamingQuery:
-    """Run the cycle over the three poll tables, resuming where it stopped."""
+    """Start the cycle over the three poll tables, resuming where it stopped."""
     polls = stream_feeds(inputs, FEEDS, pace)
     return start_stream(warehouse, "refresh_cycle", polls, partial(run_cycle, warehouse), pace)
 
 
-def run_cycle(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, Report]:
+def refresh(warehouse: Warehouse, inputs: Inputs, pace: Pace = DRAIN) -> None:
+    """Run the cycle until it ends, then retry what failed. Raises if a step still fails."""
+    keep_refreshing(warehouse, inputs, pace).awaitTermination()
+    if warehouse.failed_steps.exists():
+        last = tally(warehouse.failed_steps.read(), cycle="max(cycle)")["cycle"]
+        no_polls = warehouse.deferred_polls.read().limit(0)
+        require_success(run_cycle(warehouse, no_polls, last))
+
+
+def run_cycle(
+    warehouse: Warehouse, polls: DataFrame, cycle: int, patience: int = PATIENCE
+) -> dict[str, Report]:
     """Run the six steps on one batch of polls, and return their reports.
 
     A step that fails is recorded in ``warehouse.failed_steps``, and the later ones run on the last
-    good data. The polls are then set aside and taken up again by the next cycle.
+    good data. If it stores a feed, that feed's polls are set aside for the next cycle; the other
+    steps work from stored tables and simply run again. After ``patience`` cycles of setting polls
+    aside this raises, so that further polls wait where they landed and the backlog stays bounded.
     """
     warehouse = warehouse.for_run(f"cycle{cycle}")
     deferred = warehouse.deferred_polls
-    retrying = deferred.exists() and not deferred.read().isEmpty()
-    if retrying:
-        polls = polls.unionByName(deferred.read())
+    waiting = dict(deferred.read().groupBy("feed").min("cycle").collect())
+    new = derive(polls, cycle=f"{cycle}L")
+    polls = new.unionByName(deferred.read()) if waiting else new
 
     reports = _run_steps(warehouse, polls)
 
-    failures = {step: found["error"] for step, found in reports.items() if "error" in found}
-    for step, error in failures.items():
+    for step, error in failures(reports).items():
         record = {"cycle": F.lit(cycle), "step": F.lit(step), "error": F.lit(error)}
         row = warehouse.spark.range(1).withColumns(record | {"failed_at": F.current_timestamp()})
         warehouse.failed_steps.append(row)
-    if failures or retrying:
-        deferred.replace(polls if failures else polls.limit(0), allow_empty=True)
+    failing = {feed for step, feed in _FEED_OF.items() if step in failures(reports)}
+    if any(cycle - waiting.get(feed, cycle) >= patience for feed in failing):
+        require_success(reports)
+    if waiting.keys() - failing:
+        deferred.replace(polls.where(F.col("feed").isin(failing)), allow_empty=True)
+    elif failing:
+        deferred.append(new.where(F.col("feed").isin(failing)))
     return reports
 
 
 def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
-    """Each feed is parsed once, and serves both its own table and the snapshots."""
     reports: dict[str, Report] = {}
 
     def run(step: str, job: Callable[..., Report], *rows: DataFrame) -> None:
@@ -80,6 +112,10 @@ def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
     def unless_failed(step: str, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if "error" in reports[step] else rows
 
+    def rebuild_features() -> None:
+        run("base features", _rebuild_base_features)
+        run("features", _rebuild_features)
+
     with (
         cached(flatten_forecast(polls_of(polls, "forecast_polls"))) as forecast,
         cached(flatten_board(polls_of(polls, "board_polls"))) as entries,
@@ -87,23 +123,42 @@ def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
     ):
         side_by_side(
             warehouse.spark,
-            lambda: run("weather", refresh_live_forecast, newest_poll_rows(forecast)),
-            lambda: run("board", refresh_live_board, newest_poll_rows(entries)),
-            lambda: run("status", merge_status, newest_status(answers)),
+            lambda: run("weather", _store_forecast, forecast),
+            lambda: run("board", _store_boards, entries),
+            lambda: run("status", _store_status, answers),
         )
         landed = {"board": entries, "weather": forecast, "status": answers}
-        good = [unless_failed(step, rows) for step, rows in landed.items()]
+        stored = [unless_failed(step, rows) for step, rows in landed.items()]
 
-        def rebuild_features() -> None:
-            run("base features", _rebuild_base_features)
-            run("features", _rebuild_features)
+        def resolve_snapshots() -> None:
+            # Not a step of its own: if this note cannot be kept, the whole batch must come again.
+            days = warehouse.sighted_days
+            days.replace(sightings.mark_due(days.read(), *stored))
+            run("snapshots", _resolve_due_flights)
 
-        side_by_side(
-            warehouse.spark, rebuild_features, lambda: run("snapshots", _fold_boards, *good)
-        )
+        side_by_side(warehouse.spark, rebuild_features, resolve_snapshots)
     return reports
 
 
+def _store_forecast(warehouse: Warehouse, forecast: DataFrame) -> Report:
+    figures = refresh_live_forecast(warehouse, newest_poll_rows(forecast))
+    warehouse.forecast_history.merge(sightings.hub_forecasts(forecast), replace_rows)
+    return figures
+
+
+def _store_boards(warehouse: Warehouse, entries: DataFrame) -> Report:
+    figures = refresh_live_board(warehouse, newest_poll_rows(entries))
+    with cached(sighted_flights(entries)) as flights:
+        warehouse.sightings.merge(flights, merge_sighted_flights)
+    return figures
+
+
+def _store_status(warehouse: Warehouse, answers: DataFrame) -> Report:
+    figures = merge_status(warehouse, newest_status(answers))
+    warehouse.status_history.merge(answers, replace_rows)
+    return figures
+
+
 def _rebuild_base_features(warehouse: Warehouse) -> Report:
     weather = FlightWeather.from_forecast(warehouse.live_forecast.read())
     base = base_features(as_flights(warehouse.live_flights.read()), weather, hub_by_hub=True)
@@ -117,19 +172,32 @@ def _rebuild_features(warehouse: Warehouse) -> Report:
     return report("live features", rows=rows)
 
 
-def _fold_boards(
-    warehouse: Warehouse, entries: DataFrame, forecast: DataFrame, answers: DataFrame
-) -> Report:
-    """Snapshot each flight as of its last sighting in the batch.
-
-    What was known at that time is in the batch, or in the tables as they were before this cycle.
-    """
-    if warehouse.live_forecast.exists(before_run=True):
-        forecast = forecast.unionByName(warehouse.live_forecast.read(before_run=True))
-    with cached(derive(sighted_flights(entries), flight_date=utc_date("sched_utc"))) as flights:
-        stored = warehouse.status.read(warehouse.status.weeks_of(flights), before_run=True)
-        rows = sightings.with_status_then(flights, answers.unionByName(stored))
-        rows = sightings.with_weather_then(rows, forecast)
-        rows = sightings.with_stored_prediction(rows, warehouse.predictions.read(), flights)
+def _resolve_due_flights(warehouse: Warehouse) -> Report:
+    """Snapshot the flights that are due as of their last sighting, reading only their days."""
+    days = warehouse.sighted_days.read()
+    due = days.where("due_since IS NOT NULL")
+    due_days = [day for (day,) in due.selectExpr("string(flight_date)").collect()]
+    if not due_days:
+        return report("snapshots", rows=0, delayed=0)
+    with cached(sightings.due_flights(warehouse.sightings.read(due_days), due)) as flights:
+        rows = sightings.with_status_then(flights, warehouse.status_history.read(due_days))
+        rows = sightings.with_weather_then(rows, _forecasts_for(warehouse, flights), flights)
+        rows = sightings.with_stored_prediction(rows, warehouse.predictions.read(due_days), flights)
         snapshots = snapshot_rows(rows, "last_seen.fetched_at")
-        return merge_snapshots(warehouse, snapshots, fold_sightings)
+        figures = merge_snapshots(warehouse, snapshots, fold_sightings)
+    warehouse.sighted_days.replace(days.drop("due_since"))
+    return figures
+
+
+def _forecasts_for(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
+    """The forecasts of the flights' prediction hours, and every poll that may have replaced one."""
+    history = warehouse.forecast_history
+    hour_days = history.days_of(project(flights, hour_utc="ref_hour_utc", fetched_at="NULL"))
+    first, _ = _day_span(history.read(hour_days), "fetched_at")
+    _, last = _day_span(flights, "last_seen.fetched_at")
+    between = {day for day in history.days() if first and last and first <= day <= last}
+    return history.read(hour_days | between)
+
+
+def _day_span(rows: DataFrame, time: str) -> tuple[str | None, str | None]:
+    return rows.selectExpr(*(f"string({end}({utc_date(time)}))" for end in ("min", "max"))).first()

@@ -51,15 +51,15 @@ def keep_delay_trend(
 ) -> StreamingQuery:
     """Keep the snapshots as ``keep_snapshots`` does, and ``warehouse.delay_trend`` with them.
 
-    A later poll can take a delay back, so the weeks that a batch touches are counted afresh.
+    A later poll can take a delay back, so the days that a batch touches are counted afresh.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(board_snapshots(flatten_board(batch))) as snapshots:
-            weeks = warehouse.snapshots.weeks_of(snapshots)
+            days = warehouse.snapshots.days_of(snapshots)
             warehouse.snapshots.merge(snapshots, fold_sightings)
-        trend = busy_hour_trend(warehouse.snapshots.read(weeks))
-        report("delay trend", rows=warehouse.delay_trend.replace_weeks(trend))
+        trend = busy_hour_trend(warehouse.snapshots.read(days))
+        report("delay trend", rows=warehouse.delay_trend.replace_days(trend))
 
     polls = inputs.stream("board_polls", pace.files_per_batch)
     return start_stream(warehouse, "delay_trend", polls, handle, pace)

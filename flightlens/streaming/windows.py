@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.concurrency import side_by_side
 from flightlens.models.scoring import SCORES, DelayModels, predict_flights
-from flightlens.models.trees import TreeModels
 from flightlens.operators.columns import derive
 from flightlens.operators.features import build_features
 from flightlens.operators.keyed import replace_hubs, with_keys_of
 from flightlens.operators.weather import FlightWeather
+from flightlens.plans.deployment import current_models
 from flightlens.plans.ingest import refresh_live_board, refresh_live_forecast
 from flightlens.plans.reporting import report
 from flightlens.plans.warehouse import Warehouse
@@ -48,13 +48,16 @@ def keep_live_predictions(
 ) -> StreamingQuery:
     """Keep ``warehouse.live_predictions``, scored from those features without storing them.
 
-    The models are loaded once; by default they are the deployed trees.
+    Without ``models``, each batch is scored with the set that is in service at the time.
     """
-    models = models or TreeModels.load(inputs.read("model_trees"))
+    if models is None:
+        # A missing model should stop the start, not the first batch.
+        current_models(warehouse, inputs)
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(_refreshed_windows(warehouse, batch)) as windows:
-            predicted = predict_flights(_features(warehouse, windows), models).select(
+            in_service = models or current_models(warehouse, inputs)
+            predicted = predict_flights(_features(warehouse, windows), in_service).select(
                 *LIVE_ENTRY, *SCORES, "ml_cause", "cause_scores"
             )
             report(

@@ -1,6 +1,7 @@
 """Small tables for tests. All flights, codes and payloads built here are made up."""
 
 import json
+import math
 import os
 import random
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flightlens.models.scoring import MODEL_OUTPUTS
 from flightlens.schemas import INPUT_TABLES, Layout, ddl
 
 # Columns that are never null, besides each table's id.
@@ -27,17 +29,38 @@ _ALWAYS_FILLED = {
 }
 _REQUEST_KEYS = {"number_raw", "flight_date", "movement"}
 
+# Models that give every flight the probabilities 0.25 and 0.125, and so predict no delay.
+CONSTANT_TREES = [
+    dict(zip(INPUT_TABLES["model_trees"], (number, name, [], [], [leaf])))
+    for number, (name, leaf) in enumerate(zip(MODEL_OUTPUTS, (-math.log(3), -math.log(7), 20)))
+]
+
 
 def at(text: str) -> datetime:
     """A UTC instant. A bare clock time lies on 5 March 2026."""
     return datetime.fromisoformat(text if "-" in text else f"2026-03-05 {text}").replace(tzinfo=UTC)
 
 
-def frame(spark: SparkSession, layout: Layout | str, rows: Sequence[dict]) -> DataFrame:
-    """A DataFrame with a layout, or that of an input table. What a row leaves out is null."""
+def arrow_table(layout: Layout | str, rows: Sequence[dict]) -> pa.Table:
+    """A table with a layout, or that of an input table. What a row leaves out is null."""
     columns = INPUT_TABLES[layout] if isinstance(layout, str) else layout
-    schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(columns))))
+
+
+def frame(spark: SparkSession, layout: Layout | str, rows: Sequence[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(layout, rows))
+
+
+def write_inputs(folder: Path, **tables: Sequence[dict]) -> None:
+    """Write all input tables. Those not given are empty, but for the constant models."""
+    given = {"model_trees": CONSTANT_TREES} | tables
+    for name in INPUT_TABLES:
+        table = arrow_table(name, given.get(name, ()))
+        plain = [
+            field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+            for field in table.schema
+        ]
+        pq.write_table(table.cast(pa.schema(plain)), folder / f"{name}.parquet")
 
 
 def flight(flight_id: int, sched: str | None, delay: float | None = None, **columns) -> dict:
@@ -67,6 +90,28 @@ def poll(poll_id: int, payload, fetched: str = "12:00", **columns) -> dict:
     return row | columns
 
 
+def board_poll(poll_id: int, number: str, sched: str, fetched: str) -> dict:
+    """A board that lists one departure, without any estimate."""
+    item = {
+        "number": number,
+        "airline": {"icao": "XAA"},
+        "departure": {"scheduledTime": {"utc": at(sched).isoformat()}},
+        "arrival": {"airport": {"icao": "XOTH"}},
+    }
+    return poll(poll_id, {"departures": [item]}, fetched)
+
+
+def status_poll(
+    poll_id: int, number: str, status: str, fetched: str, delay: float | None = None
+) -> dict:
+    """An answer about a departure on 5 March 2026, which may confirm a delay."""
+    times = {"scheduledTime": {"utc": at("12:00").isoformat()}}
+    if delay is not None:
+        times["actualTime"] = {"utc": (at("12:00") + timedelta(minutes=delay)).isoformat()}
+    asked = {"number_raw": number, "flight_date": at("12:00").date(), "movement": "departure"}
+    return poll(poll_id, [{"status": status, "departure": times}], fetched, **asked)
+
+
 def values(rows: DataFrame, *columns: str, by: Sequence[str] = ()) -> list:
     """The columns' values, sorted by ``by`` or else by the first column of the rows."""
     table = rows.orderBy(*(by or rows.columns[:1])).select(*columns).toArrow()

@@ -20,6 +20,7 @@ ORDER_DEPENDENT = [
     "dedup_flights",
     "flight_board",
     "delay_propagation",
+    "rotation_cascade",
     "reactionary_chains",
     "downstream_departures",
     "knock_on_closure",

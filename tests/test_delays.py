@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from flightlens.operators import dashboard, knock_on, rotations, snapshots
-from flightlens.operators.board import flight_board
+from flightlens.operators.board import far_ends, flight_board
 from flightlens.operators.columns import derive, with_absent_as_null
 from flightlens.operators.labels import label_flights
 from flightlens.operators.requests import (
@@ -88,7 +88,7 @@ def test_the_board_believes_the_first_row_that_lists_a_movement(spark):
     flights = labelled(spark, rows)
     weather = dict.fromkeys(both_sides("weather_code", "precipitation"), "double")
     unscored = with_absent_as_null(flights, PREDICTIONS | weather)
-    board = flight_board(unscored, flights, frame(spark, FLIGHT_STATUS, []))
+    board = flight_board(unscored, far_ends(flights), frame(spark, FLIGHT_STATUS, []))
     assert values(board, "op_status", "confirmed_delay_min", by=["flight_id"]) == [
         ("EnRoute", 5),
         ("EnRoute", 7),

@@ -111,6 +111,13 @@ def test_non_finite_values_fall_back(spark):
     check(spark, "double", numbers.finite_or("x", "0D"), cases)
 
 
+def test_rounding_sees_the_exact_value(spark):
+    given = [12.35, 12.25, 12.75, -12.35, 0.15, 0.45, 8.05, 1e300, 2.0]
+    cases = {value: round(value, 1) for value in given} | {None: None}
+    assert (cases[12.35], cases[12.25], cases[0.45]) == (12.3, 12.2, 0.5)
+    check(spark, "double", numbers.round_even("x", 1), cases)
+
+
 def test_the_two_delay_sources_round_halves_differently(spark):
     noon = times.instant(at("12:00"))
     reported = [at("12:00:03"), at("12:00:09"), at("11:59:45"), None]

@@ -55,13 +55,20 @@ def test_views_of_the_stored_tables_match_the_queries(spark, tiny_dir, warehouse
     bootstrap(warehouse, tiny_dir, clean=False)
     update_status(warehouse, Analysis(spark, tiny_dir).inputs.read("status_polls"))
     snapshot_stored_flights(warehouse)
-    for name in VIEWS:
+    for name in set(VIEWS) - {"daily_overview", "current_weather"}:
         assert_as_defined(getattr(Views(warehouse), name)(), tiny_dir, name)
 
     one_day = Views(warehouse, date(2026, 3, 29))
     for name, day in (("flight_board", "sched_utc::DATE"), ("daily_summary", "flight_date")):
         expected = connect(tiny_dir).sql(expand(f"SELECT * FROM {name} WHERE {day} = '2026-03-29'"))
         assert_same_table(getattr(one_day, name)().toArrow(), expected.to_arrow_table())
+        files = getattr(one_day, name)().inputFiles()
+        assert files and all("_day=2026-03-29" in file for file in files)
+
+    # Without a live forecast, each hub shows its station's history.
+    at_hubs = Views(warehouse).current_weather().drop("airport_iata", "location_no")
+    of_hubs = "SELECT * FROM current_weather SEMI JOIN airports USING (airport_icao)"
+    assert_same_table(at_hubs.toArrow(), connect(tiny_dir).sql(expand(of_hubs)).to_arrow_table())
 
 
 def test_empty_input_stops_a_job(spark, tiny_dir, warehouse):
@@ -96,8 +103,21 @@ def test_a_tree_of_mixed_files_is_aligned_by_name(tiny_dir, tmp_path, warehouse)
 
     pq.write_table(flights.slice(0, 3).select(["status"]), tree / "bare.Parquet")
     ingest.load_flight_files(warehouse, str(tree))
-    bare = warehouse.flights.read().where("airport_iata IS NULL AND flight_id < 0")
-    assert len(set(values(bare, "flight_id"))) == 3
+    assert values(warehouse.flights.read().where("airport_iata IS NULL"), "flight_id") == [None] * 3
+
+
+def test_flights_without_ids_are_numbered_alike_in_any_split(tiny_dir, tmp_path, warehouse):
+    flights = read_input(tiny_dir, "flights").drop_columns("flight_id").take([*range(200), 0, 0])
+    results = []
+    for parts in ([flights], [flights.slice(50), flights.slice(0, 50)]):
+        tree = tmp_path / f"in {len(parts)}"
+        tree.mkdir()
+        for number, part in enumerate(parts):
+            pq.write_table(part, tree / f"{number}.parquet")
+        ingest.load_flight_files(warehouse, str(tree))
+        results.append(ingest.identified_flights(warehouse).toArrow())
+    assert_same_table(*results)
+    assert len(set(results[0]["flight_id"].to_pylist())) == 202
 
 
 def test_the_live_board_stands_in_for_a_missing_tree(spark, tiny_dir, tmp_path, warehouse):

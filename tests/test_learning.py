@@ -9,7 +9,8 @@ import pytest
 
 from flightlens.functions.times import instant
 from flightlens.models import explanation
-from flightlens.models.inputs import FEATURE_GROUPS, LEAKING, TRAINABLE
+from flightlens.models.encoding import Encoder
+from flightlens.models.inputs import FEATURE_GROUPS, LEAKING, TRAINABLE, ModelMetadata
 from flightlens.models.scoring import MODEL_OUTPUTS, MissingModelError
 from flightlens.models.training import TrainedModels, schedule_cuts
 from flightlens.operators.columns import derive
@@ -170,6 +171,38 @@ def test_contributions_add_up_to_the_prediction(features, split, models):
     assert change.weather_contribution > 0
 
 
+def test_a_planted_signal_wins_and_a_constant_group_gets_nothing(features):
+    constant = dict.fromkeys(FEATURE_GROUPS["atfm"], "1D")
+    planted = derive(features, ans_traffic_tot_cnt="100D * y_bin15", **constant)
+    training = learning.split_by_time(planted).training
+    models = TrainedModels.fit(training, ["bin15"])
+    explained = explanation.explain_predictions(planted, models, training)
+    importance = explanation.group_importance(explained)
+    shares = dict(values(importance, "feature_group", "importance_pct"))
+    assert shares["traffic"] > 50 and shares["atfm"] == pytest.approx(0)
+
+    flights = pandas_of(explained)
+    added = flights.filter(like="_contribution")
+    largest = added.idxmax(axis=1).str.removesuffix("_contribution").where(added.max(axis=1) > 0)
+    assert list(flights.top_group.fillna("")) == list(largest.fillna(""))
+    assert set(flights.top_group[pandas_of(planted).y_bin15 == 1]) == {"traffic"}
+
+
+def test_every_category_keeps_its_own_effect_and_no_number_is_clamped(spark):
+    rows = spark.range(8001).selectExpr(
+        "id",
+        "'HUB' AS airport_iata",
+        "string(id) AS code",
+        "double(id * id * 1e6) AS size",
+        "int(id % 3 = 0) AS y_bin15",
+        "0D AS y_delay_min",
+    )
+    encoder = Encoder.fit(rows, ModelMetadata(("code", "size"), ("code",)))
+    effects, sizes = zip(*values(encoder.with_numbers(rows), *encoder.columns))
+    assert effects == pytest.approx([((n % 3 == 0) - 1 / 3) / 101 for n in range(8001)])
+    assert sizes == pytest.approx([1000 * n for n in range(8001)])
+
+
 def test_group_importance(spark, odd_dir):
     groups = {row.feature_group: row for row in queries.group_importance(spark, odd_dir).collect()}
     assert sorted(sum(FEATURE_GROUPS.values(), ())) == sorted(TRAINABLE.inputs)

@@ -78,7 +78,8 @@ def test_flags_guard_the_minutes(spark):
     ]
 
 
-def test_hundreds_of_trees_with_gaps(spark):
+@pytest.mark.parametrize("numbers_per_pass", [10**6, 2000])
+def test_hundreds_of_trees_with_gaps(spark, numbers_per_pass):
     chance = random.Random(3)
     names = [*DEPLOYED.numeric_inputs, "movement", "no such input", None]
     trees = [
@@ -93,8 +94,29 @@ def test_hundreds_of_trees_with_gaps(spark):
     ]
     rows = [{name: chance.choice([-2, 0, 1, 2, None]) for name in NUMBERS} for _ in range(20)]
     features = frame(spark, {"n": "int"} | NUMBERS, [row | {"n": n} for n, row in enumerate(rows)])
-    scored = score_flights(features, TreeModels.load(frame(spark, "model_trees", trees)))
+    models = TreeModels.load(frame(spark, "model_trees", trees), DEPLOYED, numbers_per_pass)
+    assert (models.passes > 1) == (numbers_per_pass == 2000)
     expected = [{"n": n} | score_row(trees, row) for n, row in enumerate(rows)]
+    assert_rows(score_flights(features, models).select(*expected[0]), expected)
+
+
+def test_six_thousand_deep_trees(spark):
+    chance = random.Random(4)
+    trees = [
+        {
+            "tree_id": number,
+            "model_name": chance.choice([*MODEL_OUTPUTS]),
+            "split_features": chance.choices(DEPLOYED.numeric_inputs, k=6),
+            "split_borders": chance.choices([0.3, 0.5, 0.7, math.nan, math.inf, -math.inf], k=6),
+            "leaf_values": [chance.gauss(0, 0.02) for _ in range(64)],
+        }
+        for number in range(6000)
+    ]
+    trees[0] |= {"split_features": [None] * 70, "split_borders": [-1] * 70}
+    rows = [{name: chance.random() for name in NUMBERS} | {"n": n} for n in range(10)]
+    models = TreeModels.load(frame(spark, "model_trees", trees))
+    scored = score_flights(frame(spark, {"n": "int"} | NUMBERS, rows), models)
+    expected = [{"n": row["n"]} | score_row(trees, row) for row in rows]
     assert_rows(scored.select(*expected[0]), expected)
 
 
@@ -163,8 +185,12 @@ def test_what_if_requests(spark, small_dir, open_inputs):
             answers.append(answer | {"knock_on_flights": len(felt), "knock_on_min": total})
 
     assert_rows(predictions.scenario_impact(spark, small_dir), answers)
-    delivered = predictions.scenario_knock_ons(spark, small_dir)
-    assert_rows(delivered.drop("next_number_raw", "severity"), knock_ons)
+    numbers = dict(tables.sql("SELECT flight_id, number_raw FROM flights").fetchall())
+    for effect in knock_ons:
+        added = effect["added_min"]
+        effect["severity"] = "high" if added >= 25 else "moderate" if added >= 12 else "minor"
+        effect["next_number_raw"] = numbers[effect["next_flight_id"]]
+    assert_rows(predictions.scenario_knock_ons(spark, small_dir), knock_ons)
 
 
 def test_scenario_sweep(spark, small_dir, open_inputs):

@@ -23,9 +23,9 @@ def march(spark, by_day: dict[int, int]):
     return frame(spark, LAYOUT, [{"day": date(2026, 3, d), "value": v} for d, v in by_day.items()])
 
 
-@pytest.fixture(params=[None, "day"], ids=["whole", "by week"])
+@pytest.fixture(params=[(), ("day",), ("day", ["day"])], ids=["whole", "by day", "keyed"])
 def table(spark, tmp_path, request) -> Table:
-    return Table(spark, str(tmp_path / "a table"), LAYOUT, request.param)
+    return Table(spark, str(tmp_path / "a table"), LAYOUT, *request.param)
 
 
 def test_replace_append_and_merge(spark, table):
@@ -57,9 +57,9 @@ def test_a_failed_write_leaves_the_table(spark, table):
     assert (values(before, "value"), values(table.read(), "value")) == ([1, 2], [3, 2])
 
 
-def test_a_merge_rewrites_only_the_weeks_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path), LAYOUT, "day")
-    table.replace(march(spark, {1: 1, 10: 2, 20: 3}))
+    table.replace(march(spark, {9: 1, 10: 2, 11: 3}))
     files = set(table.read().inputFiles())
     assert table.merge(march(spark, {10: 4}), BY_DAY) == 1
     assert len(files & set(table.read().inputFiles())) == 2
@@ -68,15 +68,24 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == ["00000002-update-batch"]
 
 
-def test_a_run_can_read_past_its_own_changes(spark, tmp_path):
-    first, second = (
-        Table(spark, str(tmp_path), LAYOUT, "day", run) for run in ("cycle1", "cycle2")
-    )
-    first.replace(march(spark, {1: 1}))
-    for value in (2, 3):
-        second.merge(march(spark, {1: value}), BY_DAY)
-    assert values(second.read(before_run=True), "value") == [1]
-    assert values(first.read(before_run=True), "value") == [3]
+def test_rows_that_a_batch_does_not_name_bypass_the_merge(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT, "day", ["day", "value"])
+    table.replace(march(spark, {1: 1}).union(march(spark, {1: 2})))
+    offered = []
+    table.merge(march(spark, {1: 2}), lambda stored, batch: offered.append(stored) or batch)
+    assert values(offered[0], "value") == [2]
+    assert values(table.read(), "value", by=["value"]) == [1, 2]
+
+
+def test_days_are_read_by_themselves_and_rows_without_one_are_kept(spark, tmp_path):
+    table = Table(spark, str(tmp_path), day="day")
+    undated = frame(spark, LAYOUT, [{"value": 0}])
+    table.replace(march(spark, {1: 1, 2: 2}).union(undated))
+    assert values(table.read(), "value") == [0, 1, 2]
+    assert values(table.read(table.days_of(undated)), "value") == [0]
+    assert values(table.read([date(2026, 3, 3)]), "value") == []
+    (file,) = table.read([date(2026, 3, 2)]).inputFiles()
+    assert "_day=2026-03-02" in file
 
 
 def test_a_table_without_a_layout_must_be_written_first(spark, tmp_path):
