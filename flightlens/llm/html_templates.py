@@ -20,9 +20,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from flightlens.llm.html_tokens import CONTAINERS, Token, tokenize
 from flightlens.llm.partitioning import lookup, spare_name
+from flightlens.llm.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 # The search for the article enters a child element that holds this share of its parent's text.
@@ -43,6 +45,18 @@ _OCCURRENCES = pa.list_(
     )
 )
 
+_TEMPLATE = pa.schema(
+    [
+        ("host", pa.string()),
+        ("role", pa.int64()),
+        ("parent", pa.int64()),
+        ("is_text", pa.bool_()),
+        ("class_id", pa.int64()),
+        ("parent_class", pa.int64()),
+        ("slot_chars", pa.float64()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
@@ -62,6 +76,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ``n_template_tokens`` counts the page's tokens that its host's template explains. The templates
     are deduced from these pages unless they are given.
     """
+    ship_library()
     templates = deduce_templates(pages) if templates is None else templates
     own = spare_name(pages, "template")
     by_host = materialize(
@@ -70,7 +85,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         )
     )
 
-    @F.arrow_udf("text string, n_template_tokens int")
+    @F.arrow_udf(from_arrow_type(_EXTRACTED))
     def main_text(html: pa.Array, template: pa.Array) -> pa.Array:
         pairs = ((tokenize(h.as_py()), dict(t.as_py() or ())) for h, t in zip(html, template))
         return pa.array([_extract(*pair) for pair in pairs], _EXTRACTED)
@@ -93,10 +108,12 @@ def deduce_templates(
     equivalence class and ``parent_class`` that of its parent. ``slot_chars`` is the mean length of
     the text that an element holds beyond the template's own.
     """
+    ship_library()
     occurrences = _occurrences(pages)
     frequent = materialize(_frequent_classes(occurrences, settings))
     disordered = _disordered_classes(occurrences, frequent)
-    return _nested(frequent.join(disordered, "class_id", "left_anti"))
+    valid = frequent.join(disordered, "class_id", "left_anti")
+    return valid.groupBy("host").applyInArrow(_nest, from_arrow_schema(_TEMPLATE))
 
 
 def _host() -> Column:
@@ -107,7 +124,7 @@ def _host() -> Column:
 def _occurrences(pages: DataFrame) -> DataFrame:
     """One row per distinct page and role, with ``place``, the order in which roles first appear."""
 
-    @F.arrow_udf("array<struct<role long, parent long, is_text boolean, times int, weight long>>")
+    @F.arrow_udf(from_arrow_type(_OCCURRENCES))
     def count_tokens(html: pa.Array) -> pa.Array:
         return pa.array((_count_tokens(tokenize(page.as_py())) for page in html), _OCCURRENCES)
 
@@ -167,31 +184,31 @@ def _disordered_classes(occurrences: DataFrame, classes: DataFrame) -> DataFrame
     )
 
 
-def _nested(classes: DataFrame) -> DataFrame:
-    """Hang each class into that of its enclosing element, and measure the slots left between."""
-
-    def nest(template: pa.Table) -> pa.Table:
-        tokens = {token["role"]: token for token in template.to_pylist()}
-        slots = {role: token["weight"] for role, token in tokens.items()}
-        for text in (token for token in tokens.values() if token["is_text"]):
-            inside = text
-            while inside:
-                slots[inside["role"]] -= text["weight"]
-                inside = inside["role"] and tokens.get(inside["parent"])
-        parents = [t["role"] and tokens.get(t["parent"]) for t in tokens.values()]
-        outer = [parent["class_id"] if parent else None for parent in parents]
-        means = [max(slots[role], 0) / token["support"] for role, token in tokens.items()]
-        return (
-            template.select(["host", "role", "parent", "is_text", "class_id"])
-            .append_column("parent_class", pa.array(outer, pa.int64()))
-            .append_column("slot_chars", pa.array(means, pa.float64()))
-        )
+def _nest(classes: pa.Table) -> pa.Table:
+    """Hang one host's classes into those of their enclosing elements, and measure the slots left.
 
-    schema = (
-        "host string, role long, parent long, is_text boolean, class_id long, parent_class long, "
-        "slot_chars double"
-    )
-    return classes.groupBy("host").applyInArrow(nest, schema)
+    Text that is missing on pages that have its element is a value in a slot. It is then a much
+    copied article that shares its pages with some markup, and none of its class's text is kept.
+    """
+    tokens = {token["role"]: token for token in classes.to_pylist()}
+
+    def parent(token: dict) -> dict | None:
+        return tokens.get(token["parent"]) if token["role"] else None
+
+    texts = [token for token in tokens.values() if token["is_text"]]
+    articles = {t["class_id"] for t in texts if (parent(t) or {}).get("support") != t["support"]}
+    for text in texts:
+        if text["class_id"] in articles:
+            del tokens[text["role"]]
+            continue
+        around, fixed = text, text["weight"]
+        while around:
+            around["weight"] -= fixed
+            around = parent(around)
+    for token in tokens.values():
+        token["parent_class"] = (parent(token) or {}).get("class_id")
+        token["slot_chars"] = token["weight"] / token["support"]
+    return pa.Table.from_pylist(list(tokens.values()), _TEMPLATE)
 
 
 def _totals(tokens: list[Token], values: list[int]) -> list[int]:

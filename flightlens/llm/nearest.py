@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.hilbert import Curves
 from flightlens.llm.partitioning import with_position
+from flightlens.llm.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 _FOUND = "query_id long, ids array<long>, scores array<double>"
@@ -57,6 +58,7 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. The row with a query's own id is no candidate.
     """
+    ship_library()
     entries = _entries(vectors, queries)
     longest = F.max(F.when(~F.col("is_query"), _norm(F.col("vector"))))
     width, radius, n_queries = entries.agg(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 _PLACEMENT = pa.schema(
@@ -62,6 +63,7 @@ def pack(
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("give at least one sequence length; lengths and costs must be positive")
+    ship_library()
     pieces = materialize(_pieces(docs, tokens, max(costs)))
     shards = pieces.count() // pieces_per_shard + 1
     id_type = pieces.schema["doc_id"].dataType.simpleString()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.network import Network, fit_network
+from flightlens.llm.shipping import ship_library
 from flightlens.llm.word_vectors import WordVectors, fit_word_vectors
 
 THRESHOLD = 0.3
@@ -38,6 +39,7 @@ class QualityClassifier:
         return docs.where(self._scorer(docs)("text") >= threshold)
 
     def _scorer(self, docs: DataFrame):
+        ship_library()
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

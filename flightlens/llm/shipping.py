@@ -1,0 +1,35 @@
+"""Sending this library to the executors, for the operators that run Python inside tasks."""
+
+import io
+import uuid
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+import flightlens
+from flightlens.sources.folders import Folder
+from flightlens.sources.scratch import scratch_folder
+
+
+def ship_library() -> None:
+    """Make the library importable in the tasks of the active session, once per application."""
+    _ship(SparkSession.active().sparkContext)
+
+
+@cache
+def _ship(context: SparkContext) -> None:
+    package = Path(flightlens.__file__).parent
+    # A library that is itself imported from a ZIP file was submitted with the application.
+    if not package.is_dir():
+        return
+    archive, name = io.BytesIO(), f"flightlens-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for module in package.rglob("*.py"):
+            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    spark = SparkSession.active()
+    shared = Folder(spark, scratch_folder(spark))
+    shared.write(name, archive.getvalue())
+    context.addPyFile(f"{shared.path}/{name}")

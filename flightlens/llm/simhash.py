@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.components import component_roots
 from flightlens.llm.partitioning import lookup, partition_count, spare_name, with_group_values
+from flightlens.llm.shipping import ship_library
 from flightlens.llm.text import document_id, document_key
 from flightlens.sources.scratch import materialize
 
@@ -46,6 +47,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     Only the letters A to Z are lower-cased, and a shingle counts as often as it occurs.
     """
+    ship_library()
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -89,6 +91,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, count: int) -
     The owners of a variant are linked as a star, not pairwise, which gives the same components.
     ``count`` is the number of fingerprints or an upper bound, and sets the number of cells.
     """
+    ship_library()
     inner, outer = max_distance // 2, max_distance - max_distance // 2
     variants = count * sum(math.comb(BITS, flips) for flips in range(outer + 1))
     cell_bits = max(MIN_CELL_BITS, (variants // VARIANTS_PER_CELL).bit_length())

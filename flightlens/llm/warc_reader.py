@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlens.llm.partitioning import partition_count
+from flightlens.llm.shipping import ship_library
 from flightlens.llm.zip_directory import DEFLATED, STORED, Member, zip_members
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -135,6 +136,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 def map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
     """Stream each partition's rows as dictionaries through ``step``, in batches of bounded size."""
+    ship_library()
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

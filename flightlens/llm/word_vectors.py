@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flightlens.llm.shipping import ship_library
 from flightlens.llm.text import or_empty
 
 NONZEROS = 4
@@ -80,6 +81,7 @@ def fit_word_vectors(
     Each task adds into its own table, and the tables are merged block by block. Sums are integers,
     so the result does not depend on the partitioning. Only the merged table is collected.
     """
+    ship_library()
     schema = "block int, sums array<long>"
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

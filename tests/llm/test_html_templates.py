@@ -76,6 +76,12 @@ def test_a_host_of_copies_keeps_its_article(spark):
     assert values(extract_main_text(site(spark, pages * 2)), "text") == ["Title\nBody"] * 8
 
 
+def test_a_much_copied_article_with_markup_of_its_own_is_no_template(spark):
+    bodies = ["<p>Copied<blockquote>Quote</blockquote>"] * 4 + [f"<p>Own {n}" for n in range(4)]
+    pages = [f"<nav>menu {n}</nav><article>{body}</article>" for n, body in enumerate(bodies)]
+    assert values(extract_main_text(site(spark, pages)), "text")[3:5] == ["Copied\nQuote", "Own 0"]
+
+
 def test_pages_without_a_template(spark):
     body = "Some words of the story. " * 10
     story = f"Title\n{body.strip()}"
