@@ -36,8 +36,9 @@ def dedup_lines(
         .groupBy("document")
         .agg(F.sort_array(F.collect_list("run")).alias(runs))
     )
-    # Stored, so that the join sees two plain shuffles and adaptive execution can split either.
-    marked = attach(docs, materialize(by_document), document=document_key())
+    # The runs grow with the corpus, so they are never broadcast. They are stored, so that the join
+    # sees two plain shuffles and adaptive execution can split either.
+    marked = attach(docs, materialize(by_document).hint("merge"), document=document_key())
     cut = F.coalesce(runs, F.array())
     kept = let(lines("text"), lambda all_lines: _outside(all_lines, cut))
     n_lines = F.aggregate(cut, F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
