@@ -9,12 +9,14 @@ element whose slots hold most of the host's text.
 Slots that a page itself marks as a menu, advert, comment or the like count for nothing. Where a
 page leaves the template, or its host has too few pages for one, the page's own text decides.
 
-A null or empty page gives an empty text. Pages without a host in their ``url`` have no template.
-Every row gets a result, whatever its ``page_id``, and copies of one page are one piece of evidence.
-The columns that are added replace those of the same name. An empty table gives an empty result.
+A null or empty page gives an empty text, and bytes that are no UTF-8 become U+FFFD. Pages without a
+host in their ``url`` have no template. Every row gets a result, whatever its ``page_id``, and
+copies of one page are one piece of evidence. The columns that are added replace those of the same
+name. An empty table gives an empty result.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ from flightlens.sources.scratch import materialize
 DOMINANT_SHARE = 0.6
 # An element that holds the headline and this share of the page's text is no chrome, however marked.
 WRAPPER_SHARE = 0.5
+# On fewer pages than this, the same paragraph amid varying ones may be chance and not a notice.
+NOTICE_PAGES = 5
 
 _EXTRACTED = pa.struct([("text", pa.string()), ("n_template_tokens", pa.int32())])
 _OCCURRENCES = pa.list_(
@@ -93,7 +97,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     row_bytes = 96 + F.octet_length("key") + 16 * F.size(own)
     return (
         lookup(pages, _host(), by_host, F.xxhash64("url", "html"), row_bytes)
-        .withColumn(own, main_text("html", own))
+        .withColumn(own, main_text(F.make_valid_utf8("html"), own))
         .withColumns({name: F.col(own)[name] for name in _EXTRACTED.names})
         .drop(own)
     )
@@ -105,15 +109,15 @@ def deduce_templates(
     """One row per token of a host's template.
 
     ``host``, ``role``, ``parent`` and ``is_text`` describe the token, ``class_id`` is its
-    equivalence class and ``parent_class`` that of its parent. ``slot_chars`` is the mean length of
-    the text that an element holds beyond the template's own.
+    equivalence class and ``parent_class`` that of the nearest template element around it.
+    ``slot_chars`` is the mean length of the text that an element holds beyond the template's own.
     """
     ship_library()
     occurrences = _occurrences(pages)
-    frequent = materialize(_frequent_classes(occurrences, settings))
-    disordered = _disordered_classes(occurrences, frequent)
-    valid = frequent.join(disordered, "class_id", "left_anti")
-    return valid.groupBy("host").applyInArrow(_nest, from_arrow_schema(_TEMPLATE))
+    frequent = materialize(_frequent_tokens(occurrences, settings))
+    validity = _class_validity(occurrences, frequent.where("is_candidate"))
+    judged = frequent.join(validity, "class_id", "left")
+    return judged.groupBy("host").applyInArrow(_nest, from_arrow_schema(_TEMPLATE))
 
 
 def _host() -> Column:
@@ -130,14 +134,14 @@ def _occurrences(pages: DataFrame) -> DataFrame:
 
     hosted = pages.select(_host().alias("host"), "html").dropna()
     page = F.xxhash64("html").alias("page")
-    counted = hosted.select("host", page, count_tokens("html").alias("all"))
+    counted = hosted.select("host", page, count_tokens(F.make_valid_utf8("html")).alias("all"))
     distinct = materialize(counted.dropDuplicates(["host", "page"]))
     exploded = distinct.select("host", "page", F.posexplode("all").alias("place", "token"))
     return exploded.select("host", "page", "place", "token.*")
 
 
-def _frequent_classes(occurrences: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The tokens of the large and frequent classes that hold markup.
+def _frequent_tokens(occurrences: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The frequent tokens with their class, which ``is_candidate`` if it is large and has markup.
 
     An occurrence vector is folded into an order-free hash, so it is never gathered in one place and
     the pages of one host may lie in any number of tasks. Text that recurs without any markup of its
@@ -162,14 +166,12 @@ def _frequent_classes(occurrences: DataFrame, settings: TemplateSettings) -> Dat
     return (
         lookup(tokens, F.col("host"), sizes, F.col("role"), 48 + F.octet_length("key"))
         .where(F.col("support") >= settings.min_support * F.col("pages"))
-        .withColumn("is_class", is_large & ~F.min("is_text").over(of_class))
-        .where("is_class")
-        .drop("is_class", "pages")
+        .withColumn("is_candidate", is_large & ~F.min("is_text").over(of_class))
     )
 
 
-def _disordered_classes(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes whose tokens do not come in the same order on every page."""
+def _class_validity(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
+    """A class ``is_valid`` if its tokens come in the same order on every page."""
     token = F.xxhash64("host", "role")
     members = classes.select(token.alias("key"), "class_id")
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "role")))["role"])
@@ -179,36 +181,38 @@ def _disordered_classes(occurrences: DataFrame, classes: DataFrame) -> DataFrame
         .groupBy("class_id", "page")
         .agg(order.alias("order"))
         .groupBy("class_id")
-        .agg((F.min("order") < F.max("order")).alias("varies"))
-        .where("varies")
+        .agg((F.min("order") == F.max("order")).alias("is_valid"))
     )
 
 
-def _nest(classes: pa.Table) -> pa.Table:
-    """Hang one host's classes into those of their enclosing elements, and measure the slots left.
+def _nest(frequent: pa.Table) -> pa.Table:
+    """Hang one host's valid classes into those around them, and measure the slots that are left.
 
     Text that is missing on pages that have its element is a value in a slot. It is then a much
     copied article that shares its pages with some markup, and none of its class's text is kept.
     """
-    tokens = {token["role"]: token for token in classes.to_pylist()}
-
-    def parent(token: dict) -> dict | None:
-        return tokens.get(token["parent"]) if token["role"] else None
-
-    texts = [token for token in tokens.values() if token["is_text"]]
-    articles = {t["class_id"] for t in texts if (parent(t) or {}).get("support") != t["support"]}
-    for text in texts:
-        if text["class_id"] in articles:
-            del tokens[text["role"]]
-            continue
-        around, fixed = text, text["weight"]
-        while around:
-            around["weight"] -= fixed
-            around = parent(around)
-    for token in tokens.values():
-        token["parent_class"] = (parent(token) or {}).get("class_id")
-        token["slot_chars"] = token["weight"] / token["support"]
-    return pa.Table.from_pylist(list(tokens.values()), _TEMPLATE)
+    tokens = {token["role"]: token for token in frequent.to_pylist()}
+
+    def around(token: dict) -> Iterator[dict]:
+        """The enclosing elements, innermost first. They are at least as frequent as the token."""
+        while token["role"]:
+            token = tokens[token["parent"]]
+            yield token
+
+    valid = [token for token in tokens.values() if token["is_valid"]]
+    texts = [(token, next(around(token))) for token in valid if token["is_text"]]
+    articles = {text["class_id"] for text, holder in texts if holder["support"] > text["support"]}
+    template = [token for token in valid if not token["is_text"]]
+    for text, holder in texts:
+        is_sure = holder["class_id"] == text["class_id"] or text["support"] >= NOTICE_PAGES
+        if is_sure and text["class_id"] not in articles:
+            template.append(text)
+            for element in around(text):
+                element["weight"] -= text["weight"]
+    for token in template:
+        token["parent_class"] = next((e["class_id"] for e in around(token) if e["is_valid"]), None)
+        token["slot_chars"] = 0 if token["is_text"] else token["weight"] / token["support"]
+    return pa.Table.from_pylist(template, _TEMPLATE)
 
 
 def _totals(tokens: list[Token], values: list[int]) -> list[int]:

@@ -71,6 +71,12 @@ def test_tokens_that_change_their_order_are_no_class(spark):
     assert values(extract_main_text(site(spark, pages)), "text")[0] == "Wind\nRain\ntext 0"
 
 
+@pytest.mark.parametrize(("count", "text"), [(4, "Own 0\nSame"), (5, "Own 0")])
+def test_a_paragraph_on_every_page_is_a_notice_given_enough_pages(spark, count, text):
+    pages = [f"<article><p>Own {n}<p>Same</article>" for n in range(count)]
+    assert values(extract_main_text(site(spark, pages)), "text")[0] == text
+
+
 def test_a_host_of_copies_keeps_its_article(spark):
     pages = [f"<nav>menu {n}</nav><article><h1>Title</h1><p>Body</article>" for n in range(4)]
     assert values(extract_main_text(site(spark, pages * 2)), "text") == ["Title\nBody"] * 8
@@ -102,6 +108,8 @@ def test_pages_without_a_template(spark):
     assert values(extract_main_text(pages), "text") == list(cases.values())
     twice = rows_of(spark, PAGE, [(None, "http://h/", "<p>a")] * 2)
     assert values(extract_main_text(twice), "text") == ["a", "a"]
+    garbled = twice.selectExpr("url", "string(X'3C703E61FF') AS html")
+    assert values(extract_main_text(garbled), "text") == ["a�", "a�"]
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
