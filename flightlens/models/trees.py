@@ -24,8 +24,6 @@ from flightlens.sources.scratch import materialize
 # About this many borders and leaves are loaded at a time. Larger models take several passes.
 NUMBERS_PER_PASS = 1_000_000
 
-_TREES_TYPE = """array<struct<
-    tests: array<struct<input: int, border: double, bit: int>>, leaves: array<double>>>"""
 # No array has this many leaves, so a test at this level or deeper that holds always yields 0.
 _DEEPEST_LEVEL = 30
 
@@ -84,29 +82,22 @@ def _sum(trees: list[Row], numbers: dict[str, str]) -> Column:
     places = {"0D": 0}
 
     def described(tree: Row) -> dict:
-        tests = [
-            {
-                "input": places.setdefault(numbers.get(name, "0D"), len(places)),
-                "border": border,
-                "bit": 1 << min(level, _DEEPEST_LEVEL),
-            }
-            for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders))
-            if border is not None
-        ]
-        return {"tests": tests, "leaves": tree.leaf_values}
-
-    forest = F.from_json(F.lit(json.dumps([described(tree) for tree in trees])), _TREES_TYPE)
-
-    def score(inputs: Column) -> Column:
-        def answer(index: Column, test: Column) -> Column:
-            holds = inputs[test["input"]] > test["border"]
-            return F.call_function("if", holds, index.bitwiseOR(test["bit"]), index)
-
-        def add(total: Column, tree: Column) -> Column:
-            leaf = F.get(tree["leaves"], F.aggregate(tree["tests"], F.lit(0), answer))
-            return F.coalesce(total + leaf, total)
-
-        return F.aggregate(forest, F.lit(0.0), add)
-
+        fields = {"leaves": tree.leaf_values}
+        for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders)):
+            fields[f"input{level}"] = places.setdefault(numbers.get(name, "0D"), len(places))
+            fields[f"border{level}"] = border
+        return fields
+
+    levels = range(max((len(tree.split_borders) for tree in trees), default=0))
+    fields = "".join(f", input{n}: int, border{n}: double" for n in levels)
+    text = json.dumps([[described(tree) for tree in trees]])
+    forest = F.from_json(F.lit(text), f"array<array<struct<leaves: array<double>{fields}>>>")
+    answers = " | ".join(
+        f"IF(inputs[tree.input{n}] > tree.border{n}, {1 << min(n, _DEEPEST_LEVEL)}, 0)"
+        for n in levels
+    )
+    add = f"(total, tree) -> total + coalesce(get(tree.leaves, {answers or 0}), 0D)"
     # As the argument of a lambda, the inputs are worked out once per row and not once per test.
-    return F.transform(F.expr(f"array(array({', '.join(places)}))"), score)[0]
+    inputs = F.expr(f"array(array({', '.join(places)}))")
+    fold = F.expr(f"(inputs, forest) -> aggregate(forest, 0D, {add})")
+    return F.call_function("zip_with", inputs, forest, fold)[0]
