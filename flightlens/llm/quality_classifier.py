@@ -9,6 +9,8 @@ of both labels, every text scores the smoothed share of ones: 0.5 if there are n
 Rows are scored one by one, so ids and repeats do not matter. An empty table gives an empty result.
 """
 
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,8 +56,8 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``).
 
-    At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, are pooled and
-    collected to fit the network. That bound also limits the one table that is broadcast.
+    At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, are pooled to
+    fit the network. That bound also limits the one table that is broadcast.
     """
     vectors = fit_word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
@@ -79,10 +81,23 @@ def train_quality_classifier(
         .select(draw.alias("draw"), "label", pooled("text").alias("inputs"))
         .orderBy("draw", "inputs")
         .limit(max_training_rows)
-        .toArrow()
     )
-    inputs = examples["inputs"].combine_chunks().flatten().to_numpy()
-    network = fit_network(
-        inputs.reshape(-1, vectors.pooled_width), np.asarray(examples["label"], float), seed=seed
-    )
-    return QualityClassifier(vectors, network)
+    return QualityClassifier(vectors, _fit_in_a_task(examples, vectors.pooled_width, seed))
+
+
+def _fit_in_a_task(examples: DataFrame, width: int, seed: int) -> Network:
+    """The bounded sample stays on an executor, and only the weights come back."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Network:
+        inputs, labels = [np.empty(0, np.float32)], [np.empty(0)]
+        for batch in batches:
+            inputs.append(batch["inputs"].flatten().to_numpy())
+            labels.append(batch["label"].to_numpy())
+        rows = np.concatenate(inputs).reshape(-1, width)
+        return fit_network(rows, np.concatenate(labels), seed=seed)
+
+    def send_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"network": [pickle.dumps(fit(batches))]})
+
+    fitted = examples.coalesce(1).mapInArrow(send_back, "network binary").collect()
+    return pickle.loads(fitted[0].network) if fitted else fit([])

@@ -82,7 +82,6 @@ def fit_word_vectors(
     so the result does not depend on the partitioning. Only the merged table is collected.
     """
     ship_library()
-    schema = "block int, sums array<long>"
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(slots * dimensions, np.int64)
@@ -104,15 +103,20 @@ def fit_word_vectors(
         for batch in batches:
             for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
                 totals[block] += sums.values.to_numpy()
-        yield from _blocks(totals)
-
-    partial = docs.select(or_empty("text")).mapInArrow(accumulate, schema)
-    merged = partial.repartition("block").mapInArrow(merge, schema).toArrow()
-    context = np.zeros(slots * dimensions, np.float32)
-    for block, sums in zip(merged["block"].to_pylist(), merged["sums"]):
-        context[block : block + len(sums)] = sums.values.to_numpy()
-    context = context.reshape(slots, dimensions)
-    return WordVectors(context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1))
+        yield from _blocks({at: _unit_rows(sums, dimensions) for at, sums in totals.items()})
+
+    partial = docs.select(or_empty("text")).mapInArrow(accumulate, "block int, sums array<long>")
+    merged = partial.repartition("block").mapInArrow(merge, "block int, sums array<float>")
+    context, table = np.zeros(slots * dimensions, np.float32), merged.toArrow()
+    for block, rows in zip(table["block"].to_pylist(), table["sums"]):
+        context[block : block + len(rows)] = rows.values.to_numpy()
+    return WordVectors(context.reshape(slots, dimensions))
+
+
+def _unit_rows(sums: np.ndarray, dimensions: int) -> np.ndarray:
+    rows = sums.reshape(-1, dimensions)
+    lengths = np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
+    return (rows / lengths).astype(np.float32).ravel()
 
 
 def _repetition(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
