@@ -61,7 +61,9 @@ def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches."""
-    return _grouped(docs, shingle_words, max_distance).select(
+    members = _members(docs, shingle_words, max_distance)
+    groups = with_group_values(members, F.col("root"), F.col("document"), first=(F.min, "document"))
+    return groups.select(
         document_id(F.col("document")).alias("doc_id"),
         "fingerprint",
         document_id(F.col("first")).alias("component_id"),
@@ -73,14 +75,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, that with the smallest id, with all its columns."""
     key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
-    groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.select(F.col("first").alias(key)).distinct()
+    members = _members(docs, shingle_words, max_distance)
+    firsts = members.groupBy("root").agg(F.min("document").alias(key))
+    # With exactly the type of the stored key, the join reuses the window's shuffle of the texts.
+    own_key = document_key().cast(firsts.schema[key].dataType)
     among_repeats = Window.partitionBy(key).orderBy(copy)
     return (
-        docs.withColumns({key: document_key(), copy: _hash_beside_text(docs)})
+        docs.withColumns({key: own_key, copy: _hash_beside_text(docs)})
         .withColumn(copy, F.row_number().over(among_repeats))
         .where(F.col(copy) == 1)
-        .join(firsts, key)
+        .join(firsts.select(key), key)
         .drop(key, copy)
     )
 
@@ -112,8 +116,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, count: int) -
     return pairs.distinct().where(distance <= max_distance)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row: its ``document`` key, its ``fingerprint`` and the ``first`` key of its component."""
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: its ``document`` key, its ``fingerprint`` and the ``root`` of its component."""
     signed = materialize(
         docs.select(
             document_key().alias("document"),
@@ -123,8 +127,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     links = close_fingerprints(signed.select("fingerprint"), max_distance, signed.count())
     roots = component_roots(links).withColumnRenamed("node", "key")
     rooted = lookup(signed, F.col("fingerprint"), roots, F.col("document"), F.lit(48))
-    component = F.coalesce("root", "fingerprint")
-    return with_group_values(rooted, component, F.col("document"), first=(F.min, "document"))
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _hash_beside_text(docs: DataFrame) -> Column:
