@@ -93,10 +93,9 @@ def standard_rules(
     ]
 
 
-def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> Profile:
-    """Run and time every rule on a uniform sample of about ``sample_rows`` rows."""
-    fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    with cached(docs.sample(fraction=fraction, seed=0)) as sample:
+def profile_rules(sample: DataFrame, rules: Sequence[Rule]) -> Profile:
+    """Run and time every rule on every row of a sample."""
+    with cached(sample):
         failed = F.array_compact(F.array(*(F.when(rule.rejects, rule.name) for rule in rules)))
         outcomes = sample.select(failed.alias("failed")).groupBy("failed").count().collect()
         idle = _seconds(sample, F.lit(False))
@@ -130,9 +129,21 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return docs.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by"))
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> DataFrame:
-    """Apply the rules in their best order. It rests on timings, so ``rejected_by`` may vary."""
-    return apply_cascade(docs, order_rules(rules, profile_rules(docs, rules, sample_rows)))
+def judge(
+    docs: DataFrame,
+    rules: Sequence[Rule],
+    columns: dict[str, Column] | None = None,
+    sample_rows: int = 1000,
+) -> DataFrame:
+    """Apply the rules in the order that is best on a uniform sample of about ``sample_rows`` rows.
+
+    ``columns`` are added first, for the rules to read. The order rests on timings, so among the
+    rules that would reject a row, ``rejected_by`` may name another from run to run.
+    """
+    sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    # Spark would compute columns that are added before sampling for all rows.
+    profile = profile_rules(sample.withColumns(columns or {}), rules)
+    return apply_cascade(docs.withColumns(columns or {}), order_rules(rules, profile))
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:

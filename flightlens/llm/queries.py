@@ -74,10 +74,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether a base rule rejects it, and whether all rules keep it."""
-    measured = read_table(spark, data_dir, "documents").withColumns(quality_rules.measures())
+    docs = read_table(spark, data_dir, "documents")
     counts = {name: F.col(name) for name in quality_rules.MEASURES}
     too_short, repetitive = (rule.rejects for rule in quality_rules.base_rules(counts))
-    judged = quality_rules.judge(measured, quality_rules.standard_rules(counts=counts))
+    rules = quality_rules.standard_rules(counts=counts)
+    judged = quality_rules.judge(docs, rules, columns=quality_rules.measures())
     return judged.select("doc_id", *counts, (too_short | repetitive).alias("base_failed"), "kept")
 
 
