@@ -1,4 +1,4 @@
-"""Orderings of vectors along shifted Hilbert curves through random projections."""
+"""Orderings of projected vectors along shifted Hilbert curves, and the choice among them."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -25,27 +25,51 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 @dataclass(frozen=True, eq=False)
-class Curves:
-    """Each curve has its own projection onto a few axes, and its own shift of the grid."""
+class Curve:
+    """A Hilbert curve through a shifted grid over a projection onto a few axes."""
 
     centre: np.ndarray
-    projections: np.ndarray
-    shifts: np.ndarray
-    bits: int
+    projection: np.ndarray
+    shift: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int, axes: int, random: np.random.Generator) -> Self:
-        """Random orthogonal projections, centred and scaled so that the sample fills the grid."""
-        axes = min(axes, sample.shape[1], 63)
-        projections = np.linalg.qr(random.normal(size=(count, sample.shape[1], axes))).Q
+    def fit(
+        cls, sample: np.ndarray, span: np.ndarray, axes: int, random: np.random.Generator
+    ) -> Self:
+        """Random orthogonal axes within the columns of ``span``, scaled to the sample."""
+        projection = span @ np.linalg.qr(random.normal(size=(span.shape[1], axes))).Q
         centre = sample.mean(axis=0)
-        spread = ((sample - centre) @ projections).std() or 1.0
-        shifts = random.random((count, 1, axes))
-        return cls(centre, projections / spread, shifts, min(63 // axes, 20))
+        spread = ((sample - centre) @ projection).std() or 1.0
+        return cls(centre, projection / spread, random.random(axes))
 
     def keys(self, points: np.ndarray) -> np.ndarray:
-        """One row per point, with its key on each curve."""
-        squashed = (np.tanh((points - self.centre) @ self.projections / 2) + 1) / 2
-        side = 1 << self.bits
-        cells = np.minimum((0.8 * squashed + 0.2 * self.shifts) * side, side - 1)
-        return np.column_stack([hilbert_keys(of_curve, self.bits) for of_curve in cells])
+        """Each point's index along the curve."""
+        bits = min(63 // len(self.shift), 20)
+        squashed = (np.tanh((points - self.centre) @ self.projection / 2) + 1) / 2
+        side = 1 << bits
+        return hilbert_keys(np.minimum((0.8 * squashed + 0.2 * self.shift) * side, side - 1), bits)
+
+
+def trial_curves(
+    sample: np.ndarray, count: int, axes: int, random: np.random.Generator
+) -> list[Curve]:
+    """Curves that lie in turn within the sample's principal axes and anywhere in its space."""
+    axes = min(axes, sample.shape[1], 63)
+    centred = sample - sample.mean(axis=0)
+    by_variance = np.linalg.eigh(centred.T @ centred).eigenvectors
+    spans = (by_variance[:, -axes:], by_variance)
+    return [Curve.fit(sample, spans[number % 2], axes, random) for number in range(count)]
+
+
+def complementary(apart: np.ndarray, count: int) -> list[int]:
+    """The ``count`` curves that together keep pairs closest, given ``apart[curve, pair]``.
+
+    A pair is as close as its best curve makes it. Distances are squared, because it is the pairs
+    left far apart that decide how wide a window must be.
+    """
+    closest, waiting, chosen = np.full(apart.shape[1], np.inf), list(range(len(apart))), []
+    while waiting and len(chosen) < count:
+        left = (np.minimum(closest, apart[waiting]) ** 2).sum(axis=1)
+        chosen.append(waiting.pop(left.argmin()))
+        closest = np.minimum(closest, apart[chosen[-1]])
+    return chosen

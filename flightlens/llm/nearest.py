@@ -1,14 +1,16 @@
 """Approximate search for the largest inner products, along shifted space-filling curves.
 
-Each of several curves projects the vectors and orders them by Hilbert key, in range partitions.
-Half of the curves see only directions. The others see vectors lifted onto a sphere, where the
-largest inner product is the smallest distance, and so find long vectors further off. A query's
-candidates lie in a window around its own place on each curve. The windows are scored exactly on the
-original vectors, and their best rows are merged and ranked.
-
-The width of the windows is measured, not guessed: some queries are answered by brute force, and the
-windows are made as wide as it takes to hold the wanted share of their true neighbours. Clustered
-vectors need narrow windows. Vectors without any structure need a large part of each curve.
+Each of several curves projects the vectors and orders them by Hilbert key, in range partitions. A
+curve sees either directions alone, or vectors lifted onto a sphere, where the largest inner product
+is the smallest distance, so that it finds long vectors further off. A query's candidates lie in a
+window around its own place on each curve. The windows are scored exactly on the original vectors,
+and their best rows are merged and ranked.
+
+Curves and windows are measured, not guessed. Some queries are answered by brute force. Every curve
+costs a shuffle of the vectors, so of many trial curves only the few are used that together keep
+those queries closest to their true neighbours. The windows are then made as wide as it takes to
+hold the wanted share of these. Clustered vectors need narrow windows. Vectors without any structure
+need a large part of each curve.
 
 Rows with a null id, and vectors that are null, empty, zero, or hold a null or non-finite component,
 take no part. Shorter vectors are padded with zeros. Of rows that share an id, the smallest vector
@@ -16,15 +18,15 @@ counts. Equal scores go to the smaller id. Other columns are ignored. Without qu
 the result is empty.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.hilbert import Curves
+from flightlens.llm.hilbert import Curve, complementary, trial_curves
 from flightlens.llm.partitioning import with_position
 from flightlens.llm.shipping import ship_library
 from flightlens.sources.scratch import materialize
@@ -38,11 +40,13 @@ _SCORES_PER_BLOCK = 1 << 20
 class SearchSettings:
     """``sample_rows`` vectors scale the grids, and ``calibration_queries`` queries set the windows.
 
-    Both samples are collected. A task holds at most ``cell_rows`` candidates and about as many
-    queries; a wider window spans several cells.
+    Both samples are collected, and so are the ``k`` true neighbours of each sampled query. Of
+    ``trials`` curves for each of the two views, ``curves`` are used in all. A task holds at most
+    ``cell_rows`` candidates and about as many queries; a wider window spans several cells.
     """
 
-    curve_pairs: int = 4
+    curves: int = 3
+    trials: int = 12
     axes: int = 10
     recall: float = 0.97
     sample_rows: int = 2000
@@ -51,6 +55,28 @@ class SearchSettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Orderings:
+    """Curves, each with the number of the view that it sees. ``radius`` is the longest norm."""
+
+    width: int
+    radius: float
+    curves: Sequence[tuple[int, Curve]] = ()
+
+    def views(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' directions, and their points on the sphere of one more dimension."""
+        points = _matrix(rows["vector"], self.width)
+        directions = points / np.hypot.reduce(points, axis=1, initial=0)[:, None]
+        scaled = np.where(rows["is_query"].to_numpy()[:, None], directions, points / self.radius)
+        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+        return directions, np.column_stack([scaled, np.where(rest > 1e-3, rest, 0)])
+
+    def keys(self, rows: pa.Table) -> np.ndarray:
+        """Per curve, the key of each row."""
+        views = self.views(rows)
+        return np.array([curve.keys(views[view]) for view, curve in self.curves])
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -67,8 +93,9 @@ def nearest_neighbours(
     if radius is None or not n_queries:
         return _ranked(entries.sparkSession.createDataFrame([], _FOUND), k)
 
-    places = _places(entries, width, radius, settings)
-    reach = _calibrated_reach(entries, places, width, k, settings)
+    pairs = _true_pairs(entries, width, k, settings)
+    places = _places(entries, _fitted(_Orderings(width, radius), entries, pairs, settings))
+    reach = max(_calibrated_reach(places, pairs, settings.recall), k + 1)
     cell_rows = min(max(reach // 2, 4 * k), settings.cell_rows)
 
     def rerank(cell: pa.Table) -> pa.Table:
@@ -98,30 +125,52 @@ def _entries(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     return materialize(both.groupBy("is_query", "id").agg(F.min("embedding").alias("vector")))
 
 
-def _places(entries: DataFrame, width: int, radius: float, settings: SearchSettings) -> DataFrame:
-    """Each entry's ``position`` on each ``curve``: the number of candidates before it.
+def _true_pairs(entries: DataFrame, width: int, k: int, settings: SearchSettings) -> DataFrame:
+    """Sampled queries with their true neighbours, as one row for each end (``is_query``, ``id``).
 
-    A query goes before the candidates with its key, next to those that win ties.
+    That is at most ``2 * k * calibration_queries`` rows, so they are marked for broadcast.
     """
+    asked = _sample(entries.where("is_query"), settings.calibration_queries, settings.seed)
 
-    def views(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        points = _matrix(rows["vector"], width)
-        directions = points / np.hypot.reduce(points, axis=1, initial=0)[:, None]
-        scaled = np.where(rows["is_query"].to_numpy()[:, None], directions, points / radius)
-        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-        return directions, np.column_stack([scaled, np.where(rest > 1e-3, rest, 0)])
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best(asked, pa.table(batch), width, k).to_batches()
 
+    truth = _ranked(entries.where(~F.col("is_query")).mapInArrow(brute_force, _FOUND), k)
+    ends = F.stack(F.lit(2), F.lit(True), "query_id", F.lit(False), "vec_id")
+    pairs = truth.select("query_id", "vec_id", ends.alias("is_query", "id"))
+    return F.broadcast(materialize(pairs))
+
+
+def _fitted(
+    space: _Orderings, entries: DataFrame, pairs: DataFrame, settings: SearchSettings
+) -> _Orderings:
+    """The trial curves that leave the fewest sampled candidates between the ends of the pairs."""
     sample = _sample(entries.where(~F.col("is_query")), settings.sample_rows, settings.seed)
     random = np.random.default_rng(settings.seed)
     curves = [
-        Curves.fit(view, settings.curve_pairs, settings.axes, random) for view in views(sample)
+        (view, curve)
+        for view, points in enumerate(space.views(sample))
+        for curve in trial_curves(points, settings.trials, settings.axes, random)
     ]
+    trials = replace(space, curves=curves)
+    ends = entries.join(pairs, ["is_query", "id"]).toArrow()
+    ends = ends.sort_by([(name, "ascending") for name in ("query_id", "vec_id", "is_query")])
+    ranks = np.array([*map(np.searchsorted, np.sort(trials.keys(sample)), trials.keys(ends))])
+    chosen = complementary(np.abs(ranks[:, ::2] - ranks[:, 1::2]), settings.curves)
+    return replace(space, curves=[curves[number] for number in chosen])
+
+
+def _places(entries: DataFrame, orderings: _Orderings) -> DataFrame:
+    """Each entry's ``position`` on each ``curve``: the number of candidates before it.
+
+    A query goes before the candidates with its key, next to those that win ties.
+    """
 
     @F.arrow_udf("array<long>")
     def curve_keys(vector: pa.Array, is_query: pa.Array) -> pa.Array:
-        points = views(pa.table({"vector": vector, "is_query": is_query}))
-        keys = np.hstack([some.keys(view) for some, view in zip(curves, points)])
-        return pa.array(list(keys), pa.list_(pa.int64()))
+        keys = orderings.keys(pa.table({"vector": vector, "is_query": is_query}))
+        return pa.array(list(keys.T), pa.list_(pa.int64()))
 
     keys = materialize(entries.withColumn("keys", curve_keys("vector", "is_query")).drop("vector"))
     keyed = keys.select("is_query", "id", F.posexplode("keys").alias("curve", "hilbert_key"))
@@ -129,20 +178,8 @@ def _places(entries: DataFrame, width: int, radius: float, settings: SearchSetti
     return materialize(with_position(keyed, order, ~F.col("is_query")).drop("hilbert_key"))
 
 
-def _calibrated_reach(
-    entries: DataFrame, places: DataFrame, width: int, k: int, settings: SearchSettings
-) -> int:
-    """How far a window must reach each way to give the sampled queries the wanted recall."""
-    asked = _sample(entries.where("is_query"), settings.calibration_queries, settings.seed)
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best(asked, pa.table(batch), width, k).to_batches()
-
-    truth = _ranked(entries.where(~F.col("is_query")).mapInArrow(brute_force, _FOUND), k)
-    ends = F.stack(F.lit(2), F.lit(True), "query_id", F.lit(False), "vec_id")
-    # At most two rows for each of the k neighbours of a sampled query.
-    pairs = F.broadcast(truth.select("query_id", "vec_id", ends.alias("is_query", "id")))
+def _calibrated_reach(places: DataFrame, pairs: DataFrame, recall: float) -> int:
+    """How far a window must reach each way to hold the wanted share of the true pairs."""
     needed = (
         places.join(pairs, ["is_query", "id"])
         .repartition("query_id", "vec_id")
@@ -152,8 +189,7 @@ def _calibrated_reach(
         .agg(F.min("apart").alias("apart"))
         .toArrow()["apart"]
     )
-    reach = np.quantile(needed.to_numpy(), settings.recall, method="higher") if len(needed) else 0
-    return max(int(reach), k + 1)
+    return int(np.quantile(needed.to_numpy(), recall, method="higher")) if len(needed) else 0
 
 
 def _cells(places: DataFrame, reach: int, cell_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flightlens.llm import nearest, queries
-from flightlens.llm.hilbert import hilbert_keys
+from flightlens.llm.hilbert import complementary, hilbert_keys, trial_curves
 from flightlens.llm.nearest import SearchSettings, nearest_neighbours
 from tests.building import read_input, values
 from tests.llm.corpus import rows_of
@@ -38,6 +38,22 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_curves_are_chosen_for_what_they_add():
+    good, almost_as_good, good_elsewhere = [1, 1, 1, 50], [2, 2, 2, 50], [40, 40, 40, 1]
+    apart = np.array([almost_as_good, good, good_elsewhere])
+    assert complementary(apart, 2) == [1, 2]
+    assert complementary(apart, 5) == [1, 2, 0]
+    assert complementary(apart[:, :0], 2) == [0, 1]
+
+
+def test_every_other_trial_curve_keeps_to_the_principal_axes():
+    chance = np.random.default_rng(0)
+    sample = chance.normal(size=(500, 6)) * [0.01, 5, 0.01, 0.01, 9, 0.01]
+    principal, free = (curve.projection for curve in trial_curves(sample, 2, 2, chance))
+    assert np.linalg.norm(principal[[1, 4]]) > 0.999 * np.linalg.norm(principal)
+    assert np.linalg.norm(free[[1, 4]]) < 0.9 * np.linalg.norm(free)
+
+
 def test_the_query_reaches_the_recall(spark, small_dir):
     vectors = read_input(small_dir, "embeddings").sort_by("vec_id")
     points = np.array(vectors["embedding"].to_pylist())
