@@ -5,13 +5,15 @@ one row per hour of the calendar, however busy the hub or the airline is.
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightlens.functions.times import HOUR, floored
 from flightlens.operators.columns import derive, project, summarize
 from flightlens.operators.keyed import look_up
+from flightlens.sources.scratch import materialize
 
 # ``observed`` steps over hours that have traffic, so it reaches across the night, which is what
 # the deployed models were trained on. ``clock`` steps over clock hours.
@@ -39,7 +41,14 @@ MOVEMENT_COUNTS = {
 HUB_HOUR = ("airport_iata", "ref_hour_utc")
 
 _AIRLINE = ("airport_iata", "airline_icao")
-_AIRLINE_HOUR = (*_AIRLINE, "ref_hour_utc")
+AIRLINE_HOUR = (*_AIRLINE, "ref_hour_utc")
+
+
+class Traffic(NamedTuple):
+    """``HUB_CONGESTION`` per ``HUB_HOUR``, and ``AIRLINE_CONGESTION`` per ``AIRLINE_HOUR``."""
+
+    hubs: DataFrame
+    airlines: DataFrame
 
 
 def hourly_movements(flights: DataFrame, by: Sequence[str] = ("airport_iata",)) -> DataFrame:
@@ -48,18 +57,11 @@ def hourly_movements(flights: DataFrame, by: Sequence[str] = ("airport_iata",))
     return summarize(flights.where("sched_utc IS NOT NULL"), [*by, hour], **MOVEMENT_COUNTS)
 
 
-def hub_traffic(frame: Frame = "observed") -> dict[str, str]:
-    """The hub's four counts, as expressions over ``MOVEMENT_COUNTS`` per ``HUB_HOUR``."""
-    return {
-        name: _rolling(figure, reach, ["airport_iata"], frame)
-        for name, (figure, reach) in _HUB_COUNTS.items()
-    }
-
-
 def with_hub_congestion(flights: DataFrame, frame: Frame = "observed") -> DataFrame:
     """Add the hub's departures and arrivals around the flight's hour; null without a schedule."""
     hours = summarize(flights, HUB_HOUR, **MOVEMENT_COUNTS)
-    return look_up(flights, project(hours, *HUB_HOUR, **hub_traffic(frame)), *HUB_HOUR)
+    counts = project(hours, *HUB_HOUR, **_hub_counts(["airport_iata"], frame))
+    return look_up(flights, counts, *HUB_HOUR)
 
 
 def with_airline_congestion(
@@ -71,16 +73,45 @@ def with_airline_congestion(
     whose hour is not in a series gets 0 from it. ``traffic`` may give the same flights in a form
     that is cheaper to count.
     """
-    hours = summarize(flights if traffic is None else traffic, _AIRLINE_HOUR, **MOVEMENT_COUNTS)
-    observed = frame == "observed"
-    sums = {
-        name: _rolling(figure, reach, [*_AIRLINE, f"{figure} > 0"] if observed else _AIRLINE, frame)
-        for name, (figure, reach) in _AIRLINE_COUNTS.items()
-    }
+    hours = summarize(flights if traffic is None else traffic, AIRLINE_HOUR, **MOVEMENT_COUNTS)
     # Partitioning by airline once serves the windows of both series.
-    counts = project(hours.repartition(*_AIRLINE), *_AIRLINE_HOUR, **sums)
-    joined = look_up(flights, counts, *_AIRLINE_HOUR)
-    return derive(joined, **{name: f"coalesce({name}, 0)" for name in sums}) if observed else joined
+    by_airline = hours.repartition(*_AIRLINE)
+    counts = project(by_airline, *AIRLINE_HOUR, **_airline_counts(_AIRLINE, frame))
+    return look_up(flights, counts, *AIRLINE_HOUR)
+
+
+def observed_traffic(flights: DataFrame, /, **hub_sums: str) -> Traffic:
+    """The counts of hubs and of airlines together, stored from a single pass over the flights.
+
+    ``hub_sums`` are further sums over flights. Every hour of a hub gets the whole hub's.
+    """
+    figures = {"_whole_hub": "grouping(airline_icao) = 1", **MOVEMENT_COUNTS, **hub_sums}
+    hours = flights.groupingSets([AIRLINE_HOUR, HUB_HOUR], *AIRLINE_HOUR).agg(
+        *(F.expr(sql).alias(name) for name, sql in figures.items())
+    )
+    series = (*_AIRLINE, "_whole_hub")
+    of_hubs = _hub_counts(series, "observed") | {
+        name: f"sum({name}) OVER (PARTITION BY {', '.join(series)})" for name in hub_sums
+    }
+    of_airlines = _airline_counts(series, "observed")
+    counts = materialize(derive(hours.repartition(*series), **of_hubs, **of_airlines))
+    return Traffic(
+        counts.where("_whole_hub").select(*HUB_HOUR, *of_hubs),
+        counts.where("NOT _whole_hub").select(*AIRLINE_HOUR, *of_airlines),
+    )
+
+
+def _hub_counts(series: Sequence[str], frame: Frame) -> dict[str, str]:
+    return {name: _rolling(*count, series, frame) for name, count in _HUB_COUNTS.items()}
+
+
+def _airline_counts(series: Sequence[str], frame: Frame) -> dict[str, str]:
+    def total(figure: str, reach: int) -> str:
+        if frame == "clock":
+            return _rolling(figure, reach, series, frame)
+        return f"coalesce({_rolling(figure, reach, [*series, f'{figure} > 0'], frame)}, 0)"
+
+    return {name: total(*count) for name, count in _AIRLINE_COUNTS.items()}
 
 
 def _rolling(figure: str, reach: int, series: Sequence[str], frame: Frame) -> str:

@@ -7,18 +7,16 @@ With ``hub_by_hub``, an aircraft is followed only within one hub and ``flight_id
 unique there. Live windows are built that way, each as if its flights were the only ones.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from flightlens.concurrency import side_by_side
 from flightlens.functions.numbers import clip
 from flightlens.functions.times import utc_date, utc_hour
 from flightlens.operators import history
-from flightlens.operators.columns import derive, project, summarize
-from flightlens.operators.congestion import (
-    HUB_HOUR,
-    MOVEMENT_COUNTS,
-    hub_traffic,
-    with_airline_congestion,
-)
+from flightlens.operators.columns import derive
+from flightlens.operators.congestion import AIRLINE_HOUR, HUB_HOUR, observed_traffic
 from flightlens.operators.daily import with_daily_figures
 from flightlens.operators.keyed import look_up
 from flightlens.operators.labels import FLIGHT_ORDER, label_flights, with_delays
@@ -48,10 +46,12 @@ def full_features(base: DataFrame, daily: DataFrame | None = None) -> DataFrame:
 
     It is worked out on a few columns and joined back by id, so the wide rows are shuffled once.
     """
-    airlines, routes = Series.several(base, [history.AIRLINE, history.ROUTE], FLIGHT_ORDER)
-    rows = look_up(
-        _with_airline_context(base, airlines, routes), _hub_hours(base, daily), *HUB_HOUR
-    )
+
+    def with_past() -> DataFrame:
+        series = Series.several(base, [history.AIRLINE, history.ROUTE], FLIGHT_ORDER)
+        return _with_history(base, *series)
+
+    rows = look_up(*_rows_and_hub_hours(base, with_past, daily), *HUB_HOUR)
     flight = ("flight_id", "airport_iata")
     added = rows.drop(*(name for name in base.columns if name not in flight))
     return with_weather_flags(_finished(look_up(base, added, *flight), fill=True))
@@ -71,17 +71,18 @@ def build_features(
     join. Without ``fill``, missing history stays null, so that training can fill it from its rows.
     """
     labelled = label_flights(flights)
+    rows, hours = _rows_and_hub_hours(labelled, lambda: _with_past(labelled, hub_by_hub), daily)
     # Not a look_up: the next one would share its partitioning and could not split a hot hour.
-    hours = _hub_hours(labelled, daily).join(weather.hub, list(HUB_HOUR), "left")
-    rows = _finished(look_up(_with_past(labelled, hub_by_hub), hours, *HUB_HOUR), fill)
+    hours = hours.join(weather.hub, list(HUB_HOUR), "left")
+    rows = _finished(look_up(rows, hours, *HUB_HOUR), fill)
     return with_weather_flags(with_side_weather(with_delays(rows), weather.other))
 
 
 def operational_features(flights: DataFrame, hub_by_hub: bool = False) -> DataFrame:
     """Those features of both passes that follow from the board rows alone."""
     labelled = label_flights(flights)
-    rows = _with_past(labelled, hub_by_hub)
-    return _finished(look_up(rows, _hub_hours(labelled, daily=None), *HUB_HOUR), fill=True)
+    rows, hours = _rows_and_hub_hours(labelled, lambda: _with_past(labelled, hub_by_hub))
+    return _finished(look_up(rows, hours, *HUB_HOUR), fill=True)
 
 
 def _aircraft(hub_by_hub: bool) -> tuple[str, ...]:
@@ -94,23 +95,30 @@ def _with_past(labelled: DataFrame, hub_by_hub: bool) -> DataFrame:
         [_aircraft(hub_by_hub), history.AIRLINE, history.ROUTE],
         FLIGHT_ORDER,
     )
-    return _with_airline_context(history.with_previous_leg(labelled, legs), airlines, routes)
+    return _with_history(history.with_previous_leg(labelled, legs), airlines, routes)
 
 
-def _with_airline_context(rows: DataFrame, airlines: Series, routes: Series) -> DataFrame:
+def _with_history(rows: DataFrame, airlines: Series, routes: Series) -> DataFrame:
     """A route lies within an airline, so its window can reuse the airline window's shuffle."""
-    rows = history.with_route_history(history.with_airline_history(rows, airlines), routes)
-    return with_airline_congestion(rows, traffic=airlines.source)
-
-
-def _hub_hours(labelled: DataFrame, daily: DataFrame | None) -> DataFrame:
-    """Traffic, baselines and daily figures per hub and hour, from one pass over the flights."""
-    counts = summarize(labelled, HUB_HOUR, **MOVEMENT_COUNTS, **history.DELAY_SUMS)
-    whole_hub = {
-        name: f"sum({name}) OVER (PARTITION BY airport_iata)" for name in history.DELAY_SUMS
-    }
-    hours = project(derive(counts, **whole_hub), *HUB_HOUR, **hub_traffic(), **history.baselines())
-    return hours if daily is None else with_daily_figures(hours, daily)
+    return history.with_route_history(history.with_airline_history(rows, airlines), routes)
+
+
+def _rows_and_hub_hours(
+    labelled: DataFrame, with_past: Callable[[], DataFrame], daily: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The flights with their past and their airline's traffic, and a table by hub and hour.
+
+    That table has the hub's traffic, baselines and daily figures. The traffic is counted while
+    ``with_past`` samples the flights for hot groups.
+    """
+    rows, traffic = side_by_side(
+        labelled.sparkSession, with_past, lambda: observed_traffic(labelled, **history.DELAY_SUMS)
+    )
+    hours = derive(traffic.hubs, **history.baselines()).drop(*history.DELAY_SUMS)
+    return (
+        look_up(rows, traffic.airlines, *AIRLINE_HOUR),
+        hours if daily is None else with_daily_figures(hours, daily),
+    )
 
 
 def _finished(rows: DataFrame, fill: bool) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from flightlens.operators import congestion
 from flightlens.operators.keyed import first_per_key, look_up, top_per_key
 from flightlens.operators.status import with_live_status
 from flightlens.plans.analysis import Analysis
@@ -107,6 +108,18 @@ def test_the_route_window_reuses_the_airline_shuffle(spark, tiny_dir):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*movement", plan)) == 1
 
 
+def test_the_feature_build_counts_all_traffic_in_one_pass(spark, tiny_dir, monkeypatch):
+    plans, store = [], congestion.materialize
+    monkeypatch.setattr(
+        congestion, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows)
+    )
+    with settings(spark, AS_IF_LARGE):
+        plans.append(plan_of(Analysis(spark, tiny_dir).features))
+    counting, building = plans
+    assert counting.count("flights.parquet") == building.count("flights.parquet") == 1
+    assert counting.count("Exchange") == 2 and "count(" not in building
+
+
 @pytest.mark.parametrize(
     ("parse", "table", "passes"),
     [
