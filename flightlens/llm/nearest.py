@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.hilbert import Curve, complementary, trial_curves
-from flightlens.llm.partitioning import with_position
+from flightlens.llm.partitioning import lookup, with_position
 from flightlens.llm.shipping import ship_library
+from flightlens.operators.keyed import top_per_key
 from flightlens.sources.scratch import materialize
 
 _FOUND = "query_id long, ids array<long>, scores array<double>"
@@ -85,7 +86,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The row with a query's own id is no candidate.
     """
     ship_library()
-    entries = _entries(vectors, queries)
+    entries = _without_outranked_copies(_entries(vectors, queries), k)
     longest = F.max(F.when(~F.col("is_query"), _norm(F.col("vector"))))
     width, radius, n_queries = entries.agg(
         F.max(F.size("vector")), longest, F.count_if("is_query")
@@ -125,6 +126,26 @@ def _entries(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     return materialize(both.groupBy("is_query", "id").agg(F.min("embedding").alias("vector")))
 
 
+def _without_outranked_copies(entries: DataFrame, k: int) -> DataFrame:
+    """Let the ``k + 1`` smallest ids of each vector stand for all candidates that have it.
+
+    This is exact: copies score alike, ties go to the smaller id, and a query excludes only one id.
+    Left in, a much copied vector would fill a long stretch of every curve. Every query stays.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)))
+    candidates = entries.where(~F.col("is_query")).select(digest.alias("key"), "id")
+    first_outranked = materialize(
+        top_per_key(candidates, ["key"], "id", k + 2, "copy")
+        .where(F.col("copy") == k + 2)
+        .select("key", F.col("id").alias("outranked_from"))
+    )
+    if first_outranked.isEmpty():
+        return entries
+    marked = lookup(entries, digest, first_outranked, F.col("id"), F.lit(64))
+    can_rank = F.coalesce(F.col("id") < F.col("outranked_from"), F.lit(True))
+    return materialize(marked.where(F.col("is_query") | can_rank).drop("outranked_from"))
+
+
 def _true_pairs(entries: DataFrame, width: int, k: int, settings: SearchSettings) -> DataFrame:
     """Sampled queries with their true neighbours, as one row for each end (``is_query``, ``id``).
 

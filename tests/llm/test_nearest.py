@@ -9,8 +9,8 @@ import pytest
 from flightlens.llm import nearest, queries
 from flightlens.llm.hilbert import complementary, hilbert_keys, trial_curves
 from flightlens.llm.nearest import SearchSettings, nearest_neighbours
-from tests.building import read_input, values
-from tests.llm.corpus import rows_of
+from tests.building import read_input, settings, values
+from tests.llm.corpus import NO_BROADCAST, rows_of
 
 VECTOR = {"vec_id": "bigint", "embedding": "array<double>"}
 RESULT = ("query_id", "rank", "vec_id", "score")
@@ -84,6 +84,17 @@ def test_a_vector_with_many_copies_and_unequal_lengths(spark):
     assert values(result.where("query_id = 6"), "vec_id", by=["rank"]) == [0, 3, 9, 12, 15]
 
 
+def test_copies_that_cannot_rank_stay_off_the_curves(spark, monkeypatch):
+    vectors = rows_of(spark, VECTOR, [(n, [2, 1] if n < 300 else [1, 0]) for n in range(303)])
+    placed, place = [], nearest._places
+    monkeypatch.setattr(nearest, "_places", lambda *given: placed.append(given[0]) or place(*given))
+    with settings(spark, NO_BROADCAST):
+        result = nearest_neighbours(vectors, vectors, 3)
+        found = values(result, "query_id", "vec_id", by=["query_id", "rank"])
+    assert found == [(query, n) for query in range(303) for n in sorted({0, 1, 2, 3} - {query})[:3]]
+    assert values(placed[0].where("NOT is_query"), "id", by=["id"]) == [0, 1, 2, 3, 300, 301, 302]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [(0, [1, 1]), (1, [2]), (2, [0, 2]), (2, [9, 9]), (3, [-1, 0]), (None, [5, 5])]
