@@ -85,7 +85,7 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: list[Column | str], counted: Column) -> DataFrame:
-    """Add ``position``: how many ``counted`` rows come before the row in the given total order.
+    """Add ``position``: the sum of ``counted`` over the rows before it in the given total order.
 
     The rows are range-partitioned and stored, which fixes the sampled ranges. Each range is then
     numbered by itself and shifted by the sizes of those before it, one number per partition.
@@ -101,5 +101,17 @@ def with_position(rows: DataFrame, order: list[Column | str], counted: Column) -
     return attach(ranges, starts, key=F.col(part)).withColumn("position", position).drop(part)
 
 
+def in_blocks(
+    rows: DataFrame, order: list[Column | str], row_bytes: Column, block_bytes: int
+) -> tuple[DataFrame, list[int]]:
+    """The rows, stored with a unique ``position`` and a ``block``, and the numbers of the blocks.
+
+    A block is a run of rows in the order. Without its last row it has less than ``block_bytes``.
+    """
+    placed = with_position(rows, order, row_bytes)
+    blocked = materialize(placed.withColumn("block", F.expr(f"position div {block_bytes}")))
+    return blocked, sorted(block for (block,) in blocked.select("block").distinct().collect())
+
+
 def _salt(rows: DataFrame, spread: Column) -> Column:
     return F.pmod(F.xxhash64(spread), F.lit(slice_count(rows))).cast("int")

@@ -1,13 +1,15 @@
 """The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import mixing, quality_rules
+from flightlens.llm.collocations import mine_collocations, strongest
+from flightlens.llm.decontamination import with_overlap
 from flightlens.llm.html_templates import extract_main_text
 from flightlens.llm.licenses import scan_licenses
 from flightlens.llm.line_dedup import dedup_lines
@@ -142,3 +144,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_tokens")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word quotes of the benchmark, and of which items.
+
+    ``items_sha256`` is the digest of their ids, sorted as strings and joined by commas.
+    """
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    overlaps = with_overlap(docs, benchmark).select("doc_id", "overlap.*")
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["first"])
+    return overlaps.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    return strongest(mine_collocations(read_table(spark, data_dir, "documents")), 2000)
