@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -10,8 +11,11 @@ from pyspark.util import inheritable_thread_target
 def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The actions' results, in order. One action's small stages leave cores for the others.
 
-    All actions run to their end, and the first failure is then raised.
+    All actions run to their end, in the caller's storage scopes. The first failure is then raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

@@ -1,8 +1,10 @@
 """Projections and aggregations whose columns are given as named SQL expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flightlens.schemas import Layout
@@ -24,6 +26,24 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **figures: str) -> DataFr
     return groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
 
 
+def observed(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and aggregates over them that the first job to read them gathers on its way.
+
+    Ask for the aggregates only after that job.
+    """
+    observation = Observation()
+    columns = [F.expr(sql).alias(name) for name, sql in figures.items()]
+
+    def gathered() -> dict:
+        # Spark drops the observer from a plan that proves empty, and then has no row to hand over.
+        with suppress(Py4JJavaError):
+            if found := observation.get:
+                return found
+        return rows.limit(0).select(columns).first().asDict()
+
+    return rows.observe(observation, *columns), gathered
+
+
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns. Absent columns and values that do not fit become null."""
     present = set(rows.columns)

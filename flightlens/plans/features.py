@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from flightlens.operators.columns import observed
 from flightlens.operators.features import base_features, build_features, full_features
 from flightlens.operators.labels import label_flights
 from flightlens.operators.quality import weather_coverage
 from flightlens.operators.training_table import clean_training_rows, training_rows
 from flightlens.operators.weather import FlightWeather
-from flightlens.plans.reporting import Report, report, require_rows, tally
+from flightlens.plans.reporting import Report, report, require_rows
 from flightlens.plans.warehouse import Warehouse
 
 
@@ -17,9 +18,9 @@ def store_base_features(
     """Run the first pass over flights and cleaned weather. Fails if either is empty."""
     require_rows(flights=flights, weather=weather)
     base = base_features(flights, FlightWeather.from_history(weather, airports))
+    base, coverage = observed(base, **weather_coverage())
     rows = warehouse.base_features.replace(base)
-    coverage = tally(warehouse.base_features.read(), **weather_coverage())
-    return report("base features", rows_before_weather=flights.count(), rows=rows, **coverage)
+    return report("base features", rows_before_weather=flights.count(), rows=rows, **coverage())
 
 
 def store_full_features(warehouse: Warehouse, daily: DataFrame | None) -> Report:

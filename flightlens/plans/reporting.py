@@ -2,10 +2,15 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from flightlens.operators.columns import observed
+from flightlens.sources.scratch import cached
+from flightlens.sources.tables import Combine, Table
+
 logger = logging.getLogger("flightlens")
 
 Report = dict[str, Any]
@@ -30,6 +35,14 @@ def tally(rows: DataFrame, /, **figures: str) -> Report:
     return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in figures.items())).first().asDict()
 
 
+def merge_and_tally(table: Table, batch: DataFrame, combine: Combine, /, **figures: str) -> Report:
+    """Merge a batch into a table with days. The aggregates over the batch take no job of their own."""
+    with cached(batch) if table.exists() else nullcontext(batch) as once:
+        rows, gathered = observed(once, **figures)
+        table.merge(rows, combine)
+    return gathered()
+
+
 def require_rows(**inputs: DataFrame) -> None:
     """Fail if one of the named inputs is empty."""
     for name, rows in inputs.items():

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from flightlens.operators.status import STATUS_COUNTS, newest_status, status_placeholders
-from flightlens.plans.reporting import Report, report, tally
+from flightlens.plans.reporting import Report, merge_and_tally, report
 from flightlens.plans.warehouse import Warehouse
-from flightlens.sources.scratch import cached
 from flightlens.sources.status import latest_status
 
 
@@ -24,8 +23,5 @@ def update_status(
 
 def merge_status(warehouse: Warehouse, answers: DataFrame) -> Report:
     """Upsert parsed answers, one per flight number and date. Without any, nothing is written."""
-    with cached(answers) as batch:
-        counts = tally(batch, rows="count(*)", **STATUS_COUNTS)
-        if counts["rows"]:
-            warehouse.status.merge(batch, newest_status)
-    return report("status", **counts)
+    figures = {"rows": "count(*)", **STATUS_COUNTS}
+    return report("status", **merge_and_tally(warehouse.status, answers, newest_status, **figures))

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+from __future__ import annotations
+
 import re
 from contextlib import closing
 from functools import cached_property
@@ -30,6 +32,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._to_path(self.path))
 
+    def qualified(self) -> str:
+        """The path with the scheme and authority of the file system that Spark resolves it to."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def find(self, pattern: str) -> list[list[str]]:
         """The sorted matches of a glob pattern under the folder, each as its path segments."""
         matches = self._files.globStatus(self._to_path(f"{glob_escaped(self.path)}/{pattern}"))
@@ -67,12 +73,26 @@ class Folder:
             lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
             return next((line for line in lines if line.strip()), "")
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder, which is removed again when this Spark application ends."""
-        path = f"{self.path}/{name}"
-        subfolder = self._to_path(path)
-        if self._files.exists(subfolder):
-            raise FileExistsError(path)
-        self._files.mkdirs(subfolder)
-        self._files.deleteOnExit(subfolder)
-        return path
+    def make(self, name: str) -> OwnFolder:
+        """Make a new subfolder; fails if it is there already."""
+        made = OwnFolder(self._spark, f"{self.path}/{name}")
+        if made.exists():
+            raise FileExistsError(made.path)
+        self._files.mkdirs(self._to_path(made.path))
+        return made
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made with ``Folder.make``. The library removes no other kind."""
+
+    def subfolders(self, pattern: str) -> list[OwnFolder]:
+        """Those that this run has since written into it."""
+        return [OwnFolder(self._spark, f"{self.path}/{name}") for (name,) in self.find(pattern)]
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._to_path(self.path))
+
+    def remove(self) -> None:
+        path = self._to_path(self.path)
+        self._files.delete(path, True)
+        self._files.cancelDeleteOnExit(path)

@@ -4,31 +4,45 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.sources.folders import Folder
+from flightlens.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the session's shared checkpoint folder, for the life of the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flightlens-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"flightlens-{uuid.uuid4().hex}")
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage, and return them with their lineage cut."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute the rows once into shared storage, and return them with their lineage cut.
+
+    They last to the end of the innermost ``scratch_scope``, or else of the application.
+    """
+    folder = _new_folder(rows.sparkSession)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all that a block materializes when it ends, whether or not it succeeds."""
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -38,3 +52,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flightlens-"))
+        shared = context.getCheckpointDir()
+    folder = Folder(spark, shared).make(f"flightlens-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder

@@ -8,22 +8,27 @@ change therefore goes to a new numbered folder, which counts once a marker file
     flight_status/00000002-update-cycle7/_day=2026-03-29/part-*.parquet
 
 The marker names the folders that then hold each day, so a reader opens the last marker and the days
-that it wants, and a merge rewrites only the days that its batch touches. Nothing is ever deleted:
-``Table.superseded`` lists what a retention job may remove. A table has one writer at a time.
+that it wants, and a merge rewrites only the days that its batch touches. ``retention`` frees what a
+long-running job has replaced. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.operators.columns import conform, derive
+from flightlens.operators.columns import conform, derive, observed
 from flightlens.operators.keyed import split_by_keys
 from flightlens.schemas import Layout, ddl
 from flightlens.sources.folders import Folder, glob_escaped
+from flightlens.sources.retention import note_change
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # A day is named like 2026-03-29. Rows without one lie in the partition that Spark gives to null.
@@ -31,6 +36,17 @@ Day = date | str
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 _MARKER = "_COMMITTED"
+_JOINT = "joint"
+# A lookup in a sorted file reads whole pages, so they hold few rows unless the session says so.
+_PAGE_ROWS_SETTING, _PAGE_ROWS = "parquet.page.row.count.limit", "1024"
+
+
+@contextmanager
+def joint_run(spark: SparkSession, root: str) -> Iterator[str]:
+    """The name of a run whose changes to the root's tables all count when the block ends, or never."""
+    run = f"{_JOINT}{uuid.uuid4().hex}"
+    yield run
+    Folder(spark, f"{root}/commits").touch(run)
 
 
 class Table:
@@ -39,7 +55,8 @@ class Table:
     With a ``layout``, a table that was never written reads as empty. ``day`` partitions the table:
     it is a date expression, which for a table that is merged must depend on its key alone. Naming
     that ``key`` lets a merge pass the rows that it does not change straight through. ``run`` names
-    the run in the folders that it writes.
+    the run in the folders that it writes. Files are sorted by the text column ``indexed`` and carry
+    Bloom filters of it, so that a read of some of its values skips the rest.
     """
 
     def __init__(
@@ -50,6 +67,7 @@ class Table:
         day: str | None = None,
         key: Sequence[str] = (),
         run: str = "batch",
+        indexed: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -58,6 +76,7 @@ class Table:
         self._day = day
         self._key = key
         self._run = run
+        self._indexed = indexed
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -66,17 +85,20 @@ class Table:
         """The days that have rows."""
         return sorted(self._current() or ())
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows, or those of some days, in which case no other day's files are opened."""
-        current = self._current() or {}
-        wanted = current if days is None else sorted(current.keys() & map(str, days))
-        if folders := [folder for day in wanted for folder in current[day]]:
-            return self._scan(folders)
-        if self._layout:
-            return conform(self._spark.range(1).limit(0), self._layout)
-        if not current:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        return self._scan(current[min(current)]).limit(0)
+    def last_run(self) -> str | None:
+        """The name of the run that changed the table last."""
+        change, _ = self._last_commit()
+        return change and _run_of(change)
+
+    def read(
+        self, days: Collection[Day] | None = None, wanted: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows, or those of some days, in which case no other day's files are opened.
+
+        ``wanted`` keeps the rows with one of these values in the indexed column.
+        """
+        rows = self._rows_of(days)
+        return rows if wanted is None else rows.where(F.col(self._indexed).isin(list(wanted)))
 
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Replace all rows and return their number. Without rows, the old table stays."""
@@ -86,9 +108,9 @@ class Table:
         """Add rows and return their number."""
         return self._write(rows, "append")
 
-    def replace_days(self, rows: DataFrame) -> int:
-        """Replace the days on which the rows lie, and leave the other days alone."""
-        return self._write(rows, "update")
+    def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> int:
+        """Replace the days on which the rows lie and the named ones, and leave the others alone."""
+        return self._write(rows, "update", allow_empty=bool(days), cleared=days)
 
     def merge(self, batch: DataFrame, combine: Combine) -> int:
         """Store ``combine(stored, batch)``, where ``stored`` is what the batch may change.
@@ -98,7 +120,10 @@ class Table:
         """
         if not self.exists():
             return self._write(batch, "update", allow_empty=self._layout is None)
-        stored, untouched = self.read(self.days_of(batch) if self._day else None), None
+        days = self.days_of(batch) if self._day else None
+        if self._day and not days:
+            return 0
+        stored, untouched = self.read(days), None
         if self._key:
             stored, untouched = split_by_keys(stored, batch, *self._key)
         return self._write(combine(stored, batch), "update", carried=untouched)
@@ -109,11 +134,28 @@ class Table:
         return {day or NO_DAY for (day,) in days.collect()}
 
     def superseded(self) -> list[str]:
-        """Folders of committed changes, but for the last, that no longer hold any current row."""
-        changes = [change for change, _ in self._folder.find(f"*/{_MARKER}")]
+        """Folders of committed changes that nothing current lies in, whichever run made them."""
+        in_use = self._in_use()
+        changes = (f"{self._folder.path}/{name}" for name, _ in self._folder.find(f"*/{_MARKER}"))
+        return [change for change in changes if change not in in_use]
+
+    def _in_use(self) -> set[str]:
+        """The paths that hold current rows or the current marker."""
+        last, current = self._last_commit()
+        parts = [part.rstrip("/") for parts in (current or {}).values() for part in parts]
+        names = {last, *parts, *(part.partition("/")[0] for part in parts)}
+        return {f"{self._folder.path}/{name}" for name in names}
+
+    def _rows_of(self, days: Collection[Day] | None) -> DataFrame:
         current = self._current() or {}
-        in_use = {part.partition("/")[0] for parts in current.values() for part in parts}
-        return [f"{self._folder.path}/{change}" for change in changes[:-1] if change not in in_use]
+        wanted = current if days is None else sorted(current.keys() & map(str, days))
+        if folders := [folder for day in wanted for folder in current[day]]:
+            return self._scan(folders)
+        if self._layout:
+            return conform(self._spark.range(1).limit(0), self._layout)
+        if not current:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        return self._scan(current[max(current)]).limit(0)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -124,10 +166,18 @@ class Table:
 
     def _current(self) -> dict[str, list[str]] | None:
         """The folders that hold each day's rows, as the last marker names them."""
+        return self._last_commit()[1]
+
+    def _last_commit(self) -> tuple[str, dict[str, list[str]]] | tuple[None, None]:
         for change in reversed(self._changes()):
-            if (marker := self._folder.read_text(f"{change}/{_MARKER}")) is not None:
-                return json.loads(marker)
-        return None
+            marker = self._folder.read_text(f"{change}/{_MARKER}")
+            if marker is not None and self._has_ended(_run_of(change)):
+                return change, json.loads(marker)
+        return None, None
+
+    def _has_ended(self, run: str) -> bool:
+        root = posixpath.dirname(self._folder.path)
+        return not run.startswith(_JOINT) or Folder(self._spark, f"{root}/commits/{run}").exists()
 
     def _write(
         self,
@@ -135,29 +185,49 @@ class Table:
         mode: str,
         allow_empty: bool = False,
         carried: DataFrame | None = None,
+        cleared: Collection[str] = (),
     ) -> int:
-        """``carried`` rows come from the table's own files, so they are grouped by day already."""
         taken = [int(name.partition("-")[0]) for name in self._changes()]
         change = f"{max(taken, default=0) + 1:08d}-{mode}-{self._run}"
-        target = Folder(self._spark, f"{self._folder.path}/{change}")
-        if self._layout:
-            rows = conform(rows, self._layout)
-        schema = rows.schema
-        placed = {"_day": self._day} if self._day else {}
+        rows = conform(rows, self._layout) if self._layout else rows
+        target, day_folders = self._folder.make(change), []
+        try:
+            count = self._write_files(rows, carried, target.path)
+            if count or allow_empty:
+                day_folders = target.subfolders("_day=*")
+                parts = [posixpath.basename(f.path) for f in day_folders] if self._day else [""]
+                before = {} if mode == "replace" else self._current() or {}
+                current = {day: held for day, held in before.items() if day not in cleared}
+                for part in parts:
+                    day = unquote(part.partition("=")[2]) or NO_DAY
+                    kept = current.get(day, []) if mode == "append" else []
+                    current[day] = [*kept, f"{change}/{part}"]
+                target.write(_MARKER, json.dumps(current).encode())
+                self._schema = rows.schema
+        finally:
+            note_change(self._folder.path, [*day_folders, target], self._in_use)
+        return count
+
+    def _write_files(self, rows: DataFrame, carried: DataFrame | None, path: str) -> int:
+        """``carried`` rows come from the table's own files, so they are grouped by day already."""
+        placed, options = {"_day": self._day} if self._day else {}, {}
         if placed:
             # Spark merges small days into one task and splits large ones, so files stay few.
             rows = derive(rows, **placed).hint("rebalance", *placed)
         if carried is not None:
             rows = rows.unionByName(derive(carried, **placed))
-        rows.write.parquet(target.path, partitionBy=list(placed))
-        count = self._spark.read.schema(schema).parquet(glob_escaped(target.path)).count()
-        if count or allow_empty:
-            parts = [part for (part,) in target.find("_day=*")] if placed else [""]
-            current = {} if mode == "replace" else self._current() or {}
-            for part in parts:
-                day = unquote(part.partition("=")[2]) or NO_DAY
-                kept = current.get(day, []) if mode == "append" else []
-                current[day] = [*kept, f"{change}/{part}"]
-            target.write(_MARKER, json.dumps(current).encode())
-            self._schema = schema
-        return count
+        # Counted by the tasks that write, of which Spark takes one attempt each into account.
+        rows, figures = observed(rows, rows="count(*)")
+        if self._indexed:
+            rows = rows.sortWithinPartitions(*placed, self._indexed)
+            options = {
+                f"parquet.bloom.filter.enabled#{self._indexed}": True,
+                "parquet.bloom.filter.adaptive.enabled": True,
+                _PAGE_ROWS_SETTING: self._spark.conf.get(_PAGE_ROWS_SETTING, _PAGE_ROWS),
+            }
+        rows.write.options(**options).parquet(path, mode="append", partitionBy=list(placed))
+        return figures()["rows"]
+
+
+def _run_of(change: str) -> str:
+    return change.split("-", 2)[2]

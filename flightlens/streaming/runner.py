@@ -2,7 +2,8 @@
 
 Spark replays the last batch after a stop. Every handler merges by the polls' own times and ids, so
 a replay, a copy or a late poll changes nothing that it should not. For the same reason there are no
-watermarks: a correction counts however late it comes.
+watermarks: a correction counts however late it comes. Each batch frees its scratch data and the
+table contents that earlier batches have replaced.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,7 @@ from flightlens.operators.columns import derive
 from flightlens.plans.warehouse import Warehouse
 from flightlens.schemas import INPUT_TABLES
 from flightlens.sources.inputs import Inputs
+from flightlens.sources.retention import bounded_storage
 
 SHORTEST_INTERVAL, LONGEST_INTERVAL = 5, 120
 
@@ -50,7 +52,8 @@ def start_stream(
     """Call ``handle(batch, batch_id)`` per micro-batch, resuming where the named stream stopped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
+        with bounded_storage(warehouse.spark):
+            handle(batch, batch_id)
 
     every = f"{pace.interval_minutes} minutes"
     return (

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from collections import defaultdict
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,10 +10,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from flightlens.operators.columns import derive
+from flightlens.concurrency import side_by_side
+from flightlens.operators.columns import derive, observed
 from flightlens.operators.keyed import upsert
-from flightlens.sources.scratch import scratch_folder
-from flightlens.sources.tables import Table
+from flightlens.sources import retention
+from flightlens.sources.retention import bounded_storage
+from flightlens.sources.scratch import materialize, scratch_folder, scratch_scope
+from flightlens.sources.tables import Table, joint_run
 from tests.building import frame, values
 
 LAYOUT = {"day": "date", "value": "int"}
@@ -102,3 +106,76 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_storage_stays_bounded_and_readers_stay_safe_over_twenty_batches(spark, tmp_path):
+    tables = [Table(spark, f"{tmp_path}/{n}", LAYOUT, day) for n, day in enumerate((None, "day"))]
+    sizes = []
+    for table in tables:
+        table.replace(march(spark, {1: -1, 2: -1}))
+    for number in range(20):
+        opened = [table.read() for table in tables]
+        with bounded_storage(spark):
+            batch = march(spark, {2: number})
+            side_by_side(spark, *(partial(table.merge, batch, BY_DAY) for table in tables))
+        assert values(opened[number % 2], "value") == [-1, number - 1]
+        sizes.append(sum(1 for _ in tmp_path.rglob("*")))
+    assert len(set(sizes[2:])) == 1
+    assert [values(table.read(), "value") for table in tables] == [[-1, 19]] * 2
+    assert [path.name for path in tmp_path.glob("1/00000001-*/_day=*")] == ["_day=2026-03-01"]
+
+
+def test_what_another_process_wrote_is_listed_and_never_removed(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.replace(march(spark, {1: 1}))
+    monkeypatch.setattr(retention, "_made", defaultdict(dict))
+    for number in range(3):
+        with bounded_storage(spark):
+            table.replace(march(spark, {1: number}))
+    assert sorted(int(path.name[:8]) for path in tmp_path.iterdir()) == [1, 3, 4]
+    assert f"{tmp_path}/00000001-replace-batch" in table.superseded()
+
+
+def test_a_scope_frees_its_own_scratch_data_even_after_a_failure(spark):
+    def is_there(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = materialize(spark.range(1))
+    with scratch_scope():
+        outer = materialize(spark.range(1))
+        with pytest.raises(OSError), scratch_scope():
+            (inner,) = side_by_side(spark, lambda: materialize(spark.range(1)))
+            raise OSError
+        assert is_there(outer) and not is_there(inner)
+    assert is_there(lasting) and not is_there(outer)
+
+
+def test_joint_changes_count_together_or_never(spark, tmp_path):
+    def change(value: int, run: str) -> None:
+        for name in "ab":
+            Table(spark, f"{tmp_path}/{name}", LAYOUT, run=run).append(march(spark, {value: value}))
+
+    def stored() -> list:
+        return [values(Table(spark, f"{tmp_path}/{name}", LAYOUT).read(), "value") for name in "ab"]
+
+    with pytest.raises(OSError), joint_run(spark, str(tmp_path)) as run:
+        change(1, run)
+        raise OSError
+    with joint_run(spark, str(tmp_path)) as run:
+        change(2, run)
+        assert stored() == [[], []]
+    assert stored() == [[2], [2]]
+
+
+def test_a_write_gathers_its_figures_in_its_one_job(spark, tmp_path):
+    context, table = spark.sparkContext, Table(spark, str(tmp_path))
+    rows, figures = observed(spark.range(10), odd="count_if(id % 2 = 1)")
+    context.setJobGroup(str(tmp_path), "one write")
+    try:
+        assert (table.replace(rows), figures()) == (10, {"odd": 5})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
+
+    none, figures = observed(spark.range(10).where("id * id = 2"), rows="count(*)", top="max(id)")
+    assert none.distinct().collect() == [] and figures() == {"rows": 0, "top": None}
