@@ -1,23 +1,40 @@
 """What all feeds share: polls that land twice, and JSON that may be cut off or mistyped."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from flightlens.functions.text import quoted
-from flightlens.operators.columns import derive
-from flightlens.operators.keyed import NEWEST_POLL, first_per_key, top_per_key, with_keys_of
+from flightlens.operators.keyed import (
+    NEWEST_POLL,
+    first_per_key,
+    split_by_keys,
+    top_per_key,
+    with_keys_of,
+)
 from flightlens.sources.scratch import materialize
 
 # A usable response is looked for among this many of a hub's newest polls before the older ones.
 _LIKELY_POLLS = 3
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'flawed')"""
+# Member names of the envelope around a payload, which no payload can know and so imitate.
+_OPENING, _CLOSING = (uuid.uuid4().hex for _ in range(2))
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Each poll once. Rows with the same ``poll_id`` are copies."""
-    return polls.dropDuplicates(["poll_id"])
+    """Each poll once. Rows with the same ``poll_id`` are copies.
+
+    The ids that repeat are found first, from that column alone, and only their payloads are
+    shuffled. A small scan is ``spread`` anyway, and loses its copies on the way.
+    """
+    if (dealt := spread(polls, "poll_id")) is not polls:
+        return dealt.dropDuplicates(["poll_id"])
+    # Once stored, the ids have a known size, so Spark broadcasts them if they are few enough.
+    repeated = materialize(polls.groupBy("poll_id").count().where("count > 1").drop("count"))
+    copies, single = split_by_keys(polls, repeated, "poll_id")
+    return single.unionByName(copies.dropDuplicates(["poll_id"]))
 
 
 def spread(payloads: DataFrame, key: str) -> DataFrame:
@@ -61,22 +78,25 @@ def opens_with(payload: str, bracket: str) -> str:
 def with_document(polls: DataFrame, document_type: str, payload: str = "payload") -> DataFrame:
     """Add ``well_formed`` and ``document``: the payload, typed, or null unless it is valid JSON.
 
-    ``from_json`` ignores whatever follows the first value, and salvages what it can of the rest.
-    The payload is therefore parsed inside an envelope whose last member proves that the parser got
-    through. If the typed parse reports a flaw, a second pass checks the syntax alone, so that a
-    mistyped member costs that member and not the response. Whatever could follow a value inside
-    that object is an error inside an array, so being a list of one proves that nothing does.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first of
+    exactly two members of a map, which only one whole value can be, and a single pass both types
+    and validates it. Only a payload in which that pass meets a flaw is looked at again, so that a
+    mistyped member costs that member and not the response.
     """
-    envelope = f"""'{{"document":' || {payload} || ',"closed":true}}'"""
-    typed = quoted(f"document {document_type}, closed boolean, flawed string")
-    one_value = f"json_array_length('[' || {payload} || ']') = 1"
+    sealed = f"""'{{"sealed":{{"{_OPENING}":' || {payload} || ',"{_CLOSING}":null}}}}'"""
+    typed = quoted(f"sealed map<string, {document_type}>, flawed string")
     # As the output of a generator, a parse is not copied into the filters that follow.
-    alone = polls.selectExpr("*", f"explode(array({one_value})) AS one_value")
-    parsed = alone.selectExpr("*", f"inline(array(from_json({envelope}, {typed}, {_STRICT})))")
-    syntax_alone = f"from_json({envelope}, 'closed boolean', {_STRICT}).closed"
-    well_formed = f"coalesce(IF(flawed IS NULL, closed, {syntax_alone}) AND one_value, FALSE)"
-    checked = derive(parsed, well_formed=well_formed, document=f"IF({well_formed}, document, NULL)")
-    return checked.drop("closed", "flawed", "one_value")
+    parsed = polls.selectExpr("*", f"inline(array(from_json({sealed}, {typed}, {_STRICT})))")
+    is_whole = f"map_keys(sealed) = array('{_OPENING}', '{_CLOSING}')"
+    # Whatever could follow a value inside this object is an error inside an array, and vice versa.
+    plain = f"""'{{"document":' || {payload} || ',"closed":true}}'"""
+    is_only_mistyped = f"""IF(json_array_length('[' || {payload} || ']') = 1,
+        from_json({plain}, 'closed boolean', {_STRICT}).closed, FALSE)"""
+    verdict = f"coalesce(IF(flawed IS NULL, {is_whole}, {is_only_mistyped}), FALSE)"
+    salvaged = f"from_json({plain}, {quoted(f'document {document_type}')}, {_STRICT}).document"
+    document = f"IF(well_formed, IF(flawed IS NULL, map_values(sealed)[0], {salvaged}), NULL)"
+    checked = parsed.selectExpr("*", f"explode(array({verdict})) AS well_formed")
+    return checked.selectExpr("* EXCEPT (sealed, flawed)", f"explode(array({document})) AS document")
 
 
 def length(items: str) -> str:
