@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.models.training import Method
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
-from flightlens.plans.deployment import current_models, deploy_trees, rescore
+from flightlens.plans.deployment import current_models, deploy_trees, explain_published, rescore
 from flightlens.plans.learning import retrain
 from flightlens.plans.older_feeds import load_older_feeds
 from flightlens.plans.requests import answer_from_warehouse, stored_answers
 from flightlens.plans.serving import VIEWS, Views
+from flightlens.plans.upkeep import apply_load
 from flightlens.plans.warehouse import Warehouse
 from flightlens.queries.catalog import QUERIES
 from flightlens.session import build_session
+from flightlens.sources.files import read_flight_tree
 from flightlens.sources.inputs import Inputs
 from flightlens.streaming import cycle, state, windows
 from flightlens.streaming.operations import operate
@@ -64,12 +66,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--flight-files", help="read flights from this tree of Parquet files")
     options.add_argument("--weather-files", help="read weather from this CSV file or folder")
 
+    options = command("load", _load)
+    options.add_argument("--flight-files", help="take the load from this tree of Parquet files")
+
     options = command("retrain", _retrain)
     options.add_argument("--method", choices=get_args(Method), default="additive")
 
     options = command("deploy", _deploy)
     options.add_argument("--metadata", required=True, help="JSON file with inputs and thresholds")
+    options.add_argument("--groups", help="JSON file that names the group of each input")
 
+    command("explain", _explain, ["--warehouse"]).add_argument("--out", help=_OUT)
     command("score", _score)
     command("answer", _answer).add_argument("--out", help=_OUT)
     command("older-feeds", _older_feeds).add_argument("--only", choices=("flights", "weather"))
@@ -86,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--date", type=date.fromisoformat, help="only this day, as YYYY-MM-DD")
     view.add_argument("--live", action="store_true", help="list the current windows' flights")
 
+    options = command("flight", _flight, ["--warehouse"])
+    options.add_argument("number", help="the flight number as the board shows it")
+    options.add_argument("scheduled", type=datetime.fromisoformat, help="UTC unless it has a zone")
+
     query = command("query", _query, ["--data"])
     query.add_argument("name", choices=QUERIES, metavar="NAME")
 
@@ -100,6 +111,13 @@ def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     bootstrap(warehouse, args.data, not args.no_clean, args.flight_files, args.weather_files)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new or late flights to the stored features without rebuilding them."""
+    data = Analysis(spark, args.data)
+    flights = read_flight_tree(spark, args.flight_files) if args.flight_files else data.flights
+    apply_load(Warehouse(spark, args.warehouse), flights, data.flight_weather, data.daily)
+
+
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and publish the three models, and rebuild the predictions with them."""
     features = Analysis(spark, args.data).training_features
@@ -109,7 +127,12 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the data folder's trees under a metadata file, and rescore the stored features."""
     trees = Inputs(spark, args.data).read("model_trees")
-    deploy_trees(Warehouse(spark, args.warehouse), trees, args.metadata)
+    deploy_trees(Warehouse(spark, args.warehouse), trees, args.metadata, args.groups)
+
+
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the published models' scores of the stored flights among the groups of inputs."""
+    _deliver(explain_published(Warehouse(spark, args.warehouse)), args.out)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +144,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the data folder's prediction and what-if requests from the stored tables."""
     data, warehouse = Analysis(spark, args.data), Warehouse(spark, args.warehouse)
     answer_from_warehouse(warehouse, data.requests, current_models(warehouse, data.inputs))
-    _deliver(stored_answers(warehouse), args.out)
+    _deliver(stored_answers(warehouse, data.requests), args.out)
 
 
 def _older_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +175,11 @@ def _view(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(getattr(views, args.name)(), args.out)
 
 
+def _flight(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one stored flight and its latest status."""
+    Views(Warehouse(spark, args.warehouse)).flight(args.number, args.scheduled).show(vertical=True)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over the input tables."""
     _deliver(QUERIES[args.name](spark, args.data), args.out)

@@ -1,68 +1,139 @@
-"""What each group of inputs contributes to a trained classifier's predictions.
+"""What each group of inputs contributes to a model's scores.
 
-In an additive model, a flight's log-odds are those of the average training flight plus one term per
-input. Summing the terms per group splits the prediction exactly, with no sampling and no shuffle.
+A flight's score is the mean score of a background of flights plus one exact Shapley value per group.
+In an additive model that is the sum of the group's terms. For deployed and boosted trees ``shapley``
+works it out. Nothing is sampled, and the flights are not shuffled.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from flightlens.functions.numbers import compiled_apart, double, logistic, total
+from flightlens.functions.numbers import compiled_apart, double, finite_or, logistic, total
 from flightlens.functions.text import quoted
-from flightlens.models.inputs import FEATURE_GROUPS
-from flightlens.models.scoring import MODEL_OUTPUTS
+from flightlens.models.forest import Forest, with_sums
+from flightlens.models.inputs import FEATURE_GROUPS, grouped_inputs
+from flightlens.models.scoring import MODEL_OUTPUTS, REGRESSOR, score_flights
+from flightlens.models.shapley import contribution_forest, part_name
 from flightlens.models.training import TrainedModels
+from flightlens.models.trees import TreeModels
 from flightlens.operators.columns import derive, project, summarize
 
-CONTRIBUTIONS = {group: f"{group}_contribution" for group in FEATURE_GROUPS}
+Groups = Mapping[str, Sequence[str]]
+
+# The column of each model's contributions, and the size below which one is rounding noise.
+SCORE_COLUMNS = {"bin15": "bin15_log_odds", "bin30": "bin30_log_odds", REGRESSOR: "reg_minutes"}
+NOISE = 1e-9
+
+
+def explain_scores(
+    features: DataFrame, models: TreeModels | TrainedModels, groups: Groups
+) -> DataFrame:
+    """One row per flight and ``feature_group``, with what the group adds to each model's score.
+
+    All the flights are the background, so a flight's contributions sum to its score less the mean
+    score. One that is not finite becomes 0. A trained regressor's score is the logarithm of its
+    minutes. ``pred_delay_15`` tells which flights are predicted late. The features are read twice.
+    """
+
+    def shown(name: str, group: int) -> str:
+        part = part_name(MODEL_OUTPUTS[name], group)
+        return f"IF(abs({part}) < {double(NOISE)}, 0D, {finite_or(part, '0D')})"
+
+    rows = ", ".join(
+        f"struct({quoted(group)} AS feature_group, "
+        f"{', '.join(f'{shown(name, n)} AS {column}' for name, column in SCORE_COLUMNS.items())})"
+        for n, group in enumerate(groups)
+    )
+    split = _with_parts(score_flights(features, models), models, features, groups, [*SCORE_COLUMNS])
+    return split.selectExpr("flight_id", f"inline(array({rows}))", "pred_delay_15")
 
 
 def explain_predictions(
-    features: DataFrame, models: TrainedModels, training: DataFrame, name: str = "bin15"
+    features: DataFrame,
+    models: TreeModels | TrainedModels,
+    background: DataFrame,
+    name: str = "bin15",
 ) -> DataFrame:
     """Per flight: the base log-odds, each group's addition to them, and the resulting probability.
 
     ``top_group`` is the group that raises the odds most, and null if none raises them.
     """
-    if models.method != "additive":
-        raise ValueError("only additive models split exactly into contributions")
-    encoder, model = models.encoder, models.models[name]
-    means = encoder.with_numbers(training).select(Summarizer.mean(encoder.vector())).first()[0]
-    terms = {
-        feature: f"{double(weight)} * ({column} - {double(mean)})"
-        for feature, column, weight, mean in zip(
-            models.metadata.inputs, encoder.columns, model.coefficients, means
-        )
-    }
-    sums = {
-        CONTRIBUTIONS[group]: compiled_apart(total([terms.get(column, "0D") for column in columns]))
-        for group, columns in FEATURE_GROUPS.items()
-    }
-    base = double(model.intercept + model.coefficients.dot(means))
-    split = project(encoder.with_numbers(features), "flight_id", base_log_odds=base, **sums)
-    largest = f"greatest({', '.join(CONTRIBUTIONS.values())})"
-    tops = " ".join(
-        f"WHEN {column} THEN {quoted(group)}" for group, column in CONTRIBUTIONS.items()
-    )
+    groups, output = grouped_inputs(models.metadata), MODEL_OUTPUTS[name]
+    sums = {_column(group): part_name(output, n) for n, group in enumerate(groups)}
+    parts = _with_parts(features, models, background, groups, [name])
+    split = project(parts, "flight_id", base_log_odds=part_name(output, None), **sums)
+    largest = f"array_max(array({', '.join(sums)}))"
+    tops = " ".join(f"WHEN {_column(group)} THEN {quoted(group)}" for group in groups)
     return derive(
         split,
-        **{MODEL_OUTPUTS[name]: logistic(total(["base_log_odds", *sums]))},
+        **{output: logistic(total(["base_log_odds", *sums]))},
         top_group=f"IF({largest} > 0, CASE {largest} {tops} END, NULL)",
     )
 
 
-def group_importance(explained: DataFrame) -> DataFrame:
+def group_importance(explained: DataFrame, groups: Groups = FEATURE_GROUPS) -> DataFrame:
     """Each group's share, in percent, of how far the groups move the log-odds of those flights.
 
     If no group moves them, the shares are equal.
     """
-    moved = summarize(explained, [], **{c: f"sum(abs({c}))" for c in CONTRIBUTIONS.values()})
-    total = " + ".join(CONTRIBUTIONS.values())
+    columns = list(map(_column, groups))
+    moved = summarize(explained, [], **{column: f"sum(abs({column}))" for column in columns})
     rows = ", ".join(
-        f"{quoted(group)}, {len(FEATURE_GROUPS[group])}, "
-        f"coalesce(try_divide(100 * {column}, {total}), {double(100 / len(CONTRIBUTIONS))})"
-        for group, column in CONTRIBUTIONS.items()
+        f"{quoted(group)}, {len(groups[group])}, "
+        f"coalesce(try_divide(100 * {column}, {total(columns)}), {double(100 / len(groups))})"
+        for group, column in zip(groups, columns)
     )
     return moved.selectExpr(
-        f"stack({len(CONTRIBUTIONS)}, {rows}) AS (feature_group, n_features, importance_pct)"
+        f"stack({len(groups)}, {rows}) AS (feature_group, n_features, importance_pct)"
     )
+
+
+def _column(group: str) -> str:
+    return f"{group}_contribution"
+
+
+def _with_parts(
+    features: DataFrame,
+    models: TreeModels | TrainedModels,
+    background: DataFrame,
+    groups: Groups,
+    names: Sequence[str],
+) -> DataFrame:
+    """Add the ``part_name`` columns of the named models."""
+    if isinstance(models, TreeModels):
+        outputs = [MODEL_OUTPUTS[name] for name in names]
+        forests = (_only(forest, outputs) for forest in models.forests(features))
+    else:
+        features, background = map(models.encoder.with_numbers, (features, background))
+        if models.method == "additive":
+            return derive(features, **_additive_parts(models, background, groups, names))
+        forests = [models.forest(names)]
+    group_of = {name: n for n, inputs in enumerate(groups.values()) for name in inputs}
+    parts = (contribution_forest(forest, background, group_of, len(groups)) for forest in forests)
+    return with_sums(features, parts)
+
+
+def _only(forest: Forest, outputs: Sequence[str]) -> Forest:
+    return replace(forest, outputs=outputs, trees=[t for t in forest.trees if t.output in outputs])
+
+
+def _additive_parts(
+    models: TrainedModels, background: DataFrame, groups: Groups, names: Sequence[str]
+) -> dict[str, str]:
+    encoder, parts = models.encoder, {}
+    means = background.select(Summarizer.mean(encoder.vector())).first()[0]
+    for name in names:
+        model, output = models.models[name], MODEL_OUTPUTS[name]
+        terms = {
+            feature: f"{double(weight)} * ({column} - {double(mean)})"
+            for feature, column, weight, mean in zip(
+                models.metadata.inputs, encoder.columns, model.coefficients, means
+            )
+        }
+        parts[part_name(output, None)] = double(model.intercept + model.coefficients.dot(means))
+        for n, inputs in enumerate(groups.values()):
+            parts[part_name(output, n)] = compiled_apart(total(["0D", *map(terms.get, inputs)]))
+    return parts

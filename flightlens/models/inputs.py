@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from flightlens.operators.history import HISTORY, PREVIOUS_LEG
 from flightlens.operators.weather import WEATHER_FLAGS
 
 MISSING_TEXT = "__MISSING__"
-METADATA_FILE = "metadata.json"
+METADATA_FILE, GROUPS_FILE = "metadata.json", "feature_groups.json"
 # The settings of a metadata file, and the field that each fills.
 _SETTINGS = {
     "bin15_best_valid": "threshold_15",
@@ -78,6 +79,12 @@ FEATURE_GROUPS = {
     "atfm": ATFM_COLUMNS,
     "time": CALENDAR,
 }
+STANDARD_GROUPS = {name: group for group, names in FEATURE_GROUPS.items() for name in names}
+OTHER_GROUP = "other"
+
+
+class InvalidModelFileError(ValueError):
+    """A metadata or group file does not have the form that it must."""
 
 
 @dataclass(frozen=True)
@@ -99,18 +106,33 @@ class ModelMetadata:
 
     @classmethod
     def from_document(cls, document: dict) -> ModelMetadata:
-        """From a parsed metadata file. A setting that is no finite number keeps its default."""
-        given = {field: document.get(name) for name, field in _SETTINGS.items()}
+        """From a parsed metadata file: ``features``, ``categorical_features`` and ``thresholds``.
+
+        The lists may also be named ``inputs`` and ``text_inputs``, and the settings may stand at
+        the top. A setting that is absent or no finite number keeps its default.
+        """
+        inputs = document.get("features", document.get("inputs"))
+        texts = document.get("categorical_features", document.get("text_inputs")) or ()
+        thresholds = document.get("thresholds") or {}
+        for member, names in (("features", inputs), ("categorical_features", texts)):
+            if not isinstance(names, list | tuple) or not all(type(name) is str for name in names):
+                raise InvalidModelFileError(f"model metadata needs {member} as a list of names")
+        if not isinstance(thresholds, dict):
+            raise InvalidModelFileError("model metadata needs thresholds as an object")
+        given = {field: (document | thresholds).get(name) for name, field in _SETTINGS.items()}
         settings = {
             field: value
             for field, value in given.items()
             if type(value) in (int, float) and abs(value) <= sys.float_info.max
         }
-        return cls(tuple(document["inputs"]), tuple(document.get("text_inputs", ())), **settings)
+        return cls(tuple(inputs), tuple(texts), **settings)
 
     def to_document(self) -> dict:
-        settings = {name: getattr(self, field) for name, field in _SETTINGS.items()}
-        return {"inputs": self.inputs, "text_inputs": self.text_inputs, **settings}
+        return {
+            "features": self.inputs,
+            "categorical_features": self.text_inputs,
+            "thresholds": {name: getattr(self, field) for name, field in _SETTINGS.items()},
+        }
 
 
 DEPLOYED = ModelMetadata(
@@ -130,6 +152,16 @@ DEPLOYED = ModelMetadata(
 TRAINABLE = replace(DEPLOYED, inputs=tuple(n for n in DEPLOYED.inputs if n not in LEAKING))
 
 
+def grouped_inputs(
+    metadata: ModelMetadata, group_of: Mapping[str, str] = STANDARD_GROUPS
+) -> dict[str, list[str]]:
+    """The model's inputs in each of the named groups. Those without a group form ``other``."""
+    groups = {group: [] for group in group_of.values() or [OTHER_GROUP]}
+    for name in metadata.inputs:
+        groups.setdefault(group_of.get(name, OTHER_GROUP), []).append(name)
+    return groups
+
+
 def input_values(
     features: DataFrame, metadata: ModelMetadata, computed: dict[str, str] | None = None
 ) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.delays import MAJOR_DELAY
 from flightlens.functions.numbers import double, finite_or, flag, round_even
-from flightlens.models.inputs import METADATA_FILE, ModelMetadata
+from flightlens.models.inputs import METADATA_FILE, InvalidModelFileError, ModelMetadata
 from flightlens.operators.causes import with_cause
 from flightlens.operators.columns import derive
 from flightlens.sources.folders import Folder
@@ -43,17 +43,25 @@ class DelayModels(Protocol):
 
 
 def read_metadata(spark: SparkSession, path: str) -> dict:
-    """The parsed JSON of a metadata file. Fails if there is none."""
+    """The JSON object in a model set's metadata or group file. Fails if there is none."""
     folder, name = posixpath.split(path)
     if (text := Folder(spark, folder or ".").read_text(name)) is None:
         raise MissingModelError(f"no model metadata at {path}")
-    return json.loads(text)
-
-
-def write_metadata(spark: SparkSession, folder: str, document: dict) -> str:
-    """Write a folder's metadata file, and return its path."""
-    Folder(spark, folder).write(METADATA_FILE, json.dumps(document, indent=1).encode())
-    return f"{folder}/{METADATA_FILE}"
+    try:
+        document = json.loads(text)
+    except json.JSONDecodeError as error:
+        raise InvalidModelFileError(f"{path} is not JSON: {error}") from error
+    if not isinstance(document, dict):
+        raise InvalidModelFileError(f"{path} does not hold a JSON object")
+    return document
+
+
+def write_metadata(
+    spark: SparkSession, folder: str, document: dict, name: str = METADATA_FILE
+) -> str:
+    """Write a folder's metadata file or another JSON file, and return its path."""
+    Folder(spark, folder).write(name, json.dumps(document, indent=1).encode())
+    return f"{folder}/{name}"
 
 
 def delay_flags(metadata: ModelMetadata) -> dict[str, str]:

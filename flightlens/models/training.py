@@ -1,15 +1,17 @@
 """Training, saving and loading the three delay models with MLlib.
 
 The default method is additive: logistic and linear regression over the encoded inputs. They need
-about a dozen cheap passes over the data and can be explained exactly. Boosted trees are the
-alternative when inputs interact, at the price of several passes per tree.
+about a dozen cheap passes over the data. Boosted trees are the alternative when inputs interact, at
+the price of several passes per tree. Trees are added for as long as they lower the loss on the
+latest fifth of the training period, which they are not fitted to.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -17,6 +19,7 @@ from functools import partial
 from itertools import accumulate
 from typing import Literal
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -37,8 +40,9 @@ from pyspark.sql import functions as F
 from flightlens.concurrency import side_by_side
 from flightlens.functions.delays import MINOR_DELAY
 from flightlens.functions.numbers import clip, compiled_apart, double, logistic, total
-from flightlens.functions.times import EPOCH, utc_date
-from flightlens.models.encoding import Encoder
+from flightlens.functions.times import EPOCH, instant, utc_date
+from flightlens.models.encoding import FOLD, Encoder
+from flightlens.models.forest import Forest, Split, Tree
 from flightlens.models.inputs import METADATA_FILE, TRAINABLE, ModelMetadata
 from flightlens.models.scoring import (
     CLASSIFIER_LABELS,
@@ -56,6 +60,11 @@ from flightlens.sources.scratch import cached
 Method = Literal["additive", "boosted_trees"]
 
 ALL_MODELS = tuple(MODEL_OUTPUTS)
+# Boosting fits the earliest flights up to this share, and stops by the rest or at this many trees.
+FITTED_SHARE, MOST_TREES = Fraction(4, 5), 100
+
+# One node in MLlib's text form of a tree, indented by its depth.
+_NODE = re.compile(r"^  ( *)(?:(If|Else) \(feature (\d+) \S+ (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
 
 def schedule_cuts(flights: DataFrame, shares: Sequence[Fraction]) -> list[datetime]:
@@ -109,15 +118,19 @@ class TrainedModels:
         The regressor learns from delayed flights only. It fits the logarithm of the minutes and so
         aims near their median, which is what keeps the absolute error low.
         """
-        encoder = Encoder.fit(training, metadata)
-        vectors = encoder.with_numbers(training).select(encoder.vector().alias("_vector"), *LABELS)
+        encoder = Encoder.fit(training, metadata, FOLD)
+        numbers = encoder.with_numbers(training, FOLD)
+        vectors = numbers.select(encoder.vector().alias("_vector"), "sched_utc", *LABELS)
 
         def fit_one(name: str) -> Model:
             if name == REGRESSOR:
                 rows, label = vectors.where(f"y_delay_min >= {MINOR_DELAY}"), "ln(y_delay_min)"
             else:
                 rows, label = vectors, CLASSIFIER_LABELS[name]
-            return _estimator(name, method).fit(project(rows, "_vector", label=label))
+            estimator, examples = _estimator(name, method), derive(rows, label=label)
+            if method == "additive":
+                return estimator.fit(examples)
+            return _boost_while_it_helps(estimator, examples)
 
         with cached(vectors):
             fits = (partial(fit_one, name) for name in names)
@@ -139,6 +152,19 @@ class TrainedModels:
             return rows
         return derive(rows, minutes_pred=clip("exp(minutes_pred)", MINOR_DELAY, DELAY_RANGE[1]))
 
+    def forest(self, names: Sequence[str]) -> Forest:
+        """Boosted models over the encoder's columns. The sums are log-odds and log minutes."""
+        trees = {}
+        for name in names:
+            # The classifiers' loss is defined on half the log-odds.
+            model, scale = self.models[name], 1 if name == REGRESSOR else 2
+            for tree, weight in zip(model.trees, model.treeWeights):
+                for levels, number, value in _paths(tree.toDebugString, self.metadata.inputs):
+                    new = Tree(MODEL_OUTPUTS[name], levels, np.zeros(1 << len(levels)))
+                    trees.setdefault((name, levels), new).leaves[number] += scale * weight * value
+        columns = dict(zip(self.metadata.inputs, self.encoder.columns))
+        return Forest([MODEL_OUTPUTS[name] for name in names], [*trees.values()], columns)
+
     def _formula(self, name: str) -> str:
         """An additive model is plain arithmetic, which needs no vectors."""
         model = self.models[name]
@@ -180,8 +206,28 @@ class TrainedModels:
         return cls(encoder, method, dict(zip(names, models)))
 
 
+def _boost_while_it_helps(estimator: Estimator, examples: DataFrame) -> Model:
+    (cut,) = schedule_cuts(examples, [FITTED_SHARE])
+    marked = derive(examples, validates=f"sched_utc > {instant(cut)}")
+    if not marked.where("validates").isEmpty():
+        estimator.setParams(validationIndicatorCol="validates", validationTol=1e-3)
+    return estimator.fit(marked)
+
+
+def _paths(tree: str, inputs: Sequence[str]) -> Iterator[tuple[tuple, int, float]]:
+    """Each leaf as a symmetric tree: the splits above it, its number among them, and its value."""
+    path: list[tuple[Split, bool]] = []
+    for indent, branch, feature, border, value in _NODE.findall(tree):
+        del path[len(indent) :]
+        if branch:
+            path.append((Split(inputs[int(feature)], float(border)), branch == "Else"))
+        else:
+            number = sum(holds << level for level, (_, holds) in enumerate(path))
+            yield tuple((split,) for split, _ in path), number, float(value)
+
+
 def _estimator(name: str, method: Method) -> Estimator:
-    trees = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20, "seed": 42}
+    trees = dict(maxIter=MOST_TREES, maxDepth=4, stepSize=0.2, minInstancesPerNode=20, seed=42)
     match method, name == REGRESSOR:
         case "additive", False:
             estimator = LogisticRegression(family="binomial", regParam=0.05, tol=1e-3)

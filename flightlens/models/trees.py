@@ -1,31 +1,25 @@
-"""The deployed models: sums of symmetric trees, scored by folding over them as data.
-
-A symmetric tree asks one question per level. The answers, read as the bits of a number, index its
-leaves. All trees of a model travel as one array, so the plan has the same few expressions for ten
-trees as for ten thousand, and scoring needs no join and no shuffle.
-"""
+"""The deployed models: three sums of symmetric trees, given as the rows of a table."""
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import logistic
+from flightlens.models.forest import Forest, Split, Tree, with_sums
 from flightlens.models.inputs import DEPLOYED, ModelMetadata, input_values
 from flightlens.models.scoring import CLASSIFIER_LABELS, MODEL_OUTPUTS, MissingModelError
 from flightlens.operators.columns import derive, summarize
-from flightlens.sources.scratch import materialize
-
-# About this many borders and leaves are loaded at a time. Larger models take several passes.
-NUMBERS_PER_PASS = 1_000_000
 
-# No array has this many leaves, so a test at this level or deeper that holds always yields 0.
-_DEEPEST_LEVEL = 30
+# About this many borders and leaves are loaded and broadcast at a time: 32 MB, or 56,000 trees of
+# six levels. Larger models take several passes.
+NUMBERS_PER_PASS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -52,15 +46,18 @@ class TreeModels:
         return cls(trees, metadata, math.ceil(sum(sizes.values()) / numbers_per_pass))
 
     def predict(self, features: DataFrame) -> DataFrame:
-        values = input_values(features, self.metadata)
-        numbers = {name: values[name] for name in self.metadata.numeric_inputs}
-        rows = features.withColumns(_sums(self._first_share, numbers))
-        for number in range(1, self.passes):
-            more = _sums(self._share(number), numbers)
-            rows = materialize(rows).withColumns({name: F.col(name) + more[name] for name in more})
+        rows = with_sums(features, self.forests(features))
         probabilities = (MODEL_OUTPUTS[name] for name in CLASSIFIER_LABELS)
         return derive(rows, **{name: logistic(name) for name in probabilities})
 
+    def forests(self, features: DataFrame) -> Iterator[Forest]:
+        """The trees of each pass over these features. Their sums are log-odds and minutes."""
+        values = input_values(features, self.metadata)
+        known = set(self.metadata.numeric_inputs) & set(features.columns)
+        for number in range(self.passes):
+            share = self._share(number) if number else self._first_share
+            yield Forest([*MODEL_OUTPUTS.values()], [_tree(row, known) for row in share], values)
+
     @cached_property
     def _first_share(self) -> list[Row]:
         return self._share(0)
@@ -70,34 +67,25 @@ class TreeModels:
         return sorted(share.collect(), key=lambda tree: tree.tree_id)
 
 
-def _sums(trees: list[Row], numbers: dict[str, str]) -> dict[str, Column]:
-    return {
-        output: _sum([tree for tree in trees if tree.model_name == name], numbers)
-        for name, output in MODEL_OUTPUTS.items()
-    }
-
-
-def _sum(trees: list[Row], numbers: dict[str, str]) -> Column:
-    """An unknown input reads 0, a test without a border fails, and a missing leaf yields 0."""
-    places = {"0D": 0}
-
-    def described(tree: Row) -> dict:
-        fields = {"leaves": tree.leaf_values}
-        for level, (name, border) in enumerate(zip(tree.split_features, tree.split_borders)):
-            fields[f"input{level}"] = places.setdefault(numbers.get(name, "0D"), len(places))
-            fields[f"border{level}"] = border
-        return fields
-
-    levels = range(max((len(tree.split_borders) for tree in trees), default=0))
-    fields = "".join(f", input{n}: int, border{n}: double" for n in levels)
-    text = json.dumps([[described(tree) for tree in trees]])
-    forest = F.from_json(F.lit(text), f"array<array<struct<leaves: array<double>{fields}>>>")
-    answers = " | ".join(
-        f"IF(inputs[tree.input{n}] > tree.border{n}, {1 << min(n, _DEEPEST_LEVEL)}, 0)"
-        for n in levels
-    )
-    add = f"(total, tree) -> total + coalesce(get(tree.leaves, {answers or 0}), 0D)"
-    # As the argument of a lambda, the inputs are worked out once per row and not once per test.
-    inputs = F.expr(f"array(array({', '.join(places)}))")
-    fold = F.expr(f"(inputs, forest) -> aggregate(forest, 0D, {add})")
-    return F.call_function("zip_with", inputs, forest, fold)[0]
+def _tree(row: Row, known: Collection[str]) -> Tree:
+    """An unknown input reads 0, a test without a border fails, and a missing leaf yields 0.
+
+    Tests whose answer is fixed are settled here. Those that lead beyond the leaves all have the same
+    effect, and share one level.
+    """
+    levels, beyond, numbers = [], [], [0]
+    for bit, (name, border) in enumerate(zip(row.split_features, row.split_borders)):
+        if border is None or math.isnan(border):
+            continue
+        if name not in known:
+            numbers = [number + ((0 > border) << bit) for number in numbers]
+        elif 1 << bit >= len(row.leaf_values):
+            beyond.append(Split(name, border))
+        else:
+            levels.append((Split(name, border),))
+            numbers += [number + (1 << bit) for number in numbers]
+    given = dict(enumerate(row.leaf_values))
+    leaves = [given.get(number) or 0.0 for number in numbers]
+    if beyond:
+        levels, leaves = [*levels, tuple(beyond)], leaves + [0.0] * len(leaves)
+    return Tree(MODEL_OUTPUTS[row.model_name], tuple(levels), np.array(leaves))

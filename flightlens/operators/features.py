@@ -30,6 +30,10 @@ from flightlens.operators.weather import (
 
 # Range of minutes to which the previous leg's delay is clipped for the models.
 PREVIOUS_DELAY_RANGE = (-180, 600)
+CALENDAR_FEATURES = {
+    "ref_year": f"year({utc_date('ref_ts_utc')})",
+    "sched_hour_utc": utc_hour("sched_utc"),
+}
 
 
 def base_features(
@@ -126,6 +130,5 @@ def _finished(rows: DataFrame, fill: bool) -> DataFrame:
         rows,
         **(history.FILLED_HISTORY if fill else {}),
         prev_delay_min_safe=clip("prev_delay_min_safe", *PREVIOUS_DELAY_RANGE),
-        ref_year=f"year({utc_date('ref_ts_utc')})",
-        sched_hour_utc=utc_hour("sched_utc"),
+        **CALENDAR_FEATURES,
     ).drop(*history.baselines())

@@ -2,6 +2,9 @@
 
 All functions take labelled flights. Delays are summed as integers, whole seconds apart from their
 microseconds, so that no sum overflows and no mean depends on how the rows were split over tasks.
+
+Where the flights are only the end of a history, ``opening`` names a struct column with what came
+before them: the aircraft's last leg, or the group's ``DELAY_SUMS``.
 """
 
 from pyspark.sql import DataFrame
@@ -27,11 +30,8 @@ PREVIOUS_LEG = (
 )
 ROUTE_HISTORY = ("route_mean_delay_past", "route_rate15_past")
 HISTORY = (*ROUTE_HISTORY, "air_mean_delay_past")
-FILLED_HISTORY = {
-    "route_mean_delay_past": "coalesce(route_mean_delay_past, mean_delay_min)",
-    "route_rate15_past": "coalesce(route_rate15_past, rate15)",
-    "air_mean_delay_past": "coalesce(air_mean_delay_past, mean_delay_min)",
-}
+BASELINE_OF = dict(zip(HISTORY, ("mean_delay_min", "rate15", "mean_delay_min")))
+FILLED_HISTORY = {name: f"coalesce({name}, {baseline})" for name, baseline in BASELINE_OF.items()}
 
 # How many earlier flights a mean needs before it is trusted.
 MIN_ROUTE_FLIGHTS, MIN_AIRLINE_FLIGHTS = 10, 20
@@ -51,7 +51,9 @@ def with_aircraft_key(flights: DataFrame) -> DataFrame:
     return derive(flights, _without_tail="IF(aircraft_modes IS NULL, flight_id, NULL)")
 
 
-def with_previous_leg(flights: DataFrame, series: Series | None = None) -> DataFrame:
+def with_previous_leg(
+    flights: DataFrame, series: Series | None = None, opening: str | None = None
+) -> DataFrame:
     """Add the best time and delay of the same aircraft's flight just before.
 
     The ``_safe`` columns show that leg only if it had happened by this flight's prediction time,
@@ -60,6 +62,8 @@ def with_previous_leg(flights: DataFrame, series: Series | None = None) -> DataF
     keyed = with_aircraft_key(flights)
     series = series or Series.over(keyed, AIRCRAFT, FLIGHT_ORDER)
     legs = series.preceding(keyed, "struct(best_utc, y_delay_min)", "_before")
+    if opening:
+        legs = derive(legs, _before=f"array(coalesce(_before[0], {opening}))")
     delay = "_before[0].y_delay_min"
 
     def if_knowable(value: str) -> str:
@@ -75,16 +79,20 @@ def with_previous_leg(flights: DataFrame, series: Series | None = None) -> DataF
     ).drop("_before", "_without_tail")
 
 
-def with_route_history(flights: DataFrame, series: Series | None = None) -> DataFrame:
+def with_route_history(
+    flights: DataFrame, series: Series | None = None, opening: str | None = None
+) -> DataFrame:
     """Add the mean delay and late rate of all flights scheduled earlier on the same route."""
     series = series or Series.over(flights, ROUTE, FLIGHT_ORDER)
-    return derive(series.running_totals(flights, **_AMOUNTS), **_route_means()).drop(*_AMOUNTS)
+    return derive(_totals(flights, series, _AMOUNTS, opening), **_route_means()).drop(*_AMOUNTS)
 
 
-def with_airline_history(flights: DataFrame, series: Series | None = None) -> DataFrame:
+def with_airline_history(
+    flights: DataFrame, series: Series | None = None, opening: str | None = None
+) -> DataFrame:
     """Add the mean delay of the airline's earlier flights with the same hub and movement."""
     series = series or Series.over(flights, AIRLINE, FLIGHT_ORDER)
-    totals = series.running_totals(flights, **_DELAY_AMOUNTS)
+    totals = _totals(flights, series, _DELAY_AMOUNTS, opening)
     means = derive(totals, air_mean_delay_past=_mean_delay(MIN_AIRLINE_FLIGHTS))
     return means.drop(*_DELAY_AMOUNTS)
 
@@ -148,6 +156,14 @@ def with_stored_history(window: DataFrame, stored: DataFrame, hours_back: int =
     return look_up(look_up(window, routes, *ROUTE), airlines, *AIRLINE)
 
 
+def _totals(
+    flights: DataFrame, series: Series, amounts: dict[str, str], opening: str | None
+) -> DataFrame:
+    totals = series.running_totals(flights, **amounts)
+    opened = {name: f"{name} + coalesce({opening}.{name}, 0)" for name in amounts}
+    return derive(totals, **opened) if opening else totals
+
+
 def _with_hub_values(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
     """Once stored, the table has a known size, so Spark broadcasts it before it shuffles a row."""
     return look_up(rows, materialize(per_hub), "airport_iata")

@@ -16,6 +16,8 @@ LEAD_HOURS = 2
 DELAY_RANGE = (-300, 720)
 # Schedule order, with unscheduled flights last and load order among equals.
 FLIGHT_ORDER = ("sched_utc IS NULL", "sched_utc", "flight_id")
+# The scheduled time at the hub, of a board row that need not be labelled.
+SCHEDULE = f"IF({text.movement('movement')} = 'departure', dep_sched_utc, arr_sched_utc)"
 
 _ENDS = ("dep", "arr")
 

@@ -3,9 +3,12 @@
 The flights come from ``snapshots.sighted_flights``. All inputs are read more than once.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flightlens.functions.times import utc_date
+from flightlens.functions.times import instant, utc_date
 from flightlens.operators.columns import conform, derive, project, summarize
 from flightlens.operators.keyed import first_per_key, look_up, with_keys_of
 from flightlens.operators.labels import label_flights
@@ -14,34 +17,65 @@ from flightlens.operators.snapshots import SNAPSHOT_KEY
 from flightlens.schemas import HUB_FORECASTS, SIGHTED_DAYS
 from flightlens.sources.status import STATUS_KEY
 
+# The marks that ``mark_due`` sets, and that are cleared once the flights are resolved.
+DUE_MARKS = ("due_since", "weather_since", "weather_until")
+
+_HUB_DAY = ("flight_date", "last_hub")
+_WIDEST = {
+    **{name: f"min({name})" for name in ("first_seen_at", "due_since", "weather_since")},
+    **{name: f"max({name})" for name in ("last_seen_at", "weather_until")},
+}
+
+
+def forecast_spans(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """From when until when each landed forecast was its hub's newest among the stored ones.
+
+    ``stored`` are the ``hub_forecasts`` from the earliest of them on, with themselves.
+    """
+    following = "lead(fetched_at) OVER (PARTITION BY airport_iata ORDER BY fetched_at, poll_id)"
+    spans = project(
+        stored.where("hour_utc IS NULL"),
+        "poll_id",
+        _hub="airport_iata",
+        _since="fetched_at",
+        _until=f"coalesce({following}, {instant(datetime.max)})",
+    )
+    return with_keys_of(spans, landed, "poll_id")
 
-def mark_due(
-    days: DataFrame, entries: DataFrame, forecast: DataFrame, answers: DataFrame
-) -> DataFrame:
-    """Note newly stored polls in the table of the UTC days on which flights were sighted.
+
+def mark_due(days: DataFrame, entries: DataFrame, spans: DataFrame, answers: DataFrame) -> DataFrame:
+    """Note newly stored polls in the table of the UTC days and hubs at which flights were sighted.
 
     A poll can only change flights that were last seen at or after its own time. So ``due_since``
-    is the earliest poll about the day that snapshots have not yet taken in, or null if none is.
+    is the earliest board or status about the day that snapshots have not yet taken in, or null if
+    none is. A forecast makes due only what was seen at its own hub during its ``forecast_spans``.
     """
-    seen = {"last_seen_at": "fetched_at", "due_since": "fetched_at"}
-    boards = project(label_flights(entries), flight_date=utc_date("sched_utc"), **seen)
-    statuses = conform(derive(answers, due_since="fetched_at"), SIGHTED_DAYS)
-    (earliest,) = forecast.selectExpr("unix_micros(min(fetched_at))").first()
-    any_forecast = "NULL" if earliest is None else f"timestamp_micros({earliest}L)"
-    marked = summarize(
-        days.unionByName(boards).unionByName(statuses),
-        ["flight_date"],
-        last_seen_at="max(last_seen_at)",
-        due_since=f"least(min(due_since), {any_forecast})",
+    boards = project(
+        label_flights(entries).where("sched_utc IS NOT NULL"),
+        flight_date=utc_date("sched_utc"),
+        last_hub="airport_iata",
+        **dict.fromkeys(("first_seen_at", "last_seen_at", "due_since"), "fetched_at"),
+    )
+    sighted = summarize(days.unionByName(conform(boards, SIGHTED_DAYS)), _HUB_DAY, **_WIDEST)
+    answered = summarize(answers, ["flight_date"], _answered="min(fetched_at)")
+    in_force = F.expr("last_hub = _hub AND _since <= last_seen_at AND _until > first_seen_at")
+    noted = derive(
+        look_up(sighted, answered, "flight_date").join(spans, in_force, "left"),
+        due_since="least(due_since, _answered)",
+        weather_since="least(weather_since, _since)",
+        weather_until="greatest(weather_until, _until)",
     )
-    sighted = marked.where("flight_date IS NOT NULL AND last_seen_at IS NOT NULL")
-    return derive(sighted, due_since="IF(due_since <= last_seen_at, due_since, NULL)")
+    of_day = "min(due_since) OVER (PARTITION BY flight_date)"
+    marked = summarize(noted, _HUB_DAY, **_WIDEST)
+    return derive(marked, due_since=f"IF({of_day} <= last_seen_at, {of_day}, NULL)")
 
 
 def due_flights(flights: DataFrame, days: DataFrame) -> DataFrame:
-    """The flights, with their UTC ``flight_date``, that were last seen since their day is due."""
-    dated = look_up(derive(flights, flight_date=utc_date("sched_utc")), days, "flight_date")
-    return dated.where("last_seen.fetched_at >= due_since").drop("due_since", "last_seen_at")
+    """The flights, with their UTC ``flight_date``, that were last seen at a time that is due."""
+    dated = derive(flights, flight_date=utc_date("sched_utc"))
+    seen = "last_seen.fetched_at"
+    is_due = f"{seen} >= due_since OR {seen} >= weather_since AND {seen} < weather_until"
+    return look_up(dated, days, *_HUB_DAY).where(is_due).select(dated.columns)
 
 
 def with_status_then(flights: DataFrame, answers: DataFrame) -> DataFrame:

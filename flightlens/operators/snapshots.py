@@ -25,7 +25,7 @@ SET_ONCE = (*_IDENTITY, "first_seen")
 # The columns that the board alone can fill.
 BOARD_COLUMNS = (*SNAPSHOT_KEY, *_IDENTITY, "resolved_delay_min", "delay_status")
 
-_IDENTIFIED = "number_raw IS NOT NULL AND sched_utc IS NOT NULL"
+IDENTIFIED = "number_raw IS NOT NULL AND sched_utc IS NOT NULL"
 _SIGHTING = "struct(fetched_at, poll_id, entry_no)"
 _SIGHTED_IDENTITY = ("airport_iata", "movement", "airline_iata", "other_airport_icao")
 _OPTIONAL_SOURCES = {"op_status": "string", "confirmed_delay_min": "double", "minutes_ui": "double"}
@@ -69,7 +69,7 @@ def snapshot_rows(flights: DataFrame, updated_at: str, zone: str = HUB_ZONE) ->
 
 def flight_snapshots(flights: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Snapshots of labelled flights as of now. Where keys repeat, the last loaded counts."""
-    last = first_per_key(flights.where(_IDENTIFIED), SNAPSHOT_KEY, "flight_id DESC")
+    last = first_per_key(flights.where(IDENTIFIED), SNAPSHOT_KEY, "flight_id DESC")
     rows = last if status is None else with_live_status(last, status)
     return snapshot_rows(rows, "current_timestamp()")
 
@@ -89,7 +89,7 @@ def sighted_flights(entries: DataFrame) -> DataFrame:
         first_seen=_SIGHTING,
         last_seen=_SIGHTING,
     )
-    return merge_sighted_flights(sightings.where(_IDENTIFIED))
+    return merge_sighted_flights(sightings.where(IDENTIFIED))
 
 
 def merge_sighted_flights(*sighted: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def board_snapshots(entries: DataFrame) -> DataFrame:
 
 def window_snapshots(entries: DataFrame) -> DataFrame:
     """Snapshots of the live windows by the board alone, each wholly from its last entry."""
-    listed = label_flights(entries).where(_IDENTIFIED)
+    listed = label_flights(entries).where(IDENTIFIED)
     last = first_per_key(listed, SNAPSHOT_KEY, f"{_SIGHTING} DESC")
     return snapshot_rows(derive(last, first_seen=_SIGHTING, last_seen=_SIGHTING), "fetched_at")
 

@@ -1,9 +1,11 @@
 """Jobs that bring flights and weather into the warehouse, from files and from live feeds."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from flightlens.operators.columns import derive
-from flightlens.operators.keyed import keep_newer_polls, replace_hubs
+from flightlens.operators.keyed import keep_newer_polls, replace_hubs, split_by_keys
 from flightlens.operators.labels import with_delays
 from flightlens.operators.series import number_rows
 from flightlens.operators.weather import forecast_else_history, last_versions
@@ -15,6 +17,7 @@ from flightlens.sources.files import read_flight_tree, read_weather_csv
 from flightlens.sources.folders import Folder
 from flightlens.sources.forecast import newest_forecast
 from flightlens.sources.scratch import cached
+from flightlens.sources.tables import Day
 
 _HUBS_IN_A_REPORT = 100
 
@@ -26,18 +29,25 @@ def store_flights(warehouse: Warehouse, flights: DataFrame) -> Report:
     return report("flights", rows=rows)
 
 
-def identified_flights(warehouse: Warehouse) -> DataFrame:
+def identified_flights(
+    warehouse: Warehouse,
+    days: Collection[Day] | None = None,
+    numbers: Collection[str] | None = None,
+) -> DataFrame:
     """The stored flights, with negative ids for those that came without one.
 
-    They are numbered in the order of their values, so the ids do not depend on the files.
+    They are numbered in the order of their values, so the ids depend neither on the files nor on
+    the ``days`` of departure and flight ``numbers`` that are asked for.
     """
-    flights = warehouse.flights.read()
-    nameless = flights.where("flight_id IS NULL")
-    if nameless.isEmpty():
+    flights = warehouse.flights.read(days, numbers)
+    nameless = "flight_id IS NULL"
+    if flights.where(nameless).isEmpty():
         return flights
-    numbered = number_rows(nameless, [name for name in FLIGHTS if name != "flight_id"], "_number")
+    order = [name for name in FLIGHTS if name != "flight_id"]
+    numbered = number_rows(warehouse.flights.read().where(nameless), order, "_number")
     named = derive(numbered, flight_id=f"{-(2**63)}L + _number").drop("_number")
-    return flights.where("flight_id IS NOT NULL").unionByName(named)
+    wanted, _ = split_by_keys(named, flights.where(nameless), *order)
+    return flights.where(f"NOT {nameless}").unionByName(wanted)
 
 
 def store_weather(warehouse: Warehouse, weather: DataFrame) -> Report:

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flightlens.concurrency import side_by_side
+from flightlens.functions.times import HOUR, shifted
 from flightlens.models.scoring import MODEL_OUTPUTS, SCORES, DelayModels, score_flights
 from flightlens.operators.columns import derive, project
 from flightlens.operators.keyed import look_up
-from flightlens.operators.knock_on import CARRIER, with_knock_ons
+from flightlens.operators.knock_on import CARRIER, REACH_HOURS, with_knock_ons
 from flightlens.operators.labels import label_flights
 from flightlens.operators.requests import (
     nearest_flight_status,
@@ -27,26 +28,41 @@ from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.scratch import materialize
 from flightlens.sources.tables import Table
 
+# Up to this many flight numbers are handed to the file scans. More are matched by joins alone.
+_PUSHED_NUMBERS = 1000
+
 
 def answer_from_warehouse(
     warehouse: Warehouse, requests: DataFrame, models: DelayModels
 ) -> dict[str, Report]:
     """Answer each request as a prediction and as a what-if, from the stored tables alone.
 
-    Only the features of the requested days are read.
+    Features, and the flights that a delay may spill over to, are read for the requested days only.
+    The nearest flight of a number may lie on any day, so it and its status are found by number, in
+    files whose order and Bloom filters let the scans skip the others.
     """
-    features = warehouse.features.read(warehouse.features.days_of(requests))
-    flights, status = identified_flights(warehouse), real_answers(warehouse.status.read())
-    labelled = label_flights(flights)
-    predictions, scenarios = side_by_side(
-        warehouse.spark,
-        lambda: answer_prediction_requests(warehouse, requests, features, labelled, status, models),
-        lambda: answer_scenario_requests(warehouse, requests, features, flights, status, models),
-    )
-    return {"prediction requests": predictions, "scenario requests": scenarios}
+    days, numbers = _days_and_numbers(warehouse, requests)
+    features = warehouse.features.read(days, numbers)
+
+    def status(on_days: set[str] | None) -> DataFrame:
+        return real_answers(warehouse.status.read(on_days, numbers))
+
+    def predictions() -> Report:
+        flights = label_flights(identified_flights(warehouse, numbers=numbers))
+        return answer_prediction_requests(
+            warehouse, requests, features, flights, status(None), models
+        )
 
+    def scenarios() -> Report:
+        reached = project(requests, sched_utc=shifted("sched_utc", REACH_HOURS * HOUR))
+        flights = identified_flights(warehouse, days | warehouse.features.days_of(reached))
+        return answer_scenario_requests(warehouse, requests, features, flights, status(days), models)
 
-def stored_answers(warehouse: Warehouse) -> DataFrame:
+    reports = side_by_side(warehouse.spark, predictions, scenarios)
+    return dict(zip(("prediction requests", "scenario requests"), reports))
+
+
+def stored_answers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Both answers to each request side by side, with the flight's stored 15-minute probability.
 
     ``outcome`` is ``answered``, or why the what-if was rejected. A completed flight is still
@@ -60,7 +76,8 @@ def stored_answers(warehouse: Warehouse) -> DataFrame:
         **{f"scenario_{name}": name for name in scores},
         knock_on_min="IF(rejection IS NULL, knock_on_min, NULL)",
     )
-    stored = project(warehouse.predictions.read(), "flight_id", stored_p_delay_15="p_delay_15")
+    predictions = warehouse.predictions.read(*_days_and_numbers(warehouse, requests))
+    stored = project(predictions, "flight_id", stored_p_delay_15="p_delay_15")
     answers = look_up(warehouse.request_answers.read(), stored, "flight_id")
     return look_up(answers, what_ifs, "request_id").selectExpr(
         "request_id",
@@ -112,6 +129,12 @@ def answer_scenario_requests(
     return _deliver("scenario requests", warehouse.scenario_answers, answers)
 
 
+def _days_and_numbers(warehouse: Warehouse, requests: DataFrame) -> tuple[set[str], list | None]:
+    asked = requests.select("number_raw").dropna().distinct().take(_PUSHED_NUMBERS + 1)
+    numbers = [number for (number,) in asked] if len(asked) <= _PUSHED_NUMBERS else None
+    return warehouse.features.days_of(requests), numbers
+
+
 def _unless_rejected(rows: DataFrame, kept: Sequence[str], scores: Sequence[str]) -> DataFrame:
     blanked = {name: f"IF(rejection IS NULL, {name}, NULL)" for name in scores}
     return project(rows, "request_id", "flight_id", "rejection", *kept, **blanked)

@@ -1,11 +1,11 @@
 """What the dashboard shows, read from the tables of a warehouse. Nothing is rebuilt or rescored."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from flightlens.functions.times import on_utc_date
+from flightlens.functions.times import instant, local_date, on_utc_date
 from flightlens.operators import board, dashboard, rotations
 from flightlens.operators.columns import project
 from flightlens.operators.keyed import look_up
@@ -15,6 +15,7 @@ from flightlens.operators.status import real_answers, with_live_status
 from flightlens.operators.weather import current_hub_weather
 from flightlens.plans.predictions import stored_predicted_flights
 from flightlens.plans.warehouse import Warehouse
+from flightlens.sources.status import STATUS_KEY
 from flightlens.sources.tables import Table
 
 VIEWS = (
@@ -26,6 +27,8 @@ VIEWS = (
     "daily_summary",
     "daily_overview",
     "current_weather",
+    "run_log",
+    "service_health",
 )
 
 
@@ -81,6 +84,25 @@ class Views:
         tables = (self.warehouse.live_forecast, self.warehouse.weather, self.warehouse.airports)
         return current_hub_weather(*(table.read() for table in tables))
 
+    def run_log(self) -> DataFrame:
+        """What the live cycle did with each board poll, by the UTC date on which it was fetched."""
+        return self._read(self.warehouse.run_log)
+
+    def service_health(self) -> DataFrame:
+        """Each hub's last cycle, last poll, last good board and forecast, and last failed step."""
+        state = self.warehouse.hub_state.read()
+        failure = {f"last_failed_{name}": f"last_failure.{name}" for name in ("cycle", "step")}
+        return project(state, "* EXCEPT (last_failure)", **failure)
+
+    def flight(self, number: str, scheduled: datetime) -> DataFrame:
+        """One flight's snapshot with its ``latest_status``, from a few pages of one day's files."""
+        moment, warehouse = instant(scheduled), self.warehouse
+        asked = project(warehouse.spark.range(1), sched_utc=moment, flight_date=local_date(moment))
+        snapshots = warehouse.snapshots.read(warehouse.snapshots.days_of(asked), [number])
+        status = real_answers(warehouse.status.read(warehouse.features.days_of(asked), [number]))
+        latest = project(status, *STATUS_KEY, latest_status="struct(*)")
+        return with_live_status(snapshots.where(f"sched_utc = {moment}"), latest)
+
     @property
     def _days(self) -> list[date] | None:
         return [self.day] if self.day else None

@@ -3,13 +3,48 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import schemas
 from flightlens.functions.times import utc_date
+from flightlens.operators.columns import derive
+from flightlens.operators.history import FILLED_HISTORY
+from flightlens.operators.keyed import look_up
 from flightlens.sources.scratch import scratch_folder
-from flightlens.sources.tables import Table
+from flightlens.sources.tables import Day, Table, joint_run
+
+
+class FeatureTable(Table):
+    """The feature history, by scheduled day.
+
+    Every load of flights shifts the hub baselines that stand in for a short history, on all days.
+    So a table that is kept by loads stores those values once per hub, and reading fills them in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, run: str, baselines: Table):
+        super().__init__(spark, path, day=utc_date("sched_utc"), run=run, indexed="number_raw")
+        self._baselines = baselines
+
+    def is_kept_by_loads(self) -> bool:
+        """Whether a load changed it last, and not a full rebuild."""
+        run = self._baselines.last_run()
+        return run is not None and run == self.last_run()
+
+    def read_unfilled(self, days: Collection[Day]) -> DataFrame:
+        return super().read(days)
+
+    def read(
+        self, days: Collection[Day] | None = None, wanted: Collection[str] | None = None
+    ) -> DataFrame:
+        rows = super().read(days, wanted)
+        if not self.is_kept_by_loads():
+            return rows
+        with_baselines = look_up(rows, self._baselines.read(), "airport_iata")
+        return derive(with_baselines, **FILLED_HISTORY).select(rows.columns)
 
 
 class Warehouse:
@@ -20,24 +55,33 @@ class Warehouse:
         self.root = str(root)
 
         def table(
-            name: str, layout: schemas.Layout | None = None, day: str | None = None, *key: str
+            name: str, layout: schemas.Layout | None = None, day: str | None = None, *key, **options
         ) -> Table:
-            return Table(spark, f"{self.root}/{name}", layout, day, key, run)
+            return Table(spark, f"{self.root}/{name}", layout, day, key, run, **options)
 
+        by_number = partial(table, indexed="number_raw")
         scheduled, flight = utc_date("sched_utc"), ("number_raw", "sched_utc")
 
+        # What lets a load of flights update the features, and what each load has changed.
+        self.route_totals = table("route_totals", schemas.ROUTE_TOTALS)
+        self.hub_baselines = table("hub_baselines", schemas.HUB_BASELINES)
+        self.last_legs = table("last_legs", schemas.LAST_LEGS)
+        self.traffic_hours = table("traffic_hours", schemas.TRAFFIC_HOURS, utc_date("hour_utc"))
+        self.young_flights = table("young_flights", schemas.YOUNG_FLIGHTS, scheduled)
+        self.feature_changes = table("feature_changes", schemas.FEATURE_CHANGES, "load_no")
+
         # History, rebuilt by each batch run.
         self.airports = table("airports", schemas.INPUT_TABLES["airports"])
         self.weather = table("weather", schemas.STATION_WEATHER)
         self.hub_weather = table("hub_weather")
         self.hubs_without_weather = table("hubs_without_weather", {"airport_iata": "string"})
-        self.flights = table("flights", day=utc_date("coalesce(dep_sched_utc, arr_sched_utc)"))
+        self.flights = by_number("flights", day=utc_date("coalesce(dep_sched_utc, arr_sched_utc)"))
         self.far_ends = table("far_ends", schemas.FAR_ENDS, scheduled)
         self.base_features = table("base_features")
-        self.features = table("features", day=scheduled)
+        self.features = FeatureTable(spark, f"{self.root}/features", run, self.hub_baselines)
         self.training = table("training")
         self.clean_training = table("clean_training")
-        self.predictions = table("predictions", schemas.PREDICTIONS, scheduled)
+        self.predictions = by_number("predictions", schemas.PREDICTIONS, scheduled)
         self.published_models = table("published_models", {"folder": "string"})
 
         # One window per hub, replaced hub by hub.
@@ -48,10 +92,10 @@ class Warehouse:
         self.live_predictions = table("live_predictions")
 
         # State that accumulates.
-        self.status = table(
+        self.status = by_number(
             "flight_status", schemas.FLIGHT_STATUS, "flight_date", "number_raw", "flight_date"
         )
-        self.snapshots = table("snapshots", schemas.STORED_SNAPSHOT, "flight_date", *flight)
+        self.snapshots = by_number("snapshots", schemas.STORED_SNAPSHOT, "flight_date", *flight)
         self.delay_trend = table("delay_trend", schemas.DELAY_TREND, "flight_date")
         self.forecast_hours = table("forecast_hours", schemas.FORECAST_HOURS, utc_date("hour_utc"))
         self.movements = table("hourly_movements", schemas.HOURLY_MOVEMENTS, utc_date("hour_utc"))
@@ -66,6 +110,13 @@ class Warehouse:
         self.forecast_history = table(
             "forecast_history", schemas.HUB_FORECASTS, forecast_day, "poll_id", "hour_utc"
         )
+        fetched = utc_date("fetched_at")
+        self.board_history = table("board_history", schemas.BOARD_HISTORY, fetched, "poll_id")
+
+        # What the live cycle did with each board, and where each hub stands.
+        self.run_log = table("run_log", schemas.RUN_LOG, fetched, "poll_id")
+        self.stale_log = table("stale_log", schemas.STALE_LOG)
+        self.hub_state = table("hub_state", schemas.HUB_STATE)
 
         # Answers to users' requests, rejected ones included.
         self.request_answers = table("request_answers")
@@ -99,3 +150,9 @@ class Warehouse:
     def for_run(self, run: str) -> Warehouse:
         """The same tables, with this run's name on the changes made through them."""
         return Warehouse(self.spark, self.root, run)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[Warehouse]:
+        """The same tables, for one change each. All take effect at once when the block ends."""
+        with joint_run(self.spark, self.root) as run:
+            yield self.for_run(run)

@@ -1,13 +1,17 @@
 """Features per flight: each group by itself, and the stored feature and training tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.functions.times import date_literal, utc_date
 from flightlens.operators import congestion, history, weather
 from flightlens.operators.congestion import AIRLINE_CONGESTION, HUB_CONGESTION
 from flightlens.operators.daily import ATFM_COLUMNS, TRAFFIC_COLUMNS, with_daily_figures
-from flightlens.operators.labels import LABELS, label_flights
+from flightlens.operators.labels import LABELS, SCHEDULE, label_flights
 from flightlens.plans import features
 from flightlens.plans.analysis import Analysis
+from flightlens.plans.upkeep import apply_load
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.board import live_board
 from flightlens.sources.scratch import materialize
@@ -157,6 +161,23 @@ def full_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_feature_update(
+    spark: SparkSession, data_dir: str, late_day: date = date(2026, 3, 29)
+) -> DataFrame:
+    """What each of three loads adds to the stored feature history or changes in it.
+
+    The loads are the days before ``late_day``, then those after it with the unscheduled flights, and
+    last that day itself.
+    """
+    data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
+    day, late = utc_date(SCHEDULE), date_literal(late_day)
+    load_of = f"CASE WHEN {day} < {late} THEN 1 WHEN {day} = {late} THEN 3 ELSE 2 END"
+    for load_no in (1, 2, 3):
+        load = data.flights.where(f"{load_of} = {load_no}")
+        apply_load(warehouse, load, data.flight_weather, data.daily, load_no)
+    return warehouse.feature_changes.read()
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored simple training table."""
     return _with_training_table(spark, data_dir).training.read()

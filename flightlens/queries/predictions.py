@@ -1,9 +1,11 @@
 """The deployed models at work: inputs, scores, causes, quality and what-if scenarios."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.concurrency import side_by_side
-from flightlens.models import evaluation, inputs
+from flightlens.models import drift, evaluation, inputs
 from flightlens.models.scoring import SCORES, score_flights, write_metadata
 from flightlens.operators import causes, replay, scenarios
 from flightlens.operators.columns import project
@@ -15,7 +17,8 @@ from flightlens.operators.status import open_flights
 from flightlens.operators.weather import WEATHER_FLAGS, with_weather, with_weather_flags
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
-from flightlens.plans.deployment import deploy_trees
+from flightlens.plans.deployment import deploy_trees, explain_published, publish_trees
+from flightlens.plans.features import rebuild_features
 from flightlens.plans.predictions import store_predictions
 from flightlens.plans.reporting import require_success
 from flightlens.plans.requests import answer_prediction_requests, answer_scenario_requests
@@ -31,6 +34,12 @@ CAUTIOUS_METADATA = {
     "bin15_best_valid": 0.25,
     "reg_train_delay_min": 10,
 }
+# Reads all inputs and warns earlier.
+EARLY_WARNING_METADATA = {
+    "features": inputs.DEPLOYED.inputs,
+    "categorical_features": inputs.DEPLOYED.text_inputs,
+    "thresholds": {"bin15_best_valid": 0.25},
+}
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,21 +111,49 @@ def deploy_model_set(
     return look_up(deployed, replaced, "flight_id")
 
 
+def explain_model_set(
+    spark: SparkSession,
+    data_dir: str,
+    metadata_file: str | None = None,
+    groups_file: str | None = None,
+) -> DataFrame:
+    """Publish the trees, and give each group of inputs its exact share of every flight's scores.
+
+    Without files, the set has ``EARLY_WARNING_METADATA`` and the standard groups.
+    """
+    data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
+    rebuild_features(warehouse, data.flights, data.flight_weather, data.daily)
+    written = partial(write_metadata, spark, warehouse.root)
+    publish_trees(
+        warehouse,
+        data.inputs.read("model_trees"),
+        metadata_file or written(EARLY_WARNING_METADATA),
+        groups_file or written(inputs.STANDARD_GROUPS, inputs.GROUPS_FILE),
+    )
+    return explain_published(warehouse)
+
+
 def replay_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed board entry's prediction at the time, beside the flight's final delay."""
     data = Analysis(spark, data_dir)
-    entries, forecast = side_by_side(
-        spark,
-        lambda: materialize(flatten_board(data.inputs.read("board_polls"))),
-        lambda: materialize(flatten_forecast(data.inputs.read("forecast_polls"))),
-    )
-    scored = score_flights(replay.features_at_the_time(entries, forecast), data.models)
+    scored = score_flights(_replayed_features(spark, data), data.models)
     entry = ("poll_id", "entry_no", "airport_iata", "fetched_at", "number_raw", "sched_utc")
     return replay.with_outcome(scored, data.labelled).select(
         *entry, "lead_min", *SCORES, "flight_id", "final_delay_min"
     )
 
 
+def live_input_drift(
+    spark: SparkSession, data_dir: str, metadata: inputs.ModelMetadata = inputs.DEPLOYED
+) -> DataFrame:
+    """Per hub and numeric model input, how far its live values lie from those of the history."""
+    data = Analysis(spark, data_dir)
+    live, history = side_by_side(
+        spark, lambda: _replayed_features(spark, data), lambda: data.features
+    )
+    return drift.input_drift(replay.with_outcome(live, data.labelled), history, metadata)
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area, precision-recall area and mean absolute error of the deployed models."""
     return evaluation.evaluate_models(Analysis(spark, data_dir).scored)
@@ -175,6 +212,15 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_sweep(open_flights(data.features, data.status), data.models)
 
 
+def _replayed_features(spark: SparkSession, data: Analysis) -> DataFrame:
+    entries, forecast = side_by_side(
+        spark,
+        lambda: materialize(flatten_board(data.inputs.read("board_polls"))),
+        lambda: materialize(flatten_forecast(data.inputs.read("forecast_polls"))),
+    )
+    return replay.features_at_the_time(entries, forecast)
+
+
 def _answered_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
     answer_scenario_requests(

@@ -240,7 +240,73 @@ SIGHTED_FLIGHTS = {
     "first_seen": SIGHTING,
     "last_seen": SIGHTING,
 }
-SIGHTED_DAYS = {"flight_date": "date", "last_seen_at": "timestamp", "due_since": "timestamp"}
+SIGHTED_DAYS = {
+    "flight_date": "date",
+    "last_hub": "string",
+    **dict.fromkeys(("first_seen_at", "last_seen_at"), "timestamp"),
+    **dict.fromkeys(("due_since", "weather_since", "weather_until"), "timestamp"),
+}
+
+_BOARD_POLL = {
+    "poll_id": "bigint",
+    "airport_iata": "string",
+    "fetched_at": "timestamp",
+    "n_entries": "bigint",
+}
+BOARD_HISTORY = {
+    **_BOARD_POLL,
+    "flights": "array<struct<number_raw: string, sched_utc: timestamp, y_delay_min: double>>",
+}
+RUN_LOG = {
+    **_BOARD_POLL,
+    **dict.fromkeys(("n_inserted", "n_updated", "n_delayed"), "bigint"),
+    **dict.fromkeys(("board_age_min", "forecast_age_min"), "double"),
+}
+# From when on a hub's log rows must be worked out again. A null hub stands for all.
+STALE_LOG = {"airport_iata": "string", "since": "timestamp"}
+HUB_STATE = {
+    "airport_iata": "string",
+    "last_cycle": "bigint",
+    **dict.fromkeys(("last_poll_at", "last_good_board_at", "last_forecast_at"), "timestamp"),
+    "last_failure": "struct<cycle: bigint, step: string>",
+}
+
+# What is kept beside the feature history, so that a load of flights need not rebuild it.
+ROUTE_TOTALS = {
+    **dict.fromkeys(("airport_iata", "movement", "airline_icao", "other_airport_icao"), "string"),
+    **dict.fromkeys(("_seconds", "_micros", "_known", "_late", "_flights"), "bigint"),
+}
+HUB_BASELINES = {"airport_iata": "string", "mean_delay_min": "double", "rate15": "double"}
+LAST_LEGS = {
+    "aircraft_modes": "string",
+    "sched_utc": "timestamp",
+    "flight_id": "bigint",
+    "best_utc": "timestamp",
+    "y_delay_min": "double",
+}
+TRAFFIC_HOURS = {
+    **dict.fromkeys(("airport_iata", "counted", "airline_icao"), "string"),
+    "hour_utc": "timestamp",
+    **dict.fromkeys(("n_departures", "n_arrivals"), "bigint"),
+}
+LOGGED_FEATURES = {
+    "sched_utc": "timestamp",
+    **dict.fromkeys(("y_delay_min", "prev_delay_min", "prev_delay_min_safe"), "double"),
+    **{f"hub_{way}_cnt_pm{reach}h": "bigint" for reach in (1, 2) for way in ("dep", "arr")},
+    **{f"air_{way}_cnt_pm{reach}h": "bigint" for way in ("departure", "arrival") for reach in (1, 2)},
+    "route_mean_delay_past": "double",
+    "route_rate15_past": "double",
+    "air_mean_delay_past": "double",
+    **dict.fromkeys(("wx_hub_precipitation", "wx_other_precipitation"), "double"),
+    **dict.fromkeys(("ans_traffic_tot_cnt", "ans_atfm_arrivals_cnt"), "bigint"),
+}
+YOUNG_FLIGHTS = {"flight_id": "bigint", "airport_iata": "string", **LOGGED_FEATURES}
+FEATURE_CHANGES = {
+    "load_no": "int",
+    "flight_id": "bigint",
+    "change_type": "string",
+    **LOGGED_FEATURES,
+}
 
 # What the first board row that lists a departure or arrival at its other airport says about it.
 FAR_ENDS = {

@@ -1,9 +1,10 @@
-"""The live refresh cycle: weather, flights, features and status, then the delay snapshots.
+"""The live refresh cycle: weather, flights, features and status, then snapshots and the log.
 
 A snapshot shows what was known when its flight was last seen on a board. Each feed is kept as a
 history, and a snapshot is resolved again whenever a poll arrives that was fetched no later than its
 last sighting. So batch sizes, the order of arrival, copies of polls and retries do not change the
-table. Nothing is rescored: predictions come from the last batch run.
+table. Nothing is rescored: predictions come from the last batch run. Each cycle frees its scratch
+data and what earlier cycles have replaced, so storage grows only with the history.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.concurrency import side_by_side
 from flightlens.functions.times import utc_date
-from flightlens.operators import sightings
+from flightlens.operators import run_log, sightings
 from flightlens.operators.columns import derive, project
 from flightlens.operators.features import base_features, full_features
 from flightlens.operators.keyed import newest_poll_rows, replace_rows
@@ -35,8 +36,10 @@ from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.board import flatten_board
 from flightlens.sources.forecast import flatten_forecast
 from flightlens.sources.inputs import Inputs
+from flightlens.sources.retention import bounded_storage
 from flightlens.sources.scratch import cached
 from flightlens.sources.status import flatten_status
+from flightlens.streaming import logbook
 from flightlens.streaming.runner import (
     DRAIN,
     EVERY_HALF_HOUR,
@@ -74,25 +77,31 @@ def refresh(warehouse: Warehouse, inputs: Inputs, pace: Pace = DRAIN) -> None:
 def run_cycle(
     warehouse: Warehouse, polls: DataFrame, cycle: int, patience: int = PATIENCE
 ) -> dict[str, Report]:
-    """Run the six steps on one batch of polls, and return their reports.
+    """Run the seven steps on one batch of polls, and return their reports.
 
     A step that fails is recorded in ``warehouse.failed_steps``, and the later ones run on the last
     good data. If it stores a feed, that feed's polls are set aside for the next cycle; the other
     steps work from stored tables and simply run again. After ``patience`` cycles of setting polls
     aside this raises, so that further polls wait where they landed and the backlog stays bounded.
     """
-    warehouse = warehouse.for_run(f"cycle{cycle}")
-    deferred = warehouse.deferred_polls
+    with bounded_storage(warehouse.spark):
+        return _run_or_defer(warehouse.for_run(f"cycle{cycle}"), polls, cycle, patience)
+
+
+def _run_or_defer(
+    warehouse: Warehouse, polls: DataFrame, cycle: int, patience: int
+) -> dict[str, Report]:
+    deferred, failed = warehouse.deferred_polls, warehouse.failed_steps
     waiting = dict(deferred.read().groupBy("feed").min("cycle").collect())
     new = derive(polls, cycle=f"{cycle}L")
     polls = new.unionByName(deferred.read()) if waiting else new
 
-    reports = _run_steps(warehouse, polls)
+    reports = _run_steps(warehouse, polls, cycle)
 
     for step, error in failures(reports).items():
         record = {"cycle": F.lit(cycle), "step": F.lit(step), "error": F.lit(error)}
         row = warehouse.spark.range(1).withColumns(record | {"failed_at": F.current_timestamp()})
-        warehouse.failed_steps.append(row)
+        failed.replace(failed.read().unionByName(row.drop("id")).coalesce(1))
     failing = {feed for step, feed in _FEED_OF.items() if step in failures(reports)}
     if any(cycle - waiting.get(feed, cycle) >= patience for feed in failing):
         require_success(reports)
@@ -103,40 +112,46 @@ def run_cycle(
     return reports
 
 
-def _run_steps(warehouse: Warehouse, polls: DataFrame) -> dict[str, Report]:
+def _run_steps(warehouse: Warehouse, polls: DataFrame, cycle: int) -> dict[str, Report]:
     reports: dict[str, Report] = {}
 
     def run(step: str, job: Callable[..., Report], *rows: DataFrame) -> None:
         reports[step] = attempt(step, partial(job, warehouse, *rows))
 
-    def unless_failed(step: str, rows: DataFrame) -> DataFrame:
+    def stored(step: str, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if "error" in reports[step] else rows
 
     def rebuild_features() -> None:
         run("base features", _rebuild_base_features)
         run("features", _rebuild_features)
 
+    # What is due is noted outside the steps: if a note cannot be kept, the batch must come again.
+    def resolve_snapshots() -> None:
+        _mark_due(warehouse, entries, forecast, answers)
+        run("snapshots", _resolve_due_flights)
+
+    def keep_log() -> None:
+        stale = logbook.stale_rows(warehouse, boards, forecast, answers)
+        run("log", logbook.log_boards, stale)
+        logbook.remember_failure(warehouse, stale, reports["log"])
+
     with (
         cached(flatten_forecast(polls_of(polls, "forecast_polls"))) as forecast,
         cached(flatten_board(polls_of(polls, "board_polls"))) as entries,
+        cached(run_log.listed_flights(polls_of(polls, "board_polls"), entries)) as boards,
         cached(flatten_status(polls_of(polls, "status_polls"))) as answers,
     ):
         side_by_side(
             warehouse.spark,
             lambda: run("weather", _store_forecast, forecast),
-            lambda: run("board", _store_boards, entries),
+            lambda: run("board", _store_boards, entries, boards),
             lambda: run("status", _store_status, answers),
         )
-        landed = {"board": entries, "weather": forecast, "status": answers}
-        stored = [unless_failed(step, rows) for step, rows in landed.items()]
-
-        def resolve_snapshots() -> None:
-            # Not a step of its own: if this note cannot be kept, the whole batch must come again.
-            days = warehouse.sighted_days
-            days.replace(sightings.mark_due(days.read(), *stored))
-            run("snapshots", _resolve_due_flights)
-
-        side_by_side(warehouse.spark, rebuild_features, resolve_snapshots)
+        entries, boards = stored("board", entries), stored("board", boards)
+        forecast, answers = stored("weather", forecast), stored("status", answers)
+        side_by_side(warehouse.spark, rebuild_features, resolve_snapshots, keep_log)
+        news = run_log.freshness(boards, forecast)
+        logbook.advance_hubs(warehouse, cycle, list(failures(reports)), polls, news)
     return reports
 
 
@@ -146,10 +161,14 @@ def _store_forecast(warehouse: Warehouse, forecast: DataFrame) -> Report:
     return figures
 
 
-def _store_boards(warehouse: Warehouse, entries: DataFrame) -> Report:
-    figures = refresh_live_board(warehouse, newest_poll_rows(entries))
+def _store_boards(warehouse: Warehouse, entries: DataFrame, boards: DataFrame) -> Report:
     with cached(sighted_flights(entries)) as flights:
-        warehouse.sightings.merge(flights, merge_sighted_flights)
+        figures, *_ = side_by_side(
+            warehouse.spark,
+            lambda: refresh_live_board(warehouse, newest_poll_rows(entries)),
+            lambda: warehouse.sightings.merge(flights, merge_sighted_flights),
+            lambda: warehouse.board_history.merge(boards, replace_rows),
+        )
     return figures
 
 
@@ -172,11 +191,21 @@ def _rebuild_features(warehouse: Warehouse) -> Report:
     return report("live features", rows=rows)
 
 
+def _mark_due(
+    warehouse: Warehouse, entries: DataFrame, forecast: DataFrame, answers: DataFrame
+) -> None:
+    days, history = warehouse.sighted_days, warehouse.forecast_history
+    first_day, _ = _day_span(forecast, "fetched_at")
+    since = logbook.from_day(history, first_day) if first_day else history.read(())
+    spans = sightings.forecast_spans(forecast, since)
+    days.replace(sightings.mark_due(days.read(), entries, spans, answers))
+
+
 def _resolve_due_flights(warehouse: Warehouse) -> Report:
     """Snapshot the flights that are due as of their last sighting, reading only their days."""
     days = warehouse.sighted_days.read()
-    due = days.where("due_since IS NOT NULL")
-    due_days = [day for (day,) in due.selectExpr("string(flight_date)").collect()]
+    due = days.dropna("all", subset=sightings.DUE_MARKS)
+    due_days = warehouse.status_history.days_of(due)
     if not due_days:
         return report("snapshots", rows=0, delayed=0)
     with cached(sightings.due_flights(warehouse.sightings.read(due_days), due)) as flights:
@@ -185,7 +214,7 @@ def _resolve_due_flights(warehouse: Warehouse) -> Report:
         rows = sightings.with_stored_prediction(rows, warehouse.predictions.read(due_days), flights)
         snapshots = snapshot_rows(rows, "last_seen.fetched_at")
         figures = merge_snapshots(warehouse, snapshots, fold_sightings)
-    warehouse.sighted_days.replace(days.drop("due_since"))
+    warehouse.sighted_days.replace(days.drop(*sightings.DUE_MARKS))
     return figures
 
 

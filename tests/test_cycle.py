@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 
 from flightlens.plans.reporting import FailedStepError
+from flightlens.plans.serving import Views
 from flightlens.schemas import DEFERRED_POLLS, PREDICTIONS
 from flightlens.sources.inputs import Inputs
-from flightlens.streaming import cycle
+from flightlens.sources.scratch import scratch_folder
+from flightlens.streaming import cycle, logbook
 from flightlens.streaming.runner import Pace
 from tests.building import arrow_table, at, board_poll, frame, land, poll, status_poll, values
 
 SHOWN = ("op_status", "resolved_delay_min", "delay_status", "wx_precipitation")
+LOGGED = ("n_entries", "n_inserted", "n_updated", "n_delayed", "board_age_min", "forecast_age_min")
 
 
 def board(poll_id: int, fetched: str, **columns) -> dict:
@@ -70,6 +73,7 @@ def test_late_polls_are_taken_in_as_of_their_own_time(spark, run, warehouse):
         ("EnRoute", 7, "Minor Delay", 1)
     ]
     assert values(warehouse.snapshots.read(), "airport_iata") == ["FAR"]
+    assert values(warehouse.run_log.read(), *LOGGED) == [(1, 1, 0, 1, 0, None), (1, 0, 1, 1, 0, 4440)]
     # A newer forecast replaces the older one even though it does not reach the flight's hour.
     short = forecast(2, "2026-03-03 08:00", 2, hour="2026-03-03T10:00")
     assert run(short) == [("EnRoute", 7, "Minor Delay", None)]
@@ -99,3 +103,47 @@ def test_only_the_failed_feed_waits_and_not_for_ever(run, warehouse, monkeypatch
     with pytest.raises(FailedStepError, match="status"):
         run(status(2, "10:00", "Landed"), patience=1)
     assert values(warehouse.deferred_polls.read(), "feed", "poll_id") == [("status_polls", 1)]
+
+
+def test_a_late_forecast_makes_only_its_own_hub_and_hours_due(spark, run, warehouse):
+    def listing(poll_id: int, fetched: str, hub: str) -> dict:
+        listed = board_poll(poll_id, f"X1 {poll_id}", "12:00", fetched)
+        return listed | {"feed": "board_polls", "airport_iata": hub}
+
+    seen = [("07:30", "HUB"), ("08:30", "HUB"), ("08:30", "FAR"), ("09:30", "HUB")]
+    run(forecast(1, "07:00", 1), forecast(3, "09:00", 3), *(listing(n, *s) for n, s in enumerate(seen)))
+    late = frame(spark, DEFERRED_POLLS, [forecast(2, "08:00", 2)]).drop("cycle")
+    reports = cycle.run_cycle(warehouse, late, 1)
+    assert (reports["snapshots"]["rows"], reports["log"]["rows"]) == (1, 2)
+    assert values(warehouse.snapshots.read(), "wx_precipitation") == [1, 2, None, 3]
+    assert values(warehouse.run_log.read(), "forecast_age_min") == [30, 30, None, 30]
+
+
+def test_the_log_the_health_report_and_storage_over_several_cycles(
+    spark, run, warehouse, monkeypatch
+):
+    def failed_board(poll_id: int, fetched: str) -> dict:
+        return poll(poll_id, "{", fetched, feed="board_polls")
+
+    scratch, views = Path(scratch_folder(spark).removeprefix("file:")).parent, Views(warehouse)
+    before = set(scratch.iterdir())
+    with monkeypatch.context() as patched:
+        patched.setattr(logbook, "log_boards", broken)
+        run(*[board(1, "2026-03-04 23:00")] * 2, status(1, "09:00", "EnRoute", 40))
+    window = warehouse.live_flights.read()
+    run(failed_board(3, "10:00"), board(4, "10:00"), status(2, "11:00", "Landed"))
+    assert values(window, "poll_id") == [1]
+    # By now the hub's state has moved on, so this age can only come from the day before.
+    run(failed_board(2, "01:00"))
+
+    assert values(views.run_log(), *LOGGED) == [
+        (1, 1, 0, 0, 0, None),
+        (0, 0, 0, 0, 120, None),
+        (0, 0, 0, 0, 660, None),
+        (1, 0, 1, 1, 0, None),
+    ]
+    assert values(views.service_health(), "*") == [("HUB", 2, at("10:00"), at("10:00"), None, 0, "log")]
+    flight = views.flight("X1 1", at("12:00"))
+    assert values(flight, "op_status", "latest_status.op_status") == [("EnRoute", "Landed")]
+    assert set(scratch.iterdir()) == before
+    assert not list(Path(warehouse.root).glob("live_features/*-cycle0"))

@@ -4,17 +4,24 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.compute as pc
 import pytest
 
 from flightlens.operators import congestion
 from flightlens.operators.keyed import first_per_key, look_up, top_per_key
 from flightlens.operators.status import with_live_status
 from flightlens.plans.analysis import Analysis
+from flightlens.plans.ingest import store_flights
+from flightlens.plans.predictions import store_predictions
+from flightlens.plans.requests import answer_from_warehouse, stored_answers
+from flightlens.plans.status import update_status
 from flightlens.queries.catalog import QUERIES
-from flightlens.sources.board import live_board
+from flightlens.sources.board import flatten_board, live_board
 from flightlens.sources.extracts import json_records
 from flightlens.sources.observations import flatten_observations
+from flightlens.sources.tables import Table
 from tests.building import settings, values
+from tests.comparing import assert_as_defined, assert_same_table, connect, stated
 
 # Nothing fits a broadcast, and a partition counts as skewed at a few kilobytes.
 AS_IF_LARGE = {
@@ -130,4 +137,54 @@ def test_the_feature_build_counts_all_traffic_in_one_pass(spark, tiny_dir, monke
 )
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir, parse, table, passes):
     plan = plan_of(parse(Analysis(spark, tiny_dir).inputs.read(table)))
-    assert plan.count("from_json(StructField(document") == passes
+    assert plan.count("from_json(StructField(sealed") == passes
+
+
+def test_only_repeated_payloads_of_a_large_feed_are_shuffled(spark, odd_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        entries = flatten_board(Analysis(spark, odd_dir).inputs.read("board_polls"))
+        single, copies = plan_of(entries).split("Exchange hashpartitioning")
+        assert re.search("BroadcastHashJoin .*LeftAnti", single)
+        assert re.search("BroadcastHashJoin .*LeftSemi", copies) and "LeftAnti" not in copies
+        assert_as_defined(entries, odd_dir, "flatten_board")
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the file scan hands on, before Spark's own filter."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        numbers = rows.select("number_raw")
+        numbers.collect()
+    scan = numbers._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_few_requests_read_a_small_part_of_the_tables(spark, small_dir, warehouse, monkeypatch):
+    data, reads, read = Analysis(spark, small_dir), [], Table.read
+    small_pages = {"parquet.page.row.count.limit": "32", "parquet.page.size.row.check.min": "8"}
+    with settings(spark, small_pages):
+        store_flights(warehouse, data.flights)
+        warehouse.features.replace(data.features)
+        store_predictions(warehouse, warehouse.features.read(), data.models)
+        update_status(warehouse, data.inputs.read("status_polls"))
+
+    def recorded(table, days=None, wanted=None):
+        reads.append((table, wanted, read(table, days, wanted)))
+        return reads[-1][-1]
+
+    expected = stated(connect(small_dir), "predict_with_status").sort_by("request_id")
+    (request_id,) = expected.filter(pc.field("op_status") == "Landed")["request_id"][:1].to_pylist()
+    asked = data.requests.where(f"request_id = {request_id}")
+    years_later = asked.selectExpr("-1L", "number_raw", "sched_utc + INTERVAL 900 DAYS", "overrides")
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "read", recorded)
+        answer_from_warehouse(warehouse, asked.union(years_later), data.models)
+        assert None not in values(stored_answers(warehouse, asked), "stored_p_delay_15")[1:]
+
+    answers = warehouse.request_answers.read()
+    answered = answers.where("rejection IS NULL").drop("rejection").toArrow()
+    assert_same_table(answered, expected.filter(pc.field("request_id") == request_id))
+    assert any(values(answers, "etd_utc", "atd_utc", "eta_utc", "ata_utc")[0])
+    for table in (warehouse.flights, warehouse.status, warehouse.predictions, warehouse.features):
+        scans = [(wanted, rows_scanned(rows)) for of, wanted, rows in reads if of is table]
+        total = table.read().count()
+        assert scans and all(n < total * (0.05 if wanted else 0.5) for wanted, n in scans)

@@ -209,3 +209,18 @@ def test_group_importance(spark, odd_dir):
     assert [groups[name].n_features for name in FEATURE_GROUPS] == [9, 3, 48, 8, 3, 6, 7, 5]
     assert all(row.importance_pct >= 0 for row in groups.values())
     assert sum(row.importance_pct for row in groups.values()) == pytest.approx(100)
+
+
+def test_a_category_of_single_rows_gains_no_weight(spark):
+    rows = spark.range(4000, numPartitions=2).selectExpr(
+        "'HUB' AS airport_iata",
+        "timestamp_seconds(60 * id) AS sched_utc",
+        "string(id) AS own",
+        "string(id % 4) AS telling",
+        "int(pmod(hash(id), 5) <= id % 4) AS y_bin15",
+        "0 AS y_bin30",
+        "0D AS y_delay_min",
+    )
+    metadata = ModelMetadata(("own", "telling"), ("own", "telling"))
+    own, telling = TrainedModels.fit(rows, ["bin15"], metadata=metadata).models["bin15"].coefficients
+    assert own == 0 and telling > 2

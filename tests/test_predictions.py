@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -9,14 +10,16 @@ import pyarrow as pa
 import pytest
 
 from flightlens.models.evaluation import evaluate_models
+from flightlens.models.forest import COMPILED_NODES_SETTING
 from flightlens.models.inputs import DEPLOYED
 from flightlens.models.scoring import MODEL_OUTPUTS, MissingModelError, score_flights
 from flightlens.models.trees import TreeModels
 from flightlens.operators.causes import SHARE_COLUMNS, with_cause
 from flightlens.operators.scenarios import STANDARD_SCENARIOS
 from flightlens.queries import predictions
-from tests.building import frame, read_input, values
+from tests.building import frame, read_input, settings, values
 from tests.comparing import assert_same_table, connect, stated
+from tests.test_execution import plan_of
 
 NUMBERS = dict.fromkeys(DEPLOYED.numeric_inputs, "double")
 
@@ -118,6 +121,22 @@ def test_six_thousand_deep_trees(spark):
     scored = score_flights(frame(spark, {"n": "int"} | NUMBERS, rows), models)
     expected = [{"n": row["n"]} | score_row(trees, row) for row in rows]
     assert_rows(scored.select(*expected[0]), expected)
+    plan = plan_of(scored)
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|FileScan", plan)
+
+
+def test_compiled_and_batched_trees_give_the_same_bits(spark, tiny_dir):
+    chance, trees = random.Random(5), read_input(tiny_dir, "model_trees").to_pylist()
+    trees = [tree | {"leaf_values": [v / 3 for v in tree["leaf_values"][:7]]} for tree in trees]
+    borders = [border for tree in trees for border in tree["split_borders"]]
+    rows = [{name: chance.choice([*borders, None, math.inf]) for name in NUMBERS} for _ in range(50)]
+    features = frame(spark, {"n": "int"} | NUMBERS, [row | {"n": n} for n, row in enumerate(rows)])
+    models = TreeModels.load(frame(spark, "model_trees", trees))
+    compiled = models.predict(features.repartition(2))
+    with settings(spark, {COMPILED_NODES_SETTING: "0"}):
+        batched = models.predict(features)
+    assert "Python" not in plan_of(compiled) and "Python" in plan_of(batched)
+    assert values(compiled, *MODEL_OUTPUTS.values()) == values(batched, *MODEL_OUTPUTS.values())
 
 
 def test_a_missing_model_is_an_error(spark, tiny_dir):
