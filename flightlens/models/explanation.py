@@ -1,8 +1,8 @@
 """What each group of inputs contributes to a model's scores.
 
-A flight's score is the mean score of a background of flights plus one exact Shapley value per group.
-In an additive model that is the sum of the group's terms. For deployed and boosted trees ``shapley``
-works it out. Nothing is sampled, and the flights are not shuffled.
+A flight's score is the mean score of a background of flights plus one exact Shapley value per
+group. In an additive model that is the sum of the group's terms. For deployed and boosted trees
+``shapley`` works it out. Nothing is sampled, and the flights are not shuffled.
 """
 
 from collections.abc import Mapping, Sequence

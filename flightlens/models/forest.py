@@ -1,10 +1,10 @@
 """Sums of symmetric trees as columns, with no join and no shuffle.
 
 A symmetric tree asks one question per level. The answers, read as the bits of a number, index its
-leaves. A small forest becomes a formula that Spark compiles. A large one would not compile, so it is
-broadcast and applied to Arrow batches of only the inputs that it tests: each input is placed once
-among its distinct borders, and the trees compare those places. Both ways add the same leaves in the
-same order, so they give the same bits.
+leaves. A small forest becomes a formula that Spark compiles. A large one would not compile, so it
+is broadcast and applied to Arrow batches of only the inputs that it tests: each input is placed
+once among its distinct borders, and the trees compare those places. Both ways add the same leaves
+in the same order, so they give the same bits.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Trees that each add to one of the ``outputs``. ``values`` has the SQL of each finite input."""
+    """Trees that each add to one of the ``outputs``. ``values`` has each input as finite SQL."""
 
     outputs: Sequence[str]
     trees: Sequence[Tree]
@@ -79,7 +79,9 @@ class Forest:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(offsets[-1], np.int64)
             for batch in batches:
-                for first, (tree, numbers) in zip(offsets, shared.value.leaves_reached(batch.columns)):
+                for first, (tree, numbers) in zip(
+                    offsets, shared.value.leaves_reached(batch.columns)
+                ):
                     size = len(tree.leaves)
                     seen[first : first + size] += np.bincount(numbers, minlength=size)
             yield pa.record_batch({"leaf": np.flatnonzero(seen), "rows": seen[seen > 0]})

@@ -18,7 +18,7 @@ from flightlens.models.forest import Forest, Tree
 
 
 def part_name(output: str, group: int | None) -> str:
-    """The column of a group's contribution to an output, or without a group of the output's mean."""
+    """The column of a group's contribution to an output, or for None of the output's mean."""
     return f"_{output}_{'mean' if group is None else group}"
 
 

@@ -64,7 +64,9 @@ ALL_MODELS = tuple(MODEL_OUTPUTS)
 FITTED_SHARE, MOST_TREES = Fraction(4, 5), 100
 
 # One node in MLlib's text form of a tree, indented by its depth.
-_NODE = re.compile(r"^  ( *)(?:(If|Else) \(feature (\d+) \S+ (\S+)\)|Predict: (\S+))$", re.MULTILINE)
+_NODE = re.compile(
+    r"^  ( *)(?:(If|Else) \(feature (\d+) \S+ (\S+)\)|Predict: (\S+))$", re.MULTILINE
+)
 
 
 def schedule_cuts(flights: DataFrame, shares: Sequence[Fraction]) -> list[datetime]:

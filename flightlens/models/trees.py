@@ -70,8 +70,8 @@ class TreeModels:
 def _tree(row: Row, known: Collection[str]) -> Tree:
     """An unknown input reads 0, a test without a border fails, and a missing leaf yields 0.
 
-    Tests whose answer is fixed are settled here. Those that lead beyond the leaves all have the same
-    effect, and share one level.
+    Tests whose answer is fixed are settled here. Those that lead beyond the leaves all have the
+    same effect, and share one level.
     """
     levels, beyond, numbers = [], [], [0]
     for bit, (name, border) in enumerate(zip(row.split_features, row.split_borders)):

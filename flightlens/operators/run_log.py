@@ -23,7 +23,7 @@ _POLL = ("poll_id", "airport_iata", "fetched_at")
 
 
 def listed_flights(polls: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per board poll, broken or not, with ``n_entries`` and the last entry of each flight."""
+    """One row per board poll, broken or not, with ``n_entries`` and each flight's last entry."""
     last = summarize(
         label_flights(entries),
         ["poll_id", *SNAPSHOT_KEY],
@@ -31,7 +31,9 @@ def listed_flights(polls: DataFrame, entries: DataFrame) -> DataFrame:
         y_delay_min="max_by(y_delay_min, entry_no)",
     )
     flight = f"IF({IDENTIFIED}, struct({', '.join(SNAPSHOT_KEY)}, y_delay_min), NULL)"
-    lists = summarize(last, ["poll_id"], n_entries="sum(n_entries)", flights=f"collect_list({flight})")
+    lists = summarize(
+        last, ["poll_id"], n_entries="sum(n_entries)", flights=f"collect_list({flight})"
+    )
     return look_up(polls.select(*_POLL).distinct(), lists, "poll_id").fillna({"n_entries": 0})
 
 
@@ -74,14 +76,17 @@ def freshness(boards: DataFrame, forecasts: DataFrame) -> DataFrame:
 def with_ages(events: DataFrame, state: DataFrame) -> DataFrame:
     """The board polls among ``freshness`` events, with their ages.
 
-    The hubs' ``state`` stands in for strictly older events. An age ``is_open`` if it is null although the hub
-    has had such a poll at some time, so that older events may tell more.
+    The hubs' ``state`` stands in for strictly older events. An age ``is_open`` if it is null
+    although the hub has had such a poll at some time, so that older events may tell more.
     """
     for time in AGES.values():
-        known = project(state.dropna(subset=time), "airport_iata", time, fetched_at=shifted(time, 1))
+        known = project(
+            state.dropna(subset=time), "airport_iata", time, fetched_at=shifted(time, 1)
+        )
         events = events.unionByName(known, allowMissingColumns=True)
     # Only board polls have an id, so all else that has the same time comes before them.
-    series, rows, ages = Series.over(events, ["airport_iata"], ["fetched_at", "poll_id"]), events, {}
+    series = Series.over(events, ["airport_iata"], ["fetched_at", "poll_id"])
+    rows, ages = events, {}
     for age, time in AGES.items():
         rows = series.preceding(rows, time, age)
         ages[age] = minutes_between(f"coalesce({time}, {age}[0])", "fetched_at")

@@ -43,7 +43,9 @@ def forecast_spans(landed: DataFrame, stored: DataFrame) -> DataFrame:
     return with_keys_of(spans, landed, "poll_id")
 
 
-def mark_due(days: DataFrame, entries: DataFrame, spans: DataFrame, answers: DataFrame) -> DataFrame:
+def mark_due(
+    days: DataFrame, entries: DataFrame, spans: DataFrame, answers: DataFrame
+) -> DataFrame:
     """Note newly stored polls in the table of the UTC days and hubs at which flights were sighted.
 
     A poll can only change flights that were last seen at or after its own time. So ``due_since``

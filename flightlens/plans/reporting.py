@@ -36,7 +36,7 @@ def tally(rows: DataFrame, /, **figures: str) -> Report:
 
 
 def merge_and_tally(table: Table, batch: DataFrame, combine: Combine, /, **figures: str) -> Report:
-    """Merge a batch into a table with days. The aggregates over the batch take no job of their own."""
+    """Merge a batch into a table with days. The aggregates over it take no job of their own."""
     with cached(batch) if table.exists() else nullcontext(batch) as once:
         rows, gathered = observed(once, **figures)
         table.merge(rows, combine)

@@ -56,7 +56,9 @@ def answer_from_warehouse(
     def scenarios() -> Report:
         reached = project(requests, sched_utc=shifted("sched_utc", REACH_HOURS * HOUR))
         flights = identified_flights(warehouse, days | warehouse.features.days_of(reached))
-        return answer_scenario_requests(warehouse, requests, features, flights, status(days), models)
+        return answer_scenario_requests(
+            warehouse, requests, features, flights, status(days), models
+        )
 
     reports = side_by_side(warehouse.spark, predictions, scenarios)
     return dict(zip(("prediction requests", "scenario requests"), reports))

@@ -166,8 +166,8 @@ def incremental_feature_update(
 ) -> DataFrame:
     """What each of three loads adds to the stored feature history or changes in it.
 
-    The loads are the days before ``late_day``, then those after it with the unscheduled flights, and
-    last that day itself.
+    The loads are the days before ``late_day``, then those after it with the unscheduled flights,
+    and last that day itself.
     """
     data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
     day, late = utc_date(SCHEDULE), date_literal(late_day)

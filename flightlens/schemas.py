@@ -293,7 +293,9 @@ LOGGED_FEATURES = {
     "sched_utc": "timestamp",
     **dict.fromkeys(("y_delay_min", "prev_delay_min", "prev_delay_min_safe"), "double"),
     **{f"hub_{way}_cnt_pm{reach}h": "bigint" for reach in (1, 2) for way in ("dep", "arr")},
-    **{f"air_{way}_cnt_pm{reach}h": "bigint" for way in ("departure", "arrival") for reach in (1, 2)},
+    **{f"air_{way}_cnt_pm{reach}h": "bigint" for way in (
+        "departure", "arrival"
+    ) for reach in (1, 2)},
     "route_mean_delay_past": "double",
     "route_rate15_past": "double",
     "air_mean_delay_past": "double",

@@ -96,7 +96,9 @@ def with_document(polls: DataFrame, document_type: str, payload: str = "payload"
     salvaged = f"from_json({plain}, {quoted(f'document {document_type}')}, {_STRICT}).document"
     document = f"IF(well_formed, IF(flawed IS NULL, map_values(sealed)[0], {salvaged}), NULL)"
     checked = parsed.selectExpr("*", f"explode(array({verdict})) AS well_formed")
-    return checked.selectExpr("* EXCEPT (sealed, flawed)", f"explode(array({document})) AS document")
+    return checked.selectExpr(
+        "* EXCEPT (sealed, flawed)", f"explode(array({document})) AS document"
+    )
 
 
 def length(items: str) -> str:

@@ -43,7 +43,7 @@ _PAGE_ROWS_SETTING, _PAGE_ROWS = "parquet.page.row.count.limit", "1024"
 
 @contextmanager
 def joint_run(spark: SparkSession, root: str) -> Iterator[str]:
-    """The name of a run whose changes to the root's tables all count when the block ends, or never."""
+    """Name a run whose changes to the root's tables all count when the block ends, or never."""
     run = f"{_JOINT}{uuid.uuid4().hex}"
     yield run
     Folder(spark, f"{root}/commits").touch(run)

@@ -52,7 +52,9 @@ def tree_score(trees: list[dict], model: str) -> Callable:
         total = 0.0
         for tree in (tree for tree in trees if tree["model_name"] == model):
             tests = enumerate(zip(tree["split_features"], tree["split_borders"]))
-            leaf = sum(2**n * (inputs.get(x, 0) > edge) for n, (x, edge) in tests if edge is not None)
+            leaf = sum(
+                2**n * (inputs.get(x, 0) > edge) for n, (x, edge) in tests if edge is not None
+            )
             leaves = np.array([value or 0.0 for value in tree["leaf_values"]] + [0.0])
             total = total + leaves[np.minimum(leaf, len(leaves) - 1)]
         return total
@@ -86,7 +88,9 @@ def test_random_trees_with_gaps(spark, numbers_per_pass):
     # Only a flight with a rare value of g reaches the infinite leaf, and only in a mixed row.
     rare = {"split_features": ["g", "a"], "split_borders": [5, 0]}
     trees[2] |= rare | {"leaf_values": [0, 0, 0, math.inf]}
-    rows = pd.DataFrame([{name: chance.choice([-2.0, 0, 1, 2]) for name in "abcdefg"} for _ in range(12)])
+    rows = pd.DataFrame(
+        [{name: chance.choice([-2.0, 0, 1, 2]) for name in "abcdefg"} for _ in range(12)]
+    )
     rows["c"] = rows["a"]
     rows.loc[0, ["g", "a"]] = 9, -2
     metadata = ModelMetadata(tuple(rows), ())

@@ -73,7 +73,9 @@ def test_late_polls_are_taken_in_as_of_their_own_time(spark, run, warehouse):
         ("EnRoute", 7, "Minor Delay", 1)
     ]
     assert values(warehouse.snapshots.read(), "airport_iata") == ["FAR"]
-    assert values(warehouse.run_log.read(), *LOGGED) == [(1, 1, 0, 1, 0, None), (1, 0, 1, 1, 0, 4440)]
+    assert values(warehouse.run_log.read(), *LOGGED) == [
+        (1, 1, 0, 1, 0, None), (1, 0, 1, 1, 0, 4440)
+    ]
     # A newer forecast replaces the older one even though it does not reach the flight's hour.
     short = forecast(2, "2026-03-03 08:00", 2, hour="2026-03-03T10:00")
     assert run(short) == [("EnRoute", 7, "Minor Delay", None)]
@@ -111,7 +113,9 @@ def test_a_late_forecast_makes_only_its_own_hub_and_hours_due(spark, run, wareho
         return listed | {"feed": "board_polls", "airport_iata": hub}
 
     seen = [("07:30", "HUB"), ("08:30", "HUB"), ("08:30", "FAR"), ("09:30", "HUB")]
-    run(forecast(1, "07:00", 1), forecast(3, "09:00", 3), *(listing(n, *s) for n, s in enumerate(seen)))
+    run(forecast(1, "07:00", 1), forecast(3, "09:00", 3), *(
+        listing(n, *s) for n, s in enumerate(seen)
+    ))
     late = frame(spark, DEFERRED_POLLS, [forecast(2, "08:00", 2)]).drop("cycle")
     reports = cycle.run_cycle(warehouse, late, 1)
     assert (reports["snapshots"]["rows"], reports["log"]["rows"]) == (1, 2)
@@ -142,7 +146,9 @@ def test_the_log_the_health_report_and_storage_over_several_cycles(
         (0, 0, 0, 0, 660, None),
         (1, 0, 1, 1, 0, None),
     ]
-    assert values(views.service_health(), "*") == [("HUB", 2, at("10:00"), at("10:00"), None, 0, "log")]
+    assert values(views.service_health(), "*") == [
+        ("HUB", 2, at("10:00"), at("10:00"), None, 0, "log")
+    ]
     flight = views.flight("X1 1", at("12:00"))
     assert values(flight, "op_status", "latest_status.op_status") == [("EnRoute", "Landed")]
     assert set(scratch.iterdir()) == before

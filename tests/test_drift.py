@@ -21,7 +21,9 @@ def assert_drift(result, live: pd.DataFrame, history: pd.DataFrame, hubs, names)
     found = {(hub, name): figures for hub, name, *figures in result.collect()}
     assert found.keys() == {(hub, name) for hub in hubs for name in names}
     for (hub, name), figures in found.items():
-        ours, theirs = (side[name].to_numpy(float)[np.array(hubs) == hub] for side in (live, history))
+        ours, theirs = (
+            side[name].to_numpy(float)[np.array(hubs) == hub] for side in (live, history)
+        )
         gaps = np.where(abs(ours - theirs) < 1e-9, 0, abs(ours - theirs))
         a, b = (np.array([round(value, 6) for value in side.tolist()]) for side in (ours, theirs))
         distance = max(abs(np.mean(a <= x) - np.mean(b <= x)) for x in {*a, *b})
@@ -51,7 +53,9 @@ def test_random_pairs_with_a_hot_hub_and_flight(spark, tiny_slices):
     paired = [row for row in live if row["flight_id"] is not None]
     sides = filled(paired), filled([history[row["flight_id"]] for row in paired])
     hubs = [row["airport_iata"] for row in paired]
-    assert_drift(input_drift(live_rows, history_rows, metadata), *sides, hubs, metadata.numeric_inputs)
+    assert_drift(
+        input_drift(live_rows, history_rows, metadata), *sides, hubs, metadata.numeric_inputs
+    )
     assert input_drift(live_rows.limit(0), history_rows, metadata).isEmpty()
 
 

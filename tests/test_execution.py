@@ -174,7 +174,9 @@ def test_a_few_requests_read_a_small_part_of_the_tables(spark, small_dir, wareho
     expected = stated(connect(small_dir), "predict_with_status").sort_by("request_id")
     (request_id,) = expected.filter(pc.field("op_status") == "Landed")["request_id"][:1].to_pylist()
     asked = data.requests.where(f"request_id = {request_id}")
-    years_later = asked.selectExpr("-1L", "number_raw", "sched_utc + INTERVAL 900 DAYS", "overrides")
+    years_later = asked.selectExpr(
+        "-1L", "number_raw", "sched_utc + INTERVAL 900 DAYS", "overrides"
+    )
     with monkeypatch.context() as patched:
         patched.setattr(Table, "read", recorded)
         answer_from_warehouse(warehouse, asked.union(years_later), data.models)

@@ -222,5 +222,7 @@ def test_a_category_of_single_rows_gains_no_weight(spark):
         "0D AS y_delay_min",
     )
     metadata = ModelMetadata(("own", "telling"), ("own", "telling"))
-    own, telling = TrainedModels.fit(rows, ["bin15"], metadata=metadata).models["bin15"].coefficients
+    own, telling = TrainedModels.fit(
+        rows, ["bin15"], metadata=metadata
+    ).models["bin15"].coefficients
     assert own == 0 and telling > 2

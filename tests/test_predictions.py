@@ -129,7 +129,9 @@ def test_compiled_and_batched_trees_give_the_same_bits(spark, tiny_dir):
     chance, trees = random.Random(5), read_input(tiny_dir, "model_trees").to_pylist()
     trees = [tree | {"leaf_values": [v / 3 for v in tree["leaf_values"][:7]]} for tree in trees]
     borders = [border for tree in trees for border in tree["split_borders"]]
-    rows = [{name: chance.choice([*borders, None, math.inf]) for name in NUMBERS} for _ in range(50)]
+    rows = [
+        {name: chance.choice([*borders, None, math.inf]) for name in NUMBERS} for _ in range(50)
+    ]
     features = frame(spark, {"n": "int"} | NUMBERS, [row | {"n": n} for n, row in enumerate(rows)])
     models = TreeModels.load(frame(spark, "model_trees", trees))
     compiled = models.predict(features.repartition(2))

@@ -38,11 +38,15 @@ def change_log(data_dir: str, loads: list[set]) -> pa.Table:
         for row in rebuilt(data_dir, set().union(*loads[:load_no])).to_pylist():
             old, before[row["flight_id"]] = before.get(row["flight_id"]), row
             if not old or not all(same(old[name], row[name]) for name in LOGGED_FEATURES):
-                rows.append(row | {"load_no": load_no, "change_type": "changed" if old else "added"})
+                rows.append(
+                    row | {"load_no": load_no, "change_type": "changed" if old else "added"}
+                )
     return arrow_table(FEATURE_CHANGES, rows)
 
 
-def test_the_query_logs_new_days_and_a_late_one(spark, odd_dir, tiny_slices, warehouse, monkeypatch):
+def test_the_query_logs_new_days_and_a_late_one(
+    spark, odd_dir, tiny_slices, warehouse, monkeypatch
+):
     loads = [set(), set(), set()]
     for row in stated(connect(odd_dir), "flight_labels").to_pylist():
         day = str(row["sched_utc"])[:10]
@@ -55,12 +59,16 @@ def test_the_query_logs_new_days_and_a_late_one(spark, odd_dir, tiny_slices, war
 
 def test_a_load_opens_only_its_days_and_can_fail_or_repeat(spark, tmp_path, warehouse, monkeypatch):
     def on(day: int, hour: int, **columns) -> dict:
-        return flight(100 * day + hour, f"2026-03-{day:02} {hour:02}:00", day * hour % 37, **columns)
+        return flight(
+            100 * day + hour, f"2026-03-{day:02} {hour:02}:00", day * hour % 37, **columns
+        )
 
     history = [on(day, hour) for day in (1, 2, 3, 4) for hour in range(8, 16)]
     # This airline's last hour lies days back, and the late flight counts as its neighbour.
     history += [on(2, 7, airline_icao="XBB"), flight(1, None, aircraft_modes="OTHER")]
-    late = [on(4, 6), on(4, 20, airline_icao="XBB", aircraft_modes="OTHER"), on(5, 9, movement=None)]
+    late = [
+        on(4, 6), on(4, 20, airline_icao="XBB", aircraft_modes="OTHER"), on(5, 9, movement=None)
+    ]
     write_inputs(tmp_path, flights=history + late)
     data, old_ids = Analysis(spark, str(tmp_path)), {row["flight_id"] for row in history}
     sources = (data.flight_weather, data.daily)
