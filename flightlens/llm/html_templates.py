@@ -1,123 +1,103 @@
 """Extracting the main text of web pages by deducing each host's template.
 
-Tokens that a template emits together occur equally often on every page, so they share an
-occurrence vector. Such equivalence classes are kept if they are large, frequent, hold markup and
-keep one order. They nest by the elements that enclose them, and form the template. Text of the
-template is boilerplate; all other text fills its slots. The article is the innermost template
-element whose slots hold most of the host's text.
-
-Slots that a page itself marks as a menu, advert, comment or the like count for nothing. Where a
-page leaves the template, or its host has too few pages for one, the page's own text decides.
-
-A null or empty page gives an empty text, and bytes that are no UTF-8 become U+FFFD. Pages without a
-host in their ``url`` have no template. Every row gets a result, whatever its ``page_id``, and
-copies of one page are one piece of evidence. The columns that are added replace those of the same
-name. An empty table gives an empty result.
+Tokens that a template emits together occur equally often on every page, so they share an occurrence
+vector. One rule says which of these equivalence classes are evidence of a template: the class holds
+markup, occurs on ``min_pages`` different pages of its host and keeps one order. So a host may have
+any number of layouts. The rest is nesting. A class hangs in that of the element around it, and its
+texts are boilerplate only if its own elements enclose them all. Other text fills slots.
+
+The article is the element around the slot that carries most text over the host's pages, with all
+the slots in it, however short. What a page marks as a menu, advert or comment only settles what the
+template cannot: which varying slots to pass over. Where a page leaves the template, or its host has
+too few pages for one, its own text stands in for the host's.
+
+Only classes, layouts and single pages are ever gathered, never a host. A null or empty page gives
+an empty text, a very long one is read whole, and bytes that are no UTF-8 become U+FFFD. Of equal
+slots the first counts. Pages without a host in their ``url`` have no template. Every row gets a
+result, whatever its ``page_id``, and copies of one page are one piece of evidence. The columns that
+are added replace those of the same name. An empty table gives an empty result.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from flightlens.llm.html_tokens import CONTAINERS, Token, tokenize
 from flightlens.llm.partitioning import lookup, spare_name
-from flightlens.llm.shipping import ship_library
+from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
-# The search for the article enters a child element that holds this share of its parent's text.
-DOMINANT_SHARE = 0.6
-# An element that holds the headline and this share of the page's text is no chrome, however marked.
-WRAPPER_SHARE = 0.5
-# On fewer pages than this, the same paragraph amid varying ones may be chance and not a notice.
-NOTICE_PAGES = 5
+MIN_PAGES = 3
+
+# The role of a token that every page has, and whose slot is all of the page's text.
+_WHOLE_PAGE = -1
+# Elements that HTML defines as a whole article, and as a mere part of something.
+_WHOLES, _PARTS = ("article", "main"), ("section", "tbody", "tr")
 
 _EXTRACTED = pa.struct([("text", pa.string()), ("n_template_tokens", pa.int32())])
-_OCCURRENCES = pa.list_(
+_TOKEN = [("role", pa.int64()), ("parent", pa.int64()), ("is_text", pa.bool_())]
+_OCCURRENCES = pa.list_(pa.struct([*_TOKEN, ("times", pa.int32()), ("weight", pa.int64())]))
+_NESTING = pa.list_(
     pa.struct(
         [
-            ("role", pa.int64()),
-            ("parent", pa.int64()),
-            ("is_text", pa.bool_()),
-            ("times", pa.int32()),
-            ("weight", pa.int64()),
+            ("class_id", pa.int64()),
+            ("roles", pa.list_(pa.int64())),
+            ("parent_class", pa.int64()),
+            ("encloses", pa.bool_()),
         ]
     )
 )
 
-_TEMPLATE = pa.schema(
-    [
-        ("host", pa.string()),
-        ("role", pa.int64()),
-        ("parent", pa.int64()),
-        ("is_text", pa.bool_()),
-        ("class_id", pa.int64()),
-        ("parent_class", pa.int64()),
-        ("slot_chars", pa.float64()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class TemplateSettings:
-    """A class needs ``min_size`` tokens on ``min_pages`` pages and ``min_support`` of the host's.
-
-    The support bounds a template at the tokens of an average page divided by it.
-    """
-
-    min_pages: int = 3
-    min_support: float = 0.2
-    min_size: int = 2
-
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article's blocks joined by line feeds, to pages with ``url`` and ``html``.
 
-    ``n_template_tokens`` counts the page's tokens that its host's template explains. The templates
-    are deduced from these pages unless they are given.
+    ``n_template_tokens`` counts the page's different tokens that its host's template explains. The
+    templates are deduced from these pages unless they are given.
     """
-    ship_library()
-    templates = deduce_templates(pages) if templates is None else templates
-    own = spare_name(pages, "template")
-    by_host = materialize(
-        templates.groupBy(F.col("host").alias("key")).agg(
-            F.map_from_entries(F.collect_list(F.struct("role", "slot_chars"))).alias(own)
-        )
+    occurrences, own = _occurrences(pages), spare_name(pages, "template")
+    templates = _deduced(occurrences, MIN_PAGES) if templates is None else templates
+    sizes = materialize(templates.select(_token_key().alias("key"), "slot_chars"))
+    # A page gets only its own part of the template, and of that only texts and slots.
+    matters = F.col("is_text") | (F.col("weight") > 0)
+    entries = F.collect_list(F.when(matters, F.struct("role", "slot_chars")))
+    by_page = materialize(
+        lookup(occurrences, _token_key(), sizes, F.col("page"), F.lit(48))
+        .where(F.col("slot_chars").isNotNull())
+        .groupBy(F.col("page").alias("key"))
+        .agg(F.struct(F.count("*").alias("size"), entries.alias("entries")).alias(own))
     )
 
+    def extracted(html: str | None, template: dict | None) -> tuple[str, int]:
+        size, listed = template.values() if template else (0, ())
+        return _article_text(tokenize(html), dict(entry.values() for entry in listed)), size
+
     @F.arrow_udf(from_arrow_type(_EXTRACTED))
     def main_text(html: pa.Array, template: pa.Array) -> pa.Array:
-        pairs = ((tokenize(h.as_py()), dict(t.as_py() or ())) for h, t in zip(html, template))
-        return pa.array([_extract(*pair) for pair in pairs], _EXTRACTED)
+        pairs = zip(html, template)
+        return pa.array([extracted(page.as_py(), own.as_py()) for page, own in pairs], _EXTRACTED)
 
-    row_bytes = 96 + F.octet_length("key") + 16 * F.size(own)
+    row_bytes = 80 + 32 * F.size(F.col(own)["entries"])
     return (
-        lookup(pages, _host(), by_host, F.xxhash64("url", "html"), row_bytes)
+        lookup(pages, _page_key(), by_page, F.col("url"), row_bytes)
         .withColumn(own, main_text(F.make_valid_utf8("html"), own))
         .withColumns({name: F.col(own)[name] for name in _EXTRACTED.names})
         .drop(own)
     )
 
 
-def deduce_templates(
-    pages: DataFrame, settings: TemplateSettings = TemplateSettings()
-) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per token of a host's template.
 
     ``host``, ``role``, ``parent`` and ``is_text`` describe the token, ``class_id`` is its
-    equivalence class and ``parent_class`` that of the nearest template element around it.
-    ``slot_chars`` is the mean length of the text that an element holds beyond the template's own.
+    equivalence class and ``parent_class`` the class in which that is nested. ``slot_chars`` is the
+    mean length of the text that an element holds itself, beyond the template's own.
     """
-    ship_library()
-    occurrences = _occurrences(pages)
-    frequent = materialize(_frequent_tokens(occurrences, settings))
-    validity = _class_validity(occurrences, frequent.where("is_candidate"))
-    judged = frequent.join(validity, "class_id", "left")
-    return judged.groupBy("host").applyInArrow(_nest, from_arrow_schema(_TEMPLATE))
+    return _deduced(_occurrences(pages), min_pages)
 
 
 def _host() -> Column:
@@ -125,157 +105,188 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", authority, 1)), F.lit(""))
 
 
+def _page_key() -> Column:
+    return F.xxhash64(_host(), "html")
+
+
+def _token_key() -> Column:
+    return F.xxhash64("host", "role")
+
+
 def _occurrences(pages: DataFrame) -> DataFrame:
     """One row per distinct page and role, with ``place``, the order in which roles first appear."""
+    ship_library()
 
     @F.arrow_udf(from_arrow_type(_OCCURRENCES))
     def count_tokens(html: pa.Array) -> pa.Array:
         return pa.array((_count_tokens(tokenize(page.as_py())) for page in html), _OCCURRENCES)
 
-    hosted = pages.select(_host().alias("host"), "html").dropna()
-    page = F.xxhash64("html").alias("page")
-    counted = hosted.select("host", page, count_tokens(F.make_valid_utf8("html")).alias("all"))
-    distinct = materialize(counted.dropDuplicates(["host", "page"]))
+    hosted = pages.select(_host().alias("host"), _page_key().alias("page"), "html").dropna()
+    counted = hosted.select("host", "page", count_tokens(F.make_valid_utf8("html")).alias("all"))
+    distinct = materialize(counted.dropDuplicates(["page"]))
     exploded = distinct.select("host", "page", F.posexplode("all").alias("place", "token"))
     return exploded.select("host", "page", "place", "token.*")
 
 
-def _frequent_tokens(occurrences: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The frequent tokens with their class, which ``is_candidate`` if it is large and has markup.
+def _deduced(occurrences: DataFrame, min_pages: int) -> DataFrame:
+    tokens = materialize(_classed_tokens(occurrences, min_pages))
+    judged = tokens.join(_nested_classes(occurrences, tokens), "class_id")
+    template = materialize(judged.where(F.col("encloses") | ~F.col("is_text")))
+    holders = F.explode(F.array("parent", F.lit(_WHOLE_PAGE))).alias("role")
+    fixed = template.where("is_text").select("host", holders, "weight").groupBy("host", "role")
+    varying = F.col("weight") - F.coalesce("fixed", F.lit(0))
+    measured = template.join(fixed.agg(F.sum("weight").alias("fixed")), ["host", "role"], "left")
+    return measured.select(
+        "host",
+        *(name for name, _ in _TOKEN),
+        "class_id",
+        "parent_class",
+        F.when(F.col("is_text"), 0.0).otherwise(varying / F.col("support")).alias("slot_chars"),
+    )
+
+
+def _classed_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens of the classes that hold markup and occur on enough pages.
 
     An occurrence vector is folded into an order-free hash, so it is never gathered in one place and
-    the pages of one host may lie in any number of tasks. Text that recurs without any markup of its
-    own is a copied article, not a template.
+    the pages of one host may lie in any number of tasks. A class is no larger than a page.
     """
-    tokens = (
-        occurrences.groupBy("host", "role")
-        .agg(
-            F.bit_xor(F.xxhash64("host", "page", "times")).alias("class_id"),
-            F.count("*").alias("support"),
-            F.sum("weight").alias("weight"),
-            F.max("parent").alias("parent"),
-            F.max("is_text").alias("is_text"),
-        )
-        .where(F.col("support") >= settings.min_pages)
-    )
-    tokens = materialize(tokens)
-    roots = tokens.where(F.col("role") == 0)
-    sizes = roots.select(F.col("host").alias("key"), F.col("support").alias("pages"))
-    of_class = Window.partitionBy("class_id")
-    is_large = F.count("*").over(of_class) >= settings.min_size
-    return (
-        lookup(tokens, F.col("host"), sizes, F.col("role"), 48 + F.octet_length("key"))
-        .where(F.col("support") >= settings.min_support * F.col("pages"))
-        .withColumn("is_candidate", is_large & ~F.min("is_text").over(of_class))
+    tokens = occurrences.groupBy("host", "role").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("class_id"),
+        F.count("*").alias("support"),
+        F.sum("weight").alias("weight"),
+        F.max("parent").alias("parent"),
+        F.max("is_text").alias("is_text"),
     )
+    only_text = F.min("is_text").over(Window.partitionBy("class_id"))
+    frequent = tokens.where(F.col("support") >= min_pages)
+    return frequent.withColumn("only_text", only_text).where("NOT only_text").drop("only_text")
 
 
-def _class_validity(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
-    """A class ``is_valid`` if its tokens come in the same order on every page."""
-    token = F.xxhash64("host", "role")
-    members = classes.select(token.alias("key"), "class_id")
-    order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "role")))["role"])
-    return (
-        lookup(occurrences, token, members, F.col("page"), F.lit(48))
+def _nested_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The classes that keep one order, and how they nest. Each distinct layout is examined once."""
+
+    @F.arrow_udf(from_arrow_type(_NESTING))
+    def nest(layouts: pa.Array) -> pa.Array:
+        return pa.array((_nesting(layout.as_py()) for layout in layouts), _NESTING)
+
+    classes = tokens.select(_token_key().alias("key"), "class_id")
+    member = F.struct(*(name for name, _ in _TOKEN), "class_id").alias("member")
+    in_order = F.sort_array(F.collect_list(F.struct("place", member)))["member"]
+    layouts = (
+        lookup(occurrences, _token_key(), classes, F.col("page"), F.lit(48))
         .where(F.col("class_id").isNotNull())
-        .groupBy("class_id", "page")
-        .agg(order.alias("order"))
+        .groupBy("page")
+        .agg(in_order.alias("layout"))
+        .select("layout")
+        .distinct()
+    )
+    return (
+        layouts.select(F.inline(nest("layout")))
         .groupBy("class_id")
-        .agg((F.min("order") == F.max("order")).alias("is_valid"))
+        .agg(
+            (F.min(F.xxhash64("roles")) == F.max(F.xxhash64("roles"))).alias("is_ordered"),
+            F.min("parent_class").alias("parent_class"),
+            F.min("encloses").alias("encloses"),
+        )
+        .where("is_ordered")
     )
 
 
-def _nest(frequent: pa.Table) -> pa.Table:
-    """Hang one host's valid classes into those around them, and measure the slots that are left.
+def _nesting(layout: list[dict]) -> list[tuple]:
+    """Per class of a page: its roles in order, the class around it, and if it encloses its texts.
 
-    Text that is missing on pages that have its element is a value in a slot. It is then a much
-    copied article that shares its pages with some markup, and none of its class's text is kept.
+    One that does not is a much copied article, which shares its pages with some markup of its own.
     """
-    tokens = {token["role"]: token for token in frequent.to_pylist()}
-
-    def around(token: dict) -> Iterator[dict]:
-        """The enclosing elements, innermost first. They are at least as frequent as the token."""
-        while token["role"]:
-            token = tokens[token["parent"]]
-            yield token
-
-    valid = [token for token in tokens.values() if token["is_valid"]]
-    texts = [(token, next(around(token))) for token in valid if token["is_text"]]
-    articles = {text["class_id"] for text, holder in texts if holder["support"] > text["support"]}
-    template = [token for token in valid if not token["is_text"]]
-    for text, holder in texts:
-        is_sure = holder["class_id"] == text["class_id"] or text["support"] >= NOTICE_PAGES
-        if is_sure and text["class_id"] not in articles:
-            template.append(text)
-            for element in around(text):
-                element["weight"] -= text["weight"]
-    for token in template:
-        token["parent_class"] = next((e["class_id"] for e in around(token) if e["is_valid"]), None)
-        token["slot_chars"] = 0 if token["is_text"] else token["weight"] / token["support"]
-    return pa.Table.from_pylist(template, _TEMPLATE)
-
-
-def _totals(tokens: list[Token], values: list[int]) -> list[int]:
-    """Each token's value plus those of all tokens inside it."""
-    totals = list(values)
-    for index in range(len(tokens) - 1, 0, -1):
-        totals[tokens[index].parent] += totals[index]
-    return totals
+    members, inside = defaultdict(list), defaultdict(list)
+    for token in layout:
+        members[token["class_id"]].append(token)
+        inside[token["parent"]].append(token)
+    class_of = {token["role"]: token["class_id"] for token in layout}
+    stack = [(token, 1) for token in layout if token["parent"] not in class_of]
+    opened, loose = Counter(), set()
+    while stack:
+        token, change = stack.pop()
+        if not token["is_text"]:
+            opened[token["class_id"]] += change
+            if change > 0:
+                stack += [(token, -1), *((child, 1) for child in inside[token["role"]])]
+        elif not opened[token["class_id"]]:
+            loose.add(token["class_id"])
+    return [
+        (class_id, [t["role"] for t in own], class_of.get(own[0]["parent"]), class_id not in loose)
+        for class_id, own in members.items()
+    ]
 
 
-def _content(tokens: list[Token]) -> list[bool]:
-    """Whether each token lies outside all chrome."""
-    chars = _totals(tokens, [token.weight for token in tokens])
-    headlines = _totals(tokens, [token.tag == "h1" for token in tokens])
+def _count_tokens(tokens: list[Token]) -> list[tuple]:
+    """A text weighs for itself, for the element that holds it and for the whole page."""
+    times, weights = Counter(token.role for token in tokens), Counter()
+    for token, shown in zip(tokens, _outside_chrome(tokens)):
+        if shown and token.weight:
+            for role in (token.role, tokens[token.parent].role, _WHOLE_PAGE):
+                weights[role] += token.weight
+    described = {t.role: (tokens[t.parent].role, not t.tag) for t in tokens}
+    described |= dict.fromkeys((tokens[0].role, _WHOLE_PAGE), (None, False))
+    return [(role, *rest, times[role] or 1, weights[role]) for role, rest in described.items()]
+
+
+def _outside_chrome(tokens: list[Token]) -> list[bool]:
+    """A container around the headline or the main element is no chrome, however it is marked."""
+    wraps = [token.tag in ("h1", "main") for token in tokens]
+    for index in range(len(tokens) - 1, 0, -1):
+        wraps[tokens[index].parent] |= wraps[index]
     outside = [True]
-    for index, token in enumerate(tokens[1:], start=1):
-        holds_article = headlines[index] > 0 and chars[index] > WRAPPER_SHARE * chars[0]
-        is_wrapper = token.tag in CONTAINERS and holds_article
-        outside.append(outside[token.parent] and (is_wrapper or not token.chrome))
+    for token, is_wrapper in zip(tokens[1:], wraps[1:]):
+        is_chrome = token.chrome and not (is_wrapper and token.tag in CONTAINERS)
+        outside.append(outside[token.parent] and not is_chrome)
     return outside
 
 
-def _count_tokens(tokens: list[Token]) -> list[tuple]:
-    weights = _totals(tokens, [t.weight * shown for t, shown in zip(tokens, _content(tokens))])
-    counted = {}
-    for token, weight in zip(tokens, weights):
-        *_, times, so_far = counted.get(token.role, (0, 0))
-        parent = tokens[token.parent].role
-        counted[token.role] = token.role, parent, not token.tag, times + 1, so_far + weight
-    return list(counted.values())
-
-
-def _extract(tokens: list[Token], template: dict[int, float]) -> tuple[str, int]:
-    """The text in the slots of the article, and how many of the tokens are the template's."""
-    explained = sum(token.role in template for token in tokens)
-    content = _content(tokens)
-    slots = [shown and not t.tag and t.role not in template for t, shown in zip(tokens, content)]
-    if template and not any(slots) and not template.get(0):
+def _article_text(tokens: list[Token], template: dict[int, float]) -> str:
+    texts = [t for t, shown in zip(tokens, _outside_chrome(tokens)) if shown and not t.tag]
+    slots = [text for text in texts if text.role not in template]
+    if not slots and not template.get(_WHOLE_PAGE):
         # All the host's pages carry one article, which the template has taken for its own.
-        return _extract(tokens, {})[0], explained
-    own = _totals(tokens, [token.weight * is_slot for token, is_slot in zip(tokens, slots)])
-    chars = [template.get(token.role, size) if size else 0 for token, size in zip(tokens, own)]
-    headlines = _totals(tokens, [s and tokens[t.parent].tag == "h1" for t, s in zip(tokens, slots)])
-    times = Counter(token.role for token in tokens)
-    # An element with paragraphs of its own is the article; its child elements are parts of it.
-    has_prose = {t.parent for t, size in zip(tokens, own) if size and t.tag == "p"}
-
-    article = 0
-    for index, token in enumerate(tokens):
-        sizes = chars if token.role in template else own
-        if (
-            token.parent == article
-            and token.tag in CONTAINERS
-            and tokens[article].tag != "article"
-            and (token.tag in ("article", "main") or headlines[index] or article not in has_prose)
-            and times[token.role] == 1
-            and headlines[index] == headlines[article]
-            and sizes[index] >= DOMINANT_SHARE * sizes[article] > 0
-        ):
-            article = index
-
+        slots, template = texts, {}
+    if not slots:
+        return ""
+    sizes = Counter()
+    for text in slots:
+        sizes[tokens[text.parent].role] += text.weight
+    largest = max(sizes, key=lambda role: template.get(role, sizes[role]))
+    article = _article_around(tokens, slots, largest)
     inside = [article == 0]
     for index, token in enumerate(tokens[1:], start=1):
         inside.append(index == article or inside[token.parent])
-    blocks = (token.text for token, *chosen in zip(tokens, inside, slots) if all(chosen))
-    return "\n".join(blocks), explained
+    return "\n".join(text.text for text in slots if inside[text.parent])
+
+
+def _article_around(tokens: list[Token], slots: list[Token], role: int) -> int:
+    """The innermost container of a slot that leaves out no headline and no sibling like itself."""
+
+    def around(index: int) -> Iterator[int]:
+        while index:
+            yield index
+            index = tokens[index].parent
+
+    holders = [text.parent for text in slots]
+    first, *_, last = sorted(2 * [index for index in holders if tokens[index].role == role])
+    # An element comes before all that it holds, so these are the ones around every such slot.
+    candidates = [index for index in around(last) if index <= first]
+    if wholes := [index for index in candidates if tokens[index].tag in _WHOLES]:
+        return wholes[0]
+
+    has_such_slots = [False] * len(tokens)
+    for index in holders:
+        has_such_slots[index] |= tokens[index].tag == tokens[first].tag
+    for index in range(len(tokens) - 1, 0, -1):
+        has_such_slots[tokens[index].parent] |= has_such_slots[index]
+    alike = Counter((t.parent, t.kind) for t, has in zip(tokens[1:], has_such_slots[1:]) if has)
+    headline = max((n for n in holders if n <= first and tokens[n].tag == "h1"), default=first)
+    for index in candidates:
+        token = tokens[index]
+        is_whole = token.tag in CONTAINERS and token.tag not in _PARTS
+        if is_whole and index <= headline and alike[token.parent, token.kind] == 1:
+            return index
+    return 0

@@ -26,6 +26,15 @@ _CHROME_WORDS = frozenset(
     "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
     "notice popup promo related share sidebar social sponsored widget".split()
 )
+# Words that may stand beside those in such a name. Any other word makes it a different name.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container global icons inner item items left links "
+    "list main page panel posts primary right section side signup site slot top unit wrap "
+    "wrapper".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements within a line of text that can be marked as a whole.
+_INLINE = frozenset("a b em font i ins label small span strong".split())
 # Open elements that a new element ends, where HTML lets the closing tag be left out.
 _ENDS = {
     "dd": ("dd", "dt"),
@@ -53,8 +62,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Token(NamedTuple):
     """``parent`` is the index of the enclosing element. Text has no ``tag``.
 
-    ``weight`` is the characters of a text outside links, and ``chrome`` tells whether the page
-    itself marks the element as a menu, footer, advert or the like.
+    ``weight`` is the characters of a text outside links. ``kind`` is an element's tag and first
+    name, and ``chrome`` tells whether the page itself marks it as a menu, footer, advert or the
+    like.
     """
 
     role: int
@@ -62,15 +72,20 @@ class Token(NamedTuple):
     tag: str = ""
     text: str = ""
     weight: int = 0
+    kind: str = ""
     chrome: bool = False
 
 
 def tokenize(page: str | None) -> list[Token]:
-    """The page's tokens in order, after a root at index 0. Broken markup is tolerated."""
+    """The page's tokens in order, after a root at index 0. Broken markup is tolerated.
+
+    The text of an inline element that is marked as chrome is left out, up to the end of its block.
+    """
     tokens, path = [Token(0, 0, "body")], [0]
     pieces: list[str] = []
     open_tags, siblings = Counter(), Counter()
     linked, in_link, at = 0, False, 0
+    hiding: list[str] = []
 
     def add(label: str, **fields) -> None:
         role = xxhash.xxh64_intdigest(label.encode(), tokens[path[-1]].role) >> 1
@@ -89,32 +104,38 @@ def tokenize(page: str | None) -> list[Token]:
         pieces.clear()
 
     for markup in _MARKUP.finditer(page or ""):
-        if markup.start() > at:
+        if markup.start() > at and not hiding:
             pieces.append(page[at : markup.start()])
             linked += in_link * len(pieces[-1])
         at, tag = markup.end(), (markup["tag"] or "").lower()
         if tag == "a":
             in_link = not markup["slash"] and "href" in markup["attributes"].lower()
+        if tag in hiding[:1]:
+            hiding = hiding[1:] if markup["slash"] else [*hiding, tag]
+        elif tag in _INLINE and not hiding and not markup[0].endswith("/>"):
+            hiding = [tag] if _described(tag, markup["attributes"])[1] else []
         if pieces and (tag in _BLOCKS or tag in ("br", "hr")):
             end_block()
             linked = 0
         if tag not in _BLOCKS:
             continue
+        hiding = []
         if markup["slash"]:
             while open_tags[tag] and close() != tag:
                 in_link = False
             continue
         while tokens[path[-1]].tag in ("p", *_ENDS.get(tag, ())):
             close()
-        label, chrome = _described(tag, markup["attributes"])
+        kind, chrome = _described(tag, markup["attributes"])
+        label, chrome = kind, chrome and not (tag == "header" and open_tags["article"])
         if label in ("div", "table", "td", "tr"):
             # Without a name, only its place among its siblings tells such an element's purpose.
             siblings[path[-1], label] += 1
             label += str(siblings[path[-1], label])
-        add(label, tag=tag, chrome=chrome and not (tag == "header" and open_tags["article"]))
+        add(label, tag=tag, kind=kind, chrome=chrome)
         path.append(len(tokens) - 1)
         open_tags[tag] += 1
-    pieces.append((page or "")[at:])
+    pieces.append("" if hiding else (page or "")[at:])
     end_block()
     return tokens
 
@@ -124,5 +145,10 @@ def _described(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, without names that hold digits, and whether it is marked as chrome."""
     names = re.findall(r"[\w-]+", " ".join(_NAMING.findall(attributes.lower())))
     label = " ".join([tag, *(name for name in names if not re.search(r"\d", name))][:2])
-    marked = not _CHROME_WORDS.isdisjoint(re.findall(r"[a-z]+", " ".join(names)))
-    return label, tag in _CHROME_TAGS or marked
+    # A heading is named after its words, which say nothing about its purpose.
+    return label, tag in _CHROME_TAGS or (tag not in _HEADINGS and any(map(_is_mark, names)))
+
+
+def _is_mark(name: str) -> bool:
+    telling = set(re.findall(r"[a-z]+", name)) - _LAYOUT_WORDS
+    return bool(telling) and telling <= _CHROME_WORDS

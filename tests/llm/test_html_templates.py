@@ -3,8 +3,11 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.llm import queries
 from flightlens.llm.html_templates import deduce_templates, extract_main_text
@@ -71,10 +74,61 @@ def test_tokens_that_change_their_order_are_no_class(spark):
     assert values(extract_main_text(site(spark, pages)), "text")[0] == "Wind\nRain\ntext 0"
 
 
-@pytest.mark.parametrize(("count", "text"), [(4, "Own 0\nSame"), (5, "Own 0")])
-def test_a_paragraph_on_every_page_is_a_notice_given_enough_pages(spark, count, text):
-    pages = [f"<article><p>Own {n}<p>Same</article>" for n in range(count)]
-    assert values(extract_main_text(site(spark, pages)), "text")[0] == text
+def test_one_rule_finds_a_notice_on_hosts_of_any_size_and_number_of_layouts(spark):
+    def page(layout: int, number: int) -> str:
+        return f"<article class={'abcdef'[layout]}><p>Own {layout} {number}<p>Same</article>"
+
+    sizes = [(1, 3), (1, 4), (1, 5), (5, 20), (6, 20)]
+    places = [(size, *at) for size in sizes for at in product(*map(range, size))]
+    rows = [(n, f"http://h{size[0]}-{size[1]}/", page(*at)) for n, (size, *at) in enumerate(places)]
+    pages = rows_of(spark, PAGE, rows).withColumn("text", F.lit("replaced"))
+    assert values(extract_main_text(pages), "text") == [f"Own {a} {b}" for _, a, b in places]
+
+
+def test_no_part_of_an_article_is_lost_with_or_without_a_template(spark):
+    layouts = [
+        "<main><section><h2>{0}</h2><p>{1}</section><section><h2>{2}</h2><p>{3}</section></main>",
+        "<div><div><h2>{0}</h2><p>{1}</div><div><h2>{2}</h2><p>{3}</div></div><div>{2} {0}</div>",
+        '<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>',
+        '<div class="content with-sidebar"><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article></div>',
+        '<article><h2 id="market-share">{0}</h2><p>{1}<h2 id=cookies>{2}</h2>'
+        '<section id="related-work"><p>{3}</section></article>',
+        '<article><h1>{0}</h1><p>{1}<ins class="ad">Buy <ins>it</ins> now</ins><p><span '
+        'class="cookie-notice">We use cookies</span>{2}<div class=ad-slot>{0}</div><p>{3}</article>',
+    ]
+    chance, rows, expected = random.Random(0), [], []
+    for (number, layout), has_host in product(enumerate(layouts), [False, *[True] * 10]):
+        blocks = [prose(chance, n_words) for n_words in (4, 200, 3, 6)]
+        rows.append((len(rows), f"http://h{number}/" if has_host else None, layout.format(*blocks)))
+        expected.append("\n".join(blocks))
+    assert values(extract_main_text(rows_of(spark, PAGE, rows)), "text") == expected
+
+
+def test_the_classes_are_those_of_a_plain_deduction(spark):
+    chance = random.Random(2)
+    parts = ["<ul><li>Home<li>News</ul>", "<div class=a><h3>Offer</h3></div>", "<p>Often</p>"]
+    parts += ["<h4>Up</h4><h5>Down</h5>", "<h5>Down</h5><h4>Up</h4>", "<p>Copy</p><pre>Code</pre>"]
+    pages = ["<h2>Site</h2>" + "".join(chance.choices(parts, k=4)) + f"<p>{n}" for n in range(30)]
+    tokenized = [tokenize(page) for page in pages]
+    roles = [[token.role for token in tokens] for tokens in tokenized]
+    parents = {t.role: tokens[t.parent].role for tokens in tokenized for t in tokens}
+    texts = {token.role for tokens in tokenized for token in tokens if not token.tag}
+    by_vector = defaultdict(set)
+    for role in parents:
+        by_vector[tuple(page.count(role) for page in roles)].add(role)
+
+    def is_enclosed(role: int, members: set) -> bool:
+        return bool(role) and (parents[role] in members or is_enclosed(parents[role], members))
+
+    expected = []
+    for vector, members in by_vector.items():
+        orders = {tuple(dict.fromkeys(r for r in page if r in members)) for page in roles} - {()}
+        if sum(map(bool, vector)) >= 3 and members - texts and len(orders) == 1:
+            keeps_texts = all(is_enclosed(text, members) for text in members & texts)
+            expected.append(sorted(members if keeps_texts else members - texts))
+    tokens = deduce_templates(site(spark, pages)).where("role >= 0")
+    classes = tokens.groupBy("class_id").agg(F.sort_array(F.collect_list("role")).alias("roles"))
+    assert len(expected) == 6 and sorted(values(classes, "roles")) == sorted(expected)
 
 
 def test_a_host_of_copies_keeps_its_article(spark):
@@ -113,11 +167,22 @@ def test_pages_without_a_template(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
-def test_the_query_returns_the_articles(spark, small_dir):
-    def article(page: str) -> str:
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+def article_of(page: str) -> str:
+    parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
 
+def test_the_query_returns_the_articles(spark, small_dir):
     pages = read_input(small_dir, "pages").sort_by("page_id")["html"].to_pylist()
-    expected = [(text, len(text)) for text in map(article, pages)]
+    expected = [(text, len(text)) for text in map(article_of, pages)]
     assert values(queries.page_texts(spark, small_dir), "text", "n_chars") == expected
+
+
+def test_the_template_finds_the_given_articles_once_all_marks_are_gone(spark, small_dir):
+    rows = read_input(small_dir, "pages").sort_by("page_id").to_pylist()
+    sizes = Counter(row["url"].split("/")[2] for row in rows)
+    rows = [row for row in rows if sizes[row["url"].split("/")[2]] >= 5]
+    marks = re.compile('(?<=[</])(nav|article|footer|div class="ad")(?=>)')
+    unmarked = [(row["page_id"], row["url"], marks.sub("div", row["html"])) for row in rows]
+    texts = values(extract_main_text(rows_of(spark, PAGE, unmarked)), "text")
+    assert len(rows) > 100 and texts == [article_of(row["html"]) for row in rows]
