@@ -1,4 +1,11 @@
-"""The licences that a scan knows unless it is given others, under their SPDX identifiers."""
+"""The licences that a scan knows unless it is given others, under their SPDX identifiers.
+
+The entire texts of long licences are in ``license_files``. Those of the AGPL, the Unlicense and the
+Creative Commons licences other than CC0 are absent, so these are known only by their notices.
+"""
+
+from importlib.resources import files
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +129,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         )
         for identifier, names in NAMES.items()
     )
+    folder = (files(__package__) / "license_files").iterdir()
+    verbatim = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder]
+    verbatim.append((NO_LICENSE, RESERVATION))
     one_row = spark.range(1, numPartitions=1)
     title = F.concat_ws(" ", "article", "name", "suffix")
     wordings = F.array(
@@ -138,5 +148,5 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         .withColumn("article", F.explode(F.lit(["", "a", "the"])))
         .withColumn("suffix", F.explode(F.lit(["", "License"])))
         .select("license", F.explode(F.array_compact(wordings)).alias("text"))
-        .union(one_row.select(F.lit(NO_LICENSE), F.lit(RESERVATION)))
+        .union(one_row.select(F.stack(F.lit(len(verbatim)), *map(F.lit, chain(*verbatim)))))
     )

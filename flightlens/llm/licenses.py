@@ -1,20 +1,22 @@
 """Recognizing licences by the digest of their canonical text.
 
-A text is brought into a canonical form that ignores case, punctuation, spacing, copyright lines,
-list markers and equivalent spellings. Its digest is then joined to those of known licences. Each
-entire paragraph and each entire line is looked up the same way, which finds a notice that stands
-in a longer document. Nothing is matched in part, so one changed word makes a licence unknown. Only
-column expressions are used.
-
-A null or empty text has the digest of the empty string and no licence. There is one result per
-distinct pair of ``doc_id``, null included, and text. Other columns are ignored. Known texts that
-are null or canonically empty match nothing. An empty table gives an empty result.
+A text is brought into a canonical form that ignores case, punctuation, spacing, copyright
+statements, list markers and equivalent spellings. Its digest is then joined to those of known
+licences. Each entire paragraph and line is looked up the same way. Where one of them opens like a
+known text of several lines, so is the run of entire lines that has that text's length, which finds
+a licence within a longer document however it is wrapped. Nothing is matched in part, so one changed
+word makes a licence unknown. Only column expressions are used.
+
+A null or empty text has the digest of the empty string and no licence, and a very long one is read
+whole. There is one result per distinct pair of ``doc_id``, null included, and text. Other columns
+are ignored. Known texts that are null or canonically empty match nothing, and those that tie all
+match. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.license_texts import known_licenses
+from flightlens.llm.license_texts import NO_LICENSE, known_licenses
 from flightlens.llm.partitioning import lookup
 from flightlens.llm.text import document_id, document_key, or_empty
 from flightlens.sources.scratch import materialize
@@ -37,28 +39,30 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# At the start of a line, after any comment marks: a whole copyright line, or a list marker. A line
-# of a wrapped sentence that merely begins with the word "copyright" is neither.
-_LINE_NOISE = (
-    r"\n[^\p{L}\p{N}\n(©]*+(?:"
-    r"(?:copyright[ \t:]*(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*(?:\d{4}|copyright))[^\n]*"
-    r"|(?:\d{1,2}\.|\(?(?:\d{1,2}|[a-z])\))[ \t])"
+# A copyright statement ends with its sentence or its line, or where the terms of a licence begin.
+# A sentence that merely has the word "copyright" in it is none.
+_COPYRIGHT = (
+    r"(?=[Cc©(])(?i:copyright[ \t:]*(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*(?:\d{4}|copyright))[^\n]*?"
+    r"(?:(?<!\b\p{Lu})\.(?=[ \t]+\p{Lu})"
+    r"|(?=\n|\z|\b(?i:permission|redistribution|licen[sc]ed|released|distributed|spdx)\b))"
 )
+# At the start of a line, after any comment marks.
+_LIST_MARKER = r"\n[^\p{L}\p{N}\n(]*+(?:\d{1,2}\.|\(?(?:\d{1,2}|[a-z])\))[ \t]"
 _PUNCTUATION = r"[^a-z\p{L}\p{N}&\n]+"
+# A run of lines is tried where this many canonical characters agree with a known text's first.
+_OPENING_CHARS = 16
 
 
 def canonical_lines(text: Column | str) -> Column:
-    """Lower-case letters, digits and ampersands only, with the line feeds still in place."""
-    lowered = F.concat(F.lit("\n"), F.lower(or_empty(text)))
-    return F.regexp_replace(F.regexp_replace(lowered, _LINE_NOISE, "\n"), _PUNCTUATION, "")
+    """Lower-case letters, digits and ampersands only, with the inner line feeds still in place."""
+    lowered = F.concat(F.lit("\n"), F.lower(F.regexp_replace(or_empty(text), _COPYRIGHT, "")))
+    bare = F.regexp_replace(F.regexp_replace(lowered, _LIST_MARKER, "\n"), _PUNCTUATION, "")
+    return F.btrim(bare, F.lit("\n"))
 
 
 def digest(lines: Column) -> Column:
     """The SHA-1 of canonical lines that are run together and spelled alike."""
-    text = F.replace(lines, F.lit("\n"))
-    for variant, kept in EQUIVALENT_SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(kept))
-    return F.sha1(text)
+    return F.sha1(_spelled_alike(lines))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -66,47 +70,105 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``known`` has the columns ``license`` and ``text``, and defaults to the built-in licences.
     ``matched`` is ``text`` if the entire text is a licence; then only that one is listed. It is
-    ``notice`` if paragraphs or lines are, and null if ``licenses``, which is sorted, is empty.
+    ``notice`` if parts of the text are, and null if ``licenses``, which is sorted, is empty. Beside
+    a run of lines that grants a licence, "All rights reserved" is not listed.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
+    known = materialize(known.select("license", canonical_lines("text").alias("lines")))
     digests = materialize(
-        known.groupBy(digest(canonical_lines("text")).alias("key"))
+        known.groupBy(digest(F.col("lines")).alias("key"))
         .agg(F.collect_set("license").alias("found"))
         .where((F.col("key") != F.sha1(F.lit(""))) & (F.size("found") > 0))
     )
-    canonical = F.col("canonical")
-    # The entire text comes first, so it is the unit at position 0.
-    units = F.array_distinct(
-        F.concat(F.array(canonical), F.split(canonical, "\n\n+"), F.split(canonical, "\n"))
+    openings = materialize(
+        known.where(F.col("lines").contains("\n"))
+        .groupBy(_opening(_spelled_alike(F.col("lines"))).alias("key"))
+        .agg(F.collect_set(F.length(_spelled_alike(F.col("lines")))).alias("lengths"))
     )
-    hashed = (
-        docs.select(
-            document_key().alias("document"),
-            F.btrim(canonical_lines("text"), F.lit("\n")).alias("canonical"),
-        )
-        .select("document", F.posexplode(units).alias("unit", "lines"))
-        .withColumns({"entire": F.col("unit") == 0, "digest": digest(F.col("lines"))})
-        .drop("unit", "lines")
-    )
-    row_bytes = 96 + F.octet_length(F.array_join("found", " "))
-    matches = lookup(hashed, F.col("digest"), digests, F.col("document"), row_bytes)
+
+    def with_licenses(units: DataFrame) -> DataFrame:
+        row_bytes = 96 + F.octet_length(F.array_join("found", " "))
+        return lookup(units, F.col("digest"), digests, F.col("document"), row_bytes)
+
+    opening, row_bytes = F.col("opening"), 128 + 4 * F.size("lengths")
+    units = lookup(with_licenses(_units(docs)), opening, openings, F.col("document"), row_bytes)
+    units = materialize(units.where("entire OR found IS NOT NULL OR lengths IS NOT NULL"))
+    runs = with_licenses(_runs(docs, units)).withColumn("granted", F.col("found").isNotNull())
 
     def gathered(found: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(found))))
 
-    is_licence, has_notice = F.size("as_text") > 0, F.size("anywhere") > 0
+    anywhere = gathered(F.col("found"))
+    is_licence, has_notice = F.size("as_text") > 0, F.size("parts") > 0
     return (
-        matches.where(F.col("entire") | F.col("found").isNotNull())
+        units.unionByName(runs, allowMissingColumns=True)
         .groupBy("document")
         .agg(
             F.max(F.when(F.col("entire"), F.col("digest"))).alias("digest"),
             gathered(F.when(F.col("entire"), F.col("found"))).alias("as_text"),
-            gathered(F.col("found")).alias("anywhere"),
+            F.when(F.max("granted"), F.array_remove(anywhere, NO_LICENSE))
+            .otherwise(anywhere)
+            .alias("parts"),
         )
         .select(
             document_id(F.col("document")).alias("doc_id"),
             "digest",
-            F.when(is_licence, F.col("as_text")).otherwise(F.col("anywhere")).alias("licenses"),
+            F.when(is_licence, F.col("as_text")).otherwise(F.col("parts")).alias("licenses"),
             F.when(is_licence, "text").when(has_notice, "notice").alias("matched"),
         )
     )
+
+
+def _spelled_alike(lines: Column) -> Column:
+    text = F.replace(lines, F.lit("\n"))
+    for variant, kept in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(kept))
+    return text
+
+
+def _opening(text: Column) -> Column:
+    return F.left(text, F.lit(_OPENING_CHARS))
+
+
+def _units(docs: DataFrame) -> DataFrame:
+    """The ``digest`` and ``opening`` of the ``entire`` text, and of each paragraph and line."""
+    canonical = F.col("canonical")
+    # The entire text comes first, so it is the unit at position 0.
+    units = F.array_distinct(
+        F.concat(F.array(canonical), F.split(canonical, "\n\n+"), F.split(canonical, "\n"))
+    )
+    return (
+        docs.select(document_key().alias("document"), canonical_lines("text").alias("canonical"))
+        .select("document", F.posexplode(units).alias("unit", "lines"))
+        .withColumn("text", _spelled_alike(F.col("lines")))
+        .select(
+            "document",
+            (F.col("unit") == 0).alias("entire"),
+            F.sha1("text").alias("digest"),
+            _opening(F.col("text")).alias("opening"),
+        )
+    )
+
+
+def _runs(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """The ``digest`` of every run of lines that has the opening and the length of a known text."""
+    # Canonical text has no character that a pattern would have to escape.
+    anywhere_broken = F.array_join(F.split("opening", ""), r"\n*+")
+    run = F.format_string(r"(?md)^(?=%s)(?=((?:\n*+[^\n]){%d}+)$)", anywhere_broken, "length")
+    wanted = materialize(
+        units.withColumn("length", F.explode("lengths"))
+        .groupBy(F.col("document").alias("key"))
+        .agg(F.collect_set(run).alias("patterns"))
+    )
+    lines = canonical_lines("text")
+    for variant, kept in EQUIVALENT_SPELLINGS.items():
+        lines = F.regexp_replace(lines, r"\n*+".join(variant), kept)
+    texts, row_bytes = docs.select("doc_id", "text"), 96 + 160 * F.size("patterns")
+    return (
+        lookup(texts, document_key(), wanted, F.col("doc_id"), row_bytes)
+        .where(F.col("patterns").isNotNull())
+        .select(document_key().alias("document"), lines.alias("lines"), "patterns")
+        .withColumn("pattern", F.explode("patterns"))
+        .withColumn("run", F.explode(F.regexp_extract_all("lines", "pattern")))
+        .select("document", F.sha1(F.replace("run", F.lit("\n"))).alias("digest"))
+    )

@@ -1,17 +1,36 @@
 """Licence scans. Holders and notices are made up."""
 
+import hashlib
+import re
 import textwrap
+from importlib.resources import files
+from itertools import compress
 
 from flightlens.llm import queries
 from flightlens.llm.license_texts import NO_LICENSE, TEXTS
-from flightlens.llm.licenses import scan_licenses
+from flightlens.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from tests.building import read_input, settings, values
 from tests.llm.corpus import NO_BROADCAST, documents, rows_of
 
 
+def embedded(text: str) -> str:
+    """The text between prose, in paragraphs that are wrapped anew."""
+    paragraphs = (textwrap.fill(part, 57) for part in re.split(r"(?<=[.:])\n|(?<=Firm)\n", text))
+    return "\n\n".join(["Some prose.", *paragraphs, "More prose."])
+
+
+def plain_digest(text: str) -> str:
+    """Of a text without copyright statements and list markers."""
+    canonical = "".join(char for char in text.lower() if char.isalnum() or char == "&")
+    for variant, kept in EQUIVALENT_SPELLINGS.items():
+        canonical = canonical.replace(variant, kept)
+    return hashlib.sha1(canonical.encode()).hexdigest()
+
+
 def test_what_is_ignored_and_what_is_not(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     respelled = bsd.replace("copyright holder", "Copyright Owner").replace(" and ", " & ")
+    apache = (files("flightlens.llm") / "license_files" / "Apache-2.0.txt").read_text()
     two_notices = "a\n// SPDX-License-Identifier: ISC\nLicensed under CC BY 4.0."
     cases = [
         *((text, [name], "text") for name, text in TEXTS.items()),
@@ -25,6 +44,16 @@ def test_what_is_ignored_and_what_is_not(spark):
         (f"Some prose.\n\n{mit}\n\nMore prose.", ["MIT"], "notice"),
         (two_notices, ["CC-BY-4.0", "ISC"], "notice"),
         ("Prose.\nALL RIGHTS RESERVED", [NO_LICENSE], "notice"),
+        ("Copyright 2024 Acme. Licensed under the MIT License.", ["MIT"], "text"),
+        (" ".join(f"MIT License Copyright (c) 2024 Acme {mit}".split()), ["MIT"], "text"),
+        (embedded(mit), ["MIT"], "notice"),
+        (embedded(
+            f"Copyright 2026 A Firm\nAll rights reserved.\n{bsd}"
+        ), ["BSD-3-Clause"], "notice"),
+        (embedded(respelled).replace("t Owner", "t\nOwner"), ["BSD-3-Clause"], "notice"),
+        (apache, ["Apache-2.0"], "text"),
+        (f"Read me.\n\n{apache}\nThe end.", ["Apache-2.0"], "notice"),
+        (embedded(mit.replace("substantial", "tiny")), [], None),
         (mit.replace("free of charge", "for a fee"), [], None),
         (f"{mit} Do no evil.", [], None),
         ("This is not released under the MIT License.", [], None),
@@ -61,4 +90,14 @@ def test_the_query_finds_every_notice_and_nothing_else(spark, small_dir):
     texts = read_input(small_dir, "documents").sort_by("doc_id")["text"].to_pylist()
     expected = [[name for words, name in telling.items() if words in text] for text in texts]
     assert any(expected)
-    assert values(queries.document_licenses(spark, small_dir), "licenses") == expected
+    licenses, digests = zip(
+        *values(queries.document_licenses(spark, small_dir), "licenses", "digest")
+    )
+    assert list(licenses) == expected
+    is_plain = [
+        not re.search(r"(?im)copyright|©|^\W*(\d\d?\.|\w\w?\))[ \t]", text) for text in texts
+    ]
+    assert sum(is_plain) > 0.95 * len(texts)
+    assert all(
+        found == plain_digest(text) for found, text in compress(zip(digests, texts), is_plain)
+    )
