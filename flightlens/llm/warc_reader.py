@@ -7,13 +7,17 @@ byte range, so one large package is read by many tasks.
 
 Tasks open packages through PyArrow, so paths must name a file system that it knows (local, HDFS,
 S3, GCS, Azure). Null and repeated paths are ignored, and no packages give no records. A damaged
-package raises an error that names it, as does an archive that is compressed by ZIP or has no index.
+package raises an error that names it. So does an archive that is compressed by ZIP, that no index
+entry covers, or that an entry cannot tell from another of its name. A record that is indexed twice
+is read once, and a very long one is read whole.
 """
 
 import gzip
 import io
+import json
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
@@ -21,21 +25,21 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlens.llm.partitioning import partition_count
-from flightlens.llm.shipping import ship_library
 from flightlens.llm.zip_directory import DEFLATED, STORED, Member, zip_members
+from flightlens.shipping import ship_library
+from flightlens.sources.scratch import materialize
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 _RECORD = (
     "package string, offset long, record_id string, record_type string, page_id long, url string, "
     "date string, refers_to string, payload_digest string, payload binary"
 )
-_INDEX_FIELDS = "url string, filename string, offset string, length string"
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 
@@ -68,42 +72,34 @@ def record_places(members: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     """``package``, ``url``, and each indexed record's ``offset`` in the package and ``length``."""
     is_index, is_stored = F.col("name").rlike(r"\.cdxj?(\.gz)?$"), F.col("method") == STORED
     is_archive = F.col("name").rlike(r"\.warc(\.gz)?$")
-    package = Window.partitionBy("package")
-    archive = F.when(is_archive & is_stored, F.struct(F.substring_index("name", "/", -1), "start"))
-    archives = F.map_from_entries(F.collect_list(archive).over(package))
-    unindexed = F.max(is_archive).over(package) & ~F.max(is_index).over(package)
+    members = materialize(members)
+    archive = F.when(is_archive & is_stored, F.struct("name", "start"))
     step = F.when(is_stored & ~F.col("name").endswith(".gz"), split_bytes).otherwise(F.col("size"))
     splits = (
-        members.withColumns({"archives": archives, "unindexed": unindexed})
-        .where(F.when(F.col("unindexed"), _error("has no index")).otherwise(is_index))
+        members.withColumn("archives", F.collect_list(archive).over(Window.partitionBy("package")))
+        .where(is_index)
         .where(F.col("size") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)))
         .withColumn("stop", F.least(F.col("first") + step, "size"))
         .repartition(partition_count(members), "package", "name", "first")
     )
 
-    def index_lines(rows: Iterable[dict]) -> Iterator[dict]:
+    def entries(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
             member = Member(*(row[field] for field in Member._fields))
+            starts = _starts(row["archives"])
             with _opened(row["package"]) as file:
                 for line in _lines(file, member, row["first"], row["stop"]):
-                    yield {"package": row["package"], "archives": row["archives"], "line": line}
-
-    lines = map_rows(splits, index_lines, "package string, archives map<string, long>, line binary")
-    text = F.col("line").cast("string")
-    entry = F.from_json(F.substr(text, F.instr(text, "{")), _INDEX_FIELDS, {"mode": "FAILFAST"})
-    start = F.try_element_at("archives", F.substring_index("entry.filename", "/", -1))
-    start = F.coalesce(start, _error("indexes an archive that is missing or not stored"))
-    return (
-        lines.where(text.rlike(r"^[^!\s]"))
-        .select("package", "archives", entry.alias("entry"))
-        .select(
-            "package",
-            "entry.url",
-            (start + F.col("entry.offset").cast("long")).alias("offset"),
-            F.col("entry.length").cast("long").alias("length"),
-        )
-    )
+                    if line.strip() and not line.startswith(b"!"):
+                        yield {"package": row["package"]} | _place(line, starts)
+
+    schema = "package string, url string, offset long, length long, start long"
+    places = materialize(map_rows(splits, entries, schema).dropDuplicates(["package", "offset"]))
+    covered = places.select("package", "start").distinct()
+    archives = members.where(is_archive & (F.col("size") > 0))
+    if missed := archives.join(covered, covered.columns, "left_anti").first():
+        raise ValueError(f"{missed['package']} has no index entry for {missed['name']}")
+    return places.drop("start")
 
 
 def read_records(places: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
@@ -153,8 +149,30 @@ def map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _error(problem: str) -> Column:
-    return F.raise_error(F.concat("package", F.lit(f" {problem}")))
+def _starts(archives: list[dict]) -> dict[str, list[int]]:
+    """Where the archives begin that an index may mean by a name: a whole path, or else its end."""
+    ends, wholes = defaultdict(list), defaultdict(list)
+    for archive in archives:
+        steps = archive["name"].split("/")
+        for first in range(1, len(steps)):
+            ends["/".join(steps[first:])].append(archive["start"])
+        # By convention an index names an archive by its path below this folder.
+        for name in {archive["name"], archive["name"].removeprefix("archive/")}:
+            wholes[name].append(archive["start"])
+    return ends | wholes
+
+
+def _place(line: bytes, starts: dict[str, list[int]]) -> dict:
+    entry = json.loads(b"{" + line.partition(b" {")[2])
+    if not entry.keys() >= {"filename", "offset", "length"}:
+        raise ValueError("an index entry lacks its file name, offset or length")
+    meant = starts.get(entry["filename"]) or starts.get(entry["filename"].rpartition("/")[2])
+    if not meant:
+        raise ValueError(f"the indexed archive {entry['filename']} is missing or not stored")
+    if len(meant) > 1:
+        raise ValueError(f"several archives are named {entry['filename']}")
+    offset, length = meant[0] + int(entry["offset"]), int(entry["length"])
+    return {"url": entry.get("url"), "offset": offset, "length": length, "start": meant[0]}
 
 
 @contextmanager
@@ -164,7 +182,7 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
         try:
             yield file
         except (ValueError, EOFError, zlib.error) as error:
-            raise ValueError(f"{package}: {error}") from error
+            raise ValueError(f"{package} cannot be read: {error}") from error
 
 
 def _lines(file: pa.NativeFile, member: Member, first: int, stop: int) -> Iterator[bytes]:

@@ -6,7 +6,7 @@ ZIP compression so that they can be read by range. A payload that repeats is kep
 A null ``html`` is an empty payload. A null ``url`` is written as ``about:blank``, and white space
 in one is percent-encoded. Every row gets a record. Rows equal in ``page_id`` and payload are of the
 same type and share a record id. A null ``page_id`` is below all others and is never revisited.
-Other columns are ignored, and an empty table writes no package.
+A very long page is one record. Other columns are ignored, and an empty table writes no package.
 """
 
 import hashlib
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from flightlens.llm.partitioning import lookup
 from flightlens.llm.text import or_empty
 from flightlens.llm.warc_reader import PAGE_ID_HEADER, file_system, map_rows
+from flightlens.sources.folders import Folder
 from flightlens.sources.scratch import materialize
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -51,7 +52,8 @@ def write_packages(
     its name only when it is whole, and a retried task writes the same rows to the same names.
     """
     captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    run = uuid.uuid4().hex[:12]
+    # To a task, a path without a scheme would mean its own disk.
+    folder, run = Folder(pages.sparkSession, folder).qualified(), uuid.uuid4().hex[:12]
     payloads = pages.select(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
     ).withColumn("digest", F.sha1("payload"))

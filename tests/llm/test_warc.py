@@ -4,6 +4,9 @@ import gzip
 import hashlib
 import json
 import zipfile
+from collections.abc import Iterator
+from contextlib import nullcontext
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -85,6 +88,38 @@ def test_an_unreadable_package_is_an_error(spark, tmp_path, options, problem):
         warc_reader.read_packages(warc_reader.list_packages(spark, str(tmp_path))).count()
 
 
+@pytest.mark.parametrize(
+    ("indexes", "problem"),
+    [
+        ([["a/x.warc", "archive/b/x.warc"], ["a/x.warc"]], None),
+        ([["a/x.warc"]], "no index entry for archive/b/x.warc"),
+        ([[]], "no index entry"),
+        ([["x.warc"]], "several archives"),
+    ],
+)
+def test_no_record_is_lost_or_doubled_in_silence(spark, tmp_path, indexes, problem):
+    with zipfile.ZipFile(tmp_path / "two.wacz", "w") as zipped:
+        for number, folder in enumerate("ab"):
+            zipped.writestr(f"archive/{folder}/x.warc", record(number))
+        for number, names in enumerate(indexes):
+            entries = ({"filename": name, "offset": 0, "length": len(record(0))} for name in names)
+            zipped.writestr(f"{number}.cdxj", "".join(f"k 1 {json.dumps(e)}\n" for e in entries))
+    with pytest.raises(Exception, match=problem) if problem else nullcontext():
+        records = warc_reader.read_packages(warc_reader.list_packages(spark, str(tmp_path)))
+        assert values(records, "payload", by=["url"]) == [b"note 0", b"note 1"]
+
+
+def sequential_payloads(package: Path) -> Iterator[bytes]:
+    """Extract the archive and read it from front to back, without its index."""
+    with zipfile.ZipFile(package) as zipped:
+        rest = gzip.decompress(zipped.read(ARCHIVE))
+    while rest:
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        length = int(head.rpartition(b"Content-Length: ")[2])
+        yield rest[:length].partition(b"\r\n\r\n")[2]
+        rest = rest[length + 4 :]
+
+
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     pages = [
         (None, "http://h/anonymous", "x"),
@@ -100,8 +135,10 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
     assert [payload for _, payload in read] == [(html or "").encode() for *_, html in pages]
     assert (read[1][0], read[2][0]) == ("about:blank", "http://h/a%20b%0D%0AWARC-Type:%20forged")
 
-    assert len(list(tmp_path.iterdir())) == 3
-    with zipfile.ZipFile(values(written, "package")[0]) as zipped:
+    packages = sorted(tmp_path.iterdir())
+    assert values(written, "package") == [f"file:{package}" for package in packages]
+    assert [p for package in packages for p in sequential_payloads(package)] == [p for _, p in read]
+    with zipfile.ZipFile(packages[0]) as zipped:
         assert zipped.testzip() is None and zipped.read(INDEX).count(b"\n") == 2
         assert gzip.decompress(zipped.read(ARCHIVE)).startswith(b"WARC/1.1\r\nWARC-Type: response")
         for listed in json.loads(zipped.read("datapackage.json"))["resources"]:
