@@ -2,13 +2,14 @@
 
 A run is a stretch of consecutive lines of one document. It is a later copy if the same lines begin
 earlier, in that document or in one with a smaller ``doc_id``. Later copies of at least
-``min_lines`` lines are deleted, and so are those of one line of at least ``long_line_chars``
-characters. The first occurrence of a line always stays. Only column expressions are used.
+``min_lines`` lines are deleted, however long or short the lines are. The first occurrence of a line
+always stays. Only column expressions are used.
 
 Lines are split at line feeds and compared exactly, by a 128-bit id. Lines without a word take no
 part: they do not break a run, and go only when they lie inside one. Null and empty texts stay as
 they are. Null ids come last. Rows with one id and different texts are separate documents, in a
-repeatable order; rows equal in id and text are one document, and each gets its result. An empty
+repeatable order; rows equal in id and text are one document, and each gets its result. A very long
+text is read whole, and each doubling of the longest repeated run costs one more pass. An empty
 table gives an empty result.
 """
 
@@ -21,9 +22,7 @@ from flightlens.llm.text import WORD, document_id, document_key, let, lines
 from flightlens.sources.scratch import materialize
 
 
-def dedup_lines(
-    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 100, report: str = "removed"
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, report: str = "removed") -> DataFrame:
     """The documents with later copies cut out of ``text``, and a report of what was cut.
 
     The report replaces any column of its name. It is a struct of ``n_lines``, the number of lines
@@ -32,7 +31,7 @@ def dedup_lines(
     """
     runs = spare_name(docs, "runs")
     by_document = (
-        _later_copies(_repeated_lines(docs, long_line_chars), min_lines)
+        _later_copies(_repeated_lines(docs), min_lines)
         .groupBy("document")
         .agg(F.sort_array(F.collect_list("run")).alias(runs))
     )
@@ -50,8 +49,8 @@ def dedup_lines(
     ).drop(runs)
 
 
-def _repeated_lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
-    """The symbols of the suffix array, each with its ``document``, ``line`` and ``is_long``.
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The symbols of the suffix array, each with its ``document`` and ``line``.
 
     A line that occurs once is in no repeated run, so it only ends one sequence and starts the next.
     Such lines come straight out of an aggregate, which spares frequent lines a join on their id.
@@ -59,12 +58,7 @@ def _repeated_lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
     described = F.transform(
         lines("text"),
         lambda line, number: F.when(
-            line.rlike(WORD),
-            F.struct(
-                number.alias("line"),
-                F.unhex(F.md5(line)).alias("symbol"),
-                (F.length(line) >= long_line_chars).alias("is_long"),
-            ),
+            line.rlike(WORD), F.struct(number.alias("line"), F.unhex(F.md5(line)).alias("symbol"))
         ),
     )
     sequences = materialize(
@@ -109,24 +103,17 @@ def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
     interval's smallest inner prefix. All but its earliest are later copies. Only the outermost
     intervals that are deep enough are needed: their copies cover those of the nested ones.
     """
-    array = suffix_array(symbols, depths=(1, min_lines))
+    array = suffix_array(symbols, depths=(min_lines,))
     suffixes = with_common_prefixes(array, symbols).join(
-        symbols.select("position", "document", "line", "is_long"), "position"
-    )
-
-    def interval(depth: int, applies: Column) -> Column:
-        left_end = F.col(f"interval_{depth}").alias("left_end")
-        return F.when(applies, F.struct(F.lit(depth).alias("depth"), left_end))
-
-    intervals = F.array(
-        interval(1, F.col("is_long")), interval(min_lines, F.col("remaining") >= min_lines)
+        symbols.select("position", "document", "line"), "position"
     )
+    interval = F.col(f"interval_{min_lines}")
     members = materialize(
-        suffixes.withColumn("interval", F.explode(F.array_compact(intervals))).select(
-            "interval",
+        suffixes.where(F.col("remaining") >= min_lines).select(
+            interval.alias("interval"),
             "position",
             F.struct("document", "line").alias("place"),
-            F.when(F.col("rank") > F.col("interval.left_end"), F.col("lcp")).alias("lcp"),
+            F.when(F.col("rank") > interval, F.col("lcp")).alias("lcp"),
         )
     )
     copies = with_group_values(

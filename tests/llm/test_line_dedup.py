@@ -13,18 +13,16 @@ from tests.building import frame, read_input, settings, values
 from tests.llm.corpus import NO_BROADCAST, assert_extras_kept, documents
 
 
-def deduplicated(texts: list[str], min_lines: int = 2, long_line_chars: int = 100) -> list[str]:
-    """Delete every line that lies in a window, or is a long line, that began somewhere before."""
+def deduplicated(texts: list[str], min_lines: int = 1) -> list[str]:
+    """Delete every line that lies in a window that began somewhere before."""
     seen, results = set(), []
     for text in texts:
         lines, cut = text.split("\n"), set()
         worded = [number for number, line in enumerate(lines) if line.strip()]
-        for at, number in enumerate(worded):
-            for size in {min_lines, 1 if len(lines[number]) >= long_line_chars else min_lines}:
-                window = tuple(lines[n] for n in worded[at : at + size])
-                if len(window) == size:
-                    cut.update(range(number, worded[at + size - 1] + 1) if window in seen else ())
-                    seen.add(window)
+        for numbers in zip(*(worded[at:] for at in range(min_lines))):
+            window = tuple(lines[number] for number in numbers)
+            cut.update(range(numbers[0], numbers[-1] + 1) if window in seen else ())
+            seen.add(window)
         results.append("\n".join(line for number, line in enumerate(lines) if number not in cut))
     return results
 
@@ -52,8 +50,8 @@ def test_random_documents(spark, min_lines):
         "\n".join(chance.choices([*lines, f"only {n}"], k=chance.randint(1, 11))) for n in range(80)
     ]
     with settings(spark, NO_BROADCAST):
-        result = dedup_lines(documents(spark, enumerate(texts)), min_lines, long_line_chars=10)
-        assert values(result, "text") == deduplicated(texts, min_lines, 10)
+        result = dedup_lines(documents(spark, enumerate(texts)), min_lines)
+        assert values(result, "text") == deduplicated(texts, min_lines)
 
 
 def test_runs_and_odd_rows(spark):
@@ -74,10 +72,10 @@ def test_runs_and_odd_rows(spark):
         ("anonymous", 3, [(0, 2, 1, 1)]),
         ("first\na\nb\nc", 0, []),
         ("first\na\nb\nc", 0, []),
-        ("own\n\n\nb\nlast", 4, [(2, 5, 1, 1)]),
+        ("own\n\n\nlast", 5, [(2, 5, 1, 1), (7, 7, 1, 2)]),
         (None, 0, []),
         ("", 0, []),
-        (f"{long_line}\nx", 3, [(2, 4, 5, 1)]),
+        (f"{long_line}\nx", 3, [(2, 2, 5, 1), (3, 3, 5, 1), (4, 4, 5, 1)]),
         ("", 1, [(0, 0, 5, 0)]),
     ]
     assert_extras_kept(result)
