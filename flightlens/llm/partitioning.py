@@ -24,6 +24,11 @@ def slice_count(rows: DataFrame) -> int:
     return max(MIN_SLICES, partition_count(rows))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session lets an operator broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -62,8 +67,7 @@ def lookup(
     are cut into slices by ``spread``, and each slice that occurs gets its own copy of the table's
     row. The table is read twice, so pass one that is stored or cheap.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows):
         return attach(rows, F.broadcast(table), key=key)
     salt = _salt(rows, spread)
     slices = rows.select(key.alias("key"), salt.alias("salt")).distinct()

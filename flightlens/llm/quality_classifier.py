@@ -9,6 +9,7 @@ of both labels, every text scores the smoothed share of ones: 0.5 if there are n
 Rows are scored one by one, so ids and repeats do not matter. An empty table gives an empty result.
 """
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,36 +20,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.network import Network, fit_network
-from flightlens.llm.shipping import ship_library
+from flightlens.llm.partitioning import lookup, spare_name
+from flightlens.llm.text import document_id, document_key
 from flightlens.llm.word_vectors import WordVectors, fit_word_vectors
+from flightlens.shipping import ship_library
+from flightlens.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class QualityClassifier:
-    """The model's size is fixed by the slots and dimensions of its vectors: 8 MB by default."""
+    """``pooled`` has the vectors of the ``corpus`` that it was trained on."""
 
     vectors: WordVectors
     network: Network
+    corpus: DataFrame
+    pooled: DataFrame
 
-    def with_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add or replace a column with the probability of label 1."""
-        return docs.withColumn(name, self._scorer(docs)("text"))
-
-    def accepted(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, unchanged, that score at least the threshold."""
-        return docs.where(self._scorer(docs)("text") >= threshold)
-
-    def _scorer(self, docs: DataFrame):
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """Per row its ``document`` key and its ``score``, the probability of label 1."""
         ship_library()
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        network = self.network
 
         @F.arrow_udf("double")
-        def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(model.value.network.probabilities(model.value.vectors.pool(texts)))
+        def quality_score(inputs: pa.Array) -> pa.Array:
+            rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+            return pa.array(network.probabilities(rows))
 
-        return quality_score
+        pooled = self.pooled if docs is self.corpus else self.vectors.pool(docs)
+        return pooled.select("document", quality_score("inputs").alias("score"))
+
+    def with_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """Add or replace a column with the score."""
+        return _attached(docs, self.scores(docs), name)
+
+    def accepted(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The rows, unchanged, that score at least the threshold."""
+        low = spare_name(docs, "score")
+        rejected = self.scores(docs).where(F.col("score") < threshold)
+        return _attached(docs, rejected, low).where(F.col(low).isNull()).drop(low)
 
 
 def train_quality_classifier(
@@ -56,33 +67,28 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``).
 
-    At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, are pooled to
-    fit the network. That bound also limits the one table that is broadcast.
+    At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, fit the
+    network.
     """
     vectors = fit_word_vectors(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)
-
-    @F.arrow_udf("array<float>")
-    def pooled(texts: pa.Array) -> pa.Array:
-        return pa.array(list(shared.value.pool(texts)), pa.list_(pa.float32()))
-
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(draw)
-        .limit(max_training_rows)
-    )
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(draw.alias("draw"), "label", pooled("text").alias("inputs"))
-        .orderBy("draw", "inputs")
-        .limit(max_training_rows)
+    pooled = materialize(vectors.pool(docs))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    labelled = pooled.withColumn("doc_id", document_id(F.col("document"))).join(
+        known.agg(F.min("quality").alias("label")), "doc_id"
     )
-    return QualityClassifier(vectors, _fit_in_a_task(examples, vectors.pooled_width, seed))
+    # Little more than the sample leaves the tasks, however many there are.
+    wanted = max_training_rows + 8 * math.sqrt(max_training_rows) + 32
+    share = wanted / max(labelled.select("doc_id").distinct().count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
+    drawn = labelled.where(draw < share).select(draw.alias("draw"), "label", "inputs").distinct()
+    examples = drawn.orderBy("draw", "inputs").limit(max_training_rows)
+    network = _fit_in_a_task(examples, vectors.pooled_width, seed)
+    return QualityClassifier(vectors, network, docs, pooled)
+
+
+def _attached(docs: DataFrame, scores: DataFrame, name: str) -> DataFrame:
+    by_key = scores.groupBy(F.col("document").alias("key")).agg(F.min("score").alias(name))
+    return lookup(docs, document_key(), materialize(by_key), F.col("doc_id"), F.lit(96))
 
 
 def _fit_in_a_task(examples: DataFrame, width: int, seed: int) -> Network:

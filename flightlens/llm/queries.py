@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id,
+text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from flightlens.llm.packing import pack
 from flightlens.llm.partitioning import with_group_values
 from flightlens.llm.quality_classifier import THRESHOLD, train_quality_classifier
 from flightlens.llm.simhash import near_duplicate_groups
-from flightlens.llm.text import word_count
+from flightlens.llm.text import document_id, word_count
 from flightlens.llm.warc_reader import read_packages
 from flightlens.llm.warc_writer import write_packages
 from flightlens.sources.folders import glob_escaped
@@ -58,7 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned without the held-out fifth's labels."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    scored = train_quality_classifier(docs, labels).with_score(docs)
+    scores = train_quality_classifier(docs, labels).scores(docs)
+    scored = scores.withColumn("doc_id", document_id(F.col("document")))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -1,27 +1,34 @@
 """Word vectors by random indexing, and their pooling into one vector per text.
 
 Every token has a sparse index vector of a few signed ones, drawn from its hash. Its context vector
-is the sum of the index vectors of its neighbours, wherever it occurs in the corpus. Context vectors
-are kept in a fixed number of hashed slots, so the model's size does not depend on the vocabulary.
-Tokens that share a slot share their context, and are still told apart by their index vectors.
+is the sum of the index vectors of its neighbours, wherever it occurs in the corpus. Each token has
+its own, in a table that grows with the vocabulary. For pooling, the most frequent are broadcast up
+to the session's limit and all others are joined. Sums are whole numbers, so neither that limit nor
+the partitioning changes a result.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flightlens.llm.shipping import ship_library
-from flightlens.llm.text import or_empty
+from flightlens.llm.partitioning import broadcast_limit, partition_count, slice_count
+from flightlens.llm.text import document_key
+from flightlens.shipping import ship_library
+from flightlens.sources.scratch import materialize
 
 NONZEROS = 4
-_ECHO_GAPS = (1, 2)
+# A context vector is stored as bytes, scaled to this length.
+UNIT = 127
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
-_RUN_BYTES = 1 << 18
-_SLOTS_PER_BLOCK = 32
+_RUN_BYTES = 1 << 20
+# A task adds up the sums of this many runs before it sends them on.
+_RUNS_AT_ONCE = 16
 _BASE = 0x9E3779B97F4A7C15
 
 # Tokens are runs of letters, of digits or of other marks. Bytes beyond ASCII count as letters.
@@ -35,102 +42,175 @@ _BYTE_KIND = np.array(
     np.uint8,
 )
 
+# Distinct tokens, and for each a row of its count followed by the sum of its contexts.
+_Sums = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class WordVectors:
-    """Context vectors of unit length, one row per slot."""
+    """A stored table of each ``token`` hash, its ``count`` and its context ``vector``."""
 
-    context: np.ndarray
+    table: DataFrame
+    dimensions: int
 
     @property
     def pooled_width(self) -> int:
-        return 2 * self.context.shape[1] + len(_ECHO_GAPS) + 4
+        return 3 * self.dimensions
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the means of its index and context vectors, and a few numbers about them.
+    def pool(self, docs: DataFrame) -> DataFrame:
+        """Per row its ``document`` key and ``inputs``: three vectors, each per token of the text.
 
-        These are the norms of the means, the shares of index vectors that are distinct and that
-        equal one just before, and the log of their count. A mean alone hides repetition.
+        They sum the index vectors, the magnitudes of the distinct index vectors, which a repetitive
+        text has few of, and the context vectors.
         """
-        slots, dimensions = self.context.shape
-        pooled = [np.empty((0, self.pooled_width))]
-        for hashes, owners, n_texts in _tokens(texts):
-            lengths = np.bincount(owners, minlength=n_texts)
-            columns, signs = _index_vectors(hashes, dimensions)
-            cells = (owners[:, None] * dimensions + columns).ravel()
-            own = np.bincount(cells, signs.ravel(), n_texts * dimensions).reshape(n_texts, -1)
-            rows = np.split(_slots(hashes, slots), np.cumsum(lengths)[:-1])
-            around = np.array([self._context_sum(of_text) for of_text in rows])
-            means = [total / np.maximum(lengths, 1)[:, None] for total in (own, around)]
-            norms = [np.linalg.norm(mean, axis=1) for mean in means]
-            shares = _repetition(hashes, owners, n_texts) / np.maximum(lengths, 1)
-            pooled.append(np.column_stack([*means, *norms, *shares, np.log1p(lengths)]))
-        return np.concatenate(pooled).astype(np.float32)
-
-    def _context_sum(self, rows: np.ndarray) -> np.ndarray:
-        if len(rows) > len(self.context):
-            return np.bincount(rows, minlength=len(self.context)) @ self.context
-        return self.context[rows].sum(axis=0)
-
-
-def fit_word_vectors(
-    docs: DataFrame, dimensions: int = 64, slots: int = 1 << 15, window: int = 2
-) -> WordVectors:
+        ship_library()
+        dimensions, is_frequent = self.dimensions, self._is_frequent()
+        frequent = self.table.where(is_frequent).toArrow().sort_by("token")
+        vectors = frequent["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        shared = docs.sparkSession.sparkContext.broadcast((frequent["token"].to_numpy(), vectors))
+
+        @F.arrow_udf("n long, own array<int>, around array<long>, rare array<long>")
+        def summed(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_pooled(*run, *shared.value) for run in _tokens(texts)])
+
+        sums = docs.select(document_key().alias("document"), summed("text").alias("sums"))
+        # The number only links the rows of this stored table; no result depends on it.
+        number = F.monotonically_increasing_id().alias("number")
+        sums = materialize(sums.select("document", "sums.*", number))
+        # The frequent tokens are gone, so no key of this join is hot.
+        rest = (
+            sums.select("number", F.explode("rare").alias("token"))
+            .join(self.table.where(~is_frequent), "token")
+            .repartition("number")
+            .groupBy("number")
+            .agg(F.array([F.sum(F.col("vector")[n]) for n in range(dimensions)]).alias("rest"))
+        )
+        size = F.greatest("n", F.lit(1))
+        own = F.transform("own", lambda total: total / size)
+        both = F.zip_with("around", "rest", lambda frequent, rare: frequent + rare)
+        around = F.transform(F.coalesce(both, "around"), lambda total: total / UNIT / size)
+        inputs = F.concat(own, around).cast("array<float>").alias("inputs")
+        return sums.join(rest, "number", "left").select("document", inputs)
+
+    def _is_frequent(self) -> Column:
+        """The highest bands of counts whose vectors together may be broadcast."""
+        band = F.floor(4 * F.log2("count"))
+        bands = sorted(self.table.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+        sizes = accumulate(tokens * (8 + self.dimensions) for _, tokens in bands)
+        limit = broadcast_limit(self.table)
+        return band > next((top for (top, _), size in zip(bands, sizes) if size > limit), -1)
+
+
+def fit_word_vectors(docs: DataFrame, dimensions: int = 24, window: int = 2) -> WordVectors:
     """Sum the contexts of all tokens of every whole ``text``, within ``window`` tokens each way.
 
-    Each task adds into its own table, and the tables are merged block by block. Sums are integers,
-    so the result does not depend on the partitioning. Only the merged table is collected.
+    Tasks add up their own texts first. Their sums cross the shuffle as one compressed block per
+    slice of the vocabulary, and a task then holds one slice at a time.
     """
     ship_library()
+    slices = slice_count(docs)
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(slots * dimensions, np.int64)
-        for batch in batches:
-            for hashes, owners, _ in _tokens(batch.column(0)):
-                rows = _slots(hashes, slots)[:, None] * dimensions
-                columns, signs = _index_vectors(hashes, dimensions)
-                for gap in range(1, window + 1):
-                    left, right = slice(None, -gap), slice(gap, None)
-                    same_text = (owners[left] == owners[right])[:, None]
-                    for word, neighbour in ((left, right), (right, left)):
-                        cells = rows[word] + columns[neighbour]
-                        np.add.at(sums, cells.ravel(), (signs[neighbour] * same_text).ravel())
-        size = _SLOTS_PER_BLOCK * dimensions
-        yield from _blocks({at: sums[at : at + size] for at in range(0, len(sums), size)})
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _tokens(batch["text"]))
+        each = (_context_sums(hashes, owners, dimensions, window) for hashes, owners, _ in runs)
+        for tokens, sums in map(_added, batched(each, _RUNS_AT_ONCE)):
+            # The tokens are sorted, so a slice is a stretch of them.
+            numbers, firsts = np.unique((tokens >> 32) * slices >> 32, return_index=True)
+            blocks = map(_packed, np.split(tokens, firsts)[1:], np.split(sums, firsts)[1:])
+            yield pa.record_batch({"slice": numbers, "block": pa.array(blocks, pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[block] += sums.values.to_numpy()
-        yield from _blocks({at: _unit_rows(sums, dimensions) for at, sums in totals.items()})
-
-    partial = docs.select(or_empty("text")).mapInArrow(accumulate, "block int, sums array<long>")
-    merged = partial.repartition("block").mapInArrow(merge, "block int, sums array<float>")
-    context, table = np.zeros(slots * dimensions, np.float32), merged.toArrow()
-    for block, rows in zip(table["block"].to_pylist(), table["sums"]):
-        context[block : block + len(rows)] = rows.values.to_numpy()
-    return WordVectors(context.reshape(slots, dimensions))
-
-
-def _unit_rows(sums: np.ndarray, dimensions: int) -> np.ndarray:
-    rows = sums.reshape(-1, dimensions)
-    lengths = np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
-    return (rows / lengths).astype(np.float32).ravel()
-
-
-def _repetition(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-    """Rows of counts per text: its distinct tokens, then those equal to the one each gap before."""
-    keys = (owners << 40) | (hashes >> np.uint64(24)).astype(np.int64)
-    ordered = np.sort(keys)
-    found = [ordered[np.diff(ordered, prepend=-1) != 0]]
-    found += [keys[gap:][keys[gap:] == keys[:-gap]] for gap in _ECHO_GAPS]
-    return np.array([np.bincount(some >> 40, minlength=n_texts) for some in found])
-
-
-def _blocks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if used := {block: values for block, values in sums.items() if values.any()}:
-        yield pa.record_batch({"block": pa.array(list(used), pa.int32()), "sums": [*used.values()]})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, blocks in groupby(rows, lambda row: row["slice"]):
+            total: list[_Sums] = []
+            for some in batched(blocks, _RUNS_AT_ONCE):
+                total = [_added([*total, *(_unpacked(row["block"]) for row in some)])]
+            tokens, sums = total[0]
+            lengths = np.maximum(np.linalg.norm(sums[:, 1:], axis=1, keepdims=True), 1)
+            vectors = np.rint(UNIT * sums[:, 1:] / lengths).astype(np.int8)
+            yield pa.record_batch(
+                [tokens, sums[:, 0], _lists(vectors)], ["token", "count", "vector"]
+            )
+
+    partial = docs.select("text").mapInArrow(gather, "slice long, block binary")
+    sliced = partial.repartition(partition_count(docs), "slice").sortWithinPartitions("slice")
+    table = sliced.mapInArrow(merge, "token long, count long, vector array<byte>")
+    return WordVectors(materialize(table), dimensions)
+
+
+def _context_sums(hashes: np.ndarray, owners: np.ndarray, dimensions: int, window: int) -> _Sums:
+    tokens, numbers = _distinct(hashes)
+    columns, signs = _index_vectors(hashes, dimensions)
+    rows, size = numbers[:, None] * dimensions, len(tokens) * dimensions
+    sums = np.zeros(size)
+    for gap in range(1, window + 1):
+        left, right = slice(None, -gap), slice(gap, None)
+        same_text = (owners[left] == owners[right])[:, None]
+        for word, neighbour in ((left, right), (right, left)):
+            cells = rows[word] + columns[neighbour]
+            sums += np.bincount(cells.ravel(), (signs[neighbour] * same_text).ravel(), size)
+    counted = np.column_stack([np.bincount(numbers), sums.reshape(-1, dimensions)])
+    return tokens, counted.astype(np.int32)
+
+
+def _added(parts: Iterable[_Sums]) -> _Sums:
+    parts = list(parts)
+    tokens = np.sort(_distinct(np.concatenate([tokens for tokens, _ in parts]))[0])
+    total = np.zeros((len(tokens), parts[0][1].shape[1]), np.int64)
+    for some, sums in parts:
+        total[np.searchsorted(tokens, some)] += sums
+    return tokens, total
+
+
+def _packed(tokens: np.ndarray, sums: np.ndarray) -> bytes:
+    """As Parquet, which stores columns of small numbers in a few bits each."""
+    columns, sink = [tokens, *sums.T], pa.BufferOutputStream()
+    table = pa.table(columns, [str(number) for number in range(len(columns))])
+    pq.write_table(table, sink, compression="zstd", use_dictionary=table.column_names[1:])
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(block: bytes) -> _Sums:
+    table = pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
+    tokens, *sums = (column.to_numpy() for column in table.columns)
+    return tokens, np.column_stack(sums)
+
+
+def _pooled(
+    hashes: np.ndarray, owners: np.ndarray, n_texts: int, known: np.ndarray, vectors: np.ndarray
+) -> pa.StructArray:
+    """The sums of a run's texts, and their ``rare`` tokens, whose context vectors are not known."""
+    dimensions = vectors.shape[1]
+
+    def index_sums(tokens: np.ndarray, texts: np.ndarray, signed: bool) -> np.ndarray:
+        columns, signs = _index_vectors(tokens, dimensions)
+        cells = (texts[:, None] * dimensions + columns).ravel()
+        sums = np.bincount(cells, signs.ravel() if signed else None, n_texts * dimensions)
+        return sums.reshape(n_texts, -1).astype(np.int32)
+
+    def bounds(texts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(texts, np.arange(n_texts + 1))
+
+    tokens, numbers = _distinct(hashes)
+    texts, used = np.divmod(_distinct(owners * len(tokens) + numbers)[0], max(len(tokens), 1))
+    own = np.hstack([index_sums(hashes, owners, True), index_sums(tokens[used], texts, False)])
+    places = np.searchsorted(known, tokens)
+    is_known = (np.searchsorted(known, tokens, "right") > places)[numbers]
+    of_texts = np.split(places[numbers[is_known]], bounds(owners[is_known])[1:-1])
+    around = np.array([vectors.take(rows, 0).sum(0, np.int64) for rows in of_texts])
+    rare = pa.ListArray.from_arrays(bounds(owners[~is_known]), tokens[numbers[~is_known]])
+    fields = [np.diff(bounds(owners)), _lists(own), _lists(around), rare]
+    return pa.StructArray.from_arrays(fields, ["n", "own", "around", "rare"])
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values as signed numbers, and the place of each value among them."""
+    encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -165,10 +245,6 @@ def _stirred(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (_stirred(hashes) % np.uint64(slots)).astype(np.int64)
-
-
 def _index_vectors(hashes: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and signs of each token's ones, each taken from 16 bits of its hash."""
     draws = hashes.view("<u2").reshape(-1, NONZEROS)

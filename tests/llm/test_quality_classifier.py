@@ -3,35 +3,50 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from flightlens.llm import queries
 from flightlens.llm.network import fit_network, fit_temperature
+from flightlens.llm.partitioning import BROADCAST_BYTES_SETTING
 from flightlens.llm.quality_classifier import train_quality_classifier
-from flightlens.llm.word_vectors import fit_word_vectors
-from tests.building import read_input, values
+from flightlens.llm.word_vectors import UNIT, _hash_tokens, _index_vectors, fit_word_vectors
+from tests.building import read_input, settings, values
 from tests.llm.corpus import assert_extras_kept, documents, prose, rows_of
 
 LABEL = {"doc_id": "bigint", "quality": "int"}
 
 
-def test_words_with_the_same_neighbours_get_the_same_context(spark):
-    docs = documents(spark, enumerate(["the cat sleeps", "the dog sleeps", "buy pills now"]))
-    vectors = fit_word_vectors(docs)
-    cat, dog, pills = vectors.pool(pa.array(["cat", "dog", "pills"]))[:, 64:128]
-    assert cat @ dog == pytest.approx(1) and abs(cat @ pills) < 0.5
-    assert np.array_equal(fit_word_vectors(docs.coalesce(1)).context, vectors.context)
+def index_vector(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """The word's signed ones, and their magnitudes."""
+    (columns,), (signs,) = _index_vectors(_hash_tokens([word.encode()])[0], 24)
+    return np.bincount(columns, signs, 24), np.bincount(columns, minlength=24)
 
 
-def test_pooling_reads_whole_texts_and_keeps_them_apart(spark):
-    vectors = fit_word_vectors(documents(spark, [(1, "a b c")]))
-    texts = ["a b", None, "a " * 300_000, "", "a " * 300_000 + "b " * 100_000, "b a!"]
-    together = vectors.pool(pa.array(texts))
-    alone = np.concatenate([vectors.pool(pa.array([text], pa.string())) for text in texts])
-    assert np.array_equal(together, alone)
-    assert not together[[1, 3]].any() and not np.allclose(together[2, :64], together[4, :64])
+def test_every_word_has_its_own_vector_whether_broadcast_or_joined(spark):
+    chance = random.Random(0)
+    texts = [prose(chance, chance.randint(1, 60)).split() for _ in range(60)] + [[]]
+    signed, sizes = ({w: index_vector(w)[n] for words in texts for w in words} for n in (0, 1))
+    context = {word: np.zeros(24) for word in signed}
+    for words in texts:
+        for at, word in enumerate(words):
+            context[word] += sum(
+                signed[w] for w in words[max(at - 2, 0) : at] + words[at + 1 : at + 3]
+            )
+    unit = {w: np.rint(UNIT * v / max(np.linalg.norm(v), 1)) / UNIT for w, v in context.items()}
+
+    def pooled(words: list[str]) -> np.ndarray:
+        parts = ((signed, words), (sizes, set(words)), (unit, words))
+        sums = [sum((table[word] for word in some), np.zeros(24)) for table, some in parts]
+        return np.concatenate(sums) / max(len(words), 1)
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    vectors = fit_word_vectors(docs.repartition(3))
+    assert vectors.table.count() == len(context)
+    for limit in ("-1", "3000", "1000000"):
+        with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+            found = values(vectors.pool(docs), "inputs")
+        assert np.allclose(found, list(map(pooled, texts)), atol=1e-6)
 
 
 def test_the_network_learns_what_no_line_can():
@@ -72,7 +87,7 @@ def test_odd_rows(spark):
     odd_labels = [(None, 1), (0, 1), (100, None), (101, 7), (999, 0)]
     labels = rows_of(spark, LABEL, [*((n, n % 2) for n in range(100)), *odd_labels])
     model = train_quality_classifier(docs, labels, max_training_rows=90)
-    scores = dict(values(model.with_score(docs), "doc_id", "score"))
+    scores = dict(values(model.with_score(docs.withColumn("score", docs.text)), "doc_id", "score"))
     assert all(0 <= score <= 1 for score in scores.values())
     assert (scores[None], scores[200]) == pytest.approx((scores[1], scores[201]))
     unlabelled = model.accepted(docs.where("doc_id BETWEEN 100 AND 119"))
