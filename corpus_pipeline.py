@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the data folder. All but the last return the columns of ``docs``. Nulls, empty texts,
-repeated rows, extra columns and empty tables are handled as the stage's operator describes.
+``sf_dir`` is the data folder. All but the last return the columns of ``docs``. Nulls, empty and
+very long texts, repeated rows, extra columns and empty tables are handled as the stage's operator
+describes. No text is shortened for its length, and among copies the smallest ``doc_id`` stays.
+
+Lines are cut before near duplicates are sought. So a near copy that shares whole lines with an
+earlier document loses those, and stays with just the lines that are its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -31,8 +31,8 @@ def mine_collocations(
     """``lang``, ``phrase`` and its ``score`` for the phrases of two words up to ``max_words``.
 
     A phrase occurs ``a`` times, at least ``min_count``, among the ``n`` words of its language. Cut
-    in two, its parts occur ``l`` and ``r`` times, which scores ``floor(1000 * a * n / (l * r))``
-    in exact arithmetic. The weakest cut counts, and of equally weak ones the first. A phrase is left
+    in two, its parts occur ``l`` and ``r`` times, which scores ``floor(1000 * a * n / (l * r))`` in
+    exact arithmetic. The weakest cut counts, and of equally weak ones the first. A phrase is left
     out if it lies inside a longer one that has at least ``absorb_percent`` of its count.
     """
     counts = count_phrases(docs, min_count, max_words, limits)

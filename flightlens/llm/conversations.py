@@ -24,7 +24,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from flightlens.llm.edit_search import Move, Path, Step, cheapest_path
 from flightlens.llm.partitioning import attach, lookup, with_group_values, with_position
-from flightlens.llm.shipping import ship_library
 from flightlens.llm.text import or_empty
 from flightlens.llm.turn_edits import (
     CLOSED,
@@ -37,6 +36,7 @@ from flightlens.llm.turn_edits import (
     cheapest_edits,
     diagnose,
 )
+from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 SEGMENT_TURNS = 64
@@ -65,9 +65,10 @@ def repair_conversations(
 
     A row is ``segment`` (from 0) of the ``segments`` of its ``conv_id``, and covers at most
     ``segment_turns`` rows of the input, which must be two or more. ``turns`` are the mended ones,
-    each with its ``turn``, ``role``, ``text`` and ``edit``. ``audit`` has a letter per edit (Delete,
-    Insert, Keep, Rerole), and ``cost`` is their sum. Of the input it has the counts of ``blank``,
-    ``duplicate`` and ``truncated`` turns, their roles' ``initials`` and their ``numbers``.
+    each with its ``turn``, ``role``, ``text`` and ``edit``. ``audit`` has a letter per edit
+    (Delete, Insert, Keep, Rerole), and ``cost`` is their sum. Of the input it has the counts of
+    ``blank``, ``duplicate`` and ``truncated`` turns, their roles' ``initials`` and their
+    ``numbers``.
     """
     ship_library()
     rows = turns.select(

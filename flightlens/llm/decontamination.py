@@ -29,9 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from flightlens.llm.partitioning import in_blocks, lookup, spare_name
 from flightlens.llm.shard_index import ShardIndex, SuffixSearch
-from flightlens.llm.shipping import ship_library
 from flightlens.llm.text import document_key, let, or_empty
 from flightlens.llm.word_arrays import SHARD_BYTES, Splitter, Words, ranges, shards
+from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 WINDOW = 10
@@ -80,7 +80,9 @@ def with_overlap(
     def overlap(block: Broadcast) -> Column:
         @F.arrow_udf(from_arrow_type(_OVERLAP))
         def search_shards(texts: pa.Array) -> pa.Array:
-            each = (_overlaps(texts[run], block.value, window) for run in shards(texts, shard_bytes))
+            each = (
+                _overlaps(texts[run], block.value, window) for run in shards(texts, shard_bytes)
+            )
             return pa.array([found for shard in each for found in shard], _OVERLAP)
 
         return search_shards(F.col("text").cast("binary"))
@@ -192,7 +194,9 @@ def _longest(docs: pa.RecordBatch, block: list[_Items]) -> Iterator[dict]:
             if matches.lengths[best]:
                 place = index.order[matches.firsts[best] : matches.stops[best]].min()
                 found = docs["doc_id"][owners[place]].as_py(), place - words.bounds[owners[place]]
-                yield dict(zip(_MATCH.names, (item_id, matches.lengths[best], best - first, *found)))
+                yield dict(
+                    zip(_MATCH.names, (item_id, matches.lengths[best], best - first, *found))
+                )
 
 
 def _with_hits(marked: DataFrame, name: str, hits: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ expressions are used, and the table of sources stays in Spark however many there
 
 A null source is a source of its own. A null size counts as 0. A source without tokens, or without a
 positive weight, has rate 0. Rows that share a ``doc_id``, null included, all count towards their
-source and share one draw. An empty table gives an empty mix.
+source and share one draw. A very long text is counted and repeated whole, so a source of few long
+texts can miss its target by as much as they are long. An empty table gives an empty mix.
 """
 
 from collections.abc import Sequence

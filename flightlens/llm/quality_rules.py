@@ -6,7 +6,8 @@ is kept does not depend on the order. Only column expressions are used.
 
 A null text is an empty one: all its measures are 0, and it fails for having too few words. A rule
 that gives null does not reject. Rows are judged one by one, so ids and repeats do not matter. Added
-columns replace those of the same name. With an empty table or sample, the rules keep their order.
+columns replace those of the same name. Rules that tie keep their given order, as all do with an
+empty table or sample.
 """
 
 import time

@@ -11,7 +11,8 @@ one fingerprint for one cell cross the shuffle as one row, and are spelled out w
 
 Null, empty and blank texts have fingerprint 0 and link like any other. A text with fewer words than
 a shingle is one shingle. Null ids come last, so they name a component only if it has no other id.
-Rows that share an id are grouped by their own texts. An empty table gives an empty result.
+Rows that share an id are grouped by their own texts. A very long text is hashed whole, and a tied
+vote leaves its bit 0. An empty table gives an empty result.
 """
 
 import math
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.components import component_roots
 from flightlens.llm.partitioning import lookup, partition_count, spare_name, with_group_values
-from flightlens.llm.shipping import ship_library
 from flightlens.llm.text import document_id, document_key
+from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 BITS = 64

@@ -39,14 +39,14 @@ class EditCosts:
 
 
 class Diagnosis(NamedTuple):
-    """A turn's ``initial``, which is ``?`` for an unknown role, and its first fault if it has any."""
+    """A turn's ``initial``, which is ``?`` for an unknown role, and its first fault if any."""
 
     initial: str
     fault: str | None
 
 
 def diagnose(turns: Sequence[dict]) -> tuple[Diagnosis, ...]:
-    """For turns with a binary ``role`` and ``text``. ``repeats`` marks copies of turns before these."""
+    """For turns with a binary ``role`` and ``text``. ``repeats`` marks copies of earlier turns."""
     seen, found = set(), []
     for turn in turns:
         said, text = (turn["role"], turn["text"]), turn["text"].rstrip()
@@ -91,7 +91,8 @@ def _turn_step(turn: Diagnosis, costs: EditCosts) -> Step:
         yield Move(DELETE, costs.delete, state)
         if turn.fault in (BLANK, DUPLICATE):
             return
-        for before, cost, now in ((INSERT, costs.insert + extra, _spoken(state)), ("", extra, state)):
+        after_insertion = (INSERT, costs.insert + extra, _spoken(state))
+        for before, cost, now in (after_insertion, ("", extra, state)):
             if turn.initial in _AFTER[now]:
                 yield Move(before + KEEP, cost, _AFTER[now][turn.initial])
             yield Move(before + REROLE, cost + costs.rerole, _spoken(now))

@@ -36,7 +36,9 @@ def mined(rows: list[tuple], min_count: int, top: int, percent: int = 100) -> li
         scored = []
         for words in frequent - absorbed:
             parts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            score, _, left, right = min((1000 * f[words] * n // (a * b), k, a, b) for k, a, b in parts)
+            score, _, left, right = min(
+                (1000 * f[words] * n // (a * b), k, a, b) for k, a, b in parts
+            )
             scored.append((-score, -f[words], b" ".join(words), left, right))
         for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:top], start=1):
             result.append((lang, rank, phrase.decode(), -a, left, right, n, -score))

@@ -55,7 +55,9 @@ def summaries(rows: list[tuple], conv_ids: set) -> list[tuple]:
             turns.append((role, text, fault if last else "blank"))
         cost, audit, mended = repairs(turns, EditCosts(), best_per_last_role)
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
-        faults = [sum(t[2] == fault for t in turns) for fault in ("blank", "duplicate", "truncated")]
+        faults = [
+            sum(t[2] == fault for t in turns) for fault in ("blank", "duplicate", "truncated")
+        ]
         illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(turns))
         digest = hashlib.sha256("\n".join(map(":".join, mended)).encode()).hexdigest()
         result.append((conv_id, gaps, *faults, illegal, cost, audit, digest))

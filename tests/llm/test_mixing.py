@@ -20,6 +20,18 @@ def weighted(spark, *rows):
     return frame(spark, layout, [dict(zip(layout, row)) for row in rows])
 
 
+def reshared(sizes: list[int]) -> list[float]:
+    """Share by weight, stop those above twice their size, and share the rest again."""
+    stopped = {}
+    while True:
+        weights = {n: (5, 2, 1)[n % 3] for n in range(len(sizes)) if n not in stopped}
+        level = (1.5 * sum(sizes) - sum(stopped.values())) / sum(weights.values())
+        above = {n: 2 * sizes[n] for n, weight in weights.items() if weight * level > 2 * sizes[n]}
+        if not above:
+            return [stopped[n] if n in stopped else weights[n] * level for n in range(len(sizes))]
+        stopped |= above
+
+
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
     sources = weighted(spark, *((name, 1, 0) for name in ("a", None, "é", "B", "a10")))
     assert dict(values(mixing.with_repeating_weights(sources), "source", "weight")) == {
@@ -75,6 +87,11 @@ def test_the_query_shares_one_and_a_half_times_all_words(spark, small_dir):
     assert (sources["size"] == sources.source_size).all()
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert mix.taken.sum() == pytest.approx(sources.target.sum(), rel=0.03)
+    for _, own in mix.groupby("source"):
+        fraction = own.rate.iloc[0] % 1
+        deviation = (fraction * (1 - fraction) * (own["size"] ** 2).sum()) ** 0.5
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= 3 * deviation + 1e-6
+    assert list(sources.target) == pytest.approx(reshared(list(sources.source_size)))
     assert (mix.taken <= 2 * mix["size"]).all()
     levels = sources.target / [(5, 2, 1)[n % 3] for n in range(len(sources))]
     assert levels[sources.target < 2 * sources.source_size].min() == pytest.approx(levels.max())

@@ -1,5 +1,7 @@
 """Sequence packing: choices by hand, and laws that hold for any input."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from flightlens.llm import queries
@@ -48,6 +50,24 @@ def test_a_bin_shrinks_to_its_contents():
     ]
 
 
+def test_the_cost_is_close_to_that_of_trying_every_grouping():
+    costs, chance = {4: 5, 8: 8, 16: 17}, random.Random(0)
+
+    def least_cost(sizes: list[int], fills: tuple[int, ...] = ()) -> float:
+        if not sizes:
+            return sum(min(costs[length] for length in costs if length >= fill) for fill in fills)
+        options = [(*fills, sizes[0])]
+        options += [(*fills[:n], fill + sizes[0], *fills[n + 1 :]) for n, fill in enumerate(fills)]
+        return min(least_cost(sizes[1:], option) for option in options if max(option) <= 16)
+
+    ratios = []
+    for _ in range(200):
+        sizes = sorted(chance.choices(range(1, 17), k=7), reverse=True)
+        bins = {number: capacity for number, capacity, *_ in best_fit(sizes, costs)}
+        ratios.append(sum(map(costs.get, bins.values())) / least_cost(sizes))
+    assert min(ratios) == 1 and max(ratios) < 1.2 and sum(ratios) / len(ratios) < 1.02
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b"), (1, None), (2, ""), (3, "w " * 19), (4, "a b c"), (4, "a b c")]
     docs = documents(spark, rows)
