@@ -11,9 +11,11 @@ The texts are never shuffled, and no size of bucket, shard or trie changes a res
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.double_array import DEAD, ROOT, DoubleArrayTrie
-from flightlens.llm.partitioning import in_blocks
-from flightlens.shipping import ship_library
+from flightlens.llm.partitioning import in_blocks, slice_count
 from flightlens.llm.word_arrays import (
     END,
     SHARD_BYTES,
@@ -34,12 +35,16 @@ from flightlens.llm.word_arrays import (
     numbers_in,
     shards,
 )
+from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 
 _split = Splitter(between_words=b" \t", between_pieces=b".,;:!?\n\x0b\x0c\r")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PROPOSAL, _COUNTED = ["lang", "phrase", "bucket"], ["position", "count"]
+# A task's counts cross the shuffle as one dense vector, cut into rows of this length.
+_COUNTS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,7 @@ class _Sieve:
     limits: CountingLimits
 
     def occurrences(self, shard: _Shard, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per length from one word on, where phrases start that may be frequent, and the buckets."""
+        """Per length from 1 on, where phrases start that may be frequent, and the buckets."""
         symbols, word_hashes = shard.words.symbols, hashes_of(shard.words.vocabulary)
         starts = np.flatnonzero(symbols != END)
         hashes = hashes_of(shard.langs)[shard.words.owners()[starts]] * _MIXER
@@ -130,14 +135,26 @@ def _candidates(
     for depth in sorted({1, min(2, max_words), max_words}):
         frequent.append(_frequent_buckets(texts, sieve, depth, min_count))
         sieve = _Sieve(sieve.bits | _bitmap(frequent[-1], limits.sieve_bits), depth, limits)
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    shared, slices = texts.sparkSession.sparkContext.broadcast(sieve), slice_count(texts)
 
+    # Nearly every task meets every frequent phrase, so proposals travel as whole columns per slice.
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, limits):
-            yield from _distinct_phrases(shard, shared.value)
-
+        found = (_distinct_phrases(shard, shared.value) for shard in _shards(batches, limits))
+        for table in _thinned(chain.from_iterable(found), limits):
+            sliced = table.append_column("slice", [table["bucket"].to_numpy() % slices])
+            lists = [(name, "list") for name in _PROPOSAL]
+            yield from sliced.group_by("slice", use_threads=False).aggregate(lists).to_batches()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = (pa.record_batch([c.flatten() for c in b.columns[1:]], _PROPOSAL) for b in batches)
+        for table in _thinned(flat, limits):
+            yield from table.to_batches()
+
+    packed = "slice long, langs array<binary>, phrases array<binary>, buckets array<long>"
     phrases = materialize(
-        texts.mapInArrow(propose, "lang binary, phrase binary, bucket long")
+        texts.mapInArrow(propose, packed)
+        .repartition("slice")
+        .mapInArrow(merge, "lang binary, phrase binary, bucket long")
         .distinct()
         .join(reduce(DataFrame.union, frequent), "bucket", "left_semi")
         .select(F.col("lang").cast("string"), F.col("phrase").cast("string"))
@@ -147,7 +164,7 @@ def _candidates(
 
 
 def _frequent_buckets(texts: DataFrame, sieve: _Sieve, depth: int, min_count: int) -> DataFrame:
-    """The buckets that are frequent among phrases longer than the sieve's, up to ``depth`` words."""
+    """The frequent buckets of phrases longer than the sieve's, up to ``depth`` words."""
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
     known, limits = sieve.depth, sieve.limits
 
@@ -185,9 +202,26 @@ def _distinct_phrases(shard: _Shard, sieve: _Sieve) -> Iterator[pa.RecordBatch]:
         at = starts[examples]
         words = (vocabulary.take(symbols[at + offset]) for offset in range(last + 1))
         phrases = pc.binary_join_element_wise(*words, b" ")
-        yield pa.record_batch(
-            {"lang": shard.langs.take(owners[at]), "phrase": phrases, "bucket": buckets[examples]}
-        )
+        yield pa.record_batch([shard.langs.take(owners[at]), phrases, buckets[examples]], _PROPOSAL)
+
+
+def _thinned(batches: Iterator[pa.RecordBatch], limits: CountingLimits) -> Iterator[pa.Table]:
+    """The rows without those repeats that can be found in the memory of one trie."""
+
+    def distinct() -> pa.Table:
+        return pa.Table.from_batches(held).group_by(_PROPOSAL, use_threads=False).aggregate([])
+
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(some.nbytes for some in held) > limits.trie_bytes:
+            table = distinct()
+            held = table.to_batches()
+            if 2 * table.nbytes > limits.trie_bytes:
+                yield table
+                held = []
+    if held:
+        yield distinct()
 
 
 def _pickled_trie(block: pa.Table) -> pa.Table:
@@ -204,11 +238,20 @@ def _counts(texts: DataFrame, pickled: bytes, min_count: int, limits: CountingLi
         counts = np.zeros(len(positions), np.int64)
         for shard in _shards(batches, limits):
             counts += np.bincount(_visited(trie, shard), minlength=len(trie.base))[trie.accepting]
-        yield pa.record_batch({"position": positions[counts > 0], "count": counts[counts > 0]})
-
-    partial = texts.mapInArrow(count, "position long, count long")
-    sums = partial.groupBy("position").agg(F.sum("count").alias("count"))
-    frequent = materialize(sums.where(F.col("count") >= min_count))
+        firsts = np.arange(0, len(counts), _COUNTS_PER_ROW)
+        yield pa.record_batch({"first": firsts, "counts": np.split(counts, firsts[1:])})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for batch in batches:
+            for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+                sums[first] += counts.values.to_numpy()
+        for first, counts in sums.items():
+            kept = np.flatnonzero(counts >= min_count)
+            yield pa.record_batch([shared.value[1][first + kept], counts[kept]], _COUNTED)
+
+    partial = texts.mapInArrow(count, "first long, counts array<long>").repartition("first")
+    frequent = materialize(partial.mapInArrow(add_up, "position long, count long"))
     shared.destroy()
     return frequent
 
