@@ -15,7 +15,7 @@ from flightlens.plans.deployment import current_models, deploy_trees, explain_pu
 from flightlens.plans.learning import retrain
 from flightlens.plans.older_feeds import load_older_feeds
 from flightlens.plans.requests import answer_from_warehouse, stored_answers
-from flightlens.plans.serving import VIEWS, Views
+from flightlens.plans.serving import SERVICE_VIEWS, VIEWS, Views
 from flightlens.plans.upkeep import apply_load
 from flightlens.plans.warehouse import Warehouse
 from flightlens.queries.catalog import QUERIES
@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--files-per-batch", type=int, help="most files of a feed per batch")
 
     view = command("view", _view, ["--warehouse"])
-    view.add_argument("name", choices=VIEWS)
+    view.add_argument("name", choices=VIEWS + SERVICE_VIEWS)
     view.add_argument("--date", type=date.fromisoformat, help="only this day, as YYYY-MM-DD")
     view.add_argument("--live", action="store_true", help="list the current windows' flights")
 

@@ -27,9 +27,8 @@ VIEWS = (
     "daily_summary",
     "daily_overview",
     "current_weather",
-    "run_log",
-    "service_health",
 )
+SERVICE_VIEWS = ("run_log", "service_health")
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,8 @@ def board(poll_id: int, fetched: str, **columns) -> dict:
 
 
 def status(poll_id: int, fetched: str, op_status: str, delay: int | None = None) -> dict:
-    return status_poll(poll_id, "X1 1", op_status, fetched, delay) | {"feed": "status_polls"}
+    answer = status_poll(poll_id, "X1 1", op_status, fetched, delay)
+    return answer | {"feed": "status_polls", "airport_iata": None}
 
 
 def forecast(poll_id: int, fetched: str, rain: float, hour: str = "2026-03-05T10:00") -> dict:
