@@ -278,7 +278,7 @@ def _article_around(tokens: list[Token], slots: list[Token], role: int) -> int:
         return wholes[0]
 
     has_such_slots = [False] * len(tokens)
-    for index in holders:
+    for index in (text.parent for text in slots if text.weight):
         has_such_slots[index] |= tokens[index].tag == tokens[first].tag
     for index in range(len(tokens) - 1, 0, -1):
         has_such_slots[tokens[index].parent] |= has_such_slots[index]

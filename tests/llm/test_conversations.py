@@ -18,7 +18,7 @@ SOUND, SOUND_SO_FAR = re.compile("(s?(ua)+)?"), re.compile("s?(ua)*u?")
 
 
 def repairs(turns: list[tuple], costs: EditCosts, keep=lambda found: found) -> tuple:
-    """The best cost, audit and turns of all edits of ``(role, text, fault)`` that ``keep`` leaves."""
+    """The best cost, audit and turns of the edits of ``(role, text, fault)`` that are kept."""
 
     def initials(repair: tuple) -> str:
         return "".join(role[:1] or "?" for role, _ in repair[2])

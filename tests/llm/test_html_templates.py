@@ -94,7 +94,8 @@ def test_no_part_of_an_article_is_lost_with_or_without_a_template(spark):
         '<article><h2 id="market-share">{0}</h2><p>{1}<h2 id=cookies>{2}</h2>'
         '<section id="related-work"><p>{3}</section></article>',
         '<article><h1>{0}</h1><p>{1}<ins class="ad">Buy <ins>it</ins> now</ins><p><span '
-        'class="cookie-notice">We use cookies</span>{2}<div class=ad-slot>{0}</div><p>{3}</article>',
+        'class="cookie-notice">We use cookies</span>{2}'
+        '<div class=ad-slot>{0}</div><p>{3}</article>',
     ]
     chance, rows, expected = random.Random(0), [], []
     for (number, layout), has_host in product(enumerate(layouts), [False, *[True] * 10]):

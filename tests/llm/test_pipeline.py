@@ -19,7 +19,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = {n: prose(chance, chance.randint(60, 3000)) for n in range(150)}
     junk = set(range(0, 150, 3))
     texts |= {n: texts[n].replace(" ", "### ") for n in junk}
-    texts[1] = prose(chance, 100_000)
+    texts[1] = prose(chance, 3000)
     copy, quoting, near_copy = 200, 201, 202
     own_line = prose(chance, 300)
     texts |= {copy: texts[2], quoting: f"{own_line}\n{texts[4]}", near_copy: f"{texts[1]} ba"}
@@ -49,8 +49,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sum(values(packed, "n_tokens")) == sum(len(t.split()) for t in values(mixed, "text"))
 
 
-@pytest.mark.parametrize("rows", [[(1, None), (2, ""), (None, " ")], []])
-def test_a_corpus_without_words_packs_into_nothing(spark, tmp_path, rows):
+@pytest.mark.parametrize("rows", [[(1, None), (2, ""), (None, " "), (3, "la li " * 200_000)], []])
+def test_odd_and_empty_corpora_are_packed_whole(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     rows_of(spark, LABEL, []).write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("sequence_id IS NOT NULL")
+    assert set(values(packed, "doc_id")) == ({3} if rows else set())
+    assert sum(values(packed.where("copy = 0"), "n_tokens")) == (400_000 if rows else 0)
+
+
+def test_a_corpus_without_words_packs_into_nothing(spark, tmp_path):
+    wordless = documents(spark, [(1, None), (2, ""), (None, " ")])
+    wordless.write.parquet(f"{tmp_path}/documents.parquet")
+    rows_of(spark, LABEL, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert values(corpus_pipeline.run(spark, str(tmp_path)), "sequence_id") == []
