@@ -7,13 +7,12 @@ to the session's limit and all others are joined. Sums are whole numbers, so nei
 the partitioning changes a result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, groupby, permutations, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,10 @@ NONZEROS = 4
 # A context vector is stored as bytes, scaled to this length.
 UNIT = 127
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 1 << 18
 # A task adds up the sums of this many runs before it sends them on.
-_RUNS_AT_ONCE = 16
+_RUNS_AT_ONCE = 64
+_CODEC = pa.Codec("zstd", 1)
 _BASE = 0x9E3779B97F4A7C15
 
 # Tokens are runs of letters, of digits or of other marks. Bytes beyond ASCII count as letters.
@@ -112,19 +112,21 @@ def fit_word_vectors(docs: DataFrame, dimensions: int = 24, window: int = 2) ->
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in _tokens(batch["text"]))
-        each = (_context_sums(hashes, owners, dimensions, window) for hashes, owners, _ in runs)
-        for tokens, sums in map(_added, batched(each, _RUNS_AT_ONCE)):
+        for some in batched(runs, _RUNS_AT_ONCE):
+            tokens, sums = _context_sums(some, dimensions, window)
             # The tokens are sorted, so a slice is a stretch of them.
             numbers, firsts = np.unique((tokens >> 32) * slices >> 32, return_index=True)
             blocks = map(_packed, np.split(tokens, firsts)[1:], np.split(sums, firsts)[1:])
-            yield pa.record_batch({"slice": numbers, "block": pa.array(blocks, pa.binary())})
+            columns = [numbers, np.diff(firsts, append=len(tokens)), pa.array(blocks, pa.binary())]
+            yield pa.record_batch(columns, ["slice", "size", "block"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, blocks in groupby(rows, lambda row: row["slice"]):
+            parts = (_unpacked(row["block"], row["size"], dimensions) for row in blocks)
             total: list[_Sums] = []
-            for some in batched(blocks, _RUNS_AT_ONCE):
-                total = [_added([*total, *(_unpacked(row["block"]) for row in some)])]
+            for some in batched(parts, _RUNS_AT_ONCE):
+                total = [_added([*total, *some])]
             tokens, sums = total[0]
             lengths = np.maximum(np.linalg.norm(sums[:, 1:], axis=1, keepdims=True), 1)
             vectors = np.rint(UNIT * sums[:, 1:] / lengths).astype(np.int8)
@@ -132,48 +134,49 @@ def fit_word_vectors(docs: DataFrame, dimensions: int = 24, window: int = 2) ->
                 [tokens, sums[:, 0], _lists(vectors)], ["token", "count", "vector"]
             )
 
-    partial = docs.select("text").mapInArrow(gather, "slice long, block binary")
+    partial = docs.select("text").mapInArrow(gather, "slice long, size long, block binary")
     sliced = partial.repartition(partition_count(docs), "slice").sortWithinPartitions("slice")
     table = sliced.mapInArrow(merge, "token long, count long, vector array<byte>")
     return WordVectors(materialize(table), dimensions)
 
 
-def _context_sums(hashes: np.ndarray, owners: np.ndarray, dimensions: int, window: int) -> _Sums:
-    tokens, numbers = _distinct(hashes)
-    columns, signs = _index_vectors(hashes, dimensions)
-    rows, size = numbers[:, None] * dimensions, len(tokens) * dimensions
-    sums = np.zeros(size)
-    for gap in range(1, window + 1):
-        left, right = slice(None, -gap), slice(gap, None)
-        same_text = (owners[left] == owners[right])[:, None]
-        for word, neighbour in ((left, right), (right, left)):
-            cells = rows[word] + columns[neighbour]
-            sums += np.bincount(cells.ravel(), (signs[neighbour] * same_text).ravel(), size)
-    counted = np.column_stack([np.bincount(numbers), sums.reshape(-1, dimensions)])
-    return tokens, counted.astype(np.int32)
-
-
-def _added(parts: Iterable[_Sums]) -> _Sums:
-    parts = list(parts)
-    tokens = np.sort(_distinct(np.concatenate([tokens for tokens, _ in parts]))[0])
+def _context_sums(runs: Sequence[tuple], dimensions: int, window: int) -> _Sums:
+    tokens, all_numbers = _distinct(np.concatenate([hashes for hashes, *_ in runs]))
+    sums, width = np.zeros((len(tokens), 1 + dimensions), np.int32), 1 + dimensions
+    sums[:, 0] = np.bincount(all_numbers)
+    bounds = np.cumsum([len(hashes) for hashes, *_ in runs])
+    for (hashes, owners, _), numbers in zip(runs, np.split(all_numbers, bounds)):
+        columns, signs = _index_vectors(hashes, dimensions)
+        rows = numbers.astype(np.int64) * width + 1
+        for gap in range(1, window + 1):
+            left, right = slice(None, -gap), slice(gap, None)
+            same_text = owners[left] == owners[right]
+            for (word, other), one in product(permutations((left, right)), range(NONZEROS)):
+                cells = rows[word] + columns[one, other]
+                np.add.at(sums.ravel(), cells, signs[one, other] * same_text)
+    order = np.argsort(tokens)
+    return tokens[order], sums.take(order, 0)
+
+
+def _added(parts: Sequence[_Sums]) -> _Sums:
+    tokens, numbers = _distinct(np.concatenate([tokens for tokens, _ in parts]))
     total = np.zeros((len(tokens), parts[0][1].shape[1]), np.int64)
-    for some, sums in parts:
-        total[np.searchsorted(tokens, some)] += sums
+    for (_, sums), rows in zip(parts, np.split(numbers, np.cumsum([len(t) for t, _ in parts]))):
+        total[rows] += sums
     return tokens, total
 
 
 def _packed(tokens: np.ndarray, sums: np.ndarray) -> bytes:
-    """As Parquet, which stores columns of small numbers in a few bits each."""
-    columns, sink = [tokens, *sums.T], pa.BufferOutputStream()
-    table = pa.table(columns, [str(number) for number in range(len(columns))])
-    pq.write_table(table, sink, compression="zstd", use_dictionary=table.column_names[1:])
-    return sink.getvalue().to_pybytes()
+    """Nearly all sums fit one byte, so what they have beyond it is kept apart, as runs of 0."""
+    low = sums.astype(np.int8)
+    return _CODEC.compress(b"".join(map(np.ravel, (tokens, sums - low, low))), asbytes=True)
 
 
-def _unpacked(block: bytes) -> _Sums:
-    table = pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
-    tokens, *sums = (column.to_numpy() for column in table.columns)
-    return tokens, np.column_stack(sums)
+def _unpacked(block: bytes, size: int, dimensions: int) -> _Sums:
+    shape = (size, 1 + dimensions)
+    layout = np.dtype([("tokens", "i8", (size,)), ("high", "i4", shape), ("low", "i1", shape)])
+    (fields,) = np.frombuffer(_CODEC.decompress(block, layout.itemsize), layout)
+    return fields["tokens"], fields["high"] + fields["low"]
 
 
 def _pooled(
@@ -182,22 +185,21 @@ def _pooled(
     """The sums of a run's texts, and their ``rare`` tokens, whose context vectors are not known."""
     dimensions = vectors.shape[1]
 
-    def index_sums(tokens: np.ndarray, texts: np.ndarray, signed: bool) -> np.ndarray:
-        columns, signs = _index_vectors(tokens, dimensions)
-        cells = (texts[:, None] * dimensions + columns).ravel()
-        sums = np.bincount(cells, signs.ravel() if signed else None, n_texts * dimensions)
-        return sums.reshape(n_texts, -1).astype(np.int32)
-
     def bounds(texts: np.ndarray) -> np.ndarray:
         return np.searchsorted(texts, np.arange(n_texts + 1))
 
-    tokens, numbers = _distinct(hashes)
-    texts, used = np.divmod(_distinct(owners * len(tokens) + numbers)[0], max(len(tokens), 1))
-    own = np.hstack([index_sums(hashes, owners, True), index_sums(tokens[used], texts, False)])
+    tokens, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+    pairs, times = np.unique((owners << 32) | numbers, return_counts=True)
+    texts, used = pairs >> 32, pairs & 0xFFFFFFFF
+    columns, signs = _index_vectors(tokens[used], dimensions)
+    cells, size = (texts * dimensions + columns).ravel(), n_texts * dimensions
+    sums = [np.bincount(cells, weights, size) for weights in ((signs * times).ravel(), None)]
+    own = np.hstack([total.reshape(n_texts, -1) for total in sums]).astype(np.int32)
+
     places = np.searchsorted(known, tokens)
     is_known = (np.searchsorted(known, tokens, "right") > places)[numbers]
     of_texts = np.split(places[numbers[is_known]], bounds(owners[is_known])[1:-1])
-    around = np.array([vectors.take(rows, 0).sum(0, np.int64) for rows in of_texts])
+    around = np.array([np.ones(len(rows)) @ vectors.take(rows, 0) for rows in of_texts], np.int64)
     rare = pa.ListArray.from_arrays(bounds(owners[~is_known]), tokens[numbers[~is_known]])
     fields = [np.diff(bounds(owners)), _lists(own), _lists(around), rare]
     return pa.StructArray.from_arrays(fields, ["n", "own", "around", "rare"])
@@ -206,7 +208,7 @@ def _pooled(
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values as signed numbers, and the place of each value among them."""
     encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
@@ -246,6 +248,6 @@ def _stirred(values: np.ndarray) -> np.ndarray:
 
 
 def _index_vectors(hashes: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and signs of each token's ones, each taken from 16 bits of its hash."""
-    draws = hashes.view("<u2").reshape(-1, NONZEROS)
-    return ((draws >> 1) % dimensions).astype(np.int64), (draws & 1).astype(np.int64) * 2 - 1
+    """The columns and signs of the tokens' ones, a row for each 16 bits of their hashes."""
+    draws = hashes.view("<u2").reshape(-1, NONZEROS).T.astype(np.int32, order="C")
+    return (draws >> 1) * dimensions >> 15, (draws & 1) * 2 - 1

@@ -19,7 +19,7 @@ LABEL = {"doc_id": "bigint", "quality": "int"}
 
 def index_vector(word: str) -> tuple[np.ndarray, np.ndarray]:
     """The word's signed ones, and their magnitudes."""
-    (columns,), (signs,) = _index_vectors(_hash_tokens([word.encode()])[0], 24)
+    columns, signs = map(np.ravel, _index_vectors(_hash_tokens([word.encode()])[0], 24))
     return np.bincount(columns, signs, 24), np.bincount(columns, minlength=24)
 
 
