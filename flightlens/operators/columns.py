@@ -1,5 +1,6 @@
 """Projections and aggregations whose columns are given as named SQL expressions."""
 
+import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from flightlens.schemas import Layout
 
+# Observed figures travel as an event, which a busy driver may drop. They are then computed afresh.
+_OBSERVATION_SECONDS = 120
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns in one projection. Every expression sees the old values."""
@@ -35,6 +39,11 @@ def observed(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Callable[[]
     columns = [F.expr(sql).alias(name) for name, sql in figures.items()]
 
     def gathered() -> dict:
+        arrived, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+        while not arrived.isCompleted():
+            if time.monotonic() > deadline:
+                return rows.select(columns).first().asDict()
+            time.sleep(0.002)
         # Spark drops the observer from a plan that proves empty, and then has no row to hand over.
         with suppress(Py4JJavaError):
             if found := observation.get:

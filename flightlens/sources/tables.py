@@ -134,10 +134,10 @@ class Table:
         return {day or NO_DAY for (day,) in days.collect()}
 
     def superseded(self) -> list[str]:
-        """Folders of committed changes that nothing current lies in, whichever run made them."""
-        in_use = self._in_use()
-        changes = (f"{self._folder.path}/{name}" for name, _ in self._folder.find(f"*/{_MARKER}"))
-        return [change for change in changes if change not in in_use]
+        """Folders of earlier changes that nothing current lies in, whichever run made them."""
+        (last, _), in_use = self._last_commit(), self._in_use()
+        earlier = (f"{self._folder.path}/{name}" for name in self._changes() if name < (last or ""))
+        return [change for change in earlier if change not in in_use]
 
     def _in_use(self) -> set[str]:
         """The paths that hold current rows or the current marker."""
