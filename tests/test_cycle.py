@@ -7,8 +7,8 @@ import pytest
 from flightlens.plans.reporting import FailedStepError
 from flightlens.plans.serving import Views
 from flightlens.schemas import DEFERRED_POLLS, PREDICTIONS
+from flightlens.sources import scratch
 from flightlens.sources.inputs import Inputs
-from flightlens.sources.scratch import scratch_folder
 from flightlens.streaming import cycle, logbook
 from flightlens.streaming.runner import Pace
 from tests.building import arrow_table, at, board_poll, frame, land, poll, status_poll, values
@@ -125,13 +125,14 @@ def test_a_late_forecast_makes_only_its_own_hub_and_hours_due(spark, run, wareho
 
 
 def test_the_log_the_health_report_and_storage_over_several_cycles(
-    spark, run, warehouse, monkeypatch
+    spark, run, warehouse, tmp_path, monkeypatch
 ):
     def failed_board(poll_id: int, fetched: str) -> dict:
         return poll(poll_id, "{", fetched, feed="board_polls")
 
-    scratch, views = Path(scratch_folder(spark).removeprefix("file:")).parent, Views(warehouse)
-    before = set(scratch.iterdir())
+    views, own_setting = Views(warehouse), "spark.flightlens.test.scratch"
+    spark.conf.set(own_setting, f"{tmp_path}/scratch")
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", own_setting)
     with monkeypatch.context() as patched:
         patched.setattr(logbook, "log_boards", broken)
         run(*[board(1, "2026-03-04 23:00")] * 2, status(1, "09:00", "EnRoute", 40))
@@ -152,5 +153,5 @@ def test_the_log_the_health_report_and_storage_over_several_cycles(
     ]
     flight = views.flight("X1 1", at("12:00"))
     assert values(flight, "op_status", "latest_status.op_status") == [("EnRoute", "Landed")]
-    assert set(scratch.iterdir()) == before
+    assert not list((tmp_path / "scratch").iterdir())
     assert not list(Path(warehouse.root).glob("live_features/*-cycle0"))
