@@ -140,15 +140,16 @@ def _candidates(
     # Nearly every task meets every frequent phrase, so proposals travel as whole columns per slice.
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_distinct_phrases(shard, shared.value) for shard in _shards(batches, limits))
-        for table in _thinned(chain.from_iterable(found), limits):
-            sliced = table.append_column("slice", [table["bucket"].to_numpy() % slices])
-            lists = [(name, "list") for name in _PROPOSAL]
-            yield from sliced.group_by("slice", use_threads=False).aggregate(lists).to_batches()
+        for batch in _thinned(chain.from_iterable(found), limits):
+            numbers = batch["bucket"].to_numpy() % slices
+            used, sizes = np.unique(numbers, return_counts=True)
+            offsets, in_order = np.cumsum([0, *sizes]), batch.take(np.argsort(numbers))
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in in_order.columns]
+            yield pa.record_batch([used, *lists], ["slice", *_PROPOSAL])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = (pa.record_batch([c.flatten() for c in b.columns[1:]], _PROPOSAL) for b in batches)
-        for table in _thinned(flat, limits):
-            yield from table.to_batches()
+        return _thinned(flat, limits)
 
     packed = "slice long, langs array<binary>, phrases array<binary>, buckets array<long>"
     phrases = materialize(
@@ -197,33 +198,39 @@ def _distinct_phrases(shard: _Shard, sieve: _Sieve) -> Iterator[pa.RecordBatch]:
     for last, (starts, buckets) in enumerate(sieve.occurrences(shard, sieve.depth)):
         encoded = pc.dictionary_encode(numbers[starts] * len(vocabulary) + symbols[starts + last])
         numbers[starts] = encoded.indices.to_numpy()
-        examples = np.empty(len(encoded.dictionary), np.int64)
-        examples[numbers[starts]] = np.arange(len(starts))
+        examples = _examples(encoded)
         at = starts[examples]
         words = (vocabulary.take(symbols[at + offset]) for offset in range(last + 1))
         phrases = pc.binary_join_element_wise(*words, b" ")
         yield pa.record_batch([shard.langs.take(owners[at]), phrases, buckets[examples]], _PROPOSAL)
 
 
-def _thinned(batches: Iterator[pa.RecordBatch], limits: CountingLimits) -> Iterator[pa.Table]:
-    """The rows without those repeats that can be found in the memory of one trie."""
+def _thinned(batches: Iterator[pa.RecordBatch], limits: CountingLimits) -> Iterator[pa.RecordBatch]:
+    """The proposals without those repeats that can be found in half the memory of one trie."""
 
-    def distinct() -> pa.Table:
-        return pa.Table.from_batches(held).group_by(_PROPOSAL, use_threads=False).aggregate([])
+    def distinct() -> pa.RecordBatch:
+        rows = pa.concat_batches(held)
+        keys = pc.binary_join_element_wise(rows["phrase"], rows["lang"], b"\n")
+        return rows.take(_examples(keys.dictionary_encode()))
 
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         held.append(batch)
-        if sum(some.nbytes for some in held) > limits.trie_bytes:
-            table = distinct()
-            held = table.to_batches()
-            if 2 * table.nbytes > limits.trie_bytes:
-                yield table
-                held = []
+        if 2 * sum(some.nbytes for some in held) > limits.trie_bytes:
+            held = [distinct()]
+            if 3 * held[0].nbytes > limits.trie_bytes:
+                yield held.pop()
     if held:
         yield distinct()
 
 
+def _examples(encoded: pa.DictionaryArray) -> np.ndarray:
+    """One place at which each distinct value stands."""
+    places = np.empty(len(encoded.dictionary), np.int64)
+    places[encoded.indices.to_numpy()] = np.arange(len(encoded))
+    return places
+
+
 def _pickled_trie(block: pa.Table) -> pa.Table:
     built = DoubleArrayTrie.of(block["path"].combine_chunks()), block["position"].to_numpy()
     return pa.table({"block": block["block"][:1], "trie": [pickle.dumps(built)]})
