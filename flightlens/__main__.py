@@ -12,6 +12,7 @@ from flightlens.models.training import Method
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
 from flightlens.plans.deployment import current_models, deploy_trees, explain_published, rescore
+from flightlens.plans.layout import rebucket
 from flightlens.plans.learning import retrain
 from flightlens.plans.older_feeds import load_older_feeds
 from flightlens.plans.requests import answer_from_warehouse, stored_answers
@@ -30,6 +31,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _FOLDERS = {"--data": "folder with the input tables", "--warehouse": "folder of the stored tables"}
 _OUT = "new folder for the result; else its first rows print"
+_BUCKETS = "buckets a day for features, predictions and status, or 0 for none"
 
 STREAMS = {
     "features": windows.keep_live_features,
@@ -65,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--no-clean", action="store_true", help="skip the cleaned training table")
     options.add_argument("--flight-files", help="read flights from this tree of Parquet files")
     options.add_argument("--weather-files", help="read weather from this CSV file or folder")
+    options.add_argument("--buckets", type=int, help=_BUCKETS)
+
+    command("rebucket", _rebucket, ["--warehouse"]).add_argument("buckets", type=int, help=_BUCKETS)
 
     options = command("load", _load)
     options.add_argument("--flight-files", help="take the load from this tree of Parquet files")
@@ -107,8 +112,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build features, training tables, predictions and snapshots from the history."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, buckets=args.buckets)
     bootstrap(warehouse, args.data, not args.no_clean, args.flight_files, args.weather_files)
+    if args.buckets is not None:
+        rebucket(warehouse, args.buckets)
+
+
+def _rebucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the tables that are joined most into buckets, so that their joins need no shuffle."""
+    rebucket(Warehouse(spark, args.warehouse), args.buckets)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

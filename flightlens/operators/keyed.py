@@ -1,12 +1,14 @@
 """Joins, deduplication and merges by key that stay balanced when one key is very frequent."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.columns import derive, summarize
 
+LookUp = Callable[..., DataFrame]
+
 NEWEST_POLL = "fetched_at DESC, poll_id DESC"
 _LARGEST_PUSHED_LIMIT = 1000
 
@@ -26,6 +28,24 @@ def look_up(rows: DataFrame, table: DataFrame, /, *shared: str, **computed: str)
     return _join(rows, table, {name: name for name in shared} | computed, "left")
 
 
+def look_up_in_buckets(
+    bucket_key: Sequence[str], rows: DataFrame, table: DataFrame, /, *shared: str, **computed: str
+) -> DataFrame:
+    """``look_up`` in a table that is bucketed by some of the keys, without shuffling the table.
+
+    Rows that are bucketed alike are not shuffled either. A bucket cannot be split, so the rows must
+    have no hot ``bucket_key``. Null matches nothing in that key, and null in the others.
+    """
+
+    def matches(name: str, ours: str, theirs: str) -> str:
+        if name in bucket_key:
+            return f"({ours}) = {theirs}"
+        # Spark would shuffle on any further equality, but tests a range on the joined rows.
+        return f"(array({ours}) <= array({theirs}) AND array({ours}) >= array({theirs}))"
+
+    return _join(rows, table, {name: name for name in shared} | computed, "left", matches)
+
+
 def with_keys_of(rows: DataFrame, wanted: DataFrame, /, *keys: str) -> DataFrame:
     """The rows whose key has no null and occurs among the wanted rows. Either side may be hot."""
     distinct = wanted.select(*keys).dropna().distinct()
@@ -117,8 +137,14 @@ def keep_newer_polls(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return newest_poll_rows(stack(stored, batch), f"{NEWEST_POLL}, _incoming DESC")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: dict[str, str],
+    how: str,
+    matches: Callable[[str, str, str], str] = lambda name, ours, theirs: f"({ours}) <=> {theirs}",
+) -> DataFrame:
     hidden = {name: f"_key_{name}" for name in keys}
-    condition = " AND ".join(f"({sql}) <=> {hidden[name]}" for name, sql in keys.items())
+    condition = " AND ".join(matches(name, sql, hidden[name]) for name, sql in keys.items())
     joined = rows.join(table.withColumnsRenamed(hidden), F.expr(condition), how)
     return joined.drop(*hidden.values())

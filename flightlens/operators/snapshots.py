@@ -13,7 +13,7 @@ from flightlens.functions.delays import (
 )
 from flightlens.functions.times import HUB_ZONE, local_date
 from flightlens.operators.columns import conform, derive, project, with_absent_as_null
-from flightlens.operators.keyed import first_per_key, fold_versions, stack, upsert
+from flightlens.operators.keyed import LookUp, first_per_key, fold_versions, look_up, stack, upsert
 from flightlens.operators.labels import label_flights
 from flightlens.operators.status import with_live_status
 from flightlens.schemas import STORED_SNAPSHOT
@@ -67,10 +67,15 @@ def snapshot_rows(flights: DataFrame, updated_at: str, zone: str = HUB_ZONE) ->
     return conform(dated, STORED_SNAPSHOT)
 
 
-def flight_snapshots(flights: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Snapshots of labelled flights as of now. Where keys repeat, the last loaded counts."""
+def flight_snapshots(
+    flights: DataFrame, status: DataFrame | None = None, join_status: LookUp = look_up
+) -> DataFrame:
+    """Snapshots of labelled flights as of now. Where keys repeat, the last loaded counts.
+
+    Repeats go first, so ``join_status`` meets no hot key.
+    """
     last = first_per_key(flights.where(IDENTIFIED), SNAPSHOT_KEY, "flight_id DESC")
-    rows = last if status is None else with_live_status(last, status)
+    rows = last if status is None else with_live_status(last, status, join_status)
     return snapshot_rows(rows, "current_timestamp()")
 
 

@@ -9,7 +9,7 @@ from flightlens.functions import text
 from flightlens.functions.delays import is_completed
 from flightlens.functions.times import HOUR, MINUTE, floored, instant, shifted, utc_date
 from flightlens.operators.columns import conform, derive, project, summarize
-from flightlens.operators.keyed import NEWEST_POLL, first_per_key, look_up
+from flightlens.operators.keyed import NEWEST_POLL, LookUp, first_per_key, look_up
 from flightlens.operators.series import number_rows
 from flightlens.schemas import FLIGHT_STATUS
 from flightlens.sources.scratch import materialize
@@ -51,13 +51,13 @@ def newest_status(*answers: DataFrame) -> DataFrame:
     return first_per_key(reduce(DataFrame.unionByName, answers), STATUS_KEY, NEWEST_POLL)
 
 
-def with_live_status(flights: DataFrame, status: DataFrame) -> DataFrame:
+def with_live_status(flights: DataFrame, status: DataFrame, join: LookUp = look_up) -> DataFrame:
     """Add the status filed under the flight's number and the UTC date of its hub-side schedule.
 
     An arrival that left the day before is filed under that day, and so finds none.
     """
     values = status.drop("poll_id", "fetched_at")
-    return look_up(flights, values, "number_raw", flight_date=utc_date("sched_utc"))
+    return join(flights, values, "number_raw", flight_date=utc_date("sched_utc"))
 
 
 def open_flights(flights: DataFrame, status: DataFrame) -> DataFrame:

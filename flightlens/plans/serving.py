@@ -47,7 +47,8 @@ class Views:
         """Each flight with its delay, weather, status and prediction."""
         status = real_answers(self._read(self.warehouse.status))
         ends = board.far_ends(self._windows()) if self.live else self._read(self.warehouse.far_ends)
-        return board.flight_board(self._predicted(), ends, status)
+        join = self.warehouse.status.joiner()
+        return board.flight_board(self._predicted(), ends, status, join_status=join)
 
     def recent_flights(self, limit: int = 200) -> DataFrame:
         """Each hub's latest flights."""

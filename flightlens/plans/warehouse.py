@@ -15,6 +15,7 @@ from flightlens.operators.columns import derive
 from flightlens.operators.history import FILLED_HISTORY
 from flightlens.operators.keyed import look_up
 from flightlens.sources.scratch import scratch_folder
+from flightlens.sources.status import STATUS_KEY
 from flightlens.sources.tables import Day, Table, joint_run
 
 
@@ -25,8 +26,9 @@ class FeatureTable(Table):
     So a table that is kept by loads stores those values once per hub, and reading fills them in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, run: str, baselines: Table):
-        super().__init__(spark, path, day=utc_date("sched_utc"), run=run, indexed="number_raw")
+    def __init__(self, spark: SparkSession, path: str, run: str, baselines: Table, **options):
+        day = utc_date("sched_utc")
+        super().__init__(spark, path, day=day, run=run, indexed="number_raw", **options)
         self._baselines = baselines
 
     def is_kept_by_loads(self) -> bool:
@@ -48,11 +50,19 @@ class FeatureTable(Table):
 
 
 class Warehouse:
-    """Names every stored table. Those with a ``day`` are read and merged day by day."""
+    """Names every stored table. Those with a ``day`` are read and merged day by day.
 
-    def __init__(self, spark: SparkSession, root: str, run: str = "batch"):
+    With ``buckets``, features, predictions and status get that many buckets a day when they are
+    first written or replaced. They keep them in later runs, which need not name the number again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, run: str = "batch", buckets: int | None = None
+    ):
         self.spark = spark
         self.root = str(root)
+        self._run = run
+        self._buckets = buckets
 
         def table(
             name: str, layout: schemas.Layout | None = None, day: str | None = None, *key, **options
@@ -61,6 +71,8 @@ class Warehouse:
 
         by_number = partial(table, indexed="number_raw")
         scheduled, flight = utc_date("sched_utc"), ("number_raw", "sched_utc")
+        by_id = {"bucket_key": ("flight_id",), "buckets": buckets}
+        by_request = {"bucket_key": STATUS_KEY, "buckets": buckets}
 
         # What lets a load of flights update the features, and what each load has changed.
         self.route_totals = table("route_totals", schemas.ROUTE_TOTALS)
@@ -78,10 +90,12 @@ class Warehouse:
         self.flights = by_number("flights", day=utc_date("coalesce(dep_sched_utc, arr_sched_utc)"))
         self.far_ends = table("far_ends", schemas.FAR_ENDS, scheduled)
         self.base_features = table("base_features")
-        self.features = FeatureTable(spark, f"{self.root}/features", run, self.hub_baselines)
+        self.features = FeatureTable(
+            spark, f"{self.root}/features", run, self.hub_baselines, **by_id
+        )
         self.training = table("training")
         self.clean_training = table("clean_training")
-        self.predictions = by_number("predictions", schemas.PREDICTIONS, scheduled)
+        self.predictions = by_number("predictions", schemas.PREDICTIONS, scheduled, **by_id)
         self.published_models = table("published_models", {"folder": "string"})
 
         # One window per hub, replaced hub by hub.
@@ -93,7 +107,7 @@ class Warehouse:
 
         # State that accumulates.
         self.status = by_number(
-            "flight_status", schemas.FLIGHT_STATUS, "flight_date", "number_raw", "flight_date"
+            "flight_status", schemas.FLIGHT_STATUS, "flight_date", *STATUS_KEY, **by_request
         )
         self.snapshots = by_number("snapshots", schemas.STORED_SNAPSHOT, "flight_date", *flight)
         self.delay_trend = table("delay_trend", schemas.DELAY_TREND, "flight_date")
@@ -149,7 +163,11 @@ class Warehouse:
 
     def for_run(self, run: str) -> Warehouse:
         """The same tables, with this run's name on the changes made through them."""
-        return Warehouse(self.spark, self.root, run)
+        return Warehouse(self.spark, self.root, run, self._buckets)
+
+    def with_buckets(self, buckets: int) -> Warehouse:
+        """The same tables, to be written whole with this many buckets."""
+        return Warehouse(self.spark, self.root, self._run, buckets)
 
     @contextmanager
     def all_or_nothing(self) -> Iterator[Warehouse]:

@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.concurrency import side_by_side
 from flightlens.operators import board, dashboard, quality, statistics, weather
 from flightlens.operators.columns import project
 from flightlens.operators.snapshots import BOARD_COLUMNS, flight_snapshots, window_snapshots
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
-from flightlens.plans.predictions import merge_snapshots
+from flightlens.plans.predictions import merge_snapshots, store_predictions
+from flightlens.plans.serving import Views
+from flightlens.plans.status import update_status
 from flightlens.plans.warehouse import Warehouse
 from flightlens.schemas import SNAPSHOT
 from flightlens.sources.board import live_board
@@ -61,6 +64,28 @@ def flight_board(spark: SparkSession, data_dir: str, day: date | None = None) ->
     return board.flight_board(data.predicted, board.far_ends(data.labelled), data.status, day)
 
 
+def stored_flight_board(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """The enriched board, served from stored tables whose buckets spare their joins a shuffle.
+
+    Without flights no features are stored, and the board is empty.
+    """
+    data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark).with_buckets(buckets)
+
+    def store_scored_features() -> None:
+        if warehouse.features.replace(data.features):
+            store_predictions(warehouse, warehouse.features.read(), data.models)
+
+    side_by_side(
+        spark,
+        store_scored_features,
+        lambda: update_status(warehouse, data.inputs.read("status_polls")),
+        lambda: warehouse.far_ends.replace(board.far_ends(data.labelled)),
+    )
+    if not warehouse.features.exists():
+        return flight_board(spark, data_dir)
+    return Views(warehouse).flight_board()
+
+
 def recent_flights(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """Each hub's latest flights."""
     return board.recent_flights(Analysis(spark, data_dir).labelled, limit)

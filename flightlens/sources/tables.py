@@ -10,6 +10,9 @@ change therefore goes to a new numbered folder, which counts once a marker file
 The marker names the folders that then hold each day, so a reader opens the last marker and the days
 that it wants, and a merge rewrites only the days that its batch touches. ``retention`` frees what a
 long-running job has replaced. A table has one writer at a time.
+
+The folder of a change whose days are divided into buckets names their number, as in
+``00000003-update.64-cycle8``.
 """
 
 import json
@@ -18,6 +21,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.operators.columns import conform, derive, observed
-from flightlens.operators.keyed import split_by_keys
+from flightlens.operators.keyed import LookUp, look_up, look_up_in_buckets, split_by_keys
 from flightlens.schemas import Layout, ddl
+from flightlens.sources.buckets import Buckets
 from flightlens.sources.folders import Folder, glob_escaped
 from flightlens.sources.retention import note_change
 
@@ -57,6 +62,11 @@ class Table:
     that ``key`` lets a merge pass the rows that it does not change straight through. ``run`` names
     the run in the folders that it writes. Files are sorted by the text column ``indexed`` and carry
     Bloom filters of it, so that a read of some of its values skips the rest.
+
+    Each day of a table with a ``bucket_key`` may be divided into buckets, so that joins on that key
+    need not shuffle it. A unique key keeps the buckets even. ``buckets`` is their number, or 0 for
+    none, from the next write of the whole table on. Without it, and in all writes of a part, the
+    table keeps the number that it has.
     """
 
     def __init__(
@@ -68,7 +78,11 @@ class Table:
         key: Sequence[str] = (),
         run: str = "batch",
         indexed: str | None = None,
+        bucket_key: Sequence[str] = (),
+        buckets: int | None = None,
     ):
+        if buckets and (buckets < 0 or not bucket_key):
+            raise ValueError("buckets need a key and a positive number")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._layout = layout
@@ -77,6 +91,8 @@ class Table:
         self._key = key
         self._run = run
         self._indexed = indexed
+        self._bucket_key = bucket_key
+        self._new_bucket_count = buckets
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -90,6 +106,15 @@ class Table:
         change, _ = self._last_commit()
         return change and _run_of(change)
 
+    def bucket_count(self) -> int:
+        """Into how many buckets each day is divided, or 0."""
+        change, _ = self._last_commit() if self._bucket_key else (None, None)
+        return _bucket_count_of(change) if change else 0
+
+    def joiner(self) -> LookUp:
+        """The cheapest way to look up this table's rows for others that have no hot key."""
+        return partial(look_up_in_buckets, self._bucket_key) if self.bucket_count() else look_up
+
     def read(
         self, days: Collection[Day] | None = None, wanted: Collection[str] | None = None
     ) -> DataFrame:
@@ -159,7 +184,25 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(glob_escaped(f"{self._folder.path}/{name}") for name in folders))
+        # Unlike a scan of buckets, this one fails if a folder is missing.
+        rows = reader.parquet(*(glob_escaped(f"{self._folder.path}/{name}") for name in folders))
+        if buckets := self._buckets_of(*folders):
+            return buckets.scan(self._spark, rows.schema, self._folder.qualified(), folders)
+        return rows
+
+    def _buckets_of(self, *folders: str) -> Buckets | None:
+        """The buckets that all the folders have, if there are any."""
+        count, *others = set(map(_bucket_count_of, folders))
+        shared = count and self._bucket_key and not others
+        return Buckets(self._bucket_key, count) if shared else None
+
+    def _next_change(self, mode: str) -> str:
+        taken = [int(name.partition("-")[0]) for name in self._changes()]
+        count = self._new_bucket_count
+        if count is None or (mode != "replace" and self.exists()):
+            count = self.bucket_count()
+        kind = f"{mode}.{count}" if count else mode
+        return f"{max(taken, default=0) + 1:08d}-{kind}-{self._run}"
 
     def _changes(self) -> list[str]:
         return [name for (name,) in self._folder.find("[0-9]*-*")]
@@ -187,12 +230,11 @@ class Table:
         carried: DataFrame | None = None,
         cleared: Collection[str] = (),
     ) -> int:
-        taken = [int(name.partition("-")[0]) for name in self._changes()]
-        change = f"{max(taken, default=0) + 1:08d}-{mode}-{self._run}"
+        change = self._next_change(mode)
         rows = conform(rows, self._layout) if self._layout else rows
         target, day_folders = self._folder.make(change), []
         try:
-            count = self._write_files(rows, carried, target.path)
+            count = self._write_files(rows, carried, target, self._buckets_of(change))
             if count or allow_empty:
                 day_folders = target.subfolders("_day=*")
                 parts = [posixpath.basename(f.path) for f in day_folders] if self._day else [""]
@@ -208,10 +250,17 @@ class Table:
             note_change(self._folder.path, [*day_folders, target], self._in_use)
         return count
 
-    def _write_files(self, rows: DataFrame, carried: DataFrame | None, path: str) -> int:
+    def _write_files(
+        self, rows: DataFrame, carried: DataFrame | None, target: Folder, buckets: Buckets | None
+    ) -> int:
         """``carried`` rows come from the table's own files, so they are grouped by day already."""
         placed, options = {"_day": self._day} if self._day else {}, {}
-        if placed:
+        if buckets:
+            # Carried rows are dealt out too, or every merge would add a file to each bucket.
+            rows, carried = rows if carried is None else rows.unionByName(carried), None
+            dealt = derive(rows, **placed, _bucket=buckets.number)
+            rows = dealt.hint("rebalance", *placed, "_bucket").drop("_bucket")
+        elif placed:
             # Spark merges small days into one task and splits large ones, so files stay few.
             rows = derive(rows, **placed).hint("rebalance", *placed)
         if carried is not None:
@@ -225,9 +274,17 @@ class Table:
                 "parquet.bloom.filter.adaptive.enabled": True,
                 _PAGE_ROWS_SETTING: self._spark.conf.get(_PAGE_ROWS_SETTING, _PAGE_ROWS),
             }
-        rows.write.options(**options).parquet(path, mode="append", partitionBy=list(placed))
+        writer = rows.write.options(**options).partitionBy(list(placed))
+        if buckets:
+            buckets.save(self._spark, writer, target.qualified(), self._indexed)
+        else:
+            writer.parquet(target.path, mode="append")
         return figures()["rows"]
 
 
 def _run_of(change: str) -> str:
     return change.split("-", 2)[2]
+
+
+def _bucket_count_of(change: str) -> int:
+    return int(change.split("-", 2)[1].partition(".")[2] or 0)
