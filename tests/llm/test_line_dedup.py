@@ -81,6 +81,14 @@ def test_runs_and_odd_rows(spark):
     assert_extras_kept(result)
 
 
+def test_a_run_of_thousands_of_lines_is_cut_as_one(spark):
+    run = "\n".join(f"line {number}" for number in range(2000))
+    texts = [f"first\n{run}", f"before\n{run}\nafter"]
+    result = dedup_lines(documents(spark, enumerate(texts)), report="cut")
+    whole = {"first_line": 1, "last_line": 2000, "source_doc_id": 0, "source_line": 1}
+    assert values(result, "text", "cut.runs") == [(texts[0], []), ("before\nafter", [whole])]
+
+
 def test_nothing_to_cut(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
     assert values(dedup_lines(documents(spark, [(1, "a\nb")])), "text") == ["a\nb"]
