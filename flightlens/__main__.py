@@ -16,6 +16,7 @@ from flightlens.plans.layout import rebucket
 from flightlens.plans.learning import retrain
 from flightlens.plans.older_feeds import load_older_feeds
 from flightlens.plans.requests import answer_from_warehouse, stored_answers
+from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.serving import SERVICE_VIEWS, VIEWS, Views
 from flightlens.plans.upkeep import apply_load
 from flightlens.plans.warehouse import Warehouse
@@ -81,8 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--metadata", required=True, help="JSON file with inputs and thresholds")
     options.add_argument("--groups", help="JSON file that names the group of each input")
 
+    options = command("score", _score)
+    options.add_argument("--changed", action="store_true", help="only what is out of date")
+
     command("explain", _explain, ["--warehouse"]).add_argument("--out", help=_OUT)
-    command("score", _score)
     command("answer", _answer).add_argument("--out", help=_OUT)
     command("older-feeds", _older_feeds).add_argument("--only", choices=("flights", "weather"))
 
@@ -149,7 +152,8 @@ def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rescore the stored features with the models in service."""
-    rescore(Warehouse(spark, args.warehouse), Inputs(spark, args.data))
+    job = refresh_predictions if args.changed else rescore
+    job(Warehouse(spark, args.warehouse), Inputs(spark, args.data))
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -42,7 +42,10 @@ class FeatureTable(Table):
     def read(
         self, days: Collection[Day] | None = None, wanted: Collection[str] | None = None
     ) -> DataFrame:
-        rows = super().read(days, wanted)
+        return self.filled(super().read(days, wanted))
+
+    def filled(self, rows: DataFrame) -> DataFrame:
+        """Unfilled rows of this table with the baselines in place of their missing history."""
         if not self.is_kept_by_loads():
             return rows
         with_baselines = look_up(rows, self._baselines.read(), "airport_iata")
@@ -82,6 +85,9 @@ class Warehouse:
         self.young_flights = table("young_flights", schemas.YOUNG_FLIGHTS, scheduled)
         self.feature_changes = table("feature_changes", schemas.FEATURE_CHANGES, "load_no")
 
+        # What lets a refresh of the predictions skip the days that are current.
+        self.scored_days = table("scored_days", schemas.SCORED_DAYS)
+
         # History, rebuilt by each batch run.
         self.airports = table("airports", schemas.INPUT_TABLES["airports"])
         self.weather = table("weather", schemas.STATION_WEATHER)

@@ -1,10 +1,12 @@
 """The deployed models at work: inputs, scores, causes, quality and what-if scenarios."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.concurrency import side_by_side
+from flightlens.functions.times import date_literal, utc_date
 from flightlens.models import drift, evaluation, inputs
 from flightlens.models.scoring import SCORES, score_flights, write_metadata
 from flightlens.operators import causes, replay, scenarios
@@ -12,6 +14,7 @@ from flightlens.operators.columns import project
 from flightlens.operators.features import operational_features
 from flightlens.operators.history import HISTORY, PREVIOUS_LEG
 from flightlens.operators.keyed import look_up
+from flightlens.operators.labels import SCHEDULE
 from flightlens.operators.requests import reject_completed, with_requested_flight
 from flightlens.operators.status import open_flights
 from flightlens.operators.weather import WEATHER_FLAGS, with_weather, with_weather_flags
@@ -22,6 +25,8 @@ from flightlens.plans.features import rebuild_features
 from flightlens.plans.predictions import store_predictions
 from flightlens.plans.reporting import require_success
 from flightlens.plans.requests import answer_prediction_requests, answer_scenario_requests
+from flightlens.plans.rescoring import refresh_predictions
+from flightlens.plans.upkeep import apply_load
 from flightlens.plans.warehouse import Warehouse
 from flightlens.sources.board import flatten_board
 from flightlens.sources.forecast import flatten_forecast
@@ -94,6 +99,21 @@ def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.predictions.read()
 
 
+def incremental_predictions(
+    spark: SparkSession, data_dir: str, late_day: date = date(2026, 3, 30)
+) -> DataFrame:
+    """The stored predictions after two loads, each followed by a refresh of what it changed.
+
+    The second load brings the flights of ``late_day``, and the first all others.
+    """
+    data, warehouse = Analysis(spark, data_dir), Warehouse.scratch(spark)
+    is_late = f"{utc_date(SCHEDULE)} <=> {date_literal(late_day)}"
+    for load in (data.flights.where(f"NOT ({is_late})"), data.flights.where(is_late)):
+        if apply_load(warehouse, load, data.flight_weather, data.daily)["added"]:
+            refresh_predictions(warehouse, data.inputs)
+    return warehouse.predictions.read().drop("predicted_at")
+
+
 def deploy_model_set(
     spark: SparkSession, data_dir: str, metadata_file: str | None = None
 ) -> DataFrame:

@@ -303,6 +303,8 @@ LOGGED_FEATURES = {
     **dict.fromkeys(("ans_traffic_tot_cnt", "ans_atfm_arrivals_cnt"), "bigint"),
 }
 YOUNG_FLIGHTS = {"flight_id": "bigint", "airport_iata": "string", **LOGGED_FEATURES}
+# The versions of what each day's predictions were made from, and of those predictions.
+SCORED_DAYS = dict.fromkeys(("day", "features", "models", "baselines", "predictions"), "string")
 FEATURE_CHANGES = {
     "load_no": "int",
     "flight_id": "bigint",

@@ -101,6 +101,10 @@ class Table:
         """The days that have rows."""
         return sorted(self._current() or ())
 
+    def versions(self) -> dict[str, str]:
+        """For each day that has rows, a text that changes whenever the day is written."""
+        return {day: " ".join(folders) for day, folders in (self._current() or {}).items()}
+
     def last_run(self) -> str | None:
         """The name of the run that changed the table last."""
         change, _ = self._last_commit()
@@ -259,7 +263,8 @@ class Table:
             # Carried rows are dealt out too, or every merge would add a file to each bucket.
             rows, carried = rows if carried is None else rows.unionByName(carried), None
             dealt = derive(rows, **placed, _bucket=buckets.number)
-            rows = dealt.hint("rebalance", *placed, "_bucket").drop("_bucket")
+            # The buckets divide a large day already, so each is written whole, as one file.
+            rows = dealt.repartition(*placed, "_bucket").drop("_bucket")
         elif placed:
             # Spark merges small days into one task and splits large ones, so files stay few.
             rows = derive(rows, **placed).hint("rebalance", *placed)

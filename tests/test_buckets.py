@@ -80,6 +80,13 @@ def test_every_kind_of_write_keeps_the_buckets(spark, tmp_path, no_broadcast):
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_a_bucket_is_one_file_even_above_the_advised_partition_size(spark, tmp_path):
+    table = Table(spark, str(tmp_path), day="day", bucket_key=["id"], buckets=4)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
+        assert table.replace(numbers(spark, 0, 2000).repartition(6)) == 2000
+    assert len(table.read().inputFiles()) == 3 * 4
+
+
 def test_a_missing_day_is_an_error(spark, tmp_path):
     table = Table(spark, str(tmp_path), day="day", bucket_key=["id"], buckets=2)
     table.replace(numbers(spark, 0, 9))
