@@ -23,6 +23,7 @@ from flightlens.llm.network import Network, fit_network
 from flightlens.llm.partitioning import lookup, spare_name
 from flightlens.llm.text import document_id, document_key
 from flightlens.llm.word_vectors import WordVectors, fit_word_vectors
+from flightlens.llm.worker_memory import releasing_memory
 from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
@@ -102,6 +103,7 @@ def _fit_in_a_task(examples: DataFrame, width: int, seed: int) -> Network:
         rows = np.concatenate(inputs).reshape(-1, width)
         return fit_network(rows, np.concatenate(labels), seed=seed)
 
+    @releasing_memory
     def send_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"network": [pickle.dumps(fit(batches))]})
 

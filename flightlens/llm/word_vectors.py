@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.partitioning import broadcast_limit, partition_count, slice_count
 from flightlens.llm.text import document_key
+from flightlens.llm.worker_memory import releasing_memory
 from flightlens.shipping import ship_library
 from flightlens.sources.scratch import materialize
 
@@ -70,8 +71,10 @@ class WordVectors:
         shared = docs.sparkSession.sparkContext.broadcast((frequent["token"].to_numpy(), vectors))
 
         @F.arrow_udf("n long, own array<int>, around array<long>, rare array<long>")
-        def summed(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_pooled(*run, *shared.value) for run in _tokens(texts)])
+        @releasing_memory
+        def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield pa.concat_arrays([_pooled(*run, *shared.value) for run in _tokens(texts)])
 
         sums = docs.select(document_key().alias("document"), summed("text").alias("sums"))
         # The number only links the rows of this stored table; no result depends on it.
@@ -110,6 +113,7 @@ def fit_word_vectors(docs: DataFrame, dimensions: int = 24, window: int = 2) ->
     ship_library()
     slices = slice_count(docs)
 
+    @releasing_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in _tokens(batch["text"]))
         for some in batched(runs, _RUNS_AT_ONCE):
@@ -120,6 +124,7 @@ def fit_word_vectors(docs: DataFrame, dimensions: int = 24, window: int = 2) ->
             columns = [numbers, np.diff(firsts, append=len(tokens)), pa.array(blocks, pa.binary())]
             yield pa.record_batch(columns, ["slice", "size", "block"])
 
+    @releasing_memory
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, blocks in groupby(rows, lambda row: row["slice"]):
