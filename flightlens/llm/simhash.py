@@ -103,6 +103,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, count: int) -
     steps = F.explode(F.lit(sorted(_ball(outer, cell_bits))))
     emitted = (
         fingerprints.distinct()
+        # Few bytes that grow into many rows, so their partitions must not be merged by size.
+        .repartition(partition_count(fingerprints))
         .select("fingerprint", steps.alias("step"))
         .select("fingerprint", _cell(cell_bits).bitwiseXOR(F.col("step")).alias("cell"))
         .repartition(partition_count(fingerprints), "cell")
