@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
 from flightlens.plans.analysis import Analysis
+from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.upkeep import apply_load
 from tests.building import settings, values
 from tests.comparing import assert_same_table, connect, stated
@@ -74,3 +75,12 @@ def test_a_load_never_shuffles_the_whole_rows_that_it_adds(spark, odd_dir, wareh
     assert carrying(shuffles, "flight_id", "wx_hub_wind_speed_10m") == 0
     stored, expected = warehouse.features.read(), stated(connect(odd_dir), "feature_table")
     assert_same_table(stored.toArrow(), expected.select(stored.columns))
+
+
+def test_refreshed_predictions_are_written_where_they_are_scored(
+    spark, tiny_dir, warehouse, shuffles
+):
+    data = Analysis(spark, tiny_dir)
+    count = warehouse.features.replace(data.features)
+    assert refresh_predictions(warehouse, data.inputs)["rows"] == count
+    assert carrying(shuffles, "p_delay_15") == 0
