@@ -9,6 +9,7 @@ from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.upkeep import apply_load
+from flightlens.queries.catalog import QUERIES
 from tests.building import settings, values
 from tests.comparing import assert_same_table, connect, stated
 
@@ -84,3 +85,10 @@ def test_refreshed_predictions_are_written_where_they_are_scored(
     count = warehouse.features.replace(data.features)
     assert refresh_predictions(warehouse, data.inputs)["rows"] == count
     assert carrying(shuffles, "p_delay_15") == 0
+
+
+def test_retraining_shuffles_the_flights_once(spark, tiny_dir, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        predictions = QUERIES["retrain_and_predict"](spark, tiny_dir)
+    assert carrying(shuffles, "flight_id") == 1
+    assert predictions.count() == Analysis(spark, tiny_dir).flights.count()
