@@ -10,6 +10,7 @@ from flightlens.plans.analysis import Analysis
 from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.upkeep import apply_load
 from flightlens.queries.catalog import QUERIES
+from flightlens.sources.tables import Table
 from tests.building import settings, values
 from tests.comparing import assert_same_table, connect, stated
 
@@ -92,3 +93,19 @@ def test_retraining_shuffles_the_flights_once(spark, tiny_dir, shuffles):
         predictions = QUERIES["retrain_and_predict"](spark, tiny_dir)
     assert carrying(shuffles, "flight_id") == 1
     assert predictions.count() == Analysis(spark, tiny_dir).flights.count()
+
+
+def test_grouped_rows_are_bucketed_where_they_lie(spark, tmp_path, as_if_long, monkeypatch):
+    found, save = [], DataFrameWriter.saveAsTable
+
+    def recorded(writer, *args, **options):
+        found.append(shuffled(writer._df))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recorded)
+    day = "make_date(2026, 3, int(id DIV 100) + 1) AS day"
+    table = Table(spark, str(tmp_path), day="day", bucket_key=["id"], buckets=4)
+    table.replace(spark.range(0, 300, 1, 2).selectExpr("id", day, "-id AS value"), grouped=True)
+    joined = table.joiner()(spark.range(300), table.read(), "id")
+    assert found == [[]] and carrying(shuffled(joined), "value") == 0
+    assert values(joined, "value") == [-n for n in range(300)]
