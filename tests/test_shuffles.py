@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flightlens.operators.features import base_features, full_features
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.upkeep import apply_load
 from flightlens.queries.catalog import QUERIES
+from flightlens.sources.scratch import materialize
 from flightlens.sources.tables import Table
 from tests.building import settings, values
 from tests.comparing import assert_same_table, connect, stated
@@ -109,3 +111,12 @@ def test_grouped_rows_are_bucketed_where_they_lie(spark, tmp_path, as_if_long, m
     joined = table.joiner()(spark.range(300), table.read(), "id")
     assert found == [[]] and carrying(shuffled(joined), "value") == 0
     assert values(joined, "value") == [-n for n in range(300)]
+
+
+def test_each_feature_pass_shuffles_the_flights_once(spark, odd_dir, shuffles):
+    data = Analysis(spark, odd_dir)
+    base = materialize(base_features(data.flights, data.flight_weather))
+    rows = full_features(base, data.daily)
+    assert carrying(shuffles, "flight_id") == carrying(shuffled(rows), "flight_id") == 1
+    expected = stated(connect(odd_dir), "feature_table")
+    assert_same_table(rows.toArrow(), expected.select(rows.columns))
