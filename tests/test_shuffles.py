@@ -14,7 +14,7 @@ from flightlens.queries.catalog import QUERIES
 from flightlens.sources.scratch import materialize
 from flightlens.sources.tables import Table
 from tests.building import settings, values
-from tests.comparing import assert_same_table, connect, stated
+from tests.comparing import assert_as_defined, assert_same_table, connect, stated
 
 
 @pytest.fixture
@@ -120,3 +120,9 @@ def test_each_feature_pass_shuffles_the_flights_once(spark, odd_dir, shuffles):
     assert carrying(shuffles, "flight_id") == carrying(shuffled(rows), "flight_id") == 1
     expected = stated(connect(odd_dir), "feature_table")
     assert_same_table(rows.toArrow(), expected.select(rows.columns))
+
+
+def test_the_feature_table_is_built_and_stored_in_one_shuffle(spark, odd_dir, shuffles):
+    rows = QUERIES["full_features"](spark, odd_dir)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 1
+    assert_as_defined(rows, odd_dir, "full_features")
