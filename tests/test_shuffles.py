@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flightlens.models import training
 from flightlens.operators.features import base_features, full_features
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
 from flightlens.plans.analysis import Analysis
@@ -126,3 +127,18 @@ def test_the_feature_table_is_built_and_stored_in_one_shuffle(spark, odd_dir, sh
     rows = QUERIES["full_features"](spark, odd_dir)
     assert carrying(shuffles + shuffled(rows), "flight_id") == 1
     assert_as_defined(rows, odd_dir, "full_features")
+
+
+def test_a_task_holds_a_bounded_number_of_training_vectors(spark, tiny_dir, monkeypatch):
+    sizes, keep = [], training.cached
+
+    def measured(vectors):
+        tasks = vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(values(tasks, "count"))
+        return keep(vectors)
+
+    monkeypatch.setattr(training, "cached", measured)
+    known = Analysis(spark, tiny_dir).training_features.where("y_delay_min IS NOT NULL")
+    with settings(spark, {training.TASK_ROWS_SETTING: "200"}):
+        training.TrainedModels.fit(known.coalesce(1), ["reg2_delay_ge5"])
+    assert sum(sizes) == known.count() > 1000 and max(sizes) < 260
