@@ -142,3 +142,9 @@ def test_a_task_holds_a_bounded_number_of_training_vectors(spark, tiny_dir, monk
     with settings(spark, {training.TASK_ROWS_SETTING: "200"}):
         training.TrainedModels.fit(known.coalesce(1), ["reg2_delay_ge5"])
     assert sum(sizes) == known.count() > 1000 and max(sizes) < 260
+
+
+def test_the_board_meets_its_far_ends_where_it_drops_its_repeats(spark, odd_dir, shuffles):
+    rows = QUERIES["flight_board"](spark, odd_dir)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 3
+    assert_as_defined(rows, odd_dir, "flight_board")
