@@ -148,3 +148,9 @@ def test_the_board_meets_its_far_ends_where_it_drops_its_repeats(spark, odd_dir,
     rows = QUERIES["flight_board"](spark, odd_dir)
     assert carrying(shuffles + shuffled(rows), "flight_id") == 3
     assert_as_defined(rows, odd_dir, "flight_board")
+
+
+def test_model_inputs_take_one_shuffle_of_the_flights(spark, odd_dir, shuffles):
+    rows = QUERIES["model_inputs"](spark, odd_dir)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 1
+    assert_as_defined(rows, odd_dir, "model_inputs")
