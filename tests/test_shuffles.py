@@ -154,3 +154,9 @@ def test_model_inputs_take_one_shuffle_of_the_flights(spark, odd_dir, shuffles):
     rows = QUERIES["model_inputs"](spark, odd_dir)
     assert carrying(shuffles + shuffled(rows), "flight_id") == 1
     assert_as_defined(rows, odd_dir, "model_inputs")
+
+
+def test_the_first_pass_is_stored_after_one_shuffle(spark, odd_dir, shuffles):
+    rows = QUERIES["base_features"](spark, odd_dir)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 1
+    assert_as_defined(rows, odd_dir, "base_features")
