@@ -160,3 +160,8 @@ def test_the_first_pass_is_stored_after_one_shuffle(spark, odd_dir, shuffles):
     rows = QUERIES["base_features"](spark, odd_dir)
     assert carrying(shuffles + shuffled(rows), "flight_id") == 1
     assert_as_defined(rows, odd_dir, "base_features")
+
+
+def test_a_sweep_shuffles_for_features_and_for_status(spark, odd_dir, shuffles):
+    rows = QUERIES["scenario_sweep"](spark, odd_dir)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 2
