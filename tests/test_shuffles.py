@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flightlens.models import training
+from flightlens.operators import keyed
 from flightlens.operators.features import base_features, full_features
+from flightlens.operators.keyed import replace_rows
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.rescoring import refresh_predictions
@@ -165,3 +167,30 @@ def test_the_first_pass_is_stored_after_one_shuffle(spark, odd_dir, shuffles):
 def test_a_sweep_shuffles_for_features_and_for_status(spark, odd_dir, shuffles):
     rows = QUERIES["scenario_sweep"](spark, odd_dir)
     assert carrying(shuffles + shuffled(rows), "flight_id") == 2
+
+
+def ten_days(spark, step: int, value: int, id_type: str = "bigint"):
+    """Every ``step``-th of 1,000 ids, of which one is null, in one partition per day."""
+    return spark.range(0, 1000, step, 10).selectExpr(
+        f"{id_type}(nullif(id, 0)) AS id",
+        "make_date(2026, 3, int(id DIV 100) + 1) AS day",
+        f"{value} AS value",
+    )
+
+
+def test_a_merge_does_not_scatter_the_rows_that_it_leaves_alone(spark, tmp_path, as_if_long):
+    table = Table(spark, str(tmp_path), day="day", key=["id"])
+    table.replace(ten_days(spark, 1, 0), grouped=True)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert table.merge(ten_days(spark, 50, 1), replace_rows) == 1000
+    assert len(table.read().inputFiles()) <= 2 * 10
+    assert sum(values(table.read(), "value")) == 20
+
+
+def test_a_merge_is_exact_when_its_sieve_is_full(spark, tmp_path, as_if_long, monkeypatch):
+    monkeypatch.setattr(keyed, "_SIEVE_POWER", 1)
+    table = Table(spark, str(tmp_path), day="day", key=["id"])
+    table.replace(ten_days(spark, 1, 0))
+    table.merge(ten_days(spark, 10, 1, "int"), replace_rows)
+    stored = table.read().selectExpr("coalesce(id, 0) AS id", "value")
+    assert values(stored, "value") == [int(n % 10 == 0) for n in range(1000)]
