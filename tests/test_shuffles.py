@@ -41,6 +41,19 @@ def shuffles(as_if_long, monkeypatch) -> list[set[str]]:
     return found
 
 
+@pytest.fixture
+def all_shuffles(shuffles, monkeypatch) -> list[set[str]]:
+    """``shuffles``, with those of bucketed writes."""
+    save = DataFrameWriter.saveAsTable
+
+    def recorded(writer, *args, **options):
+        shuffles.extend(shuffled(writer._df))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recorded)
+    return shuffles
+
+
 def shuffled(rows) -> list[set[str]]:
     """The columns of each shuffle in the plan of the rows."""
     plan = rows._jdf.queryExecution().executedPlan()
@@ -194,3 +207,27 @@ def test_a_merge_is_exact_when_its_sieve_is_full(spark, tmp_path, as_if_long, mo
     table.merge(ten_days(spark, 10, 1, "int"), replace_rows)
     stored = table.read().selectExpr("coalesce(id, 0) AS id", "value")
     assert values(stored, "value") == [int(n % 10 == 0) for n in range(1000)]
+
+
+def test_a_table_keeps_its_periods_until_its_next_change(spark, tmp_path, as_if_long):
+    flights = spark.range(2000).selectExpr("id AS flight_id", "timestamp_seconds(id) AS sched_utc")
+    periods = Periods.of(flights).for_storage(spark)
+    Table(spark, str(tmp_path)).replace(periods.deal(flights), periods=periods)
+    table, setting = Table(spark, str(tmp_path)), "spark.sql.requireAllClusterKeysForCoPartition"
+    with table.dealt() as (rows, found):
+        negated = periods.numbered(flights).selectExpr("* EXCEPT (sched_utc)", "-flight_id AS n")
+        joined = found.look_up(rows, negated, "flight_id")
+        assert found == periods and carrying(shuffled(joined), "sched_utc") == 0
+        assert values(joined, "n") == [-n for n in range(2000)]
+    assert spark.conf.get(setting) == "true" and table.read().columns == flights.columns
+    table.append(flights.limit(1))
+    with table.dealt() as (rows, found):
+        assert (found, rows.columns, rows.count()) == (None, flights.columns, 2001)
+
+
+def test_a_deployment_never_shuffles_stored_features(spark, odd_dir, all_shuffles):
+    rows = QUERIES["deploy_model_set"](spark, odd_dir)
+    assert carrying(all_shuffles, "flight_id", "call_sign") == 1
+    old = rows.selectExpr("flight_id", "old_minutes_ui AS minutes_ui", "old_ml_cause AS ml_cause")
+    expected = stated(connect(odd_dir), "batch_predictions")
+    assert_same_table(old.toArrow(), expected.select(old.columns))
