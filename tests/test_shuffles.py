@@ -7,10 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from flightlens.models import training
 from flightlens.operators import keyed
+from flightlens.operators.board import far_ends
 from flightlens.operators.features import base_features, full_features
 from flightlens.operators.keyed import replace_rows
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
+from flightlens.operators.snapshots import flight_snapshots
 from flightlens.plans.analysis import Analysis
+from flightlens.plans.bootstrap import bootstrap
+from flightlens.plans.reporting import require_success
 from flightlens.plans.rescoring import refresh_predictions
 from flightlens.plans.upkeep import apply_load
 from flightlens.queries.catalog import QUERIES
@@ -19,6 +23,8 @@ from flightlens.sources.tables import Table
 from tests.building import settings, values
 from tests.comparing import assert_as_defined, assert_same_table, connect, stated
 
+RUN_COLUMNS = "last_updated_utc, first_seen, last_seen"
+
 
 @pytest.fixture
 def as_if_long(spark, tiny_slices):
@@ -231,3 +237,29 @@ def test_a_deployment_never_shuffles_stored_features(spark, odd_dir, all_shuffle
     old = rows.selectExpr("flight_id", "old_minutes_ui AS minutes_ui", "old_ml_cause AS ml_cause")
     expected = stated(connect(odd_dir), "batch_predictions")
     assert_same_table(old.toArrow(), expected.select(old.columns))
+
+
+@pytest.mark.parametrize(("last", "kept"), [(False, range(6)), (True, range(2994, 3000))])
+def test_a_key_that_spans_periods_keeps_one_flight(spark, as_if_long, last, kept):
+    flights = spark.range(3000).selectExpr(
+        "id AS flight_id", "id % 2 AS number", "timestamp_seconds(nullif(id % 3, 0)) AS sched_utc"
+    )
+    periods = Periods.of(flights)
+    rows = periods.one_per_key(periods.deal(flights), flights, ["number", "sched_utc"], last)
+    assert carrying(shuffled(rows), "flight_id") == 1 and values(rows, "flight_id") == list(kept)
+
+
+def test_the_batch_job_shuffles_only_raw_flights_and_far_ends(
+    spark, odd_dir, warehouse, all_shuffles
+):
+    require_success(bootstrap(warehouse, odd_dir))
+    assert carrying(all_shuffles, "flight_id") == 2 and carrying(all_shuffles, "ml_cause") == 0
+    data, features = Analysis(spark, odd_dir), warehouse.features.read()
+    expected = stated(connect(odd_dir), "feature_table")
+    assert_same_table(features.toArrow(), expected.select(features.columns))
+    assert_as_defined(warehouse.training.read(), odd_dir, "training_table")
+    for table, rows, shown in (
+        (warehouse.far_ends, far_ends(data.labelled), ["* EXCEPT (far_listing)", "far_listing.*"]),
+        (warehouse.snapshots, flight_snapshots(data.predicted), [f"* EXCEPT ({RUN_COLUMNS})"]),
+    ):
+        assert_same_table(*(side.selectExpr(*shown).toArrow() for side in (table.read(), rows)))
