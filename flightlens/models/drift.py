@@ -10,7 +10,7 @@ from flightlens.functions.numbers import compiled_apart, double, round_even
 from flightlens.functions.text import text_array
 from flightlens.models.inputs import DEPLOYED, ModelMetadata, input_values
 from flightlens.operators.columns import derive, project, summarize
-from flightlens.operators.keyed import look_up
+from flightlens.operators.keyed import look_up, sieve
 from flightlens.operators.series import Series
 from flightlens.sources.scratch import materialize
 
@@ -31,8 +31,10 @@ def input_drift(
     values read 0, as they do for the models. ``ks_distance`` is the exact Kolmogorov-Smirnov one.
     """
     ours = project(live, "airport_iata", "flight_id", live=_numbers(live, metadata))
-    theirs = project(history, "flight_id", history=_numbers(history, metadata))
-    paired = materialize(look_up(ours.where("flight_id IS NOT NULL"), theirs, "flight_id"))
+    ours = materialize(ours.where("flight_id IS NOT NULL"))
+    seen, _ = sieve(history, ours, "flight_id")
+    theirs = project(seen, "flight_id", history=_numbers(history, metadata))
+    paired = materialize(look_up(ours, theirs, "flight_id"))
     pairs = paired.selectExpr(
         "airport_iata", "posexplode(arrays_zip(live, history)) AS (input_no, pair)"
     ).select(*_HUB_INPUT, "pair.*")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from flightlens.models import training
+from flightlens.models import drift, training
 from flightlens.operators import keyed
 from flightlens.operators.board import far_ends
 from flightlens.operators.features import base_features, full_features
@@ -263,3 +263,17 @@ def test_the_batch_job_shuffles_only_raw_flights_and_far_ends(
         (warehouse.snapshots, flight_snapshots(data.predicted), [f"* EXCEPT ({RUN_COLUMNS})"]),
     ):
         assert_same_table(*(side.selectExpr(*shown).toArrow() for side in (table.read(), rows)))
+
+
+def test_drift_shuffles_the_history_of_paired_flights_only(spark, tiny_dir, monkeypatch):
+    history, offered = Analysis(spark, tiny_dir).training_features, []
+
+    def recorded(rows, table, *keys):
+        offered.append(table)
+        return keyed.look_up(rows, table, *keys)
+
+    monkeypatch.setattr(drift, "look_up", recorded)
+    live = history.where("flight_id % 10 = 0")
+    figures = drift.input_drift(live, history)
+    assert offered[0].count() == live.count() > 0
+    assert set(values(figures, "n_differ")) == {0}
