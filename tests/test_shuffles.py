@@ -11,6 +11,7 @@ from flightlens.operators.board import far_ends
 from flightlens.operators.features import base_features, full_features
 from flightlens.operators.keyed import replace_rows
 from flightlens.operators.periods import PERIOD_ROWS_SETTING, Periods
+from flightlens.operators.sightings import with_stored_prediction
 from flightlens.operators.snapshots import flight_snapshots
 from flightlens.plans.analysis import Analysis
 from flightlens.plans.bootstrap import bootstrap
@@ -277,3 +278,17 @@ def test_drift_shuffles_the_history_of_paired_flights_only(spark, tiny_dir, monk
     figures = drift.input_drift(live, history)
     assert offered[0].count() == live.count() > 0
     assert set(values(figures, "n_differ")) == {0}
+
+
+def test_sighted_flights_pick_their_predictions_before_any_shuffle(spark, as_if_long):
+    predictions = spark.range(1000).selectExpr(
+        "id AS flight_id",
+        "string(nullif(id DIV 2, 0)) AS number_raw",
+        "timestamp_seconds(id DIV 2) AS sched_utc",
+        "id AS minutes_ui",
+    )
+    flights = materialize(predictions.where("flight_id IN (0, 10, 500)").drop("minutes_ui"))
+    rows = with_stored_prediction(flights, predictions, flights)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) .*LeftSemi", plan) == ["BroadcastHashJoin"]
+    assert values(rows, "minutes_ui") == [None, 11, 501]
