@@ -179,3 +179,18 @@ def test_a_write_gathers_its_figures_in_its_one_job(spark, tmp_path):
 
     none, figures = observed(spark.range(10).where("id * id = 2"), rows="count(*)", top="max(id)")
     assert none.distinct().collect() == [] and figures() == {"rows": 0, "top": None}
+
+
+def test_opening_many_days_takes_no_task_per_day(spark, tmp_path):
+    context, table = spark.sparkContext, Table(spark, str(tmp_path), LAYOUT, "day")
+    days, tracker = context.defaultParallelism + 40, context.statusTracker()
+    table.replace(spark.range(days).selectExpr("date_from_unix_date(int(id)) AS day"))
+    context.setJobGroup(str(tmp_path), "one read")
+    try:
+        rows = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == days
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
