@@ -292,3 +292,10 @@ def test_sighted_flights_pick_their_predictions_before_any_shuffle(spark, as_if_
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"(\w+Join) .*LeftSemi", plan) == ["BroadcastHashJoin"]
     assert values(rows, "minutes_ui") == [None, 11, 501]
+
+
+def test_snapshots_are_resolved_and_stored_where_they_are_scored(spark, odd_dir, shuffles):
+    rows = QUERIES["delay_snapshot"](spark, odd_dir).drop("last_updated_utc")
+    assert carrying(shuffles, "flight_id") == 1 and carrying(shuffles, "ml_cause") == 0
+    expected = stated(connect(odd_dir), "delay_snapshot")
+    assert_same_table(rows.toArrow(), expected.select(rows.columns))
