@@ -194,3 +194,11 @@ def test_opening_many_days_takes_no_task_per_day(spark, tmp_path):
     (job,) = tracker.getJobIdsForGroup(str(tmp_path))
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_the_index_of_a_small_day_is_small(spark, tmp_path):
+    table = Table(spark, str(tmp_path), indexed="number")
+    table.replace(spark.range(0, 200, 1, 1).selectExpr("'XX ' || id AS number"))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert file.stat().st_size < 8000
+    assert values(table.read(wanted=["XX 7", "YY 7"]), "number") == ["XX 7"]
