@@ -1,6 +1,7 @@
 """Long histories cross the network once, while their rows are narrow, and in even shares."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -299,3 +300,29 @@ def test_snapshots_are_resolved_and_stored_where_they_are_scored(spark, odd_dir,
     assert carrying(shuffles, "flight_id") == 1 and carrying(shuffles, "ml_cause") == 0
     expected = stated(connect(odd_dir), "delay_snapshot")
     assert_same_table(rows.toArrow(), expected.select(rows.columns))
+
+
+@pytest.fixture
+def vectors_per_task(spark, as_if_long, monkeypatch):
+    """How many vectors each training task holds, where about 200 are asked for."""
+    sizes, keep = [], training.cached
+
+    def measured(vectors):
+        tasks = vectors.selectExpr("spark_partition_id() AS task", "hash(_vector) AS vector")
+        sizes.extend(Counter(task for task, _ in tasks.collect()).values())
+        return keep(vectors)
+
+    monkeypatch.setattr(training, "cached", measured)
+    with settings(spark, {training.TASK_ROWS_SETTING: "200"}):
+        yield sizes
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rolling_backtest",
+    ],
+)
+def test_vectors_stay_spread_when_lookups_are_shuffled(spark, tiny_dir, vectors_per_task, name):
+    assert not QUERIES[name](spark, tiny_dir).isEmpty()
+    assert sum(vectors_per_task) > 800 and max(vectors_per_task) < 400
