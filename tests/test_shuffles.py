@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from flightlens.models import drift, training
+from flightlens.models import drift, encoding, training
+from flightlens.models.inputs import TRAINABLE
 from flightlens.operators import keyed
 from flightlens.operators.board import far_ends
 from flightlens.operators.features import base_features, full_features
@@ -321,8 +323,23 @@ def vectors_per_task(spark, as_if_long, monkeypatch):
     "name",
     [
         "rolling_backtest",
+        "train_delay15_classifier",
     ],
 )
 def test_vectors_stay_spread_when_lookups_are_shuffled(spark, tiny_dir, vectors_per_task, name):
     assert not QUERIES[name](spark, tiny_dir).isEmpty()
     assert sum(vectors_per_task) > 800 and max(vectors_per_task) < 400
+
+
+def test_only_inputs_with_many_categories_shuffle_the_flights(
+    spark, tiny_dir, as_if_long, monkeypatch
+):
+    known = Analysis(spark, tiny_dir).training_features.where("y_delay_min IS NOT NULL")
+    encoder = encoding.Encoder.fit(known, TRAINABLE)
+    broadcast = encoder.with_numbers(known)
+    monkeypatch.setattr(encoding, "_FEW_CATEGORIES", 20)
+    joined = replace(encoder).with_numbers(known)
+    # The one shuffle is for the hubs' baselines, which the session may not broadcast here.
+    assert carrying(shuffled(broadcast), "flight_id") == 1
+    assert 1 < carrying(shuffled(joined), "flight_id") <= len(TRAINABLE.text_inputs)
+    assert_same_table(joined.toArrow(), broadcast.toArrow())
