@@ -327,6 +327,7 @@ def vectors_per_task(spark, as_if_long, monkeypatch):
         "train_delay30_classifier",
         "train_delay_regressor",
         "group_importance",
+        "retrain_and_predict",
     ],
 )
 def test_vectors_stay_spread_when_lookups_are_shuffled(spark, tiny_dir, vectors_per_task, name):
