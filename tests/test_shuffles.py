@@ -347,3 +347,10 @@ def test_only_inputs_with_many_categories_shuffle_the_flights(
     assert carrying(shuffled(broadcast), "flight_id") == 1
     assert 1 < carrying(shuffled(joined), "flight_id") <= len(TRAINABLE.text_inputs)
     assert_same_table(joined.toArrow(), broadcast.toArrow())
+
+
+def test_explaining_reads_features_that_were_stored_compactly(spark, tiny_dir, shuffles):
+    rows = QUERIES["explain_model_set"](spark, tiny_dir)
+    stored = [file for file in rows.inputFiles() if "/features/" in file]
+    assert stored and all(file.endswith(".zstd.parquet") for file in stored)
+    assert carrying(shuffles + shuffled(rows), "flight_id") == 1
